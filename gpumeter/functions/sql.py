@@ -1,0 +1,36 @@
+"""Bridges between Python values, SQL expression text and columns."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn ``name="expression"`` pairs into columns. One may refer to those before it."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def double(value: float) -> str:
+    """Write a double literal. A bare ``2.5`` would be a decimal and compute differently."""
+    return f"({float(value)!r}D)"
+
+
+def text(value: str) -> str:
+    """Write a string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def time(value: datetime) -> str:
+    """Write a UTC time literal. A value without a zone is taken to be UTC already."""
+    if value.tzinfo is not None:
+        value = value.astimezone(timezone.utc).replace(tzinfo=None)
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+
+
+def id_order(column: str) -> list[Column]:
+    """Sort ids by their number even when stored as text, with non-numeric ids last."""
+    return [F.expr(f"try_cast({column} AS BIGINT)").asc_nulls_last(), F.col(column)]
