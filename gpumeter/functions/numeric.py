@@ -9,8 +9,8 @@ struct of primitive counters that stays in Spark's fast hash aggregation:
 
 * ``whole``: the sum of the nearest integers, as a double. It is exact up to 2^53, and beyond
   that loses precision instead of overflowing, so one absurd reading cannot fail a run.
-* ``high`` and ``low``: the remainders in units of 1e-10, split over two longs so that neither
-  overflows below 7e13 rows in one group.
+* ``high`` and ``low``: the first and last five decimals of the remainders, as two longs, so that
+  neither overflows below 9e13 rows in one group.
 * ``n``: the number of values.
 """
 
@@ -20,7 +20,7 @@ from gpumeter.functions.sql import text
 
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-_LOW_BITS = 17
+_FIVE_DIGITS = 100_000
 _COUNTERS = ("whole", "high", "low", "n")
 
 
@@ -54,8 +54,8 @@ def exact_sum(value: str, copies: str | None = None) -> str:
     count = f"sum(if(({value}) IS NULL, 0, {copies}))" if copies else f"count({value})"
     return f"""named_struct(
         'whole', sum(rint({value}){times}),
-        'high', sum(shiftright({units}, {_LOW_BITS}){times}),
-        'low', sum(({units} & {2**_LOW_BITS - 1}){times}),
+        'high', sum(({units} div {_FIVE_DIGITS}){times}),
+        'low', sum(({units} % {_FIVE_DIGITS}){times}),
         'n', {count})"""
 
 
@@ -66,11 +66,13 @@ def merge_sums(partial: str, over: str = "") -> str:
 
 
 def total_of(exact: str) -> str:
-    """The double nearest to an exact sum; 0 without values."""
-    units = f"CAST({exact}.high AS DECIMAL(19, 0)) * {2**_LOW_BITS} + {exact}.low"
-    remainder = f"CAST(({units}) * 0.0000000001 AS DECIMAL(28, 10))"
-    whole = f"try_cast({exact}.whole AS DECIMAL(27, 0))"
-    return f"coalesce(double({whole} + {remainder}), {exact}.whole, 0D)"
+    """An exact sum as a double; 0 without values."""
+    high = f"({exact}.high + {exact}.low div {_FIVE_DIGITS})"
+    whole = f"({exact}.whole + {high} div {_FIVE_DIGITS})"
+    decimals = f"({high} % {_FIVE_DIGITS} * {_FIVE_DIGITS} + {exact}.low % {_FIVE_DIGITS})"
+    # While all digits fit in a double, a single division gives the nearest one.
+    small = f"({whole} * 1e10 + {decimals}) / 1e10"
+    return f"coalesce(if(abs({whole}) < 9e5, {small}, {whole} + {decimals} / 1e10), 0D)"
 
 
 def mean_of(exact: str) -> str:

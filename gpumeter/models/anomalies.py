@@ -37,13 +37,13 @@ def device_anomalies(
     Args:
         enriched: Enriched facts.
         threshold: How many robust standard deviations from the median make an anomaly.
-        min_samples: The fewest readings of each kind on which an hour is judged.
+        min_samples: The fewest readings of each kind that an hour needs to be scored.
 
     Returns:
         One row per flagged device, hour and job, with the observed and expected values, a signed
         score for each, and the ``finding``, such as ``low_utilization`` or ``high_memory``.
     """
-    hours = materialize(_judged_hours(enriched, min_samples), "device-job-hours")
+    hours = materialize(_scored_hours(enriched, min_samples), "device-job-hours")
     scores = {
         f"{name}_score": f"(avg_{name} - expected_{name}) / {name}_spread" for name in _MIN_SPREAD
     }
@@ -64,7 +64,7 @@ def device_anomalies(
     )
 
 
-def _judged_hours(enriched: DataFrame, min_samples: int) -> DataFrame:
+def _scored_hours(enriched: DataFrame, min_samples: int) -> DataFrame:
     """Mean readings per device, hour and job, with the job's dominant type over all history."""
     keys = [*DEVICE, "job_id"]
     measures = measures_for(["samples", "avg_utilization", "avg_memory_gb", "job_type"])

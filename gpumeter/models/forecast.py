@@ -33,11 +33,12 @@ def hourly_demand(facts: DataFrame) -> DataFrame:
 
 def _predict_last_week(series: DataFrame) -> DataFrame:
     """Predict the last week of a series from its earlier hours, of which it needs a week too."""
-    slot = "OVER (PARTITION BY pmod(period, 168))"
+    slot = f"OVER (PARTITION BY pmod(period, {WEEK_HOURS}))"
     like_days = f"OVER (PARTITION BY pmod(period, 24), weekday({hour_start('period')}) < 5)"
-    marked = series.select(
-        "*", *named(held_out=f"period > max(period) OVER () - {WEEK_HOURS}", hours="count(*) OVER ()")
-    ).select("*", *named(known="if(held_out, NULL, demand)"))
+    held_out = f"period > max(period) OVER () - {WEEK_HOURS}"
+    marked = series.select("*", *named(held_out=held_out, hours="count(*) OVER ()")).select(
+        "*", *named(known="if(held_out, NULL, demand)")
+    )
     slots = marked.select(
         "*",
         *named(

@@ -37,7 +37,7 @@ _TARIFF_TOTALS = layout(
 
 
 def job_costs(facts: DataFrame, tariff: Tariff = Tariff(), extra: Sequence[str] = ()) -> DataFrame:
-    """Each job's duration, total cost and ``extra`` metrics. It takes a shuffle less than a bill."""
+    """Each job's duration, cost and ``extra`` metrics, in one shuffle less than a full bill."""
     measures = [*PRICE_MEASURES, *measures_for(extra)]
     jobs = with_price(summarize(having(facts, "job_id"), ["job_id"], measures), tariff)
     duration = named(duration_seconds="seconds")

@@ -153,7 +153,9 @@ def memory_utilization_grid(
         f"off_{a}": f"avg_{a} - sum(samples * avg_{a}) {per_type} / sum(samples) {per_type}"
         for a in "xy"
     }
-    xx, xy, yy = (f"sum(samples * (within_{a}{b} + off_{a} * off_{b})) {per_type}" for a, b in pairs)
+    xx, xy, yy = (
+        f"sum(samples * (within_{a}{b} + off_{a} * off_{b})) {per_type}" for a, b in pairs
+    )
     varies = " AND ".join(f"min(min_{a}) {per_type} < max(max_{a}) {per_type}" for a in "xy")
     correlation = f"if({varies}, try_divide({xy}, sqrt({xx} * {yy})), NULL)"
     return cells.select("*", *named(**offsets)).select(

@@ -24,7 +24,7 @@ from gpumeter.schemas import DOUBLE, LONG, TEXT, layout
 MAX_GROUPS = 1_000
 
 # The first histogram needs no bounds: its buckets are logarithmic, this many per doubling.
-_BUCKETS_PER_DOUBLING = 64
+_BUCKETS_PER_DOUBLING = 256
 
 
 class Quantiles(NamedTuple):

@@ -103,8 +103,8 @@ def condense_hourly(facts: DataFrame, keys: Sequence[str], measures: Sequence[st
 def summarize(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per key with the named measures and distinct counts. Null is a key like any other.
 
-    Spark copies every input row once per distinct count. Condensing first means that only the
-    condensed rows are copied, and spreads a hot key over the ids that it contains.
+    For several distinct counts Spark copies every input row once per count, so facts are condensed
+    first and only the condensed rows are copied.
 
     Args:
         frame: Facts, or a finer summary that has the measures and the ids to be counted.
@@ -112,8 +112,8 @@ def summarize(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
         measures: Names from :data:`MEASURES` and :data:`DISTINCT_COUNTS`.
     """
     counted = {name: DISTINCT_COUNTS[name] for name in measures if name in DISTINCT_COUNTS}
-    if counted:
+    is_summary = not MEASURES.keys().isdisjoint(frame.columns)
+    if len(counted) > 1 and not is_summary:
         frame = condense(frame, keys, measures)
-    distinct = "DISTINCT " if len(counted) > 1 else ""
-    counts = {name: f"count({distinct}{', '.join(ids)})" for name, ids in counted.items()}
+    counts = {name: f"count(DISTINCT {', '.join(ids)})" for name, ids in counted.items()}
     return frame.groupBy(*keys).agg(*named(**_mergeable(frame, measures), **counts))

@@ -19,13 +19,13 @@ from gpumeter.operators.dimensions import default_jobs, default_nodes, unique_jo
 from gpumeter.operators.facts import to_facts
 from gpumeter.operators.records import accepted, check, rejected
 from gpumeter.runtime import frame_of, run_together, utc_now
-from gpumeter.sources.landing import LandingFolder, bind_records, read_headers
+from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.warehouse import LOAD_PREFIX, Warehouse
 
 log = logging.getLogger(__name__)
 
 # A longer backlog is worked off in several loads, so a failure costs at most one of them.
-MAX_FILES_PER_LOAD = 100_000
+MAX_FILES_PER_LOAD = 50_000
 
 
 class Load(NamedTuple):
@@ -62,8 +62,7 @@ def ingest(
     landed = landing.file_names()
     loads = []
     while batch := unprocessed(landed, warehouse.ledger.read()).take(max_files):
-        lines = landing.lines([row.file_name for row in batch])
-        records = bind_records(lines, read_headers(lines), len(batch))
+        records = landing.records([row.file_name for row in batch])
         files = frame_of(warehouse.spark, batch, landed.schema)
         loads.append(load_records(records, files, warehouse, fleet))
         if len(batch) < max_files:
@@ -84,23 +83,24 @@ def load_records(records: DataFrame, files: DataFrame, warehouse: Warehouse, fle
     now = utc_now()
     checked = check(records).persist()
     try:
-        samples = accepted(checked)
-        facts = warehouse.fact_table.append(to_facts(samples, fleet), name)
+        facts = warehouse.fact_table.append(to_facts(accepted(checked), fleet), name)
+        stored = warehouse.fact_table.read([name])
+        bad_records = rejected(checked).hint("rebalance")
         others = run_together(
             warehouse.spark,
             [
-                lambda: warehouse.quarantine_table.append(rejected(checked), name),
-                lambda: warehouse.nodes.insert_unseen(default_nodes(samples)),
-                lambda: warehouse.jobs.insert_unseen(default_jobs(samples, now)),
+                lambda: warehouse.quarantine_table.append(bad_records, name),
+                lambda: warehouse.nodes.insert_unseen(default_nodes(stored)),
+                lambda: warehouse.jobs.insert_unseen(default_jobs(stored, now)),
             ],
         )
-        counts = samples.groupBy("file_name").agg(*named(rows="count(*)"))
-        entries = files.join(counts, "file_name", "left").select(
-            "file_name", *named(ingested_at=time(now), records_ingested="coalesce(rows, 0)")
-        )
-        ledger = warehouse.ledger.append(entries, name)
     finally:
         checked.unpersist()
+    counts = stored.groupBy("file_name").agg(*named(rows="count(*)"))
+    entries = files.join(counts, "file_name", "left").select(
+        "file_name", *named(ingested_at=time(now), records_ingested="coalesce(rows, 0)")
+    )
+    ledger = warehouse.ledger.append(entries, name)
     warehouse.audit([facts, *others, ledger])
     load = Load(*(receipt.rows for receipt in (ledger, facts, *others)))
     log.info("finished %s: %s", name, load)
@@ -126,11 +126,11 @@ def adopt(warehouse: Warehouse, ledger: DataFrame, nodes: DataFrame, jobs: DataF
 def account_for_files(warehouse: Warehouse) -> DataFrame:
     """Per file: its ledger entries and logged rows beside its stored and quarantined rows."""
     figures = ("ledger_entries", "records_ingested", "fact_rows", "quarantined_rows")
-    rows = (
-        warehouse.ledger.read()
-        .select("file_name", "records_ingested", *named(ledger_entries="1"))
-        .unionByName(warehouse.facts().select("file_name", *named(fact_rows="1")), True)
-        .unionByName(warehouse.quarantined().select("file_name", *named(quarantined_rows="1")), True)
+    logged = warehouse.ledger.read().select("*", *named(ledger_entries="1"))
+    stored = warehouse.facts().select("file_name", *named(fact_rows="1"))
+    refused = warehouse.quarantined().select("file_name", *named(quarantined_rows="1"))
+    rows = logged.unionByName(stored, allowMissingColumns=True).unionByName(
+        refused, allowMissingColumns=True
     )
     totals = {name: f"coalesce(sum({name}), 0)" for name in figures}
     return rows.groupBy("file_name").agg(*named(**totals))

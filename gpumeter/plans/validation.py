@@ -11,7 +11,7 @@ from gpumeter.sources.tables import Receipt, Table
 def validate_records(
     records: DataFrame, samples: Table, quarantine: Table, batch: str
 ) -> tuple[Receipt, Receipt]:
-    """Write each record to exactly one of two tables: typed if valid, else as it came, with reasons.
+    """Write each record to one of two tables: typed if valid, else as it came, with reasons.
 
     Validating a ``batch`` of the same name again replaces its rows in both tables.
     """

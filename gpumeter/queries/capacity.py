@@ -72,7 +72,8 @@ WITH RECURSIVE placements AS (
     SELECT DISTINCT node_id, nullif(job_id, 0) AS job_id FROM gpu_samples
     WHERE node_id IS NOT NULL),
 links AS (
-    SELECT DISTINCT a.node_id, b.node_id AS other FROM placements a JOIN placements b USING (job_id)),
+    SELECT DISTINCT a.node_id, b.node_id AS other
+    FROM placements a JOIN placements b USING (job_id)),
 reach (origin, node_id) AS (
     SELECT node_id, node_id FROM placements
     UNION SELECT origin, other FROM reach JOIN links USING (node_id)),

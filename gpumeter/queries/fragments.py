@@ -43,7 +43,8 @@ SAMPLES = """samples AS (
 
 CLUSTERED = """clustered AS (
     SELECT samples.*, coalesce(cluster_name, 'unknown') AS cluster_name
-    FROM samples LEFT JOIN (SELECT DISTINCT node_id, cluster_name FROM nodes_dim) USING (node_id))"""
+    FROM samples
+    LEFT JOIN (SELECT DISTINCT node_id, cluster_name FROM nodes_dim) USING (node_id))"""
 
 REGISTERED_JOBS = """registered_jobs AS (
     SELECT * FROM jobs_dim WHERE job_id IS NOT NULL

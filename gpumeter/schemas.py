@@ -44,8 +44,6 @@ RECORD_HEADERS = {
 }
 RECORD_FIELDS = tuple(RECORD_HEADERS)
 
-RECORD = layout(file_name=TEXT, **dict.fromkeys(RECORD_FIELDS, TEXT))
-
 QUARANTINE = layout(file_name=TEXT, **dict.fromkeys(RECORD_FIELDS, TEXT), reasons=TEXT)
 
 SAMPLE = layout(

@@ -5,8 +5,9 @@ with a dot or an underscore are hidden, so a collector can write under such a na
 file when it is complete.
 
 Spark's CSV reader binds columns by position, and would silently swap the readings of a collector
-that orders them differently. So files are read as lines, which splits a large file over tasks,
-and each line is bound by the header of its own file.
+that orders them differently. So files are read as text and each line is bound by the header of its
+own file. A small file is read in one piece, header included. A large one is split over tasks, and
+its header is joined to its lines.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from gpumeter.operators.joins import join_unaggregated
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import RECORD_HEADERS, TEXT, layout
 from gpumeter.sources.files import Folder, literal_path
+from gpumeter.sources.scratch import materialize
+
+# Up to this size a file is read in one piece.
+MAX_WHOLE_FILE_BYTES = 4 << 20
 
 # Recursion is on only because it switches off partition discovery, under which a subfolder named
 # like ``day=1`` would hide the top-level files. Files in subfolders are filtered out unread.
@@ -39,6 +44,13 @@ def _decoded(name: str) -> str:
     return f"url_decode(replace({name}, '+', '%2B'))"
 
 
+_FILE_NAME = _decoded("_metadata.file_name")
+
+
+def _without_return(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
 def _split_fields(line: str) -> str:
     quoted = f"regexp_extract_all({line} || ',', {_FIELD}, 1)"
     return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
@@ -52,9 +64,12 @@ def _unquoted(field: str) -> str:
 class LandingFolder:
     """The sample files of one folder, as a batch or as a stream."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.max_whole_bytes = max_whole_bytes
         self._encoded_path = Folder(spark, path).encoded_path().rstrip("/")
 
     def file_names(self) -> DataFrame:
@@ -62,49 +77,94 @@ class LandingFolder:
 
         A scan skips files of zero bytes, so the names are taken from Spark's file index.
         """
-        names = self._sample_files(self._load(self.spark.read, "binaryFile"))
-        return frame_of(self.spark, ([name] for name in names), layout(file_name=TEXT))
+        return self._names_in(self._load(self.spark.read.format("binaryFile")))
 
     def files(self) -> DataFrame:
         """The ``file_name`` and ``size_bytes`` of every sample file. No file is opened."""
-        sizes = self._load(self.spark.read, "binaryFile").select(
-            *named(file_name=_decoded("_metadata.file_name"), size_bytes="length")
-        )
-        return self.file_names().join(sizes, "file_name", "left").fillna(0, "size_bytes")
+        listing = self._load(self.spark.read.format("binaryFile"))
+        sizes = listing.select(*named(file_name=_FILE_NAME, size_bytes="length"))
+        return self._names_in(listing).join(sizes, "file_name", "left").fillna(0, "size_bytes")
 
-    def lines(self, file_names: Collection[str]) -> DataFrame:
-        """The lines of the named files, for :func:`read_headers` and :func:`bind_records`."""
-        wanted = f"{_decoded('_metadata.file_name')} IN ({', '.join(map(text, file_names))})"
-        return _as_lines(self._load(self.spark.read, "text").where(wanted))
+    def records(self, file_names: Collection[str] | None = None) -> DataFrame:
+        """Every non-empty line after the header of all or the named files, as raw text fields.
 
-    def stream_lines(self, max_files: int) -> DataFrame:
+        Values lose their quotes and are otherwise untouched. Empty fields, and those that a line
+        or its header lacks, are null. Further columns are ignored.
+        """
+        wanted = "true"
+        if file_names is not None:
+            wanted = f"{_FILE_NAME} IN ({', '.join(map(text, file_names)) or 'NULL'})"
+        is_small = f"_metadata.file_size <= {self.max_whole_bytes:d}"
+
+        def scan(whole: bool, sized: str) -> DataFrame:
+            reader = self.spark.read.format("text").option("wholetext", whole)
+            return self._load(reader).where(f"{sized} AND {wanted}")
+
+        records = _bind(_lines_of_whole_files(scan(True, is_small)))
+        large = scan(False, f"NOT {is_small}")
+        if large.isEmpty():
+            return records
+        lines = _as_lines(large)
+        headers = materialize(read_headers(lines), "headers")
+        return records.unionByName(bind_lines(lines, headers, headers.count()))
+
+    def stream(self, max_files: int) -> DataFrame:
         """The lines of files as they land, at most ``max_files`` files per batch.
 
         By default Spark ignores files a week older than the newest, which would lose backfills.
         """
         reader = self.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
-        return _as_lines(self._load(reader, "text"))
-
-    def records(self) -> DataFrame:
-        """Every non-empty line after the header of every sample file, as raw text fields."""
-        scan = self._load(self.spark.read, "text")
-        lines = _as_lines(scan)
-        return bind_records(lines, read_headers(lines), len(self._sample_files(scan)))
+        return _as_lines(self._load(reader.format("text")))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
-        files = reader.format(source).options(**_LISTING, **_READING).load(literal_path(self.path))
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.options(**_LISTING, **_READING).load(literal_path(self.path))
         top_level = f"{text(self._encoded_path + '/')} || _metadata.file_name"
         return files.where(f"endswith(_metadata.file_path, {top_level})")
 
-    def _sample_files(self, scan: DataFrame) -> list[str]:
-        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in scan.inputFiles())
-        return [name for folder, _, name in located if folder == unquote(self._encoded_path)]
+    def _names_in(self, listing: DataFrame) -> DataFrame:
+        top = unquote(self._encoded_path)
+        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in listing.inputFiles())
+        names = ([name] for folder, _, name in located if folder == top)
+        return frame_of(self.spark, names, layout(file_name=TEXT))
+
+
+def _with_positions(files: DataFrame) -> DataFrame:
+    """Replace each file's ``header`` line by the position of every field, -1 if it is missing."""
+    titles = f"transform({_split_fields('header')}, title -> {_unquoted('title')})"
+    positions = {
+        f"{field}_at": f"int(array_position(titles, {text(title)})) - 1"
+        for field, title in RECORD_HEADERS.items()
+    }
+    others = [name for name in files.columns if name != "header"]
+    return files.select("*", *named(titles=titles)).select(*others, *named(**positions))
+
+
+def _bind(lines: DataFrame) -> DataFrame:
+    """Pick the record fields out of lines that carry their file's positions."""
+    picked = {field: f"get(fields, {field}_at)" for field in RECORD_HEADERS}
+    return (
+        lines.where("line != ''")
+        .select("*", *named(fields=_split_fields("line")))
+        .select("file_name", *named(**picked))
+        .select("file_name", *named(**{field: _unquoted(field) for field in RECORD_HEADERS}))
+    )
+
+
+def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
+    header = _without_return(r"substring_index(value, '\n', 1)")
+    files = _with_positions(scan.select("value", *named(file_name=_FILE_NAME, header=header)))
+    lines = files.selectExpr("*", r"posexplode(split(value, '\n')) AS (line_no, raw)")
+    return lines.where("line_no > 0").select("*", *named(line=_without_return("raw")))
 
 
 def _as_lines(scan: DataFrame) -> DataFrame:
-    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    """A text scan as lines with their file, for :func:`read_headers` and :func:`bind_lines`."""
     return scan.select(
-        *named(file="_metadata.file_name", at_start="_metadata.file_block_start = 0", line=line)
+        *named(
+            file="_metadata.file_name",
+            at_start="_metadata.file_block_start = 0",
+            line=_without_return("value"),
+        )
     )
 
 
@@ -121,33 +181,10 @@ def read_headers(lines: DataFrame) -> DataFrame:
         .groupBy("file")
         .agg(*named(header_id="min(line_id)", header="min_by(line, line_id)"))
     )
-    titles = f"transform({_split_fields('header')}, title -> {_unquoted('title')})"
-    positions = {
-        f"{field}_at": f"int(array_position(titles, {text(title)})) - 1"
-        for field, title in RECORD_HEADERS.items()
-    }
-    return first_lines.select("*", *named(titles=titles)).select(
-        "file", "header_id", *named(file_name=_decoded("file"), **positions)
-    )
-
-
-def bind_records(lines: DataFrame, headers: DataFrame, files: int) -> DataFrame:
-    """Split lines into the declared record fields.
+    return _with_positions(first_lines.select("*", *named(file_name=_decoded("file"))))
 
-    Values lose their quotes and are otherwise untouched. Empty fields, and those that a line or
-    its header lacks, are null. Further columns are ignored.
 
-    Args:
-        lines: Lines of landed files.
-        headers: Their :func:`read_headers`. Files that are left out of it are skipped.
-        files: An upper bound of the number of files.
-    """
-    body = join_unaggregated(_numbered(lines), headers, "file", files).where(
-        "line_id != header_id AND line != ''"
-    )
-    picked = {field: f"get(fields, {field}_at)" for field in RECORD_HEADERS}
-    return (
-        body.select("*", *named(fields=_split_fields("line")))
-        .select("file_name", *named(**picked))
-        .select("file_name", *named(**{field: _unquoted(field) for field in RECORD_HEADERS}))
-    )
+def bind_lines(lines: DataFrame, headers: DataFrame, files: int) -> DataFrame:
+    """The records of the ``files`` files in ``headers``. Lines of other files are skipped."""
+    joined = join_unaggregated(_numbered(lines), headers, "file", files)
+    return _bind(joined.where("line_id != header_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,11 +82,27 @@ class Warehouse:
         }
         return table_stats(self.spark, contents)
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced writes and abandoned loads, which a retention job may remove.
+
+        An unlogged load counts as abandoned only once a later write exists, since the newest one
+        may still be on its way to the ledger.
+        """
+        folders = []
+        for table in self.tables().values():
+            older = list(table.writes().items())[1:]
+            logged = self.ledger.writes()
+            folders += table.superseded()
+            folders += [path for name, path in older if not _counts(name, logged)]
+        return sorted(folders)
+
     def _finished(self, table: Table) -> DataFrame:
         logged = self.ledger.writes()
-        return table.read(
-            {name for name in table.writes() if name in logged or not name.startswith(LOAD_PREFIX)}
-        )
+        return table.read({name for name in table.writes() if _counts(name, logged)})
+
+
+def _counts(write: str, logged: Container[str]) -> bool:
+    return write in logged or not write.startswith(LOAD_PREFIX)
 
 
 def table_stats(spark: SparkSession, tables: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:

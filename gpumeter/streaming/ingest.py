@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gpumeter.config import Fleet
 from gpumeter.plans.ingest import MAX_FILES_PER_LOAD, load_records, unprocessed
-from gpumeter.sources.landing import LandingFolder, bind_records, read_headers
+from gpumeter.sources.landing import LandingFolder, bind_lines, read_headers
 from gpumeter.sources.warehouse import Warehouse
 from gpumeter.streaming.base import start_batches
 
@@ -36,12 +36,14 @@ def start_ingest(
     """
 
     def load_batch(lines: DataFrame, _number: int) -> None:
+        lines.persist()
         headers = unprocessed(read_headers(lines), warehouse.ledger.read()).persist()
         try:
             if files := headers.count():
-                records = bind_records(lines, headers, files)
+                records = bind_lines(lines, headers, files)
                 load_records(records, headers.select("file_name"), warehouse, fleet)
         finally:
             headers.unpersist()
+            lines.unpersist()
 
-    return start_batches(landing.stream_lines(max_files), load_batch, checkpoint, every)
+    return start_batches(landing.stream(max_files), load_batch, checkpoint, every)
