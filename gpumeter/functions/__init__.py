@@ -1,6 +1 @@
-"""Formulas shared by batch and streaming jobs.
-
-Each function takes and returns the text of a Spark SQL expression, so formulas nest as they do
-in SQL and reach the JVM in one call however large they grow. Pass them to ``selectExpr``,
-``where`` or :func:`gpumeter.functions.sql.named`. All of them use built-in functions only.
-"""
+"""Column formulas shared by batch and streaming jobs. All of them are built-in expressions."""

@@ -4,8 +4,8 @@ Readings have two decimals, so their means often land on a rounding tie, where t
 floating-point sum decides a cent. Bills must not change with partitioning or batching, so
 readings are summed exactly to ten decimals, which also holds any MB / 1024 without loss.
 
-A ``DECIMAL`` sum would do that at several times the cost of the scan. An *exact sum* is instead a
-struct of primitive counters that stays in Spark's fast hash aggregation:
+A ``DECIMAL`` sum would do that at about seven times the cost. An *exact sum* is instead a struct
+of primitive counters that stays in Spark's fast hash aggregation:
 
 * ``whole``: the sum of the nearest integers, as a double. It is exact up to 2^53, and beyond
   that loses precision instead of overflowing, so one absurd reading cannot fail a run.
@@ -16,7 +16,10 @@ struct of primitive counters that stays in Spark's fast hash aggregation:
 
 from __future__ import annotations
 
-from gpumeter.functions.sql import text
+import math
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -24,62 +27,75 @@ _FIVE_DIGITS = 100_000
 _COUNTERS = ("whole", "high", "low", "n")
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def parse_number(field: str) -> str:
+def parse_number(field: Column) -> Column:
     """A finite decimal number with optional sign and exponent; null for any other text."""
-    return f"CASE WHEN {field} RLIKE {text(_DECIMAL_NUMBER)} THEN {finite(f'double({field})')} END"
+    return F.when(field.rlike(_DECIMAL_NUMBER), finite(field.try_cast("double")))
+
 
+def div(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division towards zero. Unlike ``/`` it does not pass through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
-def round2(value: str) -> str:
+
+def round2(value: Column) -> Column:
     """Round to two places as NumPy does: scale the double, go half to even, scale back.
 
     Spark's ``round`` and ``bround`` work on the decimal text and differ on values like 1.015.
     """
-    return f"(rint(({value}) * 100) / 100)"
+    return F.rint(value * 100) / 100
 
 
-def exact_sum(value: str, copies: str | None = None) -> str:
+def exact_sum(value: Column, copies: Column | None = None) -> Column:
     """Aggregate finite values into an exact sum, skipping nulls.
 
     Args:
         value: The double to add up.
         copies: How many rows each row stands for, if the input was deduplicated.
     """
-    times = f" * {copies}" if copies else ""
-    units = f"bigint(rint((({value}) - rint({value})) * 1e10))"
-    count = f"sum(if(({value}) IS NULL, 0, {copies}))" if copies else f"count({value})"
-    return f"""named_struct(
-        'whole', sum(rint({value}){times}),
-        'high', sum(({units} div {_FIVE_DIGITS}){times}),
-        'low', sum(({units} % {_FIVE_DIGITS}){times}),
-        'n', {count})"""
+    whole = F.rint(value)
+    decimals = F.rint((value - whole) * 1e10).cast("long")
+    parts = [whole, div(decimals, _FIVE_DIGITS), decimals % _FIVE_DIGITS]
+    if copies is None:
+        return _pack([*map(F.sum, parts), F.count(value)])
+    return _pack([F.sum(part * copies) for part in (*parts, value.isNotNull().cast("long"))])
+
 
+def merge_sums(partial: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate exact sums into one, by group or ``over`` a window."""
+    sums = [F.sum(partial[name]) for name in _COUNTERS]
+    return _pack(sums if over is None else [each.over(over) for each in sums])
 
-def merge_sums(partial: str, over: str = "") -> str:
-    """Aggregate exact sums into one, by group or with an ``OVER (...)`` clause."""
-    counters = ", ".join(f"'{name}', sum({partial}.{name}) {over}" for name in _COUNTERS)
-    return f"named_struct({counters})"
 
+def _pack(counters: list[Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(_COUNTERS, counters, strict=True)))
 
-def total_of(exact: str) -> str:
+
+def total_of(exact: Column) -> Column:
     """An exact sum as a double; 0 without values."""
-    high = f"({exact}.high + {exact}.low div {_FIVE_DIGITS})"
-    whole = f"({exact}.whole + {high} div {_FIVE_DIGITS})"
-    decimals = f"({high} % {_FIVE_DIGITS} * {_FIVE_DIGITS} + {exact}.low % {_FIVE_DIGITS})"
+    low = exact["low"]
+    high = exact["high"] + div(low, _FIVE_DIGITS)
+    whole = exact["whole"] + div(high, _FIVE_DIGITS)
+    decimals = high % _FIVE_DIGITS * _FIVE_DIGITS + low % _FIVE_DIGITS
     # While all digits fit in a double, a single division gives the nearest one.
-    small = f"({whole} * 1e10 + {decimals}) / 1e10"
-    return f"coalesce(if(abs({whole}) < 9e5, {small}, {whole} + {decimals} / 1e10), 0D)"
+    small = F.when(F.abs(whole) < 9e5, (whole * 1e10 + decimals) / 1e10)
+    return F.zeroifnull(small.otherwise(whole + decimals / 1e10))
 
 
-def mean_of(exact: str) -> str:
+def mean_of(exact: Column) -> Column:
     """The mean of the values in an exact sum; null without values."""
-    return f"try_divide({total_of(exact)}, {exact}.n)"
+    return F.try_divide(total_of(exact), exact["n"])
+
+
+def exact_mean(value: Column) -> Column:
+    """Aggregate values into a mean that is the same under any partitioning."""
+    return mean_of(exact_sum(value))
 
 
-def sum_money(amount: str) -> str:
+def sum_money(amount: Column) -> Column:
     """Aggregate amounts of whole cents without accumulating error; 0 without amounts."""
-    return f"(coalesce(sum(rint(({amount}) * 100)), 0D) / 100)"
+    return F.zeroifnull(F.sum(F.rint(amount * 100))) / 100

@@ -1,86 +1,120 @@
 """Clock arithmetic on zoneless times, and the calendar periods that usage is reported by.
 
-Periods are numbered consecutively from 1970. Integers are cheap to group by and make gaps easy
-to find, and unlike ``date_trunc`` they never pass through the session's time zone.
+Nothing here passes through the session's time zone, as ``date_trunc`` and ``unix_micros`` would.
+In a zone with daylight saving, those move the samples of one hour a year.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+from gpumeter.functions.numeric import div
 
+EPOCH = datetime(1970, 1, 1)
 
-def micros_between(start: str, end: str) -> str:
-    """Microseconds from one time to another."""
-    return f"((({end}) - ({start})) div {_MICROSECOND})"
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 
-def to_micros(ts: str) -> str:
+def utc(value: datetime) -> Column:
+    """A zoneless UTC literal. A value without a zone is taken to be UTC already."""
+    if value.tzinfo is not None:
+        value = value.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def whole_units(interval: Column, unit: timedelta) -> Column:
+    """How many times ``unit`` fits into an interval."""
+    return div(interval, F.lit(unit))
+
+
+def in_units(interval: Column, unit: timedelta) -> Column:
+    """An interval as a multiple of ``unit``, with fractions."""
+    return whole_units(interval, MICROSECOND) / (unit / MICROSECOND)
+
+
+def hours(seconds: Column) -> Column:
+    """Seconds as hours; 0 where there are none."""
+    return F.zeroifnull(seconds) / 3600
+
+
+def to_micros(ts: Column) -> Column:
     """Microseconds since 1970."""
-    return micros_between(_EPOCH, ts)
+    return whole_units(ts - utc(EPOCH), MICROSECOND)
 
 
-def from_micros(micros: str) -> str:
+def from_micros(micros: Column) -> Column:
     """The time that many microseconds after 1970."""
-    return f"({_EPOCH} + ({micros}) * {_MICROSECOND})"
-
+    return utc(EPOCH) + micros * MICROSECOND
 
-def day_number(ts: str) -> str:
-    """The number of the calendar day that holds a time."""
-    return f"bigint(unix_date(date({ts})))"
 
+def clock_floor(ts: Column, length: timedelta, offset: timedelta = timedelta(0)) -> Column:
+    """The start of the tumbling window that holds a time; null without a time.
 
-def hour_number(ts: str) -> str:
-    """The number of the clock hour that holds a time."""
-    return f"({day_number(ts)} * 24 + hour({ts}))"
+    Spark allows one time window per projection, so add each with its own ``withColumn``.
+    """
+    duration, start = (f"{span // MICROSECOND} microseconds" for span in (length, offset))
+    # A window on the bare column would drop the rows that have no time.
+    window = F.window(F.coalesce(ts, utc(EPOCH)), duration, startTime=start)
+    return F.when(ts.isNotNull(), window["start"])
 
 
-def hour_start(number: str) -> str:
-    """The time at which a numbered hour begins."""
-    return from_micros(f"({number}) * {MICROS_PER_HOUR}L")
+def hour_start(ts: Column) -> Column:
+    """The start of the clock hour that holds a time."""
+    return clock_floor(ts, HOUR)
 
 
-def minute_start(number: str) -> str:
-    """The time at which a numbered minute begins."""
-    return from_micros(f"({number}) * {MICROS_PER_MINUTE}L")
+def minute_bit(minute: Column) -> Column:
+    """A minute of the hour as one of 60 bits. ``bit_or`` packs an hour of samples into a long."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), minute)
 
 
-def minute_bit(ts: str) -> str:
-    """A time's minute as one of 60 bits. ``bit_or`` packs an hour of samples into one long."""
-    return f"shiftleft(1L, minute({ts}))"
+def month_of(ts: Column) -> Column:
+    """The first day of the month that holds a time."""
+    return F.trunc(F.to_date(ts), "month")
 
 
 class Grain(NamedTuple):
     """A kind of calendar period.
 
     Attributes:
-        number: Maps a time to the number of its period.
-        label: Maps that number to the time which names the period in reports.
+        unit: Its length, as the name of an argument of ``make_interval``.
+        start: Maps a time to the start of its period.
+        label: Maps that start to the time which names the period in reports.
     """
 
-    number: Callable[[str], str]
-    label: Callable[[str], str]
+    unit: str
+    start: Callable[[Column], Column]
+    label: Callable[[Column], Column]
+
+    def step(self) -> Column:
+        """The interval from one period's start to the next."""
+        return F.make_interval(**{self.unit: F.lit(1)})
 
 
 # Hours and days are named by their start, weeks (Monday to Sunday) and months by the start of
-# their last day. Day 0 was a Thursday, three days from either end of its week.
+# their last day. The first Monday came four days after the epoch.
 GRAINS = {
-    "hourly": Grain(hour_number, hour_start),
-    "daily": Grain(day_number, lambda day: hour_start(f"{day} * 24")),
+    "hourly": Grain("hours", hour_start, lambda start: start),
+    "daily": Grain("days", lambda ts: clock_floor(ts, DAY), lambda start: start),
     "weekly": Grain(
-        lambda ts: f"floor(({day_number(ts)} + 3) / 7)",
-        lambda week: hour_start(f"({week} * 7 + 3) * 24"),
+        "weeks",
+        lambda ts: clock_floor(ts, WEEK, offset=4 * DAY),
+        lambda start: start + 6 * DAY,
     ),
     "monthly": Grain(
-        lambda ts: f"bigint((year({ts}) - 1970) * 12 + month({ts}) - 1)",
-        lambda month: f"to_timestamp_ntz(add_months(DATE '1970-01-31', int({month})))",
+        "months",
+        lambda ts: month_of(ts).cast("timestamp_ntz"),
+        lambda start: F.last_day(start).cast("timestamp_ntz"),
     ),
 }
 

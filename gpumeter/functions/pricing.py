@@ -2,49 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from gpumeter.config import Tariff
-from gpumeter.functions.sql import double
 
 
 class Charges(NamedTuple):
     """The unrounded lines of a bill."""
 
-    effective_gpu_hours: str
-    gpu_cost: str
-    memory_overage_gb: str
-    memory_overage_cost: str
-    subtotal: str
-    cluster_overhead: str
-    total_cost: str
-
-
-def rates_of(tariff: Tariff) -> str:
-    """A tariff as a struct literal, for :func:`charges`."""
-    fields = ", ".join(f"'{name}', {double(rate)}" for name, rate in asdict(tariff).items())
-    return f"named_struct({fields})"
+    effective_gpu_hours: Column
+    gpu_cost: Column
+    memory_overage_gb: Column
+    memory_overage_cost: Column
+    subtotal: Column
+    cluster_overhead: Column
+    total_cost: Column
 
 
-def charges(hours: str, utilization: str, memory_gb: str, rates: str) -> Charges:
+def charges(
+    gpu_hours: Column, utilization: Column, memory_gb: Column, tariff: Tariff | Column
+) -> Charges:
     """Price a job from its GPU hours and its mean utilization and memory.
 
     The order of the operations decides the last cent, so it is part of the tariff. A missing
     mean leaves the lines that depend on it null instead of making them free.
 
     Args:
-        hours: GPU hours the job held.
+        gpu_hours: GPU hours the job held.
         utilization: Its mean utilization, in percent.
         memory_gb: Its mean memory.
-        rates: A struct with the fields of :class:`~gpumeter.config.Tariff`.
+        tariff: The prices, or a struct column with the same fields if they vary by row.
     """
-    effective = f"({hours} * ({utilization} / 100))"
-    compute = f"({effective} * {rates}.gpu_hourly_rate)"
-    excess = f"({memory_gb} - {rates}.memory_allowance_gb)"
-    overage = f"if({excess} < 0, 0D, {excess})"
-    memory = f"({overage} * {rates}.memory_overage_rate * {hours})"
-    subtotal = f"({compute} + {memory})"
-    overhead = f"({subtotal} * {rates}.cluster_overhead_rate)"
-    total = f"({subtotal} + {overhead})"
-    return Charges(effective, compute, overage, memory, subtotal, overhead, total)
+    effective_hours = gpu_hours * (utilization / 100)
+    gpu_cost = effective_hours * tariff.gpu_hourly_rate
+    excess = memory_gb - tariff.memory_allowance_gb
+    overage_gb = F.when(excess < 0, 0.0).otherwise(excess)
+    overage_cost = overage_gb * tariff.memory_overage_rate * gpu_hours
+    subtotal = gpu_cost + overage_cost
+    overhead = subtotal * tariff.cluster_overhead_rate
+    return Charges(
+        effective_hours, gpu_cost, overage_gb, overage_cost, subtotal, overhead, subtotal + overhead
+    )

@@ -6,43 +6,56 @@ what is acceptable, because Spark's own cast would also take text like ``2026``
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from gpumeter.functions.periods import from_micros
-from gpumeter.functions.sql import text
 
 # Milliseconds of magnitude below 9e12 (the year 2255). Larger numbers are in some other unit.
-_EPOCH = text(r"^[+-]?(?=\.?\d)0*+(?:[1-8]\d{12}|\d{0,12})(?:\.\d*+)?\z")
+_EPOCH = r"^[+-]?(?=\.?\d)0*+(?:[1-8]\d{12}|\d{0,12})(?:\.\d*+)?\z"
 
 # Group 1 is the local time and group 2 its offset from UTC, if that is given in hours.
-_ISO = text(
+_ISO = (
     r"^((?!0000)\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?))"
     r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\z"
 )
 
 # The groups are month, day, year and time of day.
-_SLASH = text(r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d(?::\d\d)?)\z")
+_SLASH = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d(?::\d\d)?)\z"
 
 
-def parse_time(field: str) -> str:
+def parse_time(field: Column) -> Column:
     """Epoch milliseconds, ISO 8601 or ``M/d/yyyy H:mm[:ss]`` as a UTC time.
 
     Text without an offset is UTC already. Other text and impossible dates give null.
     """
-    millis = f"coalesce(try_cast(substring_index({field}, '.', 1) AS BIGINT), 0)"
-    local = f"try_cast(regexp_extract({field}, {_ISO}, 1) AS TIMESTAMP_NTZ)"
-    offset = f"coalesce(nullif(regexp_extract({field}, {_ISO}, 2), ''), '0:00')"
-    year_first = f"regexp_replace({field}, {_SLASH}, '$3-$1-$2 $4')"
-    return f"""CASE
-        WHEN {field} RLIKE {_EPOCH} THEN {from_micros(f'{millis} * 1000')}
-        WHEN {field} RLIKE {_ISO} THEN {local} - CAST({offset} AS INTERVAL HOUR TO MINUTE)
-        WHEN {field} RLIKE {_SLASH} THEN try_cast({year_first} AS TIMESTAMP_NTZ)
-    END"""
-
-
-def time_form(field: str, parsed: str) -> str:
+    return (
+        F.when(field.rlike(_EPOCH), _from_epoch(field))
+        .when(field.rlike(_ISO), _from_iso(field))
+        .when(field.rlike(_SLASH), _from_month_first(field))
+    )
+
+
+def time_form(field: Column, parsed: Column) -> Column:
     """How :func:`parse_time` read a field: ``epoch``, ``iso``, ``slash`` or ``unreadable``."""
-    return f"""CASE
-        WHEN {parsed} IS NULL THEN 'unreadable'
-        WHEN {field} LIKE '%/%' THEN 'slash'
-        WHEN substr({field}, 5, 1) = '-' THEN 'iso'
-        ELSE 'epoch'
-    END"""
+    return (
+        F.when(parsed.isNull(), "unreadable")
+        .when(field.contains("/"), "slash")
+        .when(F.substring(field, 5, 1) == "-", "iso")
+        .otherwise("epoch")
+    )
+
+
+def _from_epoch(field: Column) -> Column:
+    millis = F.zeroifnull(F.substring_index(field, ".", 1).try_cast("long"))
+    return from_micros(millis * 1000)
+
+
+def _from_iso(field: Column) -> Column:
+    local = F.regexp_extract(field, _ISO, 1).try_cast("timestamp_ntz")
+    offset = F.regexp_extract(field, _ISO, 2)
+    return local - F.when(offset == "", "0:00").otherwise(offset).cast("interval hour to minute")
+
+
+def _from_month_first(field: Column) -> Column:
+    return F.regexp_replace(field, _SLASH, "$3-$1-$2 $4").try_cast("timestamp_ntz")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from gpumeter.config import WorkloadRules
-from gpumeter.functions.sql import double, text
 
 # Workload types, from the highest utilization to the lowest.
 TRAINING = "Training"
@@ -22,37 +24,40 @@ MEDIUM_USAGE_FROM = 20
 HIGH_USAGE_FROM = 80
 
 
-def usage_category(utilization: str) -> str:
+def usage_category(utilization: Column) -> Column:
     """``low``, ``medium`` or ``high``; null without a reading."""
-    return f"""CASE
-        WHEN {utilization} >= {HIGH_USAGE_FROM} THEN 'high'
-        WHEN {utilization} >= {MEDIUM_USAGE_FROM} THEN 'medium'
-        WHEN {utilization} IS NOT NULL THEN 'low'
-    END"""
+    return (
+        F.when(utilization >= HIGH_USAGE_FROM, "high")
+        .when(utilization >= MEDIUM_USAGE_FROM, "medium")
+        .when(utilization.isNotNull(), "low")
+    )
 
 
-def workload_type(utilization: str, rules: WorkloadRules) -> str:
+def workload_type(utilization: Column, rules: WorkloadRules) -> Column:
     """The workload type that a utilization suggests; null without a reading."""
-    return f"""CASE
-        WHEN {utilization} >= {double(rules.training_from)} THEN {text(TRAINING)}
-        WHEN {utilization} >= {double(rules.inference_from)} THEN {text(INFERENCE)}
-        WHEN {utilization} >= {double(rules.processing_from)} THEN {text(DATA_PROCESSING)}
-        WHEN {utilization} IS NOT NULL THEN {text(IDLE)}
-    END"""
+    return (
+        F.when(utilization >= rules.training_from, TRAINING)
+        .when(utilization >= rules.inference_from, INFERENCE)
+        .when(utilization >= rules.processing_from, DATA_PROCESSING)
+        .when(utilization.isNotNull(), IDLE)
+    )
 
 
-def dominant_type(counts: Mapping[str, str]) -> str:
+def dominant_type(counts: Mapping[str, Column]) -> Column:
     """The type with the most samples, given each type's count. Ties go by alphabet."""
-    winners = " ".join(f"WHEN {counts[label]} THEN {text(label)}" for label in sorted(counts))
-    return f"CASE greatest({', '.join(counts.values())}) WHEN 0 THEN {text(NO_TYPE)} {winners} END"
+    most = F.greatest(*counts.values())
+    winner = F.when(most == 0, NO_TYPE)
+    for label in sorted(counts):
+        winner = winner.when(counts[label] == most, label)
+    return winner
 
 
-def is_work_hours(ts: str, rules: WorkloadRules) -> str:
-    """Whether a time falls in the working day, Monday to Friday; false without a time."""
-    hours = f"hour({ts}) BETWEEN {rules.first_work_hour:d} AND {rules.last_work_hour:d}"
-    return f"coalesce(weekday({ts}) < 5 AND {hours}, false)"
+def is_weekday(ts: Column) -> Column:
+    """Whether a time falls on Monday to Friday."""
+    return F.weekday(ts) < 5
 
 
-def is_real_job(job_id: str) -> str:
-    """Whether an id, numeric or text, names a job. Collectors write 0 for a GPU without one."""
-    return f"coalesce(string({job_id}) != '0', false)"
+def is_work_hours(ts: Column, rules: WorkloadRules) -> Column:
+    """Whether a time falls in the working day, Monday to Friday; false without a time."""
+    in_hours = F.hour(ts).isin(*range(rules.first_work_hour, rules.last_work_hour + 1))
+    return ts.isNotNull() & in_hours & is_weekday(ts)

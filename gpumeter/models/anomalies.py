@@ -8,25 +8,34 @@ themselves would inflate a mean and standard deviation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gpumeter.functions.numeric import mean_of
-from gpumeter.functions.sql import double, named
 from gpumeter.operators.distributions import QUARTILES
-from gpumeter.operators.facts import DEVICE, having
-from gpumeter.operators.metrics import measures_for, rollup
+from gpumeter.operators.facts import having
+from gpumeter.operators.metrics import measures_for, metric_columns, rollup
 from gpumeter.operators.quantiles import exact_quantiles
 from gpumeter.operators.summaries import condense_hourly
-from gpumeter.runtime import frame_of
-from gpumeter.schemas import DOUBLE, TEXT, layout
+from gpumeter.runtime import frame_of, run_together
+from gpumeter.schemas import DEVICE, DOUBLE, TEXT, layout
 from gpumeter.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_PER_SIGMA = 1.349
 
-# The least spread assumed for each reading, so a very steady workload does not flag mere jitter.
-_MIN_SPREAD = {"utilization": 2.0, "memory_gb": 0.5}
+
+class _Reading(NamedTuple):
+    """A scored reading. The least spread keeps a very steady workload from flagging jitter."""
+
+    name: str
+    finding: str
+    least_spread: float
+
+
+_READINGS = (_Reading("utilization", "utilization", 2.0), _Reading("memory_gb", "memory", 0.5))
 
 
 def device_anomalies(
@@ -43,60 +52,51 @@ def device_anomalies(
         One row per flagged device, hour and job, with the observed and expected values, a signed
         score for each, and the ``finding``, such as ``low_utilization`` or ``high_memory``.
     """
-    hours = materialize(_scored_hours(enriched, min_samples), "device-job-hours")
-    scores = {
-        f"{name}_score": f"(avg_{name} - expected_{name}) / {name}_spread" for name in _MIN_SPREAD
-    }
-    limit = double(threshold)
-    findings = ", ".join(
-        f"CASE WHEN {name}_score > {limit} THEN 'high_{word}'"
-        f" WHEN {name}_score < -{limit} THEN 'low_{word}' END"
-        for name, word in (("utilization", "utilization"), ("memory_gb", "memory"))
+    hours = materialize(_hourly_means(enriched, min_samples), "device-job-hours")
+    norms = run_together(
+        hours.sparkSession, [partial(_normal_behaviour, hours, each) for each in _READINGS]
     )
-    return (
-        hours.join(F.broadcast(_normal_behaviour(hours)), "job_type")
-        .select(
-            *hours.columns,
-            *(f"expected_{name}" for name in _MIN_SPREAD),
-            *named(**scores, finding=f"concat_ws(',', {findings})"),
+    scored = hours
+    for reading, normal in zip(_READINGS, norms, strict=True):
+        score = (F.col(f"avg_{reading.name}") - F.col("median")) / F.col("spread")
+        scored = scored.join(F.broadcast(normal), "job_type").select(
+            *scored.columns,
+            F.col("median").alias(f"expected_{reading.name}"),
+            score.alias(f"{reading.name}_score"),
         )
-        .where("finding != ''")
-    )
+    findings = F.concat_ws(",", *(_finding(reading, threshold) for reading in _READINGS))
+    return scored.withColumn("finding", findings).where(F.col("finding") != "")
+
 
+def _finding(reading: _Reading, threshold: float) -> Column:
+    score = F.col(f"{reading.name}_score")
+    too_high = F.when(score > threshold, f"high_{reading.finding}")
+    return too_high.when(score < -threshold, f"low_{reading.finding}")
 
-def _scored_hours(enriched: DataFrame, min_samples: int) -> DataFrame:
+
+def _hourly_means(enriched: DataFrame, min_samples: int) -> DataFrame:
     """Mean readings per device, hour and job, with the job's dominant type over all history."""
     keys = [*DEVICE, "job_id"]
-    measures = measures_for(["samples", "avg_utilization", "avg_memory_gb", "job_type"])
+    means = ["samples", "avg_utilization", "avg_memory_gb"]
     summary = materialize(
-        condense_hourly(having(enriched, *keys, "ts"), keys, measures), "device-job-summary"
+        condense_hourly(having(enriched, *keys, "ts"), keys, measures_for([*means, "job_type"])),
+        "device-job-summary",
     )
+    # Stored, because Spark splits a hot job's side of a join only if the other is no aggregate.
+    job_types = materialize(rollup(summary, ["job_id"], ["job_type"]), "job-types")
     return (
-        summary.where(f"least(util_sum.n, memory_sum.n) >= {max(min_samples, 1):d}")
-        .join(rollup(summary, ["job_id"], ["job_type"]), "job_id")
-        .select(
-            *DEVICE,
-            *named(time_period="ts"),
-            "job_id",
-            "job_type",
-            "samples",
-            *named(avg_utilization=mean_of("util_sum"), avg_memory_gb=mean_of("memory_sum")),
-        )
+        summary.where(F.least("util_sum.n", "memory_sum.n") >= max(min_samples, 1))
+        .join(job_types, "job_id")
+        .withColumnRenamed("ts", "time_period")
+        .select(*DEVICE, "time_period", "job_id", "job_type", *metric_columns(means))
     )
 
 
-def _normal_behaviour(hours: DataFrame) -> DataFrame:
-    """One row per workload type with the median and robust spread of each reading."""
-    pairs = ", ".join(f"job_type || '/{name}', avg_{name}" for name in _MIN_SPREAD)
-    readings = hours.selectExpr(f"stack({len(_MIN_SPREAD)}, {pairs}) AS (series, reading)")
-    quartiles = exact_quantiles(readings, "series", "reading", QUARTILES)
-    rows = []
-    for job_type in {series.partition("/")[0] for series in quartiles}:
-        row = [job_type]
-        for name, least in _MIN_SPREAD.items():
-            q1, median, q3 = quartiles[f"{job_type}/{name}"].values
-            row += [median, max((q3 - q1) / _IQR_PER_SIGMA, least)]
-        rows.append(row)
-    figures = [column for name in _MIN_SPREAD for column in (f"expected_{name}", f"{name}_spread")]
-    schema = layout(job_type=TEXT, **dict.fromkeys(figures, DOUBLE))
-    return frame_of(hours.sparkSession, rows, schema)
+def _normal_behaviour(hours: DataFrame, reading: _Reading) -> DataFrame:
+    """One row per workload type with the ``median`` and robust ``spread`` of a reading."""
+    quartiles = exact_quantiles(hours, "job_type", f"avg_{reading.name}", QUARTILES)
+    rows = [
+        (job_type, median, max((q3 - q1) / _IQR_PER_SIGMA, reading.least_spread))
+        for job_type, (_, (q1, median, q3)) in quartiles.items()
+    ]
+    return frame_of(hours.sparkSession, rows, layout(job_type=TEXT, median=DOUBLE, spread=DOUBLE))

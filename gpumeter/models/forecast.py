@@ -10,53 +10,31 @@ Only the first aggregate sees samples. Everything after it works on one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gpumeter.functions.periods import hour_number, hour_start
-from gpumeter.functions.sql import double, named
-from gpumeter.functions.workload import is_real_job
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.periods import GRAINS, HOUR, WEEK, hour_start, hours
+from gpumeter.functions.workload import is_weekday
 from gpumeter.operators.facts import having
 from gpumeter.operators.timeseries import fill_gaps
 
-WEEK_HOURS = 168
+WEEK_HOURS = WEEK // HOUR
 
 # An hour's own mean always keeps at least half of the weight, in case its weekday is special.
 MAX_PULL = 0.5
 
 
 def hourly_demand(facts: DataFrame) -> DataFrame:
-    """The GPU hours held by real jobs (``demand``) in every numbered hour (``period``)."""
-    held = f"sum(if({is_real_job('job_id')}, duration_seconds, 0)) / 3600"
-    hours = having(facts, "ts").groupBy(*named(period=hour_number("ts"))).agg(*named(demand=held))
-    return fill_gaps(hours).fillna(0.0, "demand")
-
-
-def _predict_last_week(series: DataFrame) -> DataFrame:
-    """Predict the last week of a series from its earlier hours, of which it needs a week too."""
-    slot = f"OVER (PARTITION BY pmod(period, {WEEK_HOURS}))"
-    like_days = f"OVER (PARTITION BY pmod(period, 24), weekday({hour_start('period')}) < 5)"
-    held_out = f"period > max(period) OVER () - {WEEK_HOURS}"
-    marked = series.select("*", *named(held_out=held_out, hours="count(*) OVER ()")).select(
-        "*", *named(known="if(held_out, NULL, demand)")
-    )
-    slots = marked.select(
-        "*",
-        *named(
-            baseline=f"avg(known) {slot}",
-            noise=f"try_divide(var_samp(known) {slot}, count(known) {slot})",
-            pooled=f"avg(known) {like_days}",
-        ),
-    ).where(f"held_out AND hours >= {2 * WEEK_HOURS}")
-    noise_share = "try_divide(avg(noise) OVER (), avg(pow(baseline - pooled, 2)) OVER ())"
-    pull = f"least(coalesce({noise_share}, 0), {double(MAX_PULL)})"
-    return slots.select(
-        *named(
-            time_period=hour_start("period"),
-            actual_gpu_hours="demand",
-            predicted_gpu_hours=f"baseline + {pull} * (pooled - baseline)",
-            baseline_gpu_hours="baseline",
-        )
+    """The GPU hours held by real jobs (``demand``) in every clock hour (``period``)."""
+    held = F.sum(F.when(is_real_job(F.col("job_id")), F.col("duration_seconds")))
+    sampled = (
+        having(facts, "ts")
+        .withColumn("period", hour_start(F.col("ts")))
+        .groupBy("period")
+        .agg(hours(held).alias("demand"))
     )
+    return fill_gaps(sampled, GRAINS["hourly"].step()).fillna(0.0, "demand")
 
 
 def backtest(demand: DataFrame) -> DataFrame:
@@ -64,25 +42,55 @@ def backtest(demand: DataFrame) -> DataFrame:
 
     A series of less than two weeks gives no rows.
     """
-    return _predict_last_week(demand)
+    period, baseline, pooled = F.col("period"), F.col("baseline"), F.col("pooled")
+    series = Window.partitionBy()
+    same_hour_of_week = Window.partitionBy(F.weekday(period), F.hour(period))
+    same_hour_on_like_days = Window.partitionBy(is_weekday(period), F.hour(period))
+
+    variance, weeks = (each("known").over(same_hour_of_week) for each in (F.var_samp, F.count))
+    last_week = (
+        demand.withColumn("held_out", period > F.max(period).over(series) - WEEK)
+        .withColumn("known", F.when(~F.col("held_out"), F.col("demand")))
+        .withColumns(
+            {
+                "length": F.count("*").over(series),
+                "baseline": F.avg("known").over(same_hour_of_week),
+                "noise": F.try_divide(variance, weeks),
+                "pooled": F.avg("known").over(same_hour_on_like_days),
+            }
+        )
+        .where(F.col("held_out") & (F.col("length") >= 2 * WEEK_HOURS))
+    )
+    noise_share = F.try_divide(
+        F.avg("noise").over(series), F.avg((baseline - pooled) ** 2).over(series)
+    )
+    pull = F.least(F.zeroifnull(noise_share), F.lit(MAX_PULL))
+    return last_week.select(
+        period.alias("time_period"),
+        F.col("demand").alias("actual_gpu_hours"),
+        (baseline + pull * (pooled - baseline)).alias("predicted_gpu_hours"),
+        baseline.alias("baseline_gpu_hours"),
+    )
 
 
 def next_week(demand: DataFrame) -> DataFrame:
     """Predicted demand in the week after the series. Less than one week gives no rows."""
-    future = demand.agg(*named(last="max(period)")).select(
-        *named(period=f"explode(sequence(last + 1, last + {WEEK_HOURS}))")
+    last = F.col("last")
+    future = demand.agg(F.max("period").alias("last")).select(
+        F.explode(F.sequence(last + HOUR, last + WEEK, GRAINS["hourly"].step())).alias("period")
     )
     extended = demand.unionByName(future, allowMissingColumns=True)
-    return _predict_last_week(extended).select("time_period", "predicted_gpu_hours")
+    return backtest(extended).select("time_period", "predicted_gpu_hours")
 
 
 def backtest_error(tested: DataFrame) -> DataFrame:
     """In one row, the root mean squared error of the model and of the baseline."""
-    rmse = "sqrt(avg(pow({} - actual_gpu_hours, 2)))".format
+
+    def rmse(prediction: str) -> Column:
+        return F.sqrt(F.avg((F.col(prediction) - F.col("actual_gpu_hours")) ** 2))
+
     return tested.agg(
-        *named(
-            hours="count(*)",
-            model_rmse=rmse("predicted_gpu_hours"),
-            baseline_rmse=rmse("baseline_gpu_hours"),
-        )
+        F.count("*").alias("hours"),
+        rmse("predicted_gpu_hours").alias("model_rmse"),
+        rmse("baseline_gpu_hours").alias("baseline_rmse"),
     )

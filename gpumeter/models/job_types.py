@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.config import WorkloadRules
-from gpumeter.functions.numeric import exact_sum, mean_of
-from gpumeter.functions.sql import named, text
-from gpumeter.functions.workload import WORKLOAD_TYPES, is_real_job, workload_type
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.numeric import exact_mean
+from gpumeter.functions.workload import WORKLOAD_TYPES, workload_type
 from gpumeter.operators.dimensions import declared_types
 from gpumeter.operators.facts import having
 from gpumeter.operators.joins import align_key
+from gpumeter.schemas import UTILIZATION
 from gpumeter.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -28,47 +29,11 @@ log = logging.getLogger(__name__)
 # The workload types as jobs declare them.
 LABELS = tuple(name.lower().replace(" ", "_") for name in WORKLOAD_TYPES)
 
+FEATURES = ("load", "load_spread", "memory", "memory_spread", "size")
+
 # Jobs whose id is divisible by this are held out for testing.
 TEST_EVERY = 5
 
-_LABEL_ARRAY = f"array({', '.join(map(text, LABELS))})"
-
-
-def _share(reading: str) -> str:
-    """A ratio limited to 0 to 1, so that one faulty reading cannot distort a job's features."""
-    return f"if({reading} < 0, 0D, if({reading} > 1, 1D, {reading}))"
-
-
-_FEATURES = {
-    "load": f"avg({_share('gpu_efficiency_ratio')})",
-    "load_spread": f"stddev_pop({_share('gpu_efficiency_ratio')})",
-    "memory": f"avg({_share('memory_efficiency')})",
-    "memory_spread": f"stddev_pop({_share('memory_efficiency')})",
-    "size": "ln(count(*))",
-}
-
-
-def _examples(facts: DataFrame, jobs: DataFrame, rules: WorkloadRules) -> DataFrame:
-    """One row per real job with both readings: features, declared type and threshold type."""
-    described = (
-        facts.where(is_real_job("job_id"))
-        .groupBy("job_id")
-        .agg(*named(**_FEATURES, utilization=mean_of(exact_sum("gpu_utilization_percent"))))
-    )
-    labels = declared_types(jobs).where(F.col("declared_type").isin(*LABELS))
-    id_number = "coalesce(try_cast(job_id AS BIGINT), xxhash64(job_id))"
-    return (
-        having(described, "load", "memory")
-        .join(align_key(labels, described, "job_id"), "job_id", "left")
-        .select(
-            "*",
-            *named(
-                is_test=f"{id_number} % {TEST_EVERY} = 0",
-                threshold_type=f"replace(lower({workload_type('utilization', rules)}), ' ', '_')",
-            ),
-        )
-    )
-
 
 def classify_jobs(
     facts: DataFrame, jobs: DataFrame, rules: WorkloadRules = WorkloadRules()
@@ -86,31 +51,83 @@ def classify_jobs(
     Returns:
         ``job_id``, ``declared_type``, ``is_test``, ``predicted_type`` and ``threshold_type``.
     """
-    examples = materialize(_examples(facts, jobs, rules), "job-features").withColumn(
-        "features", array_to_vector(F.array(*_FEATURES))
-    )
-    training = examples.where("declared_type IS NOT NULL AND NOT is_test").select(
-        "*", *named(label=f"double(array_position({_LABEL_ARRAY}, declared_type) - 1)")
+    examples = materialize(_examples(facts, jobs, rules), "job-features").withColumns(
+        {
+            "features": array_to_vector(F.array(*FEATURES)),
+            "label": F.array_position(F.lit(list(LABELS)), F.col("declared_type")) - 1.0,
+            "predicted_type": F.col("threshold_type"),
+        }
     )
-    to_beat = training.selectExpr("avg(int(threshold_type = declared_type))").first()[0]
-    predicted = "threshold_type"
-    if to_beat is not None:
-        model = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4).fit(training)
-        accuracy = model.transform(training).selectExpr("avg(int(prediction = label))").first()[0]
+    is_training = F.isnotnull("declared_type") & ~F.col("is_test")
+
+    def training_accuracy(labelled: DataFrame) -> float | None:
+        return labelled.where(is_training).agg(_accuracy("predicted_type")).first()[0]
+
+    if (to_beat := training_accuracy(examples)) is not None:
+        regression = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
+        model = regression.fit(examples.where(is_training))
+        learned = examples.withColumn("predicted_type", _likeliest_label(model))
+        accuracy = training_accuracy(learned)
         log.info("training accuracy %.3f, thresholds %.3f", accuracy, to_beat)
         if accuracy > to_beat:
-            examples, predicted = model.transform(examples), f"{_LABEL_ARRAY}[int(prediction)]"
-    return examples.select(
-        "job_id", "declared_type", "is_test", *named(predicted_type=predicted), "threshold_type"
-    )
+            examples = learned
+    return examples.select("job_id", "declared_type", "is_test", "predicted_type", "threshold_type")
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:
     """In one row, how often the model and the thresholds are right on the labelled test jobs."""
-    return classified.where("is_test AND declared_type IS NOT NULL").agg(
-        *named(
-            test_jobs="count(*)",
-            model_accuracy="avg(int(predicted_type = declared_type))",
-            threshold_accuracy="avg(int(threshold_type = declared_type))",
+    return classified.where(F.col("is_test") & F.isnotnull("declared_type")).agg(
+        F.count("*").alias("test_jobs"),
+        _accuracy("predicted_type").alias("model_accuracy"),
+        _accuracy("threshold_type").alias("threshold_accuracy"),
+    )
+
+
+def _likeliest_label(model: LogisticRegressionModel) -> Column:
+    """The label with the highest linear score.
+
+    ``model.transform`` would ship the model with its training summary, which fails to serialize
+    for two labels in a session that has observed a write.
+    """
+    weights, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector
+    scored = []
+    for label, row, intercept in zip(LABELS, weights, intercepts.toArray().tolist()):
+        score = sum((F.col(name) * weight for name, weight in zip(FEATURES, row)), intercept)
+        scored.append(F.struct(score.alias("score"), F.lit(label).alias("label")))
+    return F.array_max(F.array(*scored))["label"]
+
+
+def _accuracy(prediction: str) -> Column:
+    return F.avg((F.col(prediction) == F.col("declared_type")).cast("int"))
+
+
+def _examples(facts: DataFrame, jobs: DataFrame, rules: WorkloadRules) -> DataFrame:
+    """One row per real job with both readings: features, declared type and threshold type."""
+    job_id = F.col("job_id")
+    load, memory = _share("gpu_efficiency_ratio"), _share("memory_efficiency")
+    described = (
+        facts.where(is_real_job(job_id))
+        .groupBy(job_id)
+        .agg(
+            F.avg(load).alias("load"),
+            F.stddev_pop(load).alias("load_spread"),
+            F.avg(memory).alias("memory"),
+            F.stddev_pop(memory).alias("memory_spread"),
+            F.ln(F.count("*")).alias("size"),
+            exact_mean(F.col(UTILIZATION)).alias("utilization"),
         )
     )
+    declared = declared_types(jobs).where(F.col("declared_type").isin(*LABELS))
+    id_number = F.coalesce(job_id.try_cast("long"), F.xxhash64(job_id))
+    by_threshold = F.translate(F.lower(workload_type(F.col("utilization"), rules)), " ", "_")
+    return (
+        having(described, "load", "memory")
+        .join(align_key(declared, described, "job_id"), "job_id", "left")
+        .withColumns({"is_test": id_number % TEST_EVERY == 0, "threshold_type": by_threshold})
+    )
+
+
+def _share(ratio: str) -> Column:
+    """A ratio limited to 0 to 1, so that one faulty reading cannot distort a job's features."""
+    value = F.col(ratio)
+    return F.when(value < 0, 0.0).when(value > 1, 1.0).otherwise(value)

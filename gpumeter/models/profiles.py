@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet, WorkloadRules
-from gpumeter.functions.numeric import exact_sum, mean_of
-from gpumeter.functions.sql import double, named
-from gpumeter.functions.workload import WORKLOAD_TYPES, is_real_job, workload_type
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.numeric import exact_mean
+from gpumeter.functions.workload import WORKLOAD_TYPES, workload_type
 from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import rollup
 from gpumeter.sources.scratch import materialize
@@ -23,9 +24,9 @@ from gpumeter.sources.scratch import materialize
 PROFILES = len(WORKLOAD_TYPES)
 MAX_PASSES = 500
 
+# A job's utilization and memory, each as a share of what a GPU has.
 Point = tuple[float, float]
-
-_MEAN_POINT = {"x": mean_of(exact_sum("util_share")), "y": mean_of(exact_sum("memory_share"))}
+_AXES = ("util_share", "memory_share")
 
 
 def job_profiles(
@@ -44,60 +45,55 @@ def job_profiles(
         rules: The thresholds to start from.
         tolerance: How far a centre may lie from the mean of its jobs.
     """
-    means = rollup(facts, ["job_id"], ["avg_utilization", "avg_memory_gb"])
-    jobs = materialize(
-        having(means, "avg_utilization", "avg_memory_gb")
-        .where(is_real_job("job_id"))
-        .select(
-            "job_id",
-            *named(
-                util_share="avg_utilization / 100",
-                memory_share=f"avg_memory_gb / {double(fleet.memory_total_gb)}",
-                job_type=workload_type("avg_utilization", rules),
-            ),
-        ),
-        "job-points",
+    readings = ["avg_utilization", "avg_memory_gb"]
+    means = rollup(facts.where(is_real_job(F.col("job_id"))), ["job_id"], readings)
+    points = having(means, *readings).select(
+        "job_id",
+        (F.col("avg_utilization") / 100).alias("util_share"),
+        (F.col("avg_memory_gb") / fleet.memory_total_gb).alias("memory_share"),
+        workload_type(F.col("avg_utilization"), rules).alias("job_type"),
     )
-    types = jobs.groupBy("job_type").agg(*named(**_MEAN_POINT)).collect()
-    start = sorted((row.x, row.y) for row in types)
-    centres = _settle(jobs, start, tolerance) if start else [(0.0, 0.0)]
-    return _assign(jobs, centres).drop("job_type", "distance")
-
-
-def _assign(jobs: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add the nearest centre and the distance to it. Ties go to the lower profile."""
-    options = ", ".join(
-        f"""named_struct(
-            'distance', hypot(util_share - {double(x)}, memory_share - {double(y)}),
-            'profile_id', {number}, 'center_util', {double(x)}, 'center_memory', {double(y)})"""
-        for number, (x, y) in enumerate(centres)
-    )
-    nearest = jobs.select("*", *named(nearest=f"array_min(array({options}))"))
-    return nearest.select(*jobs.columns, "nearest.*")
-
-
-def _describe(jobs: DataFrame, centres: Sequence[Point]) -> list[Row]:
-    """For each centre that has jobs: their mean and the distance to the farthest of them."""
-    profiles = _assign(jobs, centres).groupBy("profile_id")
-    described = profiles.agg(*named(**_MEAN_POINT, radius="max(distance)")).collect()
-    return sorted(described, key=lambda profile: profile.profile_id)
-
-
-def _farthest(jobs: DataFrame, centres: Sequence[Point]) -> Point:
-    worst = _assign(jobs, centres).selectExpr("max(struct(distance, util_share, memory_share))")
-    return tuple(worst.first()[0][1:])
+    jobs = materialize(points, "job-points")
+    return _assign(jobs, _find_centres(jobs, tolerance)).drop("job_type", "distance")
 
 
-def _settle(jobs: DataFrame, centres: list[Point], tolerance: float) -> list[Point]:
+def _find_centres(jobs: DataFrame, tolerance: float) -> list[Point]:
     """Move each centre to the mean of its jobs until none would move beyond ``tolerance``."""
+    mean = F.struct(*(exact_mean(F.col(axis)) for axis in _AXES)).alias("mean")
+    centres = sorted(tuple(row.mean) for row in jobs.groupBy("job_type").agg(mean).collect())
+    if not centres:
+        return [(0.0, 0.0)]
     for _ in range(MAX_PASSES):
-        profiles = _describe(jobs, centres)
+        assigned = _assign(jobs, centres).groupBy("profile_id")
+        profiles = sorted(assigned.agg(mean, F.max("distance").alias("radius")).collect())
         centres = [centres[profile.profile_id] for profile in profiles]
-        means = [(profile.x, profile.y) for profile in profiles]
+        means = [tuple(profile.mean) for profile in profiles]
         if len(centres) < PROFILES and any(profile.radius > 0 for profile in profiles):
             centres.append(_farthest(jobs, centres))
-        elif all(math.dist(*pair) <= tolerance for pair in zip(centres, means)):
+        elif max(map(math.dist, centres, means)) <= tolerance:
             return centres
         else:
             centres = means
     raise RuntimeError(f"job profiles did not settle within {MAX_PASSES} passes")
+
+
+def _assign(jobs: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add the nearest centre and the distance to it. Ties go to the lower profile."""
+    util_share, memory_share = map(F.col, _AXES)
+    options = [
+        F.struct(
+            F.hypot(util_share - x, memory_share - y).alias("distance"),
+            F.lit(number).alias("profile_id"),
+            F.lit(x).alias("center_util"),
+            F.lit(y).alias("center_memory"),
+        )
+        for number, (x, y) in enumerate(centres)
+    ]
+    nearest = jobs.withColumn("nearest", F.array_min(F.array(*options)))
+    return nearest.select(*jobs.columns, "nearest.*")
+
+
+def _farthest(jobs: DataFrame, centres: Sequence[Point]) -> Point:
+    """The point that the centres describe worst."""
+    worst = _assign(jobs, centres).agg(F.max(F.struct("distance", *_AXES))).first()[0]
+    return worst.util_share, worst.memory_share

@@ -2,41 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gpumeter.functions.sql import named
 from gpumeter.operators.facts import having
+from gpumeter.schemas import MEMORY, UTILIZATION
 
 
 def fit_memory_lines(enriched: DataFrame) -> DataFrame:
     """The least-squares line ``memory = intercept + slope * utilization`` of each workload type.
 
-    The closed form needs only central moments, so the fit is one aggregate. Constant readings are
-    recognised by their extremes, since a computed variance can miss zero by rounding: constant
-    utilization gives no line, and constant memory no ``r_squared``.
+    The closed form needs only central moments, so the fit is one aggregate. Constant utilization
+    gives no line, and constant memory no ``r_squared``.
     """
-    x, y = "gpu_utilization_percent", "memory_used_gb"
-    moments = (
-        having(enriched, x, y)
+    covariance = F.covar_pop(UTILIZATION, MEMORY)
+    slope = F.try_divide(covariance, _variance(UTILIZATION))
+    explained = slope * covariance
+    return (
+        having(enriched, UTILIZATION, MEMORY)
         .groupBy("job_type")
         .agg(
-            *named(
-                samples="count(*)",
-                mean_x=f"avg({x})",
-                mean_y=f"avg({y})",
-                variance_x=f"if(min({x}) < max({x}), var_pop({x}), 0D)",
-                variance_y=f"if(min({y}) < max({y}), var_pop({y}), 0D)",
-                covariance=f"covar_pop({x}, {y})",
-            )
+            F.count("*").alias("samples"),
+            slope.alias("slope"),
+            (F.avg(MEMORY) - slope * F.avg(UTILIZATION)).alias("intercept"),
+            F.try_divide(explained, _variance(MEMORY)).alias("r_squared"),
+            F.sqrt(F.abs(_variance(MEMORY) - explained)).alias("rmse"),
         )
     )
-    return moments.select(
-        "job_type",
-        "samples",
-        *named(
-            slope="try_divide(covariance, variance_x)",
-            intercept="mean_y - slope * mean_x",
-            r_squared="try_divide(slope * covariance, variance_y)",
-            rmse="sqrt(abs(variance_y - slope * covariance))",
-        ),
-    )
+
+
+def _variance(column: str) -> Column:
+    """Exactly 0 for a constant column, which a computed variance can miss by rounding."""
+    return F.when(F.min(column) < F.max(column), F.var_pop(column)).otherwise(0.0)

@@ -9,22 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gpumeter.config import WorkloadRules
-from gpumeter.functions.periods import (
-    hour_number,
-    micros_between,
-    minute_bit,
-    minute_start,
-    to_micros,
-)
-from gpumeter.functions.sql import double, named
-from gpumeter.functions.workload import is_real_job
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.periods import MINUTE, clock_floor, hour_start, minute_bit
 from gpumeter.operators.dimensions import with_cluster
-from gpumeter.operators.facts import DEVICE, having
+from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import metric_columns
 from gpumeter.operators.summaries import summarize
+from gpumeter.schemas import DEVICE, UTILIZATION
 
 # A job whose samples pause for longer than this has started a new run.
 RUN_GAP = timedelta(minutes=10)
@@ -32,23 +27,9 @@ RUN_GAP = timedelta(minutes=10)
 _RUN_MEASURES = ("first_ts", "last_ts", "seconds", "util_sum")
 
 
-def _micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
-
-
-def _number_chains(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
-    """Give spans (``first_ts`` to ``last_ts``) at most ``max_gap`` apart the same ``chain``."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_ts, last_ts"
-    reached = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opens = f"if({micros_between(reached, 'first_ts')} <= {_micros(max_gap)}L, 0, 1)"
-    marked = spans.select("*", *named(opens=opens))
-    return marked.select(*spans.columns, *named(chain=f"sum(opens) OVER ({in_order})"))
-
-
-def _each_minute(hours: DataFrame, bits: str) -> DataFrame:
-    """One row, with its ``minute``, for every set bit of an hour's minute mask."""
-    minutes = hours.select("*", *named(minute="explode(sequence(0, 59))"))
-    return minutes.where(f"getbit({bits}, minute) = 1")
+def job_runs(facts: DataFrame, max_gap: timedelta = RUN_GAP) -> DataFrame:
+    """Each job's separate runs, so that pauses and reused ids do not stretch its lifespan."""
+    return report_runs(summarize_runs(facts, max_gap))
 
 
 def summarize_runs(facts: DataFrame, max_gap: timedelta = RUN_GAP) -> DataFrame:
@@ -59,10 +40,12 @@ def summarize_runs(facts: DataFrame, max_gap: timedelta = RUN_GAP) -> DataFrame:
     """
     if max_gap <= timedelta(0):
         raise ValueError("max_gap must be positive")
-    stretch = f"micros - pmod(micros, {_micros(max_gap)}L)"
-    timed = having(facts, "job_id", "ts").where(is_real_job("job_id"))
-    cut = timed.select("*", *named(micros=to_micros("ts"), stretch=stretch))
-    return merge_runs(summarize(cut, ["job_id", "stretch"], _RUN_MEASURES), max_gap)
+    stretches = (
+        having(facts, "ts")
+        .where(is_real_job(F.col("job_id")))
+        .withColumn("stretch", clock_floor(F.col("ts"), max_gap))
+    )
+    return merge_runs(summarize(stretches, ["job_id", "stretch"], _RUN_MEASURES), max_gap)
 
 
 def merge_runs(pieces: DataFrame, max_gap: timedelta = RUN_GAP) -> DataFrame:
@@ -75,16 +58,12 @@ def report_runs(runs: DataFrame) -> DataFrame:
     """Lay out summarized runs: start, end, GPU hours and mean utilization."""
     return runs.select(
         "job_id",
-        *named(run_start="first_ts", run_end="last_ts"),
+        F.col("first_ts").alias("run_start"),
+        F.col("last_ts").alias("run_end"),
         *metric_columns(["gpu_hours", "avg_utilization"]),
     )
 
 
-def job_runs(facts: DataFrame, max_gap: timedelta = RUN_GAP) -> DataFrame:
-    """Each job's separate runs, so that pauses and reused ids do not stretch its lifespan."""
-    return report_runs(summarize_runs(facts, max_gap))
-
-
 def idle_streaks(
     facts: DataFrame, min_minutes: int = 15, rules: WorkloadRules = WorkloadRules()
 ) -> DataFrame:
@@ -93,47 +72,47 @@ def idle_streaks(
     A minute is idle if it has a reading and all of its readings are idle. Any other minute ends
     the streak, also one without samples.
     """
-    bit, busy_from = minute_bit("ts"), double(rules.processing_from)
-    hours = (
-        having(facts, *DEVICE, "ts")
-        .groupBy(*DEVICE, *named(hour_no=hour_number("ts")))
+    is_busy = F.col(UTILIZATION) >= rules.processing_from
+    never_busy = F.bitwise_not(_minutes_where(is_busy))
+    masks = (
+        _with_minute_bit(facts)
+        .groupBy(*DEVICE, "hour")
         .agg(
-            *named(
-                idle=f"bit_or(if(gpu_utilization_percent < {busy_from}, {bit}, 0))"
-                f" & ~bit_or(if(gpu_utilization_percent >= {busy_from}, {bit}, 0))",
-                held=f"bit_or(if({is_real_job('job_id')}, {bit}, 0))",
-            )
+            _minutes_where(~is_busy).bitwiseAND(never_busy).alias("idle"),
+            _minutes_where(is_real_job(F.col("job_id"))).alias("held"),
         )
     )
-    # A piece starts at an idle minute that follows none. Adding 1 there carries through the
-    # piece and clears exactly its bits.
-    starts = _each_minute(hours.where("idle != 0"), "idle & ~shiftleft(idle, 1)")
-    pieces = starts.select(
-        *DEVICE,
-        *named(
-            piece="idle & ~(idle + shiftleft(1L, minute))",
-            idle_minutes="bit_count(piece)",
-            held_minutes="bit_count(piece & held)",
-            first_ts=minute_start("hour_no * 60 + minute"),
-            last_ts=minute_start("hour_no * 60 + minute + idle_minutes"),
-        ),
-    )
     return (
-        _number_chains(pieces, DEVICE, timedelta(0))
+        _number_chains(_idle_pieces(masks), DEVICE, timedelta(0))
         .groupBy(*DEVICE, "chain")
         .agg(
-            *named(
-                streak_start="min(first_ts)",
-                streak_end="max(last_ts)",
-                idle_minutes="sum(idle_minutes)",
-                held_minutes="sum(held_minutes)",
-            )
+            F.min("first_ts").alias("streak_start"),
+            F.max("last_ts").alias("streak_end"),
+            F.sum("idle_minutes").alias("idle_minutes"),
+            F.sum("held_minutes").alias("held_minutes"),
         )
-        .where(f"idle_minutes >= {min_minutes:d}")
+        .where(F.col("idle_minutes") >= min_minutes)
         .drop("chain")
     )
 
 
+def _idle_pieces(masks: DataFrame) -> DataFrame:
+    """One row for every stretch of consecutive idle minutes within an hour."""
+    idle, minute = F.col("idle"), F.col("minute")
+    # A piece starts at an idle minute that follows none. Adding 1 there carries through the
+    # piece and clears exactly its bits.
+    starts = idle.bitwiseAND(F.bitwise_not(F.shiftleft(idle, 1)))
+    piece = idle.bitwiseAND(F.bitwise_not(idle + minute_bit(minute)))
+    length = F.bit_count(piece)
+    return _each_minute(masks.where(idle != 0), starts).select(
+        *DEVICE,
+        length.alias("idle_minutes"),
+        F.bit_count(piece.bitwiseAND(F.col("held"))).alias("held_minutes"),
+        (F.col("hour") + minute * MINUTE).alias("first_ts"),
+        (F.col("hour") + (minute + length) * MINUTE).alias("last_ts"),
+    )
+
+
 def peak_concurrency(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each cluster's daily peak of busy GPUs and of running jobs, by clock minute.
 
@@ -141,27 +120,52 @@ def peak_concurrency(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     each job gets one minute mask per hour, and the counts are plain sums over set bits.
     """
     masks = (
-        having(facts, *DEVICE, "job_id", "ts")
-        .where(is_real_job("job_id"))
-        .groupBy(*DEVICE, "job_id", *named(hour_no=hour_number("ts")))
-        .agg(*named(busy=f"bit_or({minute_bit('ts')})"))
+        _with_minute_bit(facts.where(is_real_job(F.col("job_id"))))
+        .groupBy(*DEVICE, "job_id", "hour")
+        .agg(F.bit_or("bit").alias("busy"))
     )
-    hour = ["cluster_name", "hour_no"]
-    members = (
+    hour = ["cluster_name", "hour"]
+    gpus_and_jobs = (
         with_cluster(masks, nodes)
         .groupingSets([[*hour, *DEVICE], [*hour, "job_id"]], *hour, *DEVICE, "job_id")
-        .agg(*named(busy="bit_or(busy)"))
+        .agg(F.bit_or("busy").alias("busy"))
     )
     minutes = (
-        _each_minute(members, "busy")
-        .groupBy("cluster_name", *named(minute_no="hour_no * 60 + minute"))
-        .agg(*named(gpus="count(gpu_id)", jobs="count(job_id)"))
+        _each_minute(gpus_and_jobs, F.col("busy"))
+        .groupBy(*hour, "minute")
+        .agg(F.count("gpu_id").alias("gpus"), F.count("job_id").alias("jobs"))
+        .withColumn("start", F.col("hour") + F.col("minute") * MINUTE)
     )
-    day = named(usage_date=f"date({minute_start('minute_no')})")
-    return minutes.groupBy("cluster_name", *day).agg(
-        *named(
-            peak_gpus="max(gpus)",
-            peak_minute=minute_start("max_by(minute_no, struct(gpus, -minute_no))"),
-            peak_jobs="max(jobs)",
-        )
+    return minutes.groupBy("cluster_name", F.to_date("hour").alias("usage_date")).agg(
+        F.max("gpus").alias("peak_gpus"),
+        F.min_by("start", F.struct(-F.col("gpus"), "start")).alias("peak_minute"),
+        F.max("jobs").alias("peak_jobs"),
+    )
+
+
+def _with_minute_bit(facts: DataFrame) -> DataFrame:
+    """The facts that have a device and time, with their ``hour`` and their minute's ``bit``."""
+    timed = having(facts, *DEVICE, "ts")
+    return timed.withColumns({"hour": hour_start(F.col("ts")), "bit": minute_bit(F.minute("ts"))})
+
+
+def _minutes_where(condition: Column) -> Column:
+    """Aggregate an hour's rows into the mask of the minutes in which one meets ``condition``."""
+    return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
+
+
+def _each_minute(hours: DataFrame, mask: Column) -> DataFrame:
+    """One row, with its ``minute``, for every set bit of an hour's mask."""
+    minutes = hours.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(59))))
+    return minutes.where(F.getbit(mask, "minute") == 1)
+
+
+def _number_chains(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
+    """Give spans (``first_ts`` to ``last_ts``) at most ``max_gap`` apart the same ``chain``."""
+    in_order = Window.partitionBy(*keys).orderBy("first_ts", "last_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.when(F.col("first_ts") - reached <= max_gap, 0).otherwise(1))
+        .withColumn("chain", F.sum("opens").over(in_order))
+        .drop("opens")
     )

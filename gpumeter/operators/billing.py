@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import DEFAULT_USER, UNKNOWN, Tariff
 from gpumeter.functions.numeric import mean_of, round2, sum_money
-from gpumeter.functions.pricing import charges, rates_of
-from gpumeter.functions.sql import named, text
+from gpumeter.functions.periods import hours, month_of
+from gpumeter.functions.pricing import Charges, charges
 from gpumeter.operators.facts import having
 from gpumeter.operators.joins import look_up
 from gpumeter.operators.metrics import measures_for, metric_columns
 from gpumeter.operators.summaries import summarize
 from gpumeter.runtime import frame_of
-from gpumeter.schemas import TEXT, layout
+from gpumeter.schemas import MEMORY, TEXT, UTILIZATION, layout
 
 # The map from job to paying user: a ``job_id, user_id`` table with one row per job, or a dict.
 Owners = DataFrame | Mapping[int | str, str] | None
@@ -28,20 +29,20 @@ MONEY_COLUMNS = ("gpu_cost", "memory_overage_cost", "subtotal", "cluster_overhea
 
 
 def with_price_basis(summary: DataFrame) -> DataFrame:
-    """Add the hours and the unrounded mean readings to a summary of :data:`PRICE_MEASURES`."""
-    return summary.select(
-        "*",
-        *named(
-            gpu_hours="seconds / 3600",
-            gpu_utilization_percent=mean_of("util_sum"),
-            memory_used_gb=mean_of("memory_sum"),
-        ),
+    """Add the duration and the unrounded mean readings to a summary of :data:`PRICE_MEASURES`."""
+    return summary.withColumns(
+        {
+            "duration_seconds": F.col("seconds"),
+            "gpu_hours": hours(F.col("seconds")),
+            UTILIZATION: mean_of(F.col("util_sum")),
+            MEMORY: mean_of(F.col("memory_sum")),
+        }
     )
 
 
-def basis_charges(rates: str) -> dict[str, str]:
+def basis_charges(tariff: Tariff | Column) -> Charges:
     """The unrounded lines of a bill, over the columns of :func:`with_price_basis`."""
-    return charges("gpu_hours", "gpu_utilization_percent", "memory_used_gb", rates)._asdict()
+    return charges(F.col("gpu_hours"), F.col(UTILIZATION), F.col(MEMORY), tariff)
 
 
 def with_price(summary: DataFrame, tariff: Tariff) -> DataFrame:
@@ -50,10 +51,10 @@ def with_price(summary: DataFrame, tariff: Tariff) -> DataFrame:
     Each amount is rounded once, from unrounded parts, so the parts can miss the total by a cent.
     """
     lines = {
-        name: round2(sql) if name in MONEY_COLUMNS else sql
-        for name, sql in basis_charges(rates_of(tariff)).items()
+        name: round2(line) if name in MONEY_COLUMNS else line
+        for name, line in basis_charges(tariff)._asdict().items()
     }
-    return with_price_basis(summary).select("*", *named(**lines))
+    return with_price_basis(summary).withColumns(lines)
 
 
 def with_owner(bills: DataFrame, owners: Owners) -> DataFrame:
@@ -62,28 +63,22 @@ def with_owner(bills: DataFrame, owners: Owners) -> DataFrame:
         pairs = {str(job): user for job, user in owners.items()}
         owners = frame_of(bills.sparkSession, pairs.items(), layout(job_id=TEXT, user_id=TEXT))
     if owners is None or owners.isEmpty():
-        return bills.select("*", *named(user_id=text(DEFAULT_USER)))
+        return bills.withColumn("user_id", F.lit(DEFAULT_USER))
     return look_up(bills, owners, "job_id", "user_id", UNKNOWN)
 
 
-def print_bills(
+def lay_out_bills(
     summary: DataFrame, tariff: Tariff, owners: Owners = None, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Lay out a per-job summary of :data:`BILL_MEASURES` as bills."""
+    """Turn a per-job summary of :data:`BILL_MEASURES` into bills."""
     return with_owner(with_price(summary, tariff), owners).select(
         "job_id",
-        *named(duration_seconds="seconds"),
-        "gpu_utilization_percent",
-        "memory_used_gb",
-        *named(gpu_id="slots"),
+        "duration_seconds",
+        UTILIZATION,
+        MEMORY,
+        F.col("slots").alias("gpu_id"),
         "gpu_hours",
-        "effective_gpu_hours",
-        "gpu_cost",
-        "memory_overage_gb",
-        "memory_overage_cost",
-        "subtotal",
-        "cluster_overhead",
-        "total_cost",
+        *Charges._fields,
         "user_id",
         *metric_columns(extra),
     )
@@ -105,31 +100,22 @@ def bill_jobs(
     """
     measures = [*BILL_MEASURES, *measures_for(extra)]
     jobs = summarize(having(facts, "job_id"), ["job_id"], measures)
-    return print_bills(jobs, tariff, owners, extra)
+    return lay_out_bills(jobs, tariff, owners, extra)
 
 
 def invoice_lines(facts: DataFrame, tariff: Tariff = Tariff(), owners: Owners = None) -> DataFrame:
     """One line per job and calendar month, priced on that month's samples alone."""
-    dated = having(facts, "job_id", "ts").select(
-        "*", *named(invoice_month="trunc(date(ts), 'month')")
-    )
+    dated = having(facts, "job_id", "ts").withColumn("invoice_month", month_of(F.col("ts")))
     jobs = summarize(dated, ["job_id", "invoice_month"], PRICE_MEASURES)
     return with_owner(with_price(jobs, tariff), owners).select(
-        "user_id",
-        "invoice_month",
-        "job_id",
-        *named(duration_seconds="seconds"),
-        "gpu_hours",
-        *MONEY_COLUMNS,
+        "user_id", "invoice_month", "job_id", "duration_seconds", "gpu_hours", *MONEY_COLUMNS
     )
 
 
 def total_bills(bills: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up bills or invoice lines by ``keys``: their number, GPU hours and cost."""
     return bills.groupBy(*keys).agg(
-        *named(
-            jobs="count(*)",
-            gpu_hours="sum(duration_seconds) / 3600",
-            total_cost=sum_money("total_cost"),
-        )
+        F.count("*").alias("jobs"),
+        hours(F.sum("duration_seconds")).alias("gpu_hours"),
+        sum_money(F.col("total_cost")).alias("total_cost"),
     )

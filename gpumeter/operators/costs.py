@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
 from gpumeter.functions.numeric import exact_sum, mean_of, merge_sums, round2, sum_money, total_of
-from gpumeter.functions.periods import day_number
-from gpumeter.functions.pricing import charges, rates_of
-from gpumeter.functions.sql import double, named, text
+from gpumeter.functions.periods import GRAINS, hours
+from gpumeter.functions.pricing import charges
 from gpumeter.operators.billing import (
     PRICE_MEASURES,
     Owners,
@@ -21,27 +21,21 @@ from gpumeter.operators.billing import (
     with_price,
     with_price_basis,
 )
-from gpumeter.operators.facts import DEVICE, having
+from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import measures_for, metric_columns
 from gpumeter.operators.summaries import summarize
 from gpumeter.operators.timeseries import fill_gaps
 from gpumeter.runtime import frame_of
-from gpumeter.schemas import DOUBLE, LONG, TEXT, layout
-
-# Tariffs priced by one aggregate. More would exceed what Spark compiles into one stage.
-_TARIFFS_PER_PASS = 16
-
-_TARIFF_TOTALS = layout(
-    tariff_name=TEXT, jobs=LONG, jobs_with_overage=LONG, total_cost=DOUBLE, max_job_cost=DOUBLE
-)
+from gpumeter.schemas import DEVICE, MEMORY, TARIFF, TEXT, UTILIZATION, layout
 
 
 def job_costs(facts: DataFrame, tariff: Tariff = Tariff(), extra: Sequence[str] = ()) -> DataFrame:
     """Each job's duration, cost and ``extra`` metrics, in one shuffle less than a full bill."""
     measures = [*PRICE_MEASURES, *measures_for(extra)]
     jobs = with_price(summarize(having(facts, "job_id"), ["job_id"], measures), tariff)
-    duration = named(duration_seconds="seconds")
-    return jobs.select("job_id", *duration, "gpu_hours", "total_cost", *metric_columns(extra))
+    return jobs.select(
+        "job_id", "duration_seconds", "gpu_hours", "total_cost", *metric_columns(extra)
+    )
 
 
 def cost_by_user(facts: DataFrame, owners: Owners, tariff: Tariff = Tariff()) -> DataFrame:
@@ -52,8 +46,10 @@ def cost_by_user(facts: DataFrame, owners: Owners, tariff: Tariff = Tariff()) ->
 def cost_by_job_type(enriched: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """Cost and share of each workload type. A job's whole bill goes to its dominant type."""
     types = total_bills(job_costs(enriched, tariff, ["job_type"]), ["job_type"])
-    share = f"try_divide(total_cost, {round2('sum(total_cost) OVER ()')})"
-    return types.select("job_type", "jobs", "total_cost", *named(share=share))
+    # The window holds one row per workload type.
+    overall = round2(F.sum("total_cost").over(Window.partitionBy()))
+    share = F.try_divide("total_cost", overall).alias("share")
+    return types.select("job_type", "jobs", "total_cost", share)
 
 
 def cost_trend(facts: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
@@ -61,36 +57,37 @@ def cost_trend(facts: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
 
     Pricing each day afresh would not add up to the bills, because memory overage depends on a
     job's overall mean. So GPU cost is shared out by utilization and overage by time. The share of
-    samples without a time falls on no day. Both windows hold one row per day.
+    samples without a time falls on no day. Every window holds one row per day.
     """
-    dated = facts.select("*", *named(period=day_number("ts")))
-    whole_job = "OVER (PARTITION BY job_id)"
+    daily = GRAINS["daily"]
+    dated = facts.withColumn("period", daily.start(F.col("ts")))
+    whole_job = Window.partitionBy("job_id")
     job_days = summarize(dated, ["job_id", "period"], PRICE_MEASURES).select(
         "job_id",
         "period",
-        *named(
-            day_seconds="seconds",
-            day_util=total_of("util_sum"),
-            seconds=f"sum(seconds) {whole_job}",
-            util_sum=merge_sums("util_sum", whole_job),
-            memory_sum=merge_sums("memory_sum", whole_job),
-        ),
+        F.col("seconds").alias("day_seconds"),
+        total_of(F.col("util_sum")).alias("day_util"),
+        F.sum("seconds").over(whole_job).alias("seconds"),
+        merge_sums(F.col("util_sum"), whole_job).alias("util_sum"),
+        merge_sums(F.col("memory_sum"), whole_job).alias("memory_sum"),
     )
-    bill = basis_charges(rates_of(tariff))
-    subtotal = f"""
-        {bill['gpu_cost']} * coalesce(try_divide(day_util, {total_of('util_sum')}), 0)
-        + {bill['memory_overage_cost']} * try_divide(day_seconds, seconds)"""
-    share = f"if(job_id IS NULL, NULL, {double(1 + tariff.cluster_overhead_rate)} * ({subtotal}))"
+    bill = basis_charges(tariff)
+    load_share = F.zeroifnull(F.try_divide("day_util", total_of(F.col("util_sum"))))
+    time_share = F.try_divide("day_seconds", "seconds")
+    subtotal = bill.gpu_cost * load_share + bill.memory_overage_cost * time_share
+    cost = F.when(F.isnotnull("job_id"), subtotal * (1 + tariff.cluster_overhead_rate))
     days = (
         having(with_price_basis(job_days), "period")
         .groupBy("period")
-        .agg(*named(cost=f"sum({share})"))
+        .agg(F.sum(cost).alias("cost"))
     )
-    return fill_gaps(days).select(
-        *named(
-            usage_date="date_from_unix_date(int(period))",
-            cost="coalesce(cost, 0)",
-            cumulative_cost="sum(coalesce(cost, 0)) OVER (ORDER BY period)",
+    return (
+        fill_gaps(days, daily.step())
+        .fillna(0.0, "cost")
+        .select(
+            F.to_date("period").alias("usage_date"),
+            "cost",
+            F.sum("cost").over(Window.orderBy("period")).alias("cumulative_cost"),
         )
     )
 
@@ -98,59 +95,56 @@ def cost_trend(facts: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
 def compare_tariffs(facts: DataFrame, tariffs: Mapping[str, Tariff]) -> DataFrame:
     """What all jobs together would cost under each of the named price lists.
 
-    The samples are summarized once. Each tariff is a set of aggregates over the jobs, so jobs are
-    not copied per tariff. Jobs that lack a mean cannot be priced and are left out.
+    The samples are summarized once. Each job is then priced under every tariff in the task that
+    holds it, so only one total per tariff and task is shuffled. Jobs that lack a mean cannot be
+    priced and are left out.
     """
-    if not tariffs:
-        return frame_of(facts.sparkSession, [], _TARIFF_TOTALS)
     summary = summarize(having(facts, "job_id"), ["job_id"], PRICE_MEASURES)
-    jobs = with_price_basis(summary.where("util_sum.n > 0 AND memory_sum.n > 0"))
-    rows = [_tariff_totals(name, tariff) for name, tariff in tariffs.items()]
-    passes = (rows[at : at + _TARIFFS_PER_PASS] for at in range(0, len(rows), _TARIFFS_PER_PASS))
-    totals = (jobs.agg(*named(totals=f"array({', '.join(part)})")) for part in passes)
-    return reduce(DataFrame.unionByName, totals).selectExpr("inline(totals)")
+    jobs = having(with_price_basis(summary), UTILIZATION, MEMORY)
+    lines = basis_charges(F.col("tariff"))
+    bill = round2(lines.total_cost)
+    totals = (
+        jobs.withColumn("tariff", F.explode(_tariff_array(tariffs)))
+        .groupBy("tariff.tariff_name")
+        .agg(
+            F.count("*").alias("jobs"),
+            F.count_if(lines.memory_overage_gb > 0).alias("jobs_with_overage"),
+            sum_money(bill).alias("total_cost"),
+            F.max(bill).alias("max_job_cost"),
+        )
+    )
+    names = frame_of(facts.sparkSession, ([name] for name in tariffs), layout(tariff_name=TEXT))
+    every_tariff = names.join(totals, "tariff_name", "left")
+    return every_tariff.fillna(0, ["jobs", "jobs_with_overage", "total_cost"])
 
 
-def _tariff_totals(name: str, tariff: Tariff) -> str:
-    lines = basis_charges(rates_of(tariff))
-    bill = round2(lines["total_cost"])
-    return f"""named_struct(
-        'tariff_name', {text(name)},
-        'jobs', count(*),
-        'jobs_with_overage', count_if({lines['memory_overage_gb']} > 0),
-        'total_cost', {sum_money(bill)},
-        'max_job_cost', max({bill}))"""
+def _tariff_array(tariffs: Mapping[str, Tariff]) -> Column:
+    rows = (
+        F.struct(F.lit(name), *(F.lit(float(rate)) for rate in asdict(tariff).values()))
+        for name, tariff in tariffs.items()
+    )
+    return F.array(*rows).cast(f"array<{TARIFF.simpleString()}>")
 
 
 def overbilled_jobs(facts: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """The jobs that were billed for exact copies of a sample, and the refund each is due."""
-    utilization, memory = "gpu_utilization_percent", "memory_used_gb"
-    distinct = (
+
+    def bill(copies: Column) -> Column:
+        gpu_hours = hours(F.sum(F.col("duration_seconds") * copies))
+        means = (mean_of(exact_sum(F.col(reading), copies)) for reading in (UTILIZATION, MEMORY))
+        return round2(charges(gpu_hours, *means, tariff).total_cost)
+
+    return (
         having(facts, "job_id")
-        .groupBy("job_id", *DEVICE, "ts", utilization, memory, "duration_seconds")
-        .agg(*named(copies="count(*)"))
-    )
-    jobs = distinct.groupBy("job_id").agg(
-        *named(
-            samples="sum(copies)",
-            distinct_samples="count(*)",
-            billed_hours="sum(duration_seconds * copies) / 3600",
-            billed_util=mean_of(exact_sum(utilization, "copies")),
-            billed_memory=mean_of(exact_sum(memory, "copies")),
-            due_hours="sum(duration_seconds) / 3600",
-            due_util=mean_of(exact_sum(utilization)),
-            due_memory=mean_of(exact_sum(memory)),
+        .groupBy("job_id", *DEVICE, "ts", UTILIZATION, MEMORY, "duration_seconds")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("job_id")
+        .agg(
+            F.sum("copies").alias("samples"),
+            F.count("*").alias("distinct_samples"),
+            bill(F.col("copies")).alias("billed_cost"),
+            bill(F.lit(1)).alias("corrected_cost"),
         )
-    )
-    billed = charges("billed_hours", "billed_util", "billed_memory", rates_of(tariff))
-    due = charges("due_hours", "due_util", "due_memory", rates_of(tariff))
-    return jobs.where("samples > distinct_samples").select(
-        "job_id",
-        "samples",
-        "distinct_samples",
-        *named(
-            billed_cost=round2(billed.total_cost),
-            corrected_cost=round2(due.total_cost),
-            refund=round2("billed_cost - corrected_cost"),
-        ),
+        .where(F.col("samples") > F.col("distinct_samples"))
+        .withColumn("refund", round2(F.col("billed_cost") - F.col("corrected_cost")))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import (
     DEFAULT_CLUSTER,
@@ -13,9 +14,9 @@ from gpumeter.config import (
     NODE_NAME_PREFIX,
     UNKNOWN,
 )
-from gpumeter.functions.sql import named, text, time
+from gpumeter.functions.periods import utc
 from gpumeter.operators.facts import having
-from gpumeter.operators.joins import look_up
+from gpumeter.operators.joins import align_key, join_skewed, look_up
 from gpumeter.operators.keyed import first_per_key, last_per_key
 from gpumeter.schemas import JOB, NODE
 
@@ -31,20 +32,27 @@ def unique_jobs(jobs: DataFrame) -> DataFrame:
     return first_per_key(having(jobs, "job_id").select(JOB.names), ["job_id"], order)
 
 
+def _distinct_ids(samples: DataFrame, key: str) -> DataFrame:
+    return having(samples, key).select(key).distinct()
+
+
 def default_nodes(samples: DataFrame) -> DataFrame:
     """A dimension row with default attributes for every node in the samples."""
-    attributes = named(
-        node_name=f"concat({text(NODE_NAME_PREFIX)}, node_id)", cluster_name=text(DEFAULT_CLUSTER)
+    return _distinct_ids(samples, "node_id").select(
+        "node_id",
+        F.concat(F.lit(NODE_NAME_PREFIX), "node_id").alias("node_name"),
+        F.lit(DEFAULT_CLUSTER).alias("cluster_name"),
     )
-    return having(samples, "node_id").select("node_id").distinct().select("node_id", *attributes)
 
 
 def default_jobs(samples: DataFrame, as_of: datetime) -> DataFrame:
     """A dimension row with default attributes, submitted ``as_of``, for every sampled job."""
-    attributes = named(
-        user_name=text(DEFAULT_USER), job_type=text(DEFAULT_JOB_TYPE), submission_time=time(as_of)
+    return _distinct_ids(samples, "job_id").select(
+        "job_id",
+        F.lit(DEFAULT_USER).alias("user_name"),
+        F.lit(DEFAULT_JOB_TYPE).alias("job_type"),
+        utc(as_of).alias("submission_time"),
     )
-    return having(samples, "job_id").select("job_id").distinct().select("job_id", *attributes)
 
 
 def first_submissions(submissions: DataFrame) -> DataFrame:
@@ -61,12 +69,18 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
 
 def declared_types(jobs: DataFrame) -> DataFrame:
     """The ``declared_type`` of each job, in lower case and without surrounding spaces."""
-    return unique_jobs(jobs).select("job_id", *named(declared_type="lower(trim(job_type))"))
+    return unique_jobs(jobs).select("job_id", F.lower(F.trim("job_type")).alias("declared_type"))
+
 
+def with_cluster(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``cluster_name`` of each row's node, or ``unknown``.
 
-def with_cluster(summary: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the ``cluster_name`` of each row's node, or ``unknown``."""
-    return look_up(summary, unique_nodes(nodes), "node_id", "cluster_name", UNKNOWN)
+    Even in a summary, a busy node has a row for each of its jobs and hours, so the dimension is
+    counted first in order to choose a join that tolerates that.
+    """
+    clusters = align_key(unique_nodes(nodes).drop("node_name"), rows, "node_id")
+    joined = join_skewed(rows, clusters, "node_id", nodes.count(), "left")
+    return joined.fillna(UNKNOWN, "cluster_name")
 
 
 def with_submitter(summary: DataFrame, jobs: DataFrame) -> DataFrame:

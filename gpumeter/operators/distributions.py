@@ -1,21 +1,22 @@
 """The numbers behind histograms, box plots and scatter plots, by workload type.
 
-A plotting library would want every row. These operators return what it would have drawn.
+A plotting library would want every row. These operators return what it would have drawn. What
+they broadcast has one row per workload type or population, so five at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gpumeter.functions.periods import MICROS_PER_HOUR
-from gpumeter.functions.sql import double, named
-from gpumeter.functions.workload import is_real_job
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.numeric import div
+from gpumeter.functions.periods import HOUR, MICROSECOND
 from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import rollup
 from gpumeter.operators.quantiles import exact_quantiles
 from gpumeter.runtime import frame_of
-from gpumeter.schemas import DOUBLE, TEXT, layout
+from gpumeter.schemas import DEVICE, DOUBLE, MEMORY, TEXT, UTILIZATION, layout
 from gpumeter.sources.scratch import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -24,38 +25,42 @@ QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
 
 _BOX = ("q1", "median_value", "q3")
-_READINGS = ("gpu_utilization_percent", "memory_used_gb")
+_MICROS_PER_HOUR = HOUR / MICROSECOND
 
 
-def box_plot(frame: DataFrame, value: str, unit: float = 1.0) -> DataFrame:
+def box_plot(frame: DataFrame, column: str, unit: float = 1.0) -> DataFrame:
     """Exact count, extremes, quartiles, whiskers and outlier count for each ``job_type``.
 
     Args:
         frame: The rows, which are read several times.
-        value: The column to describe. Nulls are left out.
+        column: The column to describe. Nulls are left out.
         unit: What the figures are divided by, after all comparisons have been made.
     """
-    values = having(frame, value).select("job_type", *named(value=f"double({value})"))
+    values = having(frame, column).select("job_type", F.col(column).cast("double").alias("value"))
     quartiles = exact_quantiles(values, "job_type", "value", QUARTILES)
     boxes = frame_of(
         frame.sparkSession,
         [(job_type, *found.values) for job_type, found in quartiles.items()],
         layout(job_type=TEXT, **dict.fromkeys(_BOX, DOUBLE)),
     )
-    reach = f"{double(WHISKER_REACH)} * (q3 - q1)"
-    inside = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = (q3 - q1) * WHISKER_REACH
+    is_inside = value.between(q1 - reach, q3 + reach)
     figures = {
-        "min_value": "min(value)",
-        **{name: f"min({name})" for name in _BOX},
-        "max_value": "max(value)",
-        "whisker_low": f"min(if({inside}, value, NULL))",
-        "whisker_high": f"max(if({inside}, value, NULL))",
+        "min_value": F.min(value),
+        **{name: F.min(name) for name in _BOX},
+        "max_value": F.max(value),
+        "whisker_low": F.min(F.when(is_inside, value)),
+        "whisker_high": F.max(F.when(is_inside, value)),
     }
-    scaled = {name: f"{sql} / {double(unit)}" for name, sql in figures.items()}
     return (
         values.join(F.broadcast(boxes), "job_type")
         .groupBy("job_type")
-        .agg(*named(n="count(*)", **scaled, outliers=f"count_if(NOT ({inside}))"))
+        .agg(
+            F.count("*").alias("n"),
+            *((figure / unit).alias(name) for name, figure in figures.items()),
+            F.count_if(~is_inside).alias("outliers"),
+        )
     )
 
 
@@ -72,33 +77,32 @@ def memory_efficiency_quartiles(enriched: DataFrame, rank_error: float = 0.0005)
         rank_error: The fraction of a type's samples by which an estimate may miss its rank.
     """
     value = "memory_per_utilization"
-    levels = ", ".join(map(double, QUARTILES))
-    types = having(enriched, value).groupBy("job_type")
-    estimates = types.agg(
-        *named(
-            n="count(*)",
-            min_value=f"min({value})",
-            quartiles=f"percentile_approx({value}, array({levels}), {round(1 / rank_error)})",
-            max_value=f"max({value})",
+    estimates = F.percentile_approx(value, QUARTILES, round(1 / rank_error))
+    return (
+        having(enriched, value)
+        .groupBy("job_type")
+        .agg(
+            F.count("*").alias("n"),
+            F.min(value).alias("min_value"),
+            *(estimates[at].alias(name) for at, name in enumerate(_BOX)),
+            F.max(value).alias("max_value"),
         )
     )
-    quartiles = named(**{name: f"quartiles[{at}]" for at, name in enumerate(_BOX)})
-    return estimates.select("job_type", "n", "min_value", *quartiles, "max_value")
 
 
-def _job_durations(enriched: DataFrame) -> DataFrame:
+def job_durations(enriched: DataFrame) -> DataFrame:
     """Each timed job's dominant type and lifespan, stored so that the samples are read once."""
     jobs = rollup(having(enriched, "job_id"), ["job_id"], ["job_type", "duration_micros"])
     return materialize(having(jobs, "duration_micros"), "job-durations")
 
 
-def job_duration_box(enriched: DataFrame) -> DataFrame:
-    """The :func:`box_plot` of job lifespans in hours, compared exactly in microseconds."""
-    return box_plot(_job_durations(enriched), "duration_micros", MICROS_PER_HOUR)
+def job_duration_box(durations: DataFrame) -> DataFrame:
+    """The :func:`box_plot` of :func:`job_durations` in hours, compared exactly in microseconds."""
+    return box_plot(durations, "duration_micros", _MICROS_PER_HOUR)
 
 
-def job_duration_histogram(enriched: DataFrame, bins: int = 20) -> DataFrame:
-    """Jobs by dominant type and lifespan, in equal bins that all types share.
+def job_duration_histogram(durations: DataFrame, bins: int = 20) -> DataFrame:
+    """The :func:`job_durations` by dominant type, in equal bins that all types share.
 
     Job 0 spans the whole history and squeezes real jobs into the first bin, so there are two
     populations: ``all``, and ``real`` without it. A bin includes its lower edge and the last one
@@ -106,20 +110,24 @@ def job_duration_histogram(enriched: DataFrame, bins: int = 20) -> DataFrame:
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    populations = f"explode(if({is_real_job('job_id')}, array('all', 'real'), array('all')))"
-    jobs = _job_durations(enriched).select("*", *named(population=populations))
+    is_real = is_real_job(F.col("job_id"))
+    populations = F.when(is_real, F.lit(["all", "real"])).otherwise(F.lit(["all"]))
+    jobs = durations.withColumn("population", F.explode(populations))
+    duration, shortest, span = F.col("duration_micros"), F.col("shortest"), F.col("span")
     ranges = jobs.groupBy("population").agg(
-        *named(shortest="min(duration_micros)", span="max(duration_micros) - min(duration_micros)")
+        F.min(duration).alias("shortest"), (F.max(duration) - F.min(duration)).alias("span")
     )
-    offset = f"CAST(duration_micros - shortest AS DECIMAL(20, 0)) * {bins:d} div greatest(span, 1)"
-    edge = f"(shortest + {{}} * (span / {bins:d})) / {MICROS_PER_HOUR}".format
-    keys = ["population", "job_type", "bin_no"]
+    bins_below = div((duration - shortest).cast("decimal(20,0)") * bins, F.greatest(span, F.lit(1)))
+
+    def edge(number: Column) -> Column:
+        return (shortest + number * (span / bins)) / _MICROS_PER_HOUR
+
     return (
         jobs.join(F.broadcast(ranges), "population")
-        .select("*", *named(bin_no=f"int(least({offset} + 1, {bins:d}))"))
-        .groupBy(*keys, "shortest", "span")
-        .agg(*named(jobs="count(*)"))
-        .select(*keys, *named(lo=edge("(bin_no - 1)"), hi=edge("bin_no")), "jobs")
+        .withColumn("bin_no", F.least(bins_below + 1, F.lit(bins)).cast("int"))
+        .withColumns({"lo": edge(F.col("bin_no") - 1), "hi": edge(F.col("bin_no"))})
+        .groupBy("population", "job_type", "bin_no", "lo", "hi")
+        .agg(F.count("*").alias("jobs"))
     )
 
 
@@ -129,40 +137,57 @@ def memory_utilization_grid(
     """Samples per cell of a utilization and memory grid, with each type's Pearson correlation.
 
     The correlation is pooled from the cells' own moments, which saves a second scan. It is null
-    where either reading is constant.
+    where either reading is constant. The windows hold one row per cell.
     """
-    points = having(enriched, *_READINGS).select(
-        "job_type",
-        *named(
-            x="gpu_utilization_percent",
-            y="memory_used_gb",
-            util_bin=f"floor(x / {double(utilization_step)})",
-            mem_bin=f"floor(y / {double(memory_step_gb)})",
-        ),
-    )
-    pairs = ("xx", "xy", "yy")
-    cells = points.groupBy("job_type", "util_bin", "mem_bin").agg(
-        *named(
-            samples="count(*)",
-            **{f"{stat}_{a}": f"{stat}({a})" for stat in ("avg", "min", "max") for a in "xy"},
-            **{f"within_{a}{b}": f"covar_pop({a}, {b})" for a, b in pairs},
+    x, y = F.col(UTILIZATION), F.col(MEMORY)
+    cells = (
+        having(enriched, UTILIZATION, MEMORY)
+        .groupBy(
+            "job_type",
+            F.floor(x / utilization_step).alias("util_bin"),
+            F.floor(y / memory_step_gb).alias("mem_bin"),
+        )
+        .agg(
+            F.count("*").alias("samples"),
+            _moments(x).alias("x"),
+            _moments(y).alias("y"),
+            F.covar_pop(x, y).alias("covariance"),
         )
     )
-    per_type = "OVER (PARTITION BY job_type)"
-    offsets = {
-        f"off_{a}": f"avg_{a} - sum(samples * avg_{a}) {per_type} / sum(samples) {per_type}"
-        for a in "xy"
-    }
-    xx, xy, yy = (
-        f"sum(samples * (within_{a}{b} + off_{a} * off_{b})) {per_type}" for a, b in pairs
+    return _with_pooled_correlation(cells).select(
+        "job_type", "util_bin", "mem_bin", "samples", "correlation"
     )
-    varies = " AND ".join(f"min(min_{a}) {per_type} < max(max_{a}) {per_type}" for a in "xy")
-    correlation = f"if({varies}, try_divide({xy}, sqrt({xx} * {yy})), NULL)"
-    return cells.select("*", *named(**offsets)).select(
-        "job_type", "util_bin", "mem_bin", "samples", *named(correlation=correlation)
+
+
+def _moments(value: Column) -> Column:
+    return F.struct(
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
     )
 
 
+def _with_pooled_correlation(cells: DataFrame) -> DataFrame:
+    """A type's covariance is that within its cells plus that between the cells' means."""
+    per_type = Window.partitionBy("job_type")
+    x, y, dx, dy = map(F.col, ("x", "y", "dx", "dy"))
+
+    def over_samples(value: Column) -> Column:
+        return F.sum(F.col("samples") * value).over(per_type)
+
+    def offset(moments: Column) -> Column:
+        return moments["mean"] - over_samples(moments["mean"]) / over_samples(F.lit(1))
+
+    def varies(moments: Column) -> Column:
+        return F.min(moments["least"]).over(per_type) < F.max(moments["most"]).over(per_type)
+
+    spread = F.sqrt(over_samples(x["variance"] + dx * dx) * over_samples(y["variance"] + dy * dy))
+    correlation = F.try_divide(over_samples(F.col("covariance") + dx * dy), spread)
+    centred = cells.withColumns({"dx": offset(x), "dy": offset(y)})
+    return centred.withColumn("correlation", F.when(varies(x) & varies(y), correlation))
+
+
 def scatter_sample(
     enriched: DataFrame, row_id: str, per_type: int = 1000, seed: int = 0
 ) -> DataFrame:
@@ -179,14 +204,15 @@ def scatter_sample(
         per_type: The size of each type's sample.
         seed: Chooses among the possible draws.
     """
-    ticket = f"shiftrightunsigned(xxhash64({seed:d}, {row_id}), 11) / {double(2**53)}"
-    eligible = having(enriched, *_READINGS).select("*", *named(ticket=ticket))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / 2.0**53
+    eligible = having(enriched, UTILIZATION, MEMORY).withColumn("ticket", ticket)
     # The chance that fewer than per_type tickets fall below this cut is under 1e-40.
-    cuts = eligible.groupBy("job_type").agg(*named(cut=f"{2 * per_type + 400:d} / count(*)"))
+    cuts = eligible.groupBy("job_type").agg(((2 * per_type + 400) / F.count("*")).alias("cut"))
+    place = F.row_number().over(Window.partitionBy("job_type").orderBy("ticket"))
     return (
         eligible.join(F.broadcast(cuts), "job_type")
-        .where("ticket < cut")
-        .select("*", *named(place="row_number() OVER (PARTITION BY job_type ORDER BY ticket)"))
-        .where(f"place <= {per_type:d}")
-        .select("job_type", "job_id", "node_id", "gpu_id", "ts", *_READINGS)
+        .where(F.col("ticket") < F.col("cut"))
+        .withColumn("place", place)
+        .where(F.col("place") <= per_type)
+        .select("job_type", "job_id", *DEVICE, "ts", UTILIZATION, MEMORY)
     )

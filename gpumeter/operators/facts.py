@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet, WorkloadRules
 from gpumeter.functions.numeric import finite
-from gpumeter.functions.sql import double, named
 from gpumeter.functions.workload import is_work_hours, usage_category, workload_type
+from gpumeter.schemas import MEMORY, UTILIZATION
 
 MB_PER_GB = 1024
 
-# A physical GPU is a slot (``gpu_id``) within a node.
-DEVICE = ("node_id", "gpu_id")
+
+def all_present(*columns: str) -> Column:
+    """Whether a row has a value in each of ``columns``."""
+    return reduce(and_, map(F.isnotnull, columns))
 
 
 def having(frame: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows that have all of ``columns``, as a filter that reaches the Parquet scan."""
-    return frame.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    """Keep the rows that have all of ``columns``. Unlike ``dropna``, this reaches the scan."""
+    return frame.where(all_present(*columns))
 
 
 def with_finite_usage(samples: DataFrame) -> DataFrame:
     """Null the NaN and infinite readings, which Spark would rank above every number."""
-    return samples.withColumn("usage_percent", F.expr(finite("usage_percent")))
+    return samples.withColumn("usage_percent", finite(F.col("usage_percent")))
 
 
 def to_facts(samples: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
@@ -32,19 +37,20 @@ def to_facts(samples: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
     Nothing is dropped, clamped or rounded. Readings come out finite or null, which every
     operator on facts relies on. Ids, time and any further columns pass through.
     """
-    carried = [name for name in samples.columns if name not in ("usage_percent", "memory_mb")]
-    return samples.select(
-        *carried,
-        *named(
-            gpu_utilization_percent=finite("double(usage_percent)"),
-            memory_used_gb=finite(f"double(memory_mb) / {MB_PER_GB}"),
-            memory_total_gb=double(fleet.memory_total_gb),
-            duration_seconds=double(fleet.sample_seconds),
-            usage_category=usage_category("gpu_utilization_percent"),
-            memory_efficiency="memory_used_gb / memory_total_gb",
-            gpu_efficiency_ratio="gpu_utilization_percent / 100",
-        ),
+    utilization = finite(F.col("usage_percent").cast("double"))
+    memory = finite(F.col("memory_mb").cast("double") / MB_PER_GB)
+    converted = samples.withColumns(
+        {
+            UTILIZATION: utilization,
+            MEMORY: memory,
+            "memory_total_gb": F.lit(float(fleet.memory_total_gb)),
+            "duration_seconds": F.lit(float(fleet.sample_seconds)),
+            "usage_category": usage_category(utilization),
+            "memory_efficiency": memory / fleet.memory_total_gb,
+            "gpu_efficiency_ratio": utilization / 100,
+        }
     )
+    return converted.drop("usage_percent", "memory_mb")
 
 
 def enrich(facts: DataFrame, rules: WorkloadRules = WorkloadRules()) -> DataFrame:
@@ -53,15 +59,12 @@ def enrich(facts: DataFrame, rules: WorkloadRules = WorkloadRules()) -> DataFram
     ``memory_per_utilization`` is the GB a GPU would use at full load if memory grew in step with
     utilization. It is null at zero utilization, so that means over it stay finite.
     """
-    return facts.select(
-        "*",
-        *named(
-            job_type=workload_type("gpu_utilization_percent", rules),
-            is_work_hours=is_work_hours("ts", rules),
-            hour_of_day="hour(ts)",
-            day_of_week="date_format(date(ts), 'EEEE')",
-            memory_per_utilization=finite(
-                "try_divide(memory_used_gb, gpu_utilization_percent) * 100"
-            ),
-        ),
+    return facts.withColumns(
+        {
+            "job_type": workload_type(F.col(UTILIZATION), rules),
+            "is_work_hours": is_work_hours(F.col("ts"), rules),
+            "hour_of_day": F.hour("ts"),
+            "day_of_week": F.date_format(F.to_date("ts"), "EEEE"),
+            "memory_per_utilization": finite(F.try_divide(MEMORY, UTILIZATION) * 100),
+        }
     )

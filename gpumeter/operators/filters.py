@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
+from operator import ge, le
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gpumeter.functions.sql import named, time
+from gpumeter.functions.periods import utc
+from gpumeter.operators.facts import having
 from gpumeter.operators.joins import align_key
 from gpumeter.operators.summaries import summarize
 
@@ -34,20 +36,22 @@ class UsageFilter:
 
     def apply(self, enriched: DataFrame) -> DataFrame:
         """Keep the samples that pass. Dates reach the scan and skip partitions and row groups."""
-        kept = _bounded(enriched, ">=", self.first_date, datetime.min)
-        kept = _bounded(kept, "<=", self.last_date, datetime.max)
+        kept = enriched
+        if self.first_date is not None:
+            kept = _bounded(kept, ge, datetime.combine(self.first_date, time.min))
+        if self.last_date is not None:
+            kept = _bounded(kept, le, datetime.combine(self.last_date, time.max))
         kept = _among(kept, "job_type", self.job_types)
         kept = _among(kept, "node_id", self.nodes)
         return _among(kept, "job_id", self.jobs)
 
 
-def _bounded(facts: DataFrame, comparison: str, day: date | None, edge: datetime) -> DataFrame:
-    if day is None:
-        return facts
-    limit = time(datetime.combine(day, edge.time()))
+def _bounded(
+    facts: DataFrame, compare: Callable[[Column, Column], Column], limit: datetime
+) -> DataFrame:
     if "event_date" in facts.columns:
-        facts = facts.where(f"event_date {comparison} date({limit})")
-    return facts.where(f"ts {comparison} {limit}")
+        facts = facts.where(compare(F.col("event_date"), F.to_date(utc(limit))))
+    return facts.where(compare(F.col("ts"), utc(limit)))
 
 
 def _among(facts: DataFrame, column: str, selection: Selection) -> DataFrame:
@@ -62,17 +66,23 @@ def _among(facts: DataFrame, column: str, selection: Selection) -> DataFrame:
 
 def filter_domains(enriched: DataFrame) -> DataFrame:
     """The first and last date, the workload types and the nodes that occur, from one scan."""
-    candidates = summarize(enriched, ["node_id", "job_type"], ["first_ts", "last_ts"]).selectExpr(
-        """stack(4,
-            'node_id', string(node_id), NULL,
-            'job_type', job_type, NULL,
-            'first_date', NULL, first_ts,
-            'last_date', NULL, last_ts) AS (dimension, label, ts)"""
+    candidates = (
+        summarize(enriched, ["node_id", "job_type"], ["first_ts", "last_ts"])
+        .select(
+            F.col("node_id").cast("string"),
+            "job_type",
+            F.to_date("first_ts").cast("string").alias("first_date"),
+            F.to_date("last_ts").cast("string").alias("last_date"),
+        )
+        .unpivot([], None, "dimension", "value")
     )
-    bound = "string(date(if(dimension = 'first_date', min(ts), max(ts))))"
+    # Each id and type is a group of its own, while all candidates for a date compete in one.
+    dimension = F.col("dimension")
+    group = F.when(dimension.isin("node_id", "job_type"), F.col("value"))
+    winner = F.when(dimension == "first_date", F.min("value")).otherwise(F.max("value"))
     return (
-        candidates.groupBy("dimension", "label")
-        .agg(*named(domain_value=f"coalesce(label, {bound})"))
-        .where("domain_value IS NOT NULL")
-        .drop("label")
+        having(candidates, "value")
+        .groupBy(dimension, group)
+        .agg(winner.alias("domain_value"))
+        .select(dimension, "domain_value")
     )

@@ -1,14 +1,16 @@
-"""Looking up attributes by key."""
+"""Looking up attributes by key, without piling one key's rows on one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gpumeter.functions.sql import named
-
 # Lookups hold a key and a few short values, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+
+# Over how many tasks a key's rows are spread when its lookup is too large to broadcast.
 SALTS = 64
 
 
@@ -32,24 +34,35 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, value: str, default: s
     return rows.join(values, key, "left").select(*rows.columns, found)
 
 
-def join_unaggregated(
+def join_skewed(
     rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """Join sample-level rows to a lookup without sending any key's rows to one task.
+    """Join rows in which one key may dominate to a lookup.
 
     A small lookup is broadcast, so the rows are not shuffled at all. For a larger one, each key's
     rows are spread by the partition they come from. This also works where adaptive execution
-    does not, as in a stateful stream.
+    does not, as in a stateful stream or next to an aggregate.
 
     Args:
-        rows: The large side, in which one key may dominate.
+        rows: The large side.
         lookup: At most one narrow row per key.
         key: The join column.
         lookup_rows: The counted size of ``lookup``, or an upper bound of it.
-        how: ``inner``, ``left`` or ``left_semi``.
+        how: ``inner`` or ``left``.
     """
     if lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
-    spread = rows.select("*", *named(salt=f"spark_partition_id() % {SALTS}"))
-    copies = lookup.select("*", *named(salt=f"explode(sequence(0, {SALTS - 1}))"))
+    spread = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return spread.join(copies, [key, "salt"], how).drop("salt")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Drop the rows whose keys are not ``wanted``, if that can be done without a shuffle.
+
+    This only saves work. When the counted ``size`` of ``wanted`` is too large to broadcast, all
+    rows are returned, so the step that follows must be right either way.
+    """
+    if size > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")

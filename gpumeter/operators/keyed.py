@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from gpumeter.functions.sql import named
+from pyspark.sql import functions as F
 
 
 def first_per_key(
@@ -24,19 +23,26 @@ def first_per_key(
             so the choice never depends on the order of the input.
         count_as: Name of an extra column for the number of rows that each key had.
     """
-    values = list(dict.fromkeys([*order, *(name for name in frame.columns if name not in keys)]))
-    ranked = ", ".join(f"{name} IS NULL, {name}" for name in values)
-    counts = {count_as: "count(*)"} if count_as else {}
-    firsts = frame.groupBy(*keys).agg(*named(chosen=f"min(struct({ranked}))", **counts))
-    columns = [name if name in keys else f"chosen.{name}" for name in frame.columns]
-    return firsts.select(*columns, *counts)
+    nulls_last = [part for name in _ranking(frame, keys, order) for part in (F.isnull(name), name)]
+    firsts = frame.groupBy(*keys).agg(
+        F.min(F.struct(*nulls_last)).alias("chosen"), F.count("*").alias("rows")
+    )
+    counts = [F.col("rows").alias(count_as)] if count_as else []
+    return firsts.select(*_unpacked(frame, keys), *counts)
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order`` and then the other columns, nulls lowest."""
-    values = list(dict.fromkeys([*order, *(name for name in frame.columns if name not in keys)]))
-    lasts = frame.groupBy(*keys).agg(*named(chosen=f"max(struct({', '.join(values)}))"))
-    return lasts.select(*(name if name in keys else f"chosen.{name}" for name in frame.columns))
+    chosen = F.max(F.struct(*_ranking(frame, keys, order))).alias("chosen")
+    return frame.groupBy(*keys).agg(chosen).select(*_unpacked(frame, keys))
+
+
+def _ranking(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in frame.columns if name not in (*keys, *order))]
+
+
+def _unpacked(frame: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name if name in keys else f"chosen.{name}" for name in frame.columns]
 
 
 def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,11 +52,11 @@ def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> D
         The rows of ``after`` with two more columns: ``previous``, a struct of the row's earlier
         values, and ``outcome``, which is ``inserted``, ``updated`` or ``unchanged``.
     """
-    values = f"struct({', '.join(name for name in after.columns if name not in keys)})"
-    earlier = before.select(*keys, *named(previous=values))
-    outcome = f"""CASE
-        WHEN previous IS NULL THEN 'inserted'
-        WHEN previous <=> {values} THEN 'unchanged'
-        ELSE 'updated'
-    END"""
-    return after.join(earlier, list(keys), "left").select("*", *named(outcome=outcome))
+    values = F.struct(*(name for name in after.columns if name not in keys))
+    earlier = before.select(*keys, values.alias("previous"))
+    outcome = (
+        F.when(F.isnull("previous"), "inserted")
+        .when(F.col("previous").eqNullSafe(values), "unchanged")
+        .otherwise("updated")
+    )
+    return after.join(earlier, list(keys), "left").withColumn("outcome", outcome)

@@ -1,45 +1,29 @@
-"""Headline figures of the fleet."""
+"""Headline figures of the fleet.
 
-from __future__ import annotations
+All of them are aggregates over a summary by job. Samples without a job id form a row of that
+summary too: they count towards hours and means, but are no job and get no bill.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
-from gpumeter.functions.numeric import exact_sum, mean_of, merge_sums, sum_money
-from gpumeter.functions.sql import named, text
-from gpumeter.functions.workload import TRAINING, is_real_job
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.numeric import exact_mean, mean_of, merge_sums, sum_money
+from gpumeter.functions.periods import SECOND, hours, in_units
+from gpumeter.functions.workload import TRAINING
 from gpumeter.operators.billing import PRICE_MEASURES, with_price
-from gpumeter.operators.metrics import METRICS
+from gpumeter.operators.metrics import rollup
 from gpumeter.operators.summaries import TYPE_COUNTS, summarize
+from gpumeter.runtime import frame_of
+from gpumeter.schemas import TEXT, layout
 
 # The utilization percentage that ``utilization_delta`` is measured from.
 TARGET_UTILIZATION = 50
 
-
-def _overall_mean(measure: str) -> str:
-    return mean_of(merge_sums(measure))
-
-
-# Each figure as an aggregate over the priced jobs. Samples without a job id form a row too: they
-# count towards hours and means, but are no job and get no bill.
-_KPIS = {
-    "total_gpu_hours": "coalesce(sum(seconds), 0) / 3600",
-    "avg_utilization": _overall_mean("util_sum"),
-    "utilization_delta": f"{_overall_mean('util_sum')} - {TARGET_UTILIZATION}",
-    "total_cost": sum_money("if(job_id IS NULL, NULL, total_cost)"),
-    "active_jobs": "count(job_id)",
-    "work_hours_utilization": _overall_mean("work_util_sum"),
-    "training_percentage": f"sum({TYPE_COUNTS[TRAINING]}) / sum(samples) * 100",
-    "avg_memory_per_utilization": _overall_mean("memory_per_util_sum"),
-    "avg_job_duration_hours": mean_of(
-        exact_sum(f"if(job_id IS NULL, NULL, {METRICS['duration_micros'].sql} / 1e6)")
-    )
-    + " / 3600",
-}
-
-_MEASURES = (
+KPI_MEASURES = (
     *PRICE_MEASURES,
     "samples",
     "work_util_sum",
@@ -49,41 +33,73 @@ _MEASURES = (
     "last_ts",
 )
 
-# The figures that follow from the measures of a price alone.
-PRICE_KPIS = ("total_gpu_hours", "avg_utilization", "active_jobs", "total_cost")
 
-
-def kpis_of_jobs(jobs: DataFrame, tariff: Tariff, names: Sequence[str]) -> DataFrame:
-    """The named figures in one row, from a summary by ``job_id``."""
-    return with_price(jobs, tariff).agg(*named(**{name: _KPIS[name] for name in names}))
+def fleet_totals(jobs: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
+    """Hours, utilization, jobs and cost in one row, from a by-job summary of a price's measures."""
+    return with_price(jobs, tariff).agg(*_totals())
 
 
 def fleet_kpis(enriched: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
-    """Hours, utilization, cost, jobs and job duration in one row, from one scan."""
-    return kpis_of_jobs(summarize(enriched, ["job_id"], _MEASURES), tariff, list(_KPIS))
+    """The :func:`fleet_totals` with work-hour load, training share and job duration."""
+    jobs = with_price(summarize(enriched, ["job_id"], KPI_MEASURES), tariff)
+    lifespan = _of_jobs(in_units(F.col("last_ts") - F.col("first_ts"), SECOND))
+    figures = jobs.agg(
+        *_totals(),
+        _overall_mean("work_util_sum").alias("work_hours_utilization"),
+        (F.sum(TYPE_COUNTS[TRAINING]) / F.sum("samples") * 100).alias("training_percentage"),
+        _overall_mean("memory_per_util_sum").alias("avg_memory_per_utilization"),
+        (exact_mean(lifespan) / 3600).alias("avg_job_duration_hours"),
+    )
+    return figures.select(
+        "total_gpu_hours",
+        "avg_utilization",
+        (F.col("avg_utilization") - TARGET_UTILIZATION).alias("utilization_delta"),
+        "total_cost",
+        "active_jobs",
+        "work_hours_utilization",
+        "training_percentage",
+        "avg_memory_per_utilization",
+        "avg_job_duration_hours",
+    )
+
+
+def _totals() -> list[Column]:
+    return [
+        hours(F.sum("seconds")).alias("total_gpu_hours"),
+        _overall_mean("util_sum").alias("avg_utilization"),
+        F.count("job_id").alias("active_jobs"),
+        sum_money(_of_jobs(F.col("total_cost"))).alias("total_cost"),
+    ]
+
+
+def _overall_mean(measure: str) -> Column:
+    return mean_of(merge_sums(F.col(measure)))
+
+
+def _of_jobs(value: Column) -> Column:
+    return F.when(F.isnotnull("job_id"), value)
 
 
 def compare_subsets(enriched: DataFrame) -> DataFrame:
     """Samples, mean utilization and jobs overall, with a job, in work hours and in training.
 
-    The subsets overlap. Each has its row even when it is empty.
+    The subsets overlap, so the samples are summarized first and only the summary's rows are
+    repeated for each subset they belong to. A subset has its row even when it is empty.
     """
     subsets = {
-        "all": "true",
-        "with_job": is_real_job("job_id"),
-        "work_hours": "is_work_hours",
-        "training": f"job_type = {text(TRAINING)}",
+        "all": F.lit(True),
+        "with_job": is_real_job(F.col("job_id")),
+        "work_hours": F.col("is_work_hours"),
+        "training": F.col("is_training"),
     }
-    per_job, rows = {}, []
-    for name, test in subsets.items():
-        per_job[f"{name}_samples"] = f"count_if({test})"
-        per_job[f"{name}_util"] = exact_sum(f"if({test}, gpu_utilization_percent, NULL)")
-        rows.append(
-            f"""named_struct(
-                'subset', {text(name)},
-                'samples', coalesce(sum({name}_samples), 0),
-                'avg_utilization', {_overall_mean(f'{name}_util')},
-                'jobs', count_if(job_id IS NOT NULL AND {name}_samples > 0))"""
-        )
-    jobs = enriched.groupBy("job_id").agg(*named(**per_job))
-    return jobs.agg(*named(subsets=f"array({', '.join(rows)})")).selectExpr("inline(subsets)")
+    flagged = enriched.withColumn("is_training", F.col("job_type") == TRAINING)
+    parts = summarize(flagged, ["job_id", "is_work_hours", "is_training"], ["samples", "util_sum"])
+    memberships = F.array_compact(F.array(*(F.when(test, name) for name, test in subsets.items())))
+    members = parts.withColumn("subset", F.explode(memberships))
+    figures = rollup(members, ["subset"], ["samples", "avg_utilization", "job_id_nunique"])
+    names = frame_of(enriched.sparkSession, ([name] for name in subsets), layout(subset=TEXT))
+    return (
+        names.join(figures, "subset", "left")
+        .withColumnRenamed("job_id_nunique", "jobs")
+        .fillna(0, ["samples", "jobs"])
+    )

@@ -6,86 +6,92 @@ Columns named after a statistic (``_mean``, ``_max``, ``_min``, ``_sum``) have t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.functions.numeric import mean_of, round2, total_of
-from gpumeter.functions.periods import MICROS_PER_HOUR, micros_between
-from gpumeter.functions.sql import named
+from gpumeter.functions.periods import HOUR, MICROSECOND, hours, in_units, whole_units
 from gpumeter.functions.workload import dominant_type
 from gpumeter.operators.summaries import TYPE_COUNTS, summarize
 
 
-class Metric(NamedTuple):
-    """A report column: its expression and the measures that the expression reads."""
+class Metric:
+    """A report column: a formula, and the measures that it takes as arguments."""
 
-    sql: str
-    measures: tuple[str, ...]
+    def __init__(self, formula: Callable[..., Column], *measures: str) -> None:
+        self.formula = formula
+        self.measures = measures
 
+    def column(self) -> Column:
+        """The formula over the columns of a summary."""
+        return self.formula(*map(F.col, self.measures))
 
-def _plain(measure: str) -> Metric:
-    return Metric(measure, (measure,))
 
+def _unchanged(value: Column) -> Column:
+    return value
 
-def _count(measure: str) -> Metric:
-    return Metric(f"coalesce({measure}, 0)", (measure,))
 
+def _rounded_mean(exact: Column) -> Column:
+    return round2(mean_of(exact))
 
-def _mean(measure: str) -> Metric:
-    return Metric(mean_of(measure), (measure,))
 
+def _rounded_total(exact: Column) -> Column:
+    return round2(total_of(exact))
 
-def _total(measure: str) -> Metric:
-    return Metric(total_of(measure), (measure,))
 
+def _effective_hours(seconds: Column, utilization: Column) -> Column:
+    return hours(seconds) * (_rounded_mean(utilization) / 100)
 
-def _rounded(metric: Metric) -> Metric:
-    return Metric(round2(metric.sql), metric.measures)
 
+def _memory_times_hours(seconds: Column, memory: Column) -> Column:
+    """A product of two sums, kept for reports that use it. GB-hours are ``memory_gb_hours``."""
+    return _rounded_total(memory) * hours(seconds)
 
-def _formula(template: str, *parts: Metric) -> Metric:
-    sql = template.format(*(part.sql for part in parts))
-    return Metric(f"({sql})", tuple(measure for part in parts for measure in part.measures))
 
+def _lifespan_micros(first: Column, last: Column) -> Column:
+    return whole_units(last - first, MICROSECOND)
+
+
+def _lifespan_hours(first: Column, last: Column) -> Column:
+    return in_units(last - first, HOUR)
+
+
+def _dominant_type(*counts: Column) -> Column:
+    return dominant_type(dict(zip(TYPE_COUNTS, counts, strict=True)))
 
-_GPU_HOURS = _formula("{} / 3600", _count("seconds"))
-_UTILIZATION_MEAN = _rounded(_mean("util_sum"))
-_MEMORY_SUM = _rounded(_total("memory_sum"))
-_LIFESPAN = Metric(micros_between("first_ts", "last_ts"), ("first_ts", "last_ts"))
 
 METRICS = {
-    "samples": _count("samples"),
-    "high_samples": _count("high_samples"),
-    "job_id_nunique": _count("jobs"),
-    "node_id_nunique": _count("nodes"),
-    "gpu_id_nunique": _count("slots"),
-    "device_count": _count("devices"),
-    "gpu_utilization_percent_mean": _UTILIZATION_MEAN,
-    "gpu_utilization_percent_max": _rounded(_plain("util_max")),
-    "gpu_utilization_percent_min": _rounded(_plain("util_min")),
-    "memory_used_gb_mean": _rounded(_mean("memory_sum")),
-    "memory_used_gb_max": _rounded(_plain("memory_max")),
-    "memory_used_gb_sum": _MEMORY_SUM,
-    "duration_seconds_sum": _rounded(_count("seconds")),
-    "gpu_efficiency_ratio_mean": _rounded(_mean("ratio_sum")),
-    "memory_per_utilization_mean": _rounded(_mean("memory_per_util_sum")),
-    "is_work_hours_mean": _rounded(_formula("{} / {}", _plain("work_samples"), _plain("samples"))),
-    "avg_utilization": _mean("util_sum"),
-    "max_utilization": _plain("util_max"),
-    "avg_memory_gb": _mean("memory_sum"),
-    "gpu_hours": _GPU_HOURS,
-    "effective_gpu_hours": _formula("{} * ({} / 100)", _GPU_HOURS, _UTILIZATION_MEAN),
-    "used_gpu_hours": _formula("{} / 6000", _total("util_minutes")),
-    # A product of two sums, kept for reports that already use it. For GB-hours see the next one.
-    "memory_hours": _formula("{} * {}", _MEMORY_SUM, _GPU_HOURS),
-    "memory_gb_hours": _formula("{} / 60", _total("memory_minutes")),
-    "timestamp_min": _plain("first_ts"),
-    "timestamp_max": _plain("last_ts"),
-    "duration_micros": _LIFESPAN,
-    "duration_hours": _formula(f"{{}} / {MICROS_PER_HOUR}", _LIFESPAN),
-    "job_type": Metric(dominant_type(TYPE_COUNTS), tuple(TYPE_COUNTS.values())),
+    "samples": Metric(F.zeroifnull, "samples"),
+    "high_samples": Metric(F.zeroifnull, "high_samples"),
+    "job_id_nunique": Metric(F.zeroifnull, "jobs"),
+    "node_id_nunique": Metric(F.zeroifnull, "nodes"),
+    "gpu_id_nunique": Metric(F.zeroifnull, "slots"),
+    "device_count": Metric(F.zeroifnull, "devices"),
+    "gpu_utilization_percent_mean": Metric(_rounded_mean, "util_sum"),
+    "gpu_utilization_percent_max": Metric(round2, "util_max"),
+    "gpu_utilization_percent_min": Metric(round2, "util_min"),
+    "memory_used_gb_mean": Metric(_rounded_mean, "memory_sum"),
+    "memory_used_gb_max": Metric(round2, "memory_max"),
+    "memory_used_gb_sum": Metric(_rounded_total, "memory_sum"),
+    "duration_seconds_sum": Metric(lambda seconds: round2(F.zeroifnull(seconds)), "seconds"),
+    "gpu_efficiency_ratio_mean": Metric(_rounded_mean, "ratio_sum"),
+    "memory_per_utilization_mean": Metric(_rounded_mean, "memory_per_util_sum"),
+    "is_work_hours_mean": Metric(lambda work, rows: round2(work / rows), "work_samples", "samples"),
+    "avg_utilization": Metric(mean_of, "util_sum"),
+    "max_utilization": Metric(_unchanged, "util_max"),
+    "avg_memory_gb": Metric(mean_of, "memory_sum"),
+    "gpu_hours": Metric(hours, "seconds"),
+    "effective_gpu_hours": Metric(_effective_hours, "seconds", "util_sum"),
+    "used_gpu_hours": Metric(lambda minutes: total_of(minutes) / 6000, "util_minutes"),
+    "memory_hours": Metric(_memory_times_hours, "seconds", "memory_sum"),
+    "memory_gb_hours": Metric(lambda minutes: total_of(minutes) / 60, "memory_minutes"),
+    "timestamp_min": Metric(_unchanged, "first_ts"),
+    "timestamp_max": Metric(_unchanged, "last_ts"),
+    "duration_micros": Metric(_lifespan_micros, "first_ts", "last_ts"),
+    "duration_hours": Metric(_lifespan_hours, "first_ts", "last_ts"),
+    "job_type": Metric(_dominant_type, *TYPE_COUNTS.values()),
 }
 
 
@@ -96,7 +102,7 @@ def measures_for(metrics: Iterable[str]) -> list[str]:
 
 def metric_columns(metrics: Iterable[str]) -> list[Column]:
     """The columns that compute ``metrics`` from a summary."""
-    return named(**{name: METRICS[name].sql for name in metrics})
+    return [METRICS[name].column().alias(name) for name in metrics]
 
 
 def rollup(frame: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet
-from gpumeter.functions.periods import (
-    MICROS_PER_MINUTE,
-    MICROS_PER_SECOND,
-    hour_number,
-    micros_between,
-    minute_bit,
-)
-from gpumeter.functions.sql import double, named, text
-from gpumeter.operators.facts import DEVICE, MB_PER_GB, having, with_finite_usage
-from gpumeter.operators.joins import align_key, join_unaggregated
+from gpumeter.functions.numeric import exact_mean, exact_sum, total_of
+from gpumeter.functions.periods import MINUTE, SECOND, hour_start, in_units, minute_bit, whole_units
+from gpumeter.operators.facts import MB_PER_GB, all_present, having, with_finite_usage
+from gpumeter.operators.joins import align_key, narrow_to
 from gpumeter.operators.keyed import first_per_key
+from gpumeter.schemas import DEVICE, MEMORY
 from gpumeter.sources.scratch import materialize
 
 SAMPLE_KEY = (*DEVICE, "ts")
+_DEVICE_HOUR = (*DEVICE, "hour")
 
 
 def first_loaded(samples: DataFrame) -> DataFrame:
@@ -36,68 +33,58 @@ def device_completeness(samples: DataFrame) -> DataFrame:
 
     Samples are reduced to one row per device and hour, with a bit for each minute seen. That gives
     the counts and the gaps between hours. It also bounds the gaps within each hour, so single
-    samples are sorted only in the hours that could hold a still longer gap.
+    samples need sorting only in the hours that could hold a still longer gap.
     """
-    timed = having(samples, *SAMPLE_KEY).select(*SAMPLE_KEY, *named(hour_no=hour_number("ts")))
-    per_device = f"PARTITION BY {', '.join(DEVICE)}"
-    previous_end = f"lag(last_ts) OVER ({per_device} ORDER BY hour_no)"
-    missing_minutes = "minute(last_ts) - minute(first_ts) + 1 - minutes"
-    hours = materialize(
-        timed.groupBy(*DEVICE, "hour_no")
+    timed = having(samples, *SAMPLE_KEY).select(*SAMPLE_KEY, hour_start(F.col("ts")).alias("hour"))
+    hours = materialize(_device_hours(timed), "device-hours")
+    suspects = hours.where("may_hide_longer_gap")
+    inner_gaps = _gaps_within_hours(narrow_to(timed, suspects, _DEVICE_HOUR, suspects.count()))
+    devices = (
+        hours.unionByName(inner_gaps, allowMissingColumns=True)
+        .groupBy(*DEVICE)
         .agg(
-            *named(
-                minutes=f"bit_count(bit_or({minute_bit('ts')}))",
-                first_ts="min(ts)",
-                last_ts="max(ts)",
-            )
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            (F.max("hour") - F.min("hour")).alias("hours_apart"),
+            F.sum("minutes").alias("observed_slots"),
+            F.zeroifnull(F.max("gap")).alias("longest_gap_seconds"),
         )
-        .select("*", *named(gap=f"coalesce({micros_between(previous_end, 'first_ts')}, 0)"))
-        .select(
-            "*",
-            *named(
-                may_hide_longer_gap=f"({missing_minutes} + 2) * {MICROS_PER_MINUTE}L"
-                f" > max(gap) OVER ({per_device})"
-            ),
-        ),
-        "device-hours",
     )
-    gaps = _gaps_within(timed, hours.where("may_hide_longer_gap"))
-    minute_number = f"({hour_number('{0}')} * 60 + minute({{0}}))".format
+    minutes_apart = whole_units(F.col("hours_apart"), MINUTE)
+    expected = minutes_apart + F.minute("last_ts") - F.minute("first_ts") + 1
+    return devices.select(
+        *DEVICE,
+        "first_ts",
+        "last_ts",
+        "observed_slots",
+        expected.alias("expected_slots"),
+        (F.col("observed_slots") / expected).alias("completeness"),
+        "longest_gap_seconds",
+    )
+
+
+def _device_hours(timed: DataFrame) -> DataFrame:
+    """Per device and hour: the minutes seen, and the ``gap`` in seconds since the hour before."""
+    device = Window.partitionBy(*DEVICE)
+    since_previous = F.col("first_ts") - F.lag("last_ts").over(device.orderBy("hour"))
+    missing_minutes = F.minute("last_ts") - F.minute("first_ts") + 1 - F.col("minutes")
+    longest_known = F.zeroifnull(F.max("gap").over(device))
     return (
-        hours.unionByName(gaps, allowMissingColumns=True)
-        .groupBy(*DEVICE)
+        timed.groupBy(*_DEVICE_HOUR)
         .agg(
-            *named(
-                first_ts="min(first_ts)",
-                last_ts="max(last_ts)",
-                observed_slots="sum(minutes)",
-                gap="max(gap)",
-            )
-        )
-        .select(
-            *DEVICE,
-            "first_ts",
-            "last_ts",
-            "observed_slots",
-            *named(
-                expected_slots=f"{minute_number('last_ts')} - {minute_number('first_ts')} + 1",
-                completeness="observed_slots / expected_slots",
-                longest_gap_seconds=f"gap / {MICROS_PER_SECOND}",
-            ),
+            F.bit_count(F.bit_or(minute_bit(F.minute("ts")))).alias("minutes"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
+        .withColumn("gap", in_units(since_previous, SECOND))
+        .withColumn("may_hide_longer_gap", (missing_minutes + 2) * 60 > longest_known)
     )
 
 
-def _gaps_within(timed: DataFrame, hours: DataFrame) -> DataFrame:
-    """The gaps between consecutive distinct sample times inside the given device-hours."""
-    # A hash collision only admits one more whole hour, whose gaps are just as real.
-    slot = named(slot=f"xxhash64({', '.join(DEVICE)}, hour_no)")
-    inside = join_unaggregated(
-        timed.select("*", *slot), hours.select(*slot), "slot", hours.count(), "left_semi"
-    )
-    previous = f"lag(ts) OVER (PARTITION BY {', '.join(DEVICE)}, hour_no ORDER BY ts)"
-    times = inside.drop("slot").distinct()
-    return times.select(*DEVICE, *named(gap=micros_between(previous, "ts")))
+def _gaps_within_hours(timed: DataFrame) -> DataFrame:
+    """The ``gap`` in seconds between consecutive distinct times of one device and hour."""
+    previous = F.lag("ts").over(Window.partitionBy(*_DEVICE_HOUR).orderBy("ts"))
+    return timed.distinct().select(*DEVICE, in_units(F.col("ts") - previous, SECOND).alias("gap"))
 
 
 def load_quality(
@@ -108,60 +95,88 @@ def load_quality(
     Of the samples with one device and time, all but the first loaded are repeats. So a date's
     repeats are its keyed samples less the keys first seen on it, and only keys are shuffled.
     """
-    loads = with_finite_usage(samples).select("*", *named(load_date="date(loaded_at)"))
-    keyed = " AND ".join(f"{name} IS NOT NULL" for name in SAMPLE_KEY)
-    memory_limit = double(fleet.memory_total_gb * MB_PER_GB)
+    loads = with_finite_usage(samples).withColumn("load_date", F.to_date("loaded_at"))
+    usage_fits = F.col("usage_percent").between(0, 100)
+    memory_fits = F.col("memory_mb").between(0, fleet.memory_total_gb * MB_PER_GB)
     tests = {
-        "samples": "true",
-        "missing_key": f"job_id IS NULL OR NOT ({keyed})",
-        "missing_reading": "usage_percent IS NULL OR memory_mb IS NULL",
-        "out_of_range": "usage_percent NOT BETWEEN 0 AND 100"
-        f" OR memory_mb NOT BETWEEN 0 AND {memory_limit}",
-        "late_samples": f"{micros_between('ts', 'loaded_at')}"
-        f" > {late_after // timedelta(microseconds=1)}L",
-        "keyed": keyed,
+        "samples": F.lit(True),
+        "missing_key": ~all_present("job_id", *SAMPLE_KEY),
+        "missing_reading": ~all_present("usage_percent", "memory_mb"),
+        "out_of_range": ~(usage_fits & memory_fits),
+        "late_samples": F.col("loaded_at") - F.col("ts") > late_after,
+        "keyed": all_present(*SAMPLE_KEY),
     }
-    volumes = (
-        loads.groupBy("load_date", "file_name")
-        .agg(*named(**{name: f"count_if({test})" for name, test in tests.items()}))
-        .groupBy("load_date")
-        .agg(*named(files="count(file_name)", **{name: f"sum({name})" for name in tests}))
+    volumes = loads.groupBy("load_date").agg(
+        F.count_distinct("file_name").alias("files"),
+        *(F.count_if(test).alias(name) for name, test in tests.items()),
     )
     first_seen = (
-        loads.where(keyed)
+        having(loads, *SAMPLE_KEY)
         .groupBy(*SAMPLE_KEY)
-        .agg(*named(load_date="min(load_date)"))
+        .agg(F.min("load_date").alias("load_date"))
         .groupBy("load_date")
-        .agg(*named(new_keys="count(*)"))
+        .agg(F.count("*").alias("new_keys"))
     )
     return (
         volumes.join(first_seen, "load_date", "left")
-        .select("*", *named(repeated_samples="keyed - coalesce(new_keys, 0)"))
+        .withColumn("repeated_samples", F.col("keyed") - F.zeroifnull("new_keys"))
         .drop("keyed", "new_keys")
     )
 
 
+def partition_volumes(facts: DataFrame) -> DataFrame:
+    """What the fact table holds for each ``event_date``: rows, files, memory and time span."""
+    return facts.groupBy("event_date").agg(
+        F.count("*").alias("samples"),
+        F.count_distinct("file_name").alias("files"),
+        total_of(exact_sum(F.col(MEMORY))).alias("memory_used_gb_sum"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def ratio_coverage(samples: DataFrame) -> DataFrame:
+    """Per node: its volume, and how many samples have the optional ``gpu_efficiency_ratio``.
+
+    Rows that were stored before the column existed read it as null, so this shows how far a
+    table's history can be used for efficiency reports.
+    """
+    return (
+        having(samples, "node_id")
+        .groupBy("node_id")
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_distinct("job_id").alias("jobs"),
+            F.zeroifnull(F.sum("memory_mb")).alias("memory_mb_sum"),
+            F.count("gpu_efficiency_ratio").alias("samples_with_ratio"),
+            exact_mean(F.col("gpu_efficiency_ratio")).alias("gpu_efficiency_ratio_mean"),
+        )
+    )
+
+
 def reconcile_ledger(samples: DataFrame, ledger: DataFrame) -> DataFrame:
     """Compare each file's stored rows with its latest ledger entry.
 
     ``finding`` is ``ok``, ``short`` (rows were lost), ``excess`` (rows were loaded twice) or
     ``unlogged`` (the file would be loaded again).
     """
-    stored = samples.groupBy("file_name").agg(*named(stored_rows="count(*)"))
+    stored = samples.groupBy("file_name").agg(F.count("*").alias("stored_rows"))
+    latest_entry = F.max(F.struct("ingested_at", "records_ingested"))
     logged = ledger.groupBy("file_name").agg(
-        *named(
-            ledger_entries="count(*)",
-            logged_rows="max(struct(ingested_at, records_ingested)).records_ingested",
-        )
+        F.count("*").alias("ledger_entries"), latest_entry["records_ingested"].alias("logged_rows")
+    )
+    surplus = F.col("stored_rows") - F.col("logged_rows")
+    finding = (
+        F.when(F.col("ledger_entries") == 0, "unlogged")
+        .when(surplus < 0, "short")
+        .when(surplus > 0, "excess")
+        .otherwise("ok")
+    )
+    return (
+        logged.join(stored, "file_name", "full")
+        .fillna(0, ["ledger_entries", "stored_rows"])
+        .withColumn("finding", finding)
     )
-    finding = """CASE
-        WHEN ledger_entries = 0 THEN 'unlogged'
-        WHEN stored_rows < logged_rows THEN 'short'
-        WHEN stored_rows > logged_rows THEN 'excess'
-        ELSE 'ok'
-    END"""
-    files = logged.join(stored, "file_name", "full").fillna(0, ["ledger_entries", "stored_rows"])
-    return files.select("*", *named(finding=finding))
 
 
 def dimension_integrity(samples: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
@@ -172,22 +187,20 @@ def dimension_integrity(samples: DataFrame, dimension: DataFrame, key: str, name
     """
     listed = (
         dimension.groupBy(*dimension.columns)
-        .agg(*named(copies="count(*)"))
+        .agg(F.count("*").alias("copies"))
         .groupBy(key)
-        .agg(*named(rows="sum(copies)", variants="count(*)"))
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("variants"))
     )
-    sampled = having(samples, key).groupBy(key).agg(*named(samples="count(*)"))
-    has_key = f"{key} IS NOT NULL"
+    sampled = having(samples, key).groupBy(key).agg(F.count("*").alias("samples"))
+    has_key, rows, uses = F.isnotnull(key), F.col("rows"), F.col("samples")
     return listed.join(align_key(sampled, listed, key), key, "full").agg(
-        *named(
-            dimension=text(name),
-            dim_rows="coalesce(sum(rows), 0)",
-            null_keys=f"coalesce(sum(if({has_key}, 0, rows)), 0)",
-            distinct_keys=f"count_if({has_key} AND rows > 0)",
-            repeated_keys=f"count_if({has_key} AND rows > 1)",
-            conflicting_keys=f"count_if({has_key} AND variants > 1)",
-            unused_keys=f"count_if({has_key} AND samples IS NULL)",
-            orphan_keys="count_if(rows IS NULL)",
-            orphan_samples="coalesce(sum(if(rows IS NULL, samples, 0)), 0)",
-        )
+        F.lit(name).alias("dimension"),
+        F.zeroifnull(F.sum(rows)).alias("dim_rows"),
+        F.zeroifnull(F.sum(F.when(~has_key, rows))).alias("null_keys"),
+        F.count_if(has_key & (rows > 0)).alias("distinct_keys"),
+        F.count_if(has_key & (rows > 1)).alias("repeated_keys"),
+        F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_keys"),
+        F.count_if(has_key & uses.isNull()).alias("unused_keys"),
+        F.count_if(rows.isNull()).alias("orphan_keys"),
+        F.zeroifnull(F.sum(F.when(rows.isNull(), uses))).alias("orphan_samples"),
     )

@@ -9,14 +9,15 @@ map-side aggregate with a bounded number of buckets. Two or three passes are typ
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gpumeter.functions.sql import double, named
+from gpumeter.operators.facts import having
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import DOUBLE, LONG, TEXT, layout
 
@@ -26,6 +27,8 @@ MAX_GROUPS = 1_000
 # The first histogram needs no bounds: its buckets are logarithmic, this many per doubling.
 _BUCKETS_PER_DOUBLING = 256
 
+_SEARCH = layout(group=TEXT, start=DOUBLE, stop=DOUBLE, before=LONG, ranks=ArrayType(LONG))
+
 
 class Quantiles(NamedTuple):
     """The size of a group and its value at each requested level."""
@@ -44,6 +47,7 @@ class _Bucket(NamedTuple):
     last: int
 
     def value_at(self, rank: int) -> float | None:
+        """The value at a position in the bucket, if the bucket's extremes tell it."""
         if rank == self.first or self.low == self.high:
             return self.low
         return self.high if rank == self.last else None
@@ -63,88 +67,90 @@ def exact_quantiles(
     """
     if not all(0 <= level <= 1 for level in levels):
         raise ValueError("levels must lie between 0 and 1")
-    values = frame.select(*named(grp=group, value=value)).dropna()
+    values = having(frame, group, value).select(group, value).toDF("group", "value")
     counts, candidates = _first_histogram(values, levels)
-    wanted = {
-        (name, rank(level * (count - 1)))
-        for name, count in counts.items()
-        for level in levels
-        for rank in (math.floor, math.ceil)
-    }
-    found: dict[tuple[str, int], float] = {}
-    while True:
-        unresolved: dict[_Bucket, list[int]] = {}
-        for name, rank in wanted - found.keys():
-            bucket = next(b for b in candidates[name] if b.first <= rank <= b.last)
-            if (known := bucket.value_at(rank)) is not None:
-                found[name, rank] = known
-            else:
-                unresolved.setdefault(bucket, []).append(rank)
-        if not unresolved:
-            break
-        candidates = _narrow(values, unresolved, buckets)
+    positions = {name: [level * (count - 1) for level in levels] for name, count in counts.items()}
+    ranks = {name: {*map(math.floor, at), *map(math.ceil, at)} for name, at in positions.items()}
+    found = _values_at(values, ranks, candidates, buckets)
 
     def interpolate(name: str, position: float) -> float:
         below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
         return below + (above - below) * (position - math.floor(position))
 
     return {
-        name: Quantiles(count, tuple(interpolate(name, level * (count - 1)) for level in levels))
+        name: Quantiles(count, tuple(interpolate(name, at) for at in positions[name]))
         for name, count in counts.items()
     }
 
 
+def _values_at(
+    values: DataFrame, ranks: Mapping[str, set[int]], candidates: list[_Bucket], buckets: int
+) -> dict[tuple[str, int], float]:
+    """Narrow the candidate buckets down until each group's value at each of its ranks is known."""
+    found = {}
+    while candidates:
+        open_ranks = defaultdict(list)
+        for bucket in candidates:
+            for rank in ranks[bucket.group]:
+                if not bucket.first <= rank <= bucket.last:
+                    continue
+                if (known := bucket.value_at(rank)) is None:
+                    open_ranks[bucket].append(rank)
+                else:
+                    found[bucket.group, rank] = known
+        candidates = _narrow(values, open_ranks, buckets) if open_ranks else []
+    return found
+
+
 def _first_histogram(
     values: DataFrame, levels: Sequence[float]
-) -> tuple[dict[str, int], dict[str, list[_Bucket]]]:
+) -> tuple[dict[str, int], list[_Bucket]]:
     """Count each group and find the buckets around its quantiles."""
-    magnitude = f"floor(log2(abs(value)) * {_BUCKETS_PER_DOUBLING})"
-    histogram = values.groupBy("grp", *named(sign="sign(value)", magnitude=magnitude)).agg(
-        *named(size="count(*)", low="min(value)", high="max(value)")
-    )
-    ranked = histogram.select(
-        "*",
-        *named(
-            last="sum(size) OVER (PARTITION BY grp ORDER BY low) - 1",
-            total="sum(size) OVER (PARTITION BY grp)",
-        ),
+    magnitude = F.floor(F.log2(F.abs("value")) * _BUCKETS_PER_DOUBLING)
+    whole_groups = values.withColumn("before", F.lit(0))
+    histogram = _histogram(whole_groups, F.sign("value"), magnitude).withColumn(
+        "total", F.sum("size").over(Window.partitionBy("group", "before"))
     )
-    positions = (f"{double(level)} * (total - 1)" for level in levels)
-    near = " OR ".join(f"({at} > last - size AND {at} < last + 1)" for at in positions)
+
+    def is_near(level: Column) -> Column:
+        position = level * (F.col("total") - 1)
+        return (position > F.col("first") - 1) & (position < F.col("last") + 1)
+
+    # A position lies in one bucket or between two, so more rows than this mean too many groups.
     most = MAX_GROUPS * 2 * len(levels)
-    rows = ranked.where(near).take(most + 1)
-    counts = {row.grp: row.total for row in rows}
+    rows = histogram.where(F.exists(F.lit(list(map(float, levels))), is_near)).take(most + 1)
+    counts = {row.group: row.total for row in rows}
     if len(counts) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups; use percentile() for many small groups")
-    return counts, _buckets_by_group(rows)
+    return counts, _as_buckets(rows)
 
 
 def _narrow(
-    values: DataFrame, unresolved: dict[_Bucket, list[int]], buckets: int
-) -> dict[str, list[_Bucket]]:
-    """Cut each unresolved bucket into equal parts and find those that hold its wanted ranks."""
-    schema = layout(grp=TEXT, start=DOUBLE, stop=DOUBLE, before=LONG, ranks=ArrayType(LONG))
-    rows = [(b.group, b.low, b.high, b.first, ranks) for b, ranks in unresolved.items()]
-    searched = F.broadcast(frame_of(values.sparkSession, rows, schema))
-    part = f"floor((value - start) / (stop - start) * {buckets:d})"
-    histogram = (
-        values.join(searched.drop("ranks"), "grp")
-        .where("value BETWEEN start AND stop")
-        .groupBy("grp", "before", *named(part=part))
-        .agg(*named(size="count(*)", low="min(value)", high="max(value)"))
-    )
-    last = "before + sum(size) OVER (PARTITION BY grp, before ORDER BY low) - 1"
+    values: DataFrame, open_ranks: Mapping[_Bucket, list[int]], buckets: int
+) -> list[_Bucket]:
+    """Cut each bucket into equal parts and find the parts that hold its open ranks."""
+    rows = [(b.group, b.low, b.high, b.first, ranks) for b, ranks in open_ranks.items()]
+    searched = F.broadcast(frame_of(values.sparkSession, rows, _SEARCH))
+    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
+    inside = values.join(searched.drop("ranks"), "group").where(value.between(start, stop))
     hits = (
-        histogram.select("*", *named(last=last))
-        .join(searched, ["grp", "before"])
-        .where("exists(ranks, rank -> rank > last - size AND rank <= last)")
+        _histogram(inside, F.floor((value - start) / (stop - start) * buckets))
+        .join(searched, ["group", "before"])
+        .where(F.exists("ranks", lambda rank: rank.between(F.col("first"), F.col("last"))))
+    )
+    return _as_buckets(hits.collect())
+
+
+def _histogram(values: DataFrame, *bucket: Column) -> DataFrame:
+    """Bucket each stretch of a group, which has ``before`` smaller values ahead of it."""
+    in_order = Window.partitionBy("group", "before").orderBy("low")
+    return (
+        values.groupBy("group", "before", *bucket)
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("last", F.col("before") + F.sum("size").over(in_order) - 1)
+        .withColumn("first", F.col("last") - F.col("size") + 1)
     )
-    return _buckets_by_group(hits.collect())
 
 
-def _buckets_by_group(rows: Sequence[Row]) -> dict[str, list[_Bucket]]:
-    grouped: dict[str, list[_Bucket]] = {}
-    for row in rows:
-        bucket = _Bucket(row.grp, row.low, row.high, row.last - row.size + 1, row.last)
-        grouped.setdefault(row.grp, []).append(bucket)
-    return grouped
+def _as_buckets(rows: Sequence[Row]) -> list[_Bucket]:
+    return [_Bucket(*(row[name] for name in _Bucket._fields)) for row in rows]

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gpumeter.functions.numeric import exact_sum, mean_of, parse_number
-from gpumeter.functions.sql import named
+from gpumeter.functions.ids import is_real_job
+from gpumeter.functions.numeric import exact_mean, parse_number
 from gpumeter.functions.timestamps import parse_time, time_form
-from gpumeter.functions.workload import is_real_job
 from gpumeter.schemas import RECORD_FIELDS
 
 
@@ -17,8 +17,7 @@ def _origin(records: DataFrame) -> list[str]:
 
 
 def _trimmed(records: DataFrame) -> DataFrame:
-    fields = {name: f"nullif(trim({name}), '')" for name in RECORD_FIELDS}
-    return records.select(*_origin(records), *named(**fields))
+    return records.withColumns({name: F.nullif(F.trim(name), F.lit("")) for name in RECORD_FIELDS})
 
 
 def to_samples(records: DataFrame) -> DataFrame:
@@ -32,47 +31,42 @@ def to_samples(records: DataFrame) -> DataFrame:
         "job_id",
         "node_id",
         "gpu_id",
-        *named(
-            ts=parse_time("ts_text"),
-            usage_percent=parse_number("usage_percent"),
-            memory_mb=parse_number("memory_mb"),
-        ),
+        parse_time(F.col("ts_text")).alias("ts"),
+        parse_number(F.col("usage_percent")).alias("usage_percent"),
+        parse_number(F.col("memory_mb")).alias("memory_mb"),
     )
 
 
 def parse_times(records: DataFrame) -> DataFrame:
     """Each record's time in UTC (``ts``) and the format it was written in (``time_form``)."""
-    parsed = _trimmed(records).select("*", *named(ts=parse_time("ts_text")))
-    return parsed.select(*_origin(records), "ts", *named(time_form=time_form("ts_text", "ts")))
+    field = F.col("ts_text")
+    parsed = _trimmed(records).withColumn("ts", parse_time(field))
+    return parsed.select(*_origin(records), "ts", time_form(field, F.col("ts")).alias("time_form"))
 
 
 def check(records: DataFrame) -> DataFrame:
-    """Type the records and note which required fields each one fails.
+    """Type the records and note in ``reasons`` which required fields each one fails.
 
     Split the result with :func:`accepted` and :func:`rejected`, after persisting it if both are
     needed. Only failing records keep their original text, which keeps it small.
     """
-    original = named(original=f"struct({', '.join(RECORD_FIELDS)})")
-    samples = to_samples(records.select("*", *original))
-    failures = ", ".join(
-        f"if({'ts' if field == 'ts_text' else field} IS NULL, '{field}', NULL)"
-        for field in RECORD_FIELDS
-    )
-    return samples.select(
-        *(name for name in samples.columns if name != "original"),
-        *named(reasons=f"concat_ws(',', {failures})", original="if(reasons = '', NULL, original)"),
-    )
+    samples = to_samples(records.withColumn("original", F.struct(*RECORD_FIELDS)))
+    failures = [
+        F.when(F.isnull("ts" if field == "ts_text" else field), field) for field in RECORD_FIELDS
+    ]
+    judged = samples.withColumn("reasons", F.concat_ws(",", *failures))
+    return judged.withColumn("original", F.when(F.col("reasons") != "", F.col("original")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The records that passed :func:`check`, as samples without nulls."""
-    return checked.where("reasons = ''").drop("reasons", "original")
+    return checked.where(F.col("reasons") == "").drop("reasons", "original")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The records that failed :func:`check`: their untouched text and the failing fields."""
     origin = [name for name in _origin(checked) if name not in ("ts", "reasons", "original")]
-    return checked.where("reasons != ''").select(*origin, "original.*", "reasons")
+    return checked.where(F.col("reasons") != "").select(*origin, "original.*", "reasons")
 
 
 def profile_files(records: DataFrame) -> DataFrame:
@@ -80,16 +74,15 @@ def profile_files(records: DataFrame) -> DataFrame:
 
     A bad field does not keep the other fields of its record from counting.
     """
+    job_id = F.col("job_id")
     return (
         to_samples(records)
         .groupBy("file_name")
         .agg(
-            *named(
-                records="count(*)",
-                avg_utilization=mean_of(exact_sum("usage_percent")),
-                active_jobs=f"count(DISTINCT if({is_real_job('job_id')}, job_id, NULL))",
-                first_ts="min(ts)",
-                last_ts="max(ts)",
-            )
+            F.count("*").alias("records"),
+            exact_mean(F.col("usage_percent")).alias("avg_utilization"),
+            F.count_distinct(F.when(is_real_job(job_id), job_id)).alias("active_jobs"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
     )

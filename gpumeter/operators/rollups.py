@@ -8,14 +8,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import UNKNOWN
-from gpumeter.functions.numeric import merge_sums
-from gpumeter.functions.sql import named, text
+from gpumeter.functions.periods import month_of
 from gpumeter.operators.dimensions import with_cluster, with_submitter
-from gpumeter.operators.facts import DEVICE, having
+from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import measures_for, metric_columns, rollup
-from gpumeter.operators.summaries import condense
+from gpumeter.operators.summaries import aggregates, condense
+from gpumeter.schemas import DEVICE
 
 READINGS = (
     "gpu_utilization_percent_mean",
@@ -94,23 +95,14 @@ def usage_cube(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     A missing attribute is ``unknown``, so null always marks a subtotal. The cube multiplies its
     input, so the samples are first condensed to one row per job and device in each cell.
     """
-    monthly = facts.select("*", *named(month="trunc(date(ts), 'month')"))
-    condensed = condense(
-        monthly, ["month", "usage_category"], ["seconds", "util_minutes", "jobs", "devices"]
-    )
+    attributes = ["usage_month", "cluster_name", "usage_category"]
+    metrics = ["gpu_hours", "used_gpu_hours"]
+    measures = [*measures_for(metrics), "jobs", "devices"]
+    monthly = facts.withColumn("month", month_of(F.col("ts")))
     cells = (
-        with_cluster(condensed, nodes)
-        .select("*", *named(usage_month=f"coalesce(left(string(month), 7), {text(UNKNOWN)})"))
-        .fillna(UNKNOWN, "usage_category")
-    )
-    attributes = ("usage_month", "cluster_name", "usage_category")
-    totals = cells.cube(*attributes).agg(
-        *named(
-            seconds="sum(seconds)",
-            util_minutes=merge_sums("util_minutes"),
-            jobs="count(DISTINCT job_id)",
-            devices="count(DISTINCT node_id, gpu_id)",
-        )
+        with_cluster(condense(monthly, ["month", "usage_category"], measures), nodes)
+        .withColumn("usage_month", F.date_format("month", "yyyy-MM"))
+        .fillna(UNKNOWN, attributes)
     )
-    hours = metric_columns(["gpu_hours", "used_gpu_hours"])
-    return totals.select(*attributes, *hours, "jobs", "devices")
+    totals = cells.cube(*attributes).agg(*aggregates(cells, measures))
+    return totals.select(*attributes, *metric_columns(metrics), "jobs", "devices")

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gpumeter.functions.periods import GRAINS
-from gpumeter.functions.sql import named
-from gpumeter.operators.facts import having
+from gpumeter.operators.facts import all_present, having
+from gpumeter.schemas import DEVICE
 
 # HyperLogLog sketches with 2^14 registers: at most 16 KB each, with a standard error under 1%.
 SKETCH_BITS = 14
@@ -14,16 +14,14 @@ SKETCH_BITS = 14
 
 def daily_sketches(samples: DataFrame) -> DataFrame:
     """One row per ``usage_date``: its exact sample count and sketches of its jobs and devices."""
-    device = "if(node_id IS NULL OR gpu_id IS NULL, NULL, xxhash64(node_id, gpu_id))"
+    device = F.when(all_present(*DEVICE), F.xxhash64(*DEVICE))
     return (
         having(samples, "ts")
-        .groupBy(*named(usage_date="date(ts)"))
+        .groupBy(F.to_date("ts").alias("usage_date"))
         .agg(
-            *named(
-                samples="count(*)",
-                jobs=f"hll_sketch_agg(job_id, {SKETCH_BITS})",
-                devices=f"hll_sketch_agg({device}, {SKETCH_BITS})",
-            )
+            F.count("*").alias("samples"),
+            F.hll_sketch_agg("job_id", SKETCH_BITS).alias("jobs"),
+            F.hll_sketch_agg(device, SKETCH_BITS).alias("devices"),
         )
     )
 
@@ -33,17 +31,18 @@ def estimate_activity(sketches: DataFrame) -> DataFrame:
 
     A day may have several rows, one for each load that brought samples of it.
     """
-    period_ends = [
-        f"'{name}', date({GRAINS[name].label(GRAINS[name].number('usage_date'))})"
-        for name in ("daily", "weekly", "monthly")
-    ]
-    periods = sketches.selectExpr(
-        "*", f"stack({len(period_ends)}, {', '.join(period_ends)}) AS (grain, period_end)"
-    )
-    return periods.groupBy("grain", "period_end").agg(
-        *named(
-            samples="sum(samples)",
-            jobs_approx="hll_sketch_estimate(hll_union_agg(jobs))",
-            devices_approx="hll_sketch_estimate(hll_union_agg(devices))",
+    period_ends = {
+        "daily": F.col("usage_date"),
+        "weekly": F.next_day(F.date_sub("usage_date", 1), "Sunday"),
+        "monthly": F.last_day("usage_date"),
+    }
+    return (
+        sketches.withColumns(period_ends)
+        .unpivot(["samples", "jobs", "devices"], list(period_ends), "grain", "period_end")
+        .groupBy("grain", "period_end")
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.hll_sketch_estimate(F.hll_union_agg("jobs")).alias("jobs_approx"),
+            F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices_approx"),
         )
     )

@@ -11,55 +11,65 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.functions.numeric import exact_sum, merge_sums
-from gpumeter.functions.periods import hour_number, hour_start
-from gpumeter.functions.sql import named, text
+from gpumeter.functions.periods import hour_start
 from gpumeter.functions.workload import WORKLOAD_TYPES
+from gpumeter.schemas import DEVICE, MEMORY, UTILIZATION
 
 
 class Measure(NamedTuple):
     """An aggregate over facts, and the aggregate that merges a column of its results."""
 
-    of_facts: str
-    merge: Callable[[str], str]
+    of_facts: Callable[[], Column]
+    merge: Callable[[Column], Column]
 
 
-_SUM = "sum({})".format
-_MIN = "min({})".format
-_MAX = "max({})".format
+def _plain(aggregate: Callable[[Column], Column], column: str) -> Measure:
+    return Measure(lambda: aggregate(F.col(column)), aggregate)
+
+
+def _count(condition: Callable[[], Column]) -> Measure:
+    return Measure(lambda: F.count_if(condition()), F.sum)
+
+
+def _count_label(column: str, label: str) -> Measure:
+    return _count(lambda: F.col(column) == label)
+
+
+def _exact(value: Callable[[], Column]) -> Measure:
+    return Measure(lambda: exact_sum(value()), merge_sums)
+
+
+def _times_minutes(reading: str) -> Column:
+    return F.col(reading) * (F.col("duration_seconds") / 60)
+
 
 # The measure that counts each workload type. Four counters stay in hash aggregation, where
 # ``mode`` would need an object per group.
 TYPE_COUNTS = {label: f"{label.lower().replace(' ', '_')}_samples" for label in WORKLOAD_TYPES}
 
 MEASURES = {
-    "samples": Measure("count(*)", _SUM),
-    "seconds": Measure("sum(duration_seconds)", _SUM),
-    "first_ts": Measure("min(ts)", _MIN),
-    "last_ts": Measure("max(ts)", _MAX),
-    "util_sum": Measure(exact_sum("gpu_utilization_percent"), merge_sums),
-    "util_min": Measure("min(gpu_utilization_percent)", _MIN),
-    "util_max": Measure("max(gpu_utilization_percent)", _MAX),
-    "util_minutes": Measure(
-        exact_sum("gpu_utilization_percent * (duration_seconds / 60)"), merge_sums
-    ),
-    "memory_sum": Measure(exact_sum("memory_used_gb"), merge_sums),
-    "memory_max": Measure("max(memory_used_gb)", _MAX),
-    "memory_minutes": Measure(exact_sum("memory_used_gb * (duration_seconds / 60)"), merge_sums),
-    "ratio_sum": Measure(exact_sum("gpu_efficiency_ratio"), merge_sums),
-    "high_samples": Measure("count_if(usage_category = 'high')", _SUM),
+    "samples": Measure(lambda: F.count("*"), F.sum),
+    "seconds": _plain(F.sum, "duration_seconds"),
+    "first_ts": _plain(F.min, "ts"),
+    "last_ts": _plain(F.max, "ts"),
+    "util_min": _plain(F.min, UTILIZATION),
+    "util_max": _plain(F.max, UTILIZATION),
+    "memory_max": _plain(F.max, MEMORY),
+    "util_sum": _exact(lambda: F.col(UTILIZATION)),
+    "memory_sum": _exact(lambda: F.col(MEMORY)),
+    "ratio_sum": _exact(lambda: F.col("gpu_efficiency_ratio")),
+    "util_minutes": _exact(lambda: _times_minutes(UTILIZATION)),
+    "memory_minutes": _exact(lambda: _times_minutes(MEMORY)),
+    "high_samples": _count_label("usage_category", "high"),
     # The remaining measures read the columns of enriched facts.
-    "memory_per_util_sum": Measure(exact_sum("memory_per_utilization"), merge_sums),
-    "work_samples": Measure("count_if(is_work_hours)", _SUM),
-    "work_util_sum": Measure(
-        exact_sum("if(is_work_hours, gpu_utilization_percent, NULL)"), merge_sums
-    ),
-    **{
-        name: Measure(f"count_if(job_type = {text(label)})", _SUM)
-        for label, name in TYPE_COUNTS.items()
-    },
+    "memory_per_util_sum": _exact(lambda: F.col("memory_per_utilization")),
+    "work_samples": _count(lambda: F.col("is_work_hours")),
+    "work_util_sum": _exact(lambda: F.when(F.col("is_work_hours"), F.col(UTILIZATION))),
+    **{name: _count_label("job_type", label) for label, name in TYPE_COUNTS.items()},
 }
 
 # Exact distinct counts, and the ids they count. They do not merge, so a summary that is to be
@@ -68,18 +78,20 @@ DISTINCT_COUNTS = {
     "jobs": ("job_id",),
     "nodes": ("node_id",),
     "slots": ("gpu_id",),
-    "devices": ("node_id", "gpu_id"),
+    "devices": DEVICE,
 }
 
 
-def _mergeable(frame: DataFrame, measures: Iterable[str]) -> dict[str, str]:
-    """The aggregates that merge the measures a frame has and compute those it lacks."""
+def aggregates(frame: DataFrame, measures: Iterable[str]) -> list[Column]:
+    """The aggregates that give ``measures``: merged if the frame has them, else from its facts."""
     present = set(frame.columns)
-    return {
-        name: MEASURES[name].merge(name) if name in present else MEASURES[name].of_facts
-        for name in measures
-        if name not in DISTINCT_COUNTS
-    }
+
+    def aggregate(name: str) -> Column:
+        if name in DISTINCT_COUNTS:
+            return F.count_distinct(*DISTINCT_COUNTS[name])
+        return MEASURES[name].merge(F.col(name)) if name in present else MEASURES[name].of_facts()
+
+    return [aggregate(name).alias(name) for name in dict.fromkeys(measures)]
 
 
 def condense(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -89,15 +101,14 @@ def condense(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     to a dimension, stored, or given to :func:`summarize` with any subset of its keys.
     """
     ids = [column for name in measures for column in DISTINCT_COUNTS.get(name, ())]
-    aggregates = _mergeable(frame, measures) or _mergeable(frame, ["samples"])
-    return frame.groupBy(*dict.fromkeys([*keys, *ids])).agg(*named(**aggregates))
+    mergeable = [name for name in measures if name not in DISTINCT_COUNTS] or ["samples"]
+    return frame.groupBy(*dict.fromkeys([*keys, *ids])).agg(*aggregates(frame, mergeable))
 
 
 def condense_hourly(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Like :func:`condense`, also keyed by clock hour, whose start takes the place of ``ts``."""
-    numbered = facts.select("*", *named(hour_no=hour_number("ts")))
-    hours = condense(numbered, ["hour_no", *keys], measures)
-    return hours.select("*", *named(ts=hour_start("hour_no"))).drop("hour_no")
+    hourly = facts.withColumn("hour", hour_start(F.col("ts")))
+    return condense(hourly, ["hour", *keys], measures).withColumnRenamed("hour", "ts")
 
 
 def summarize(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -111,9 +122,7 @@ def summarize(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
         keys: Columns to group by.
         measures: Names from :data:`MEASURES` and :data:`DISTINCT_COUNTS`.
     """
-    counted = {name: DISTINCT_COUNTS[name] for name in measures if name in DISTINCT_COUNTS}
     is_summary = not MEASURES.keys().isdisjoint(frame.columns)
-    if len(counted) > 1 and not is_summary:
+    if len(DISTINCT_COUNTS.keys() & measures) > 1 and not is_summary:
         frame = condense(frame, keys, measures)
-    counts = {name: f"count(DISTINCT {', '.join(ids)})" for name, ids in counted.items()}
-    return frame.groupBy(*keys).agg(*named(**_mergeable(frame, measures), **counts))
+    return frame.groupBy(*keys).agg(*aggregates(frame, measures))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gpumeter.functions.numeric import mean_of, merge_sums
-from gpumeter.functions.periods import GRAINS, grain
-from gpumeter.functions.sql import named
+from gpumeter.functions.periods import GRAINS, Grain, grain, hours
 from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import measures_for, metric_columns
 from gpumeter.operators.rollups import HOURS, READINGS
@@ -21,42 +21,40 @@ ENRICHED_PERIOD_METRICS = (*PERIOD_METRICS, "is_work_hours_mean")
 _GAP_PIECE = 10_000
 
 
-def fill_gaps(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add a row of nulls for every ``period`` number missing between a key's first and last.
+def fill_gaps(series: DataFrame, step: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Add a row of nulls for every ``period`` that is missing between a key's first and last.
 
     Each row generates the gap that follows it, which needs no second scan for the bounds. The
     window holds one row per period, so its size follows the calendar and not the fleet.
+
+    Args:
+        series: One row per key and ``period``, which is the period's start.
+        step: The interval from one period to the next.
+        keys: Columns whose values each have a series of their own.
     """
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    gap_end = f"coalesce(lead(period) OVER ({partition} ORDER BY period) - 1, period)"
-    piece_end = f"least(piece + {_GAP_PIECE - 1}, gap_end)"
-    values = {
-        name: f"if(filled = period, {name}, NULL)"
-        for name in series.columns
-        if name not in (*keys, "period")
-    }
+    period, piece = F.col("period"), F.col("piece")
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
+    piece_end = F.least(piece + step * (_GAP_PIECE - 1), "gap_end")
+    is_given = F.col("filled") == period
+    values = [name for name in series.columns if name not in (*keys, "period")]
     return (
-        series.select("*", *named(gap_end=gap_end))
-        .select("*", *named(piece=f"explode(sequence(period, gap_end, {_GAP_PIECE}))"))
-        .select("*", *named(filled=f"explode(sequence(piece, {piece_end}))"))
-        .select(*keys, *named(period="filled", **values))
+        series.withColumn("gap_end", F.coalesce(following - step, period))
+        .withColumn("piece", F.explode(F.sequence(period, "gap_end", step * _GAP_PIECE)))
+        .withColumn("filled", F.explode(F.sequence(piece, piece_end, step)))
+        .select(
+            *keys,
+            F.col("filled").alias("period"),
+            *(F.when(is_given, F.col(name)).alias(name) for name in values),
+        )
     )
 
 
-def summarize_periods(
-    facts: DataFrame, interval: str, metrics: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """The summary behind ``metrics`` for each key and ``period`` number that has samples."""
-    numbered = having(facts, "ts", *keys).select("*", *named(period=grain(interval).number("ts")))
-    return summarize(numbered, [*keys, "period"], measures_for(metrics))
-
-
 def report_periods(
     summary: DataFrame, interval: str, metrics: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn the result of :func:`summarize_periods` into ``time_period`` and the metrics."""
-    label = named(time_period=grain(interval).label("period"))
-    return summary.select(*keys, *label, *metric_columns(metrics))
+    """Turn a summary by ``period`` into the label ``time_period`` and the metrics."""
+    label = grain(interval).label(F.col("period")).alias("time_period")
+    return summary.select(*keys, label, *metric_columns(metrics))
 
 
 def usage_by_period(
@@ -73,29 +71,38 @@ def usage_by_period(
         metrics: The columns to report.
         keys: Columns whose values each get a series of their own, such as ``node_id``.
     """
-    summary = summarize_periods(facts, interval, metrics, keys)
-    return report_periods(fill_gaps(summary, keys), interval, metrics, keys)
+    chosen = grain(interval)
+    periods = having(facts, "ts", *keys).withColumn("period", chosen.start(F.col("ts")))
+    summary = summarize(periods, [*keys, "period"], measures_for(metrics))
+    return report_periods(fill_gaps(summary, chosen.step(), keys), interval, metrics, keys)
 
 
 def usage_by_all_periods(facts: DataFrame, metrics: Sequence[str] = PERIOD_METRICS) -> DataFrame:
     """:func:`usage_by_period` at every interval, named in ``grain``, from one scan."""
     measures = measures_for(metrics)
-    numbers = ", ".join(f"'{name}', {each.number('ts')}" for name, each in GRAINS.items())
-    labels = " ".join(f"WHEN '{name}' THEN {each.label('period')}" for name, each in GRAINS.items())
-    periods = condense_hourly(having(facts, "ts"), [], measures).selectExpr(
-        "*", f"stack({len(GRAINS)}, {numbers}) AS (grain, period)"
-    )
-    dense = fill_gaps(summarize(periods, ["grain", "period"], measures), ["grain"])
-    label = named(time_period=f"CASE grain {labels} END")
-    return dense.select("grain", *label, *metric_columns(metrics))
+    hourly = condense_hourly(having(facts, "ts"), [], measures)
+    starts = hourly
+    for name, each in GRAINS.items():
+        starts = starts.withColumn(name, each.start(F.col("ts")))
+    periods = starts.unpivot(hourly.columns, list(GRAINS), "grain", "period")
+    summary = summarize(periods, ["grain", "period"], measures)
+    dense = fill_gaps(summary, _by_grain(Grain.step), ["grain"])
+    label = _by_grain(lambda each: each.label(F.col("period")))
+    return dense.select("grain", label.alias("time_period"), *metric_columns(metrics))
+
+
+def _by_grain(value: Callable[[Grain], Column]) -> Column:
+    """The value for the grain that a row names in its ``grain`` column."""
+    name = F.col("grain")
+    return F.coalesce(*(F.when(name == known, value(each)) for known, each in GRAINS.items()))
 
 
 def work_marked_hours(enriched: DataFrame) -> DataFrame:
     """Hourly utilization, memory and jobs, marking the hours that are mostly work time."""
     readings = ["gpu_utilization_percent_mean", "memory_used_gb_mean", "job_id_nunique"]
-    hours = usage_by_period(enriched, "hourly", [*readings, "is_work_hours_mean"])
-    mark = named(is_work_bucket="coalesce(is_work_hours_mean > 0.5, false)")
-    return hours.select("time_period", *readings, *mark)
+    hourly = usage_by_period(enriched, "hourly", [*readings, "is_work_hours_mean"])
+    mark = F.zeroifnull("is_work_hours_mean") > 0.5
+    return hourly.select("time_period", *readings, mark.alias("is_work_bucket"))
 
 
 def rolling_node_usage(facts: DataFrame, days: int = 7) -> DataFrame:
@@ -107,19 +114,18 @@ def rolling_node_usage(facts: DataFrame, days: int = 7) -> DataFrame:
     if days < 1:
         raise ValueError("days must be at least 1")
     keys = ["node_id", "usage_date"]
-    dated = having(facts, "node_id", "ts").select("*", *named(usage_date="date(ts)"))
-    trailing = f"""OVER (
-        PARTITION BY node_id ORDER BY unix_date(usage_date)
-        RANGE BETWEEN {days - 1:d} PRECEDING AND CURRENT ROW)"""
-    daily = summarize(dated, keys, ["seconds", "util_sum"]).select(
-        "*",
-        *named(
-            trailing_seconds=f"sum(seconds) {trailing}",
-            trailing_util=merge_sums("util_sum", trailing),
-        ),
+    dated = having(facts, "node_id", "ts").withColumn("usage_date", F.to_date("ts"))
+    in_order = Window.partitionBy("node_id").orderBy(F.unix_date("usage_date"))
+    trailing = in_order.rangeBetween(1 - days, 0)
+    daily = summarize(dated, keys, ["seconds", "util_sum"]).withColumns(
+        {
+            "trailing_seconds": F.sum("seconds").over(trailing),
+            "trailing_util": merge_sums(F.col("util_sum"), trailing),
+        }
+    )
+    return daily.select(
+        *keys,
+        *metric_columns(["gpu_hours", "avg_utilization"]),
+        hours(F.col("trailing_seconds")).alias(f"gpu_hours_{days}d"),
+        mean_of(F.col("trailing_util")).alias(f"avg_utilization_{days}d"),
     )
-    trend = {
-        f"gpu_hours_{days}d": "trailing_seconds / 3600",
-        f"avg_utilization_{days}d": mean_of("trailing_util"),
-    }
-    return daily.select(*keys, *metric_columns(["gpu_hours", "avg_utilization"]), *named(**trend))

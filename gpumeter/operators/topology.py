@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from gpumeter.functions.sql import named
-from gpumeter.functions.workload import is_real_job
+from gpumeter.functions.ids import is_real_job
 from gpumeter.operators.facts import having
 from gpumeter.sources.scratch import materialize
 
@@ -20,25 +20,27 @@ def linked_node_groups(samples: DataFrame) -> DataFrame:
         One row per node, with its ``group_id`` (the group's smallest node id) and the group's
         number of nodes and of real jobs.
     """
-    job = named(job_id=f"if({is_real_job('job_id')}, job_id, NULL)")
+    real_job = F.when(is_real_job(F.col("job_id")), F.col("job_id")).alias("job_id")
     placements = materialize(
-        having(samples, "node_id").select("node_id", *job).distinct(), "placements"
+        having(samples, "node_id").select("node_id", real_job).distinct(), "placements"
     )
-    homes = having(placements, "job_id").groupBy("job_id").agg(*named(parent="min(node_id)"))
-    links = placements.join(homes, "job_id").where("node_id != parent").select("node_id", "parent")
-    roots = _point_to_roots(links.distinct())
+    homes = having(placements, "job_id").groupBy("job_id").agg(F.min("node_id").alias("parent"))
+    links = placements.join(homes, "job_id").where(F.col("node_id") != F.col("parent"))
+    roots = _point_to_roots(links.select("node_id", "parent").distinct())
 
     # Every job lies within one group, so it is counted once, on its smallest node.
     nodes = (
-        placements.select("node_id", *named(jobs="0"))
-        .unionByName(homes.select(*named(node_id="parent", jobs="1")))
+        placements.select("node_id", F.lit(0).alias("jobs"))
+        .unionByName(homes.select(F.col("parent").alias("node_id"), F.lit(1).alias("jobs")))
         .groupBy("node_id")
-        .agg(*named(jobs="sum(jobs)"))
+        .agg(F.sum("jobs").alias("jobs"))
         .join(roots, "node_id", "left")
-        .select("node_id", "jobs", *named(group_id="coalesce(parent, node_id)"))
+        .select("node_id", "jobs", F.coalesce("parent", "node_id").alias("group_id"))
     )
     members = materialize(nodes, "group-members")
-    groups = members.groupBy("group_id").agg(*named(group_nodes="count(*)", group_jobs="sum(jobs)"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_nodes"), F.sum("jobs").alias("group_jobs")
+    )
     return members.join(groups, "group_id").select("node_id", *groups.columns)
 
 
@@ -47,23 +49,38 @@ def _point_to_roots(links: DataFrame) -> DataFrame:
 
     This is the alternating large-star and small-star method of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). The links never grow in number, and a chain of n
-    nodes takes about log n passes.
+    nodes takes about log n passes. Each pass is stored, which keeps the plan from growing.
     """
+    links = materialize(links, "links")
     while True:
-        # Large star: skip over a parent to the lowest parent that it has itself.
-        above = links.groupBy(*named(parent="node_id")).agg(*named(lowest="min(parent)"))
-        shortened = links.join(above, "parent", "left").select(
-            "node_id", *named(parent="coalesce(lowest, parent)", moved="lowest IS NOT NULL")
-        )
-        # Small star: a node keeps its lowest parent and hands its other parents over to that one.
-        lowest = shortened.groupBy("node_id").agg(*named(lowest="min(parent)"))
-        rewired = (
-            shortened.join(lowest, "node_id")
-            .groupBy(*named(child="if(parent = lowest, node_id, parent)"), "lowest")
-            .agg(*named(moved="bool_or(moved OR parent != lowest)"))
-        )
         progress = Observation()
-        observed = rewired.observe(progress, *named(moved="count_if(moved)"))
-        links = materialize(observed.select(*named(node_id="child", parent="lowest")), "links")
-        if not progress.get["moved"]:
+        rewired = _small_star(_large_star(links)).observe(progress, F.count_if("moved").alias("n"))
+        links = materialize(rewired.drop("moved"), "links")
+        if not progress.get["n"]:
             return links
+
+
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node_id").agg(F.min("parent").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Let each link skip over its parent to the lowest parent which that one has itself."""
+    above = _lowest_parents(links).withColumnRenamed("node_id", "parent")
+    return links.join(above, "parent", "left").select(
+        "node_id",
+        F.coalesce("lowest", "parent").alias("parent"),
+        F.isnotnull("lowest").alias("moved"),
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Let each node keep its lowest parent, and hand its other parents over to that one."""
+    is_kept = F.col("parent") == F.col("lowest")
+    child = F.when(is_kept, F.col("node_id")).otherwise(F.col("parent"))
+    return (
+        links.join(_lowest_parents(links), "node_id")
+        .groupBy(child.alias("child"), "lowest")
+        .agg(F.bool_or(F.col("moved") | ~is_kept).alias("moved"))
+        .withColumnsRenamed({"child": "node_id", "lowest": "parent"})
+    )

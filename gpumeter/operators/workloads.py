@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gpumeter.functions.sql import id_order, named
-from gpumeter.functions.workload import is_real_job
+from gpumeter.functions.ids import id_order, is_real_job
+from gpumeter.functions.periods import hours
 from gpumeter.operators.dimensions import declared_types
 from gpumeter.operators.facts import having
 from gpumeter.operators.joins import look_up
@@ -19,18 +19,19 @@ _ACTIVITY = ("gpu_utilization_percent_mean", "job_id_nunique")
 def type_distribution(enriched: DataFrame) -> DataFrame:
     """The samples of each workload type, and their share of all typed samples."""
     types = having(rollup(enriched, ["job_type"], ["samples"]), "job_type")
-    return types.select("*", *named(share="samples / sum(samples) OVER ()"))
+    # The window holds one row per workload type.
+    return types.withColumn("share", F.col("samples") / F.sum("samples").over(Window.partitionBy()))
 
 
 def type_performance(enriched: DataFrame) -> DataFrame:
     """Mean utilization, memory and memory per utilization of each workload type."""
     means = ["gpu_utilization_percent_mean", "memory_used_gb_mean", "memory_per_utilization_mean"]
-    return rollup(having(enriched, "gpu_utilization_percent"), ["job_type"], means)
+    return rollup(having(enriched, "job_type"), ["job_type"], means)
 
 
 def daily_type_usage(enriched: DataFrame) -> DataFrame:
     """GPU hours, mean readings and jobs of each workload type on each day."""
-    dated = enriched.select("*", *named(usage_date="date(ts)"))
+    dated = enriched.withColumn("usage_date", F.to_date("ts"))
     metrics = ["gpu_hours", "gpu_utilization_percent_mean", "memory_used_gb_mean", "job_id_nunique"]
     return rollup(dated, ["usage_date", "job_type"], metrics)
 
@@ -48,7 +49,7 @@ def hour_of_day_profile(enriched: DataFrame) -> DataFrame:
 def top_jobs(enriched: DataFrame, count: int = 10) -> DataFrame:
     """The jobs with the most GPU hours, ranked. Ties go to the numerically smaller id."""
     metrics = ["gpu_hours", "gpu_utilization_percent_mean", "job_type"]
-    order = [F.desc("gpu_hours"), *id_order("job_id")]
+    order = [F.desc("gpu_hours"), *id_order(F.col("job_id"))]
     top = rollup(having(enriched, "job_id"), ["job_id"], metrics).orderBy(*order).limit(count)
     rank = F.row_number().over(Window.orderBy(*order))
     return top.select("job_id", rank.alias("job_rank"), *metrics)
@@ -56,13 +57,12 @@ def top_jobs(enriched: DataFrame, count: int = 10) -> DataFrame:
 
 def declared_vs_observed(enriched: DataFrame, jobs: DataFrame) -> DataFrame:
     """Jobs and GPU hours by the type that jobs were registered with and the type they show."""
-    observed = (
-        summarize(enriched, ["job_id"], measures_for(["job_type", "gpu_hours"]))
-        .where(is_real_job("job_id"))
-        .select("job_id", "seconds", *named(observed_type=METRICS["job_type"].sql))
+    real = enriched.where(is_real_job(F.col("job_id")))
+    observed = summarize(real, ["job_id"], measures_for(["job_type", "gpu_hours"])).select(
+        "job_id", "seconds", METRICS["job_type"].column().alias("observed_type")
     )
     return (
         look_up(observed, declared_types(jobs), "job_id", "declared_type", "unregistered")
         .groupBy("declared_type", "observed_type")
-        .agg(*named(jobs="count(*)", gpu_hours="sum(seconds) / 3600"))
+        .agg(F.count("*").alias("jobs"), hours(F.sum("seconds")).alias("gpu_hours"))
     )

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
 from gpumeter.functions.numeric import sum_money
-from gpumeter.functions.sql import named, text
+from gpumeter.functions.periods import hours
 from gpumeter.operators.billing import BILL_MEASURES, Owners, bill_jobs
 from gpumeter.operators.metrics import measures_for
 from gpumeter.operators.rollups import JOB_METRICS, NODE_METRICS, usage_by_job, usage_by_node
 from gpumeter.operators.summaries import condense_hourly
 from gpumeter.operators.timeseries import PERIOD_METRICS, usage_by_period
-from gpumeter.runtime import frame_of, run_together
+from gpumeter.runtime import frame_of, run_together, union_all
 from gpumeter.schemas import DOUBLE, LONG, TEXT, layout
 from gpumeter.sources.exports import CsvExport
 from gpumeter.sources.scratch import materialize
@@ -52,7 +53,7 @@ def _snapshot_name(run_id: int) -> str:
 
 def save_snapshot(history: Table, aggregate: DataFrame, run_id: int) -> Receipt:
     """Add an aggregate to its history. A repeated run replaces its own snapshot and no other."""
-    rows = aggregate.select(*named(run_id=f"int({run_id:d})"), "*")
+    rows = aggregate.select(F.lit(run_id).cast("int").alias("run_id"), "*")
     return history.append(rows, _snapshot_name(run_id))
 
 
@@ -101,14 +102,12 @@ def aggregate(
 
 def summarize_exports(spark: SparkSession, exports: Mapping[str, CsvExport]) -> DataFrame:
     """Read each export back and report its rows, GPU hours and, for the bills, total cost."""
-    summaries = []
+    summaries = [frame_of(spark, [], _SUMMARY)]
     for name, export in exports.items():
-        billed = "total_cost" in export.schema.names
-        figures = named(
-            aggregate_name=text(name),
-            row_count="count(*)",
-            gpu_hours=f"sum({'duration_seconds' if billed else 'duration_seconds_sum'}) / 3600",
-            total_cost=sum_money("total_cost") if billed else "double(NULL)",
-        )
-        summaries.append(export.read().agg(*figures))
-    return reduce(DataFrame.unionByName, summaries) if summaries else frame_of(spark, [], _SUMMARY)
+        is_billing = "total_cost" in export.schema.names
+        seconds = F.sum("duration_seconds" if is_billing else "duration_seconds_sum")
+        figures = [F.count("*").alias("row_count"), hours(seconds).alias("gpu_hours")]
+        if is_billing:
+            figures.append(sum_money(F.col("total_cost")).alias("total_cost"))
+        summaries.append(export.read().agg(F.lit(name).alias("aggregate_name"), *figures))
+    return union_all(summaries)

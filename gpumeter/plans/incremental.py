@@ -2,8 +2,10 @@
 
 Each load is reduced to a mergeable summary and stored under the load's name. The keys that it
 touches are then recomputed from their summaries in all loads, and only those keys are written.
-The result equals a full recompute however late a sample is, distinct counts included, and merging
-a load again cannot count it twice.
+The result equals a full recompute however late a sample is, distinct counts included.
+
+A load counts once its result is written. So a merge that stops half-way leaves no trace in later
+ones, and a merge that is repeated does nothing.
 """
 
 from __future__ import annotations
@@ -17,8 +19,7 @@ from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
 from gpumeter.functions.numeric import round2
-from gpumeter.functions.periods import hour_number
-from gpumeter.functions.sql import named
+from gpumeter.functions.periods import GRAINS, hour_start
 from gpumeter.operators.activity import RUN_GAP, merge_runs, report_runs, summarize_runs
 from gpumeter.operators.billing import BILL_MEASURES, bill_jobs
 from gpumeter.operators.facts import having
@@ -26,7 +27,7 @@ from gpumeter.operators.keyed import label_changes
 from gpumeter.operators.metrics import measures_for
 from gpumeter.operators.summaries import condense, summarize
 from gpumeter.operators.timeseries import PERIOD_METRICS, fill_gaps, report_periods
-from gpumeter.sources.tables import KeyedTable, Table
+from gpumeter.sources.tables import WHOLE_TABLE, KeyedTable, Table
 
 
 class IncrementalRollup(ABC):
@@ -34,27 +35,48 @@ class IncrementalRollup(ABC):
 
     key: str
 
+    # After this many loads their summaries are folded into one, so a merge never opens more.
+    max_loads = 96
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.summaries = Table(spark, f"{folder}/summaries")
-        self.result = KeyedTable(spark, f"{folder}/result", [self.key])
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.result = KeyedTable(spark, f"{self.folder}/result", [self.key])
 
     def merge(self, facts: DataFrame, load: str) -> None:
-        """Take in the facts of one load. A load that is merged again must bring the same facts."""
+        """Take in the facts of one load, unless a load of that name has been merged before."""
+        merged = self.result.names_ever_written()
+        if load in merged:
+            return
+        summary = self._summarize(facts)
+        summaries = Table(self.spark, f"{self.folder}/summaries", summary.schema.toNullable())
+        if len(summaries.writes()) >= self.max_loads:
+            folded = self._fold(summaries.read({WHOLE_TABLE, *merged}))
+            summaries.replace(folded.sortWithinPartitions(self.key))
+
         touched = Observation()
-        bounds = named(low=f"min({self.key})", high=f"max({self.key})")
-        self.summaries.append(self._summarize(facts).observe(touched, *bounds), load)
-        # Hours and job ids grow with time, so the range lets the scan skip most older loads.
-        in_range = F.col(self.key).between(touched.get["low"], touched.get["high"])
-        keys = self.summaries.read([load]).select(self.key).distinct()
-        affected = self.summaries.read().where(in_range).join(keys, self.key, "left_semi")
-        self.result.upsert(self._combine(affected), load)
+        key, key_type = F.col(self.key), summary.schema[self.key].dataType
+        bounds = F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high")
+        summaries.append(summary.observe(touched, *bounds), load)
+        # The range reaches the scan, which can then skip the row groups that lie outside it.
+        low, high = (F.lit(touched.get[name]).cast(key_type) for name in ("low", "high"))
+        affected = (
+            summaries.read({WHOLE_TABLE, *merged, load})
+            .where(key.between(low, high))
+            .join(summaries.read([load]).select(key).distinct(), self.key, "left_semi")
+        )
+        self.result.upsert(self._finish(affected), load)
 
     @abstractmethod
     def _summarize(self, facts: DataFrame) -> DataFrame:
         """Reduce the facts of one load to a summary that has the column ``key``."""
 
     @abstractmethod
-    def _combine(self, summaries: DataFrame) -> DataFrame:
+    def _fold(self, summaries: DataFrame) -> DataFrame:
+        """Reduce the summaries of several loads to what one load of all their facts would give."""
+
+    @abstractmethod
+    def _finish(self, summaries: DataFrame) -> DataFrame:
         """Compute the result rows of some keys from all of their summaries."""
 
 
@@ -72,17 +94,20 @@ class HourlyUsage(IncrementalRollup):
 
     def read(self) -> DataFrame:
         """Usage in every hour from the first to the last, empty ones included."""
-        return report_periods(fill_gaps(self.result.read()), "hourly", self.metrics)
+        dense = fill_gaps(self.result.read(), GRAINS["hourly"].step())
+        return report_periods(dense, "hourly", self.metrics)
 
     def read_active_hours(self) -> DataFrame:
         """Usage in the hours that have samples."""
         return report_periods(self.result.read(), "hourly", self.metrics)
 
     def _summarize(self, facts: DataFrame) -> DataFrame:
-        numbered = having(facts, "ts").select("*", *named(period=hour_number("ts")))
-        return condense(numbered, [self.key], self._measures)
+        return self._fold(having(facts, "ts").withColumn(self.key, hour_start(F.col("ts"))))
 
-    def _combine(self, summaries: DataFrame) -> DataFrame:
+    def _fold(self, summaries: DataFrame) -> DataFrame:
+        return condense(summaries, [self.key], self._measures)
+
+    def _finish(self, summaries: DataFrame) -> DataFrame:
         return summarize(summaries, [self.key], self._measures)
 
 
@@ -100,9 +125,12 @@ class RunningBills(IncrementalRollup):
         return self.result.read()
 
     def _summarize(self, facts: DataFrame) -> DataFrame:
-        return condense(having(facts, "job_id"), [self.key], BILL_MEASURES)
+        return self._fold(having(facts, self.key))
+
+    def _fold(self, summaries: DataFrame) -> DataFrame:
+        return condense(summaries, [self.key], BILL_MEASURES)
 
-    def _combine(self, summaries: DataFrame) -> DataFrame:
+    def _finish(self, summaries: DataFrame) -> DataFrame:
         return bill_jobs(summaries, self.tariff)
 
 
@@ -122,16 +150,25 @@ class JobRuns(IncrementalRollup):
     def _summarize(self, facts: DataFrame) -> DataFrame:
         return summarize_runs(facts, self.max_gap)
 
-    def _combine(self, summaries: DataFrame) -> DataFrame:
-        return report_runs(merge_runs(summaries, self.max_gap))
+    def _fold(self, summaries: DataFrame) -> DataFrame:
+        return merge_runs(summaries, self.max_gap)
+
+    def _finish(self, summaries: DataFrame) -> DataFrame:
+        return report_runs(self._fold(summaries))
+
+
+def hour_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The hourly usage after a merge, with the ``outcome`` that the merge had for each hour."""
+    return label_changes(before, after, ["time_period"]).drop("previous")
 
 
 def bill_adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
     """What to charge or credit each job, given its bills before and after a merge."""
+    previous_cost = F.col("previous.total_cost")
     return label_changes(before, after, ["job_id"]).select(
         "job_id",
-        *named(previous_cost="previous.total_cost"),
+        previous_cost.alias("previous_cost"),
         "total_cost",
-        *named(adjustment=round2("coalesce(total_cost, 0) - coalesce(previous_cost, 0)")),
+        round2(F.zeroifnull("total_cost") - F.zeroifnull(previous_cost)).alias("adjustment"),
         "outcome",
     )

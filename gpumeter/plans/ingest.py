@@ -12,13 +12,14 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet
-from gpumeter.functions.sql import named, time
+from gpumeter.functions.periods import utc
 from gpumeter.operators.dimensions import default_jobs, default_nodes, unique_jobs, unique_nodes
 from gpumeter.operators.facts import to_facts
 from gpumeter.operators.records import accepted, check, rejected
-from gpumeter.runtime import frame_of, run_together, utc_now
+from gpumeter.runtime import cached, frame_of, run_together, union_all, utc_now
 from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.warehouse import LOAD_PREFIX, Warehouse
 
@@ -40,7 +41,9 @@ class Load(NamedTuple):
 
 def unprocessed(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files that the ledger has no entry for. Only the exact name matters."""
-    return files.join(ledger.select("file_name"), "file_name", "left_anti")
+    # The ledger covers all history. Narrowing it first lets Spark scan it without a shuffle.
+    known = ledger.select("file_name").join(files.select("file_name"), "file_name", "left_semi")
+    return files.join(known, "file_name", "left_anti")
 
 
 def ingest(
@@ -59,10 +62,11 @@ def ingest(
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    landed = landing.file_names()
+    listing = landing.listing()
+    landed = listing.names()
     loads = []
     while batch := unprocessed(landed, warehouse.ledger.read()).take(max_files):
-        records = landing.records([row.file_name for row in batch])
+        records = listing.records([row.file_name for row in batch])
         files = frame_of(warehouse.spark, batch, landed.schema)
         loads.append(load_records(records, files, warehouse, fleet))
         if len(batch) < max_files:
@@ -81,8 +85,7 @@ def load_records(records: DataFrame, files: DataFrame, warehouse: Warehouse, fle
     """
     name = f"{LOAD_PREFIX}{uuid.uuid4().hex}"
     now = utc_now()
-    checked = check(records).persist()
-    try:
+    with cached(check(records)) as checked:
         facts = warehouse.fact_table.append(to_facts(accepted(checked), fleet), name)
         stored = warehouse.fact_table.read([name])
         bad_records = rejected(checked).hint("rebalance")
@@ -94,11 +97,8 @@ def load_records(records: DataFrame, files: DataFrame, warehouse: Warehouse, fle
                 lambda: warehouse.jobs.insert_unseen(default_jobs(stored, now)),
             ],
         )
-    finally:
-        checked.unpersist()
-    counts = stored.groupBy("file_name").agg(*named(rows="count(*)"))
-    entries = files.join(counts, "file_name", "left").select(
-        "file_name", *named(ingested_at=time(now), records_ingested="coalesce(rows, 0)")
+    entries = files.join(stored.groupBy("file_name").count(), "file_name", "left").select(
+        "file_name", utc(now).alias("ingested_at"), F.zeroifnull("count").alias("records_ingested")
     )
     ledger = warehouse.ledger.append(entries, name)
     warehouse.audit([facts, *others, ledger])
@@ -125,12 +125,13 @@ def adopt(warehouse: Warehouse, ledger: DataFrame, nodes: DataFrame, jobs: DataF
 
 def account_for_files(warehouse: Warehouse) -> DataFrame:
     """Per file: its ledger entries and logged rows beside its stored and quarantined rows."""
-    figures = ("ledger_entries", "records_ingested", "fact_rows", "quarantined_rows")
-    logged = warehouse.ledger.read().select("*", *named(ledger_entries="1"))
-    stored = warehouse.facts().select("file_name", *named(fact_rows="1"))
-    refused = warehouse.quarantined().select("file_name", *named(quarantined_rows="1"))
-    rows = logged.unionByName(stored, allowMissingColumns=True).unionByName(
-        refused, allowMissingColumns=True
+    rows = union_all(
+        [
+            warehouse.ledger.read().withColumn("ledger_entries", F.lit(1)),
+            warehouse.facts().select("file_name", F.lit(1).alias("fact_rows")),
+            warehouse.quarantined().select("file_name", F.lit(1).alias("quarantined_rows")),
+        ]
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in figures}
-    return rows.groupBy("file_name").agg(*named(**totals))
+    figures = ("ledger_entries", "records_ingested", "fact_rows", "quarantined_rows")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in figures)
+    return rows.groupBy("file_name").agg(*totals)

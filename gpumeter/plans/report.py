@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff, WorkloadRules
-from gpumeter.functions.sql import named, text
 from gpumeter.functions.workload import NO_TYPE
 from gpumeter.operators import rollups
 from gpumeter.operators.billing import BILL_MEASURES, bill_jobs
@@ -17,7 +17,7 @@ from gpumeter.operators.filters import UsageFilter
 from gpumeter.operators.metrics import measures_for
 from gpumeter.operators.summaries import condense_hourly
 from gpumeter.operators.timeseries import ENRICHED_PERIOD_METRICS, usage_by_period
-from gpumeter.runtime import run_together
+from gpumeter.runtime import run_together, union_all
 from gpumeter.sources.scratch import materialize
 from gpumeter.sources.tables import Table
 
@@ -79,9 +79,9 @@ def publish_report(datasets: Mapping[str, DataFrame], folder: str) -> dict[str,
 
 def count_by_type(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each dataset by workload type, or under ``all`` where it has no type."""
-    counts = []
+    labelled = []
     for name, frame in datasets.items():
-        label = f"coalesce(job_type, {text(NO_TYPE)})" if "job_type" in frame.columns else "'all'"
-        counts.append(frame.select(*named(dataset=text(name), job_type=label)))
-    rows = reduce(DataFrame.unionByName, counts)
-    return rows.groupBy("dataset", "job_type").agg(*named(row_count="count(*)"))
+        is_typed = "job_type" in frame.columns
+        label = F.coalesce("job_type", F.lit(NO_TYPE)) if is_typed else F.lit("all")
+        labelled.append(frame.select(F.lit(name).alias("dataset"), label.alias("job_type")))
+    return union_all(labelled).groupBy("dataset", "job_type").agg(F.count("*").alias("row_count"))

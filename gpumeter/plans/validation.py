@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gpumeter.operators.records import accepted, check, rejected
+from gpumeter.runtime import cached
 from gpumeter.sources.tables import Receipt, Table
 
 
@@ -15,8 +16,5 @@ def validate_records(
 
     Validating a ``batch`` of the same name again replaces its rows in both tables.
     """
-    checked = check(records).persist()
-    try:
+    with cached(check(records)) as checked:
         return samples.append(accepted(checked), batch), quarantine.append(rejected(checked), batch)
-    finally:
-        checked.unpersist()

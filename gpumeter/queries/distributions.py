@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gpumeter.functions.sql import named
 from gpumeter.operators import distributions
 from gpumeter.operators.facts import enrich, to_facts
 from gpumeter.queries.fragments import DOMINANT_TYPE, SAMPLES
@@ -31,7 +31,8 @@ def _box_plot(values: str, unit: str) -> str:
 
 def job_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20-bin histogram of job lifespans by dominant type, with and without job 0."""
-    return distributions.job_duration_histogram(Dataset(spark, data_dir).enriched())
+    durations = distributions.job_durations(Dataset(spark, data_dir).enriched())
+    return distributions.job_duration_histogram(durations)
 
 
 JOB_DURATION_HISTOGRAM_SQL = f"""
@@ -51,7 +52,8 @@ FROM ranged GROUP BY ALL"""
 
 def job_duration_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of job lifespans in hours for each dominant type."""
-    return distributions.job_duration_box(Dataset(spark, data_dir).enriched())
+    durations = distributions.job_durations(Dataset(spark, data_dir).enriched())
+    return distributions.job_duration_box(durations)
 
 
 JOB_DURATION_BOX_SQL = _box_plot(_JOB_MICROS, "36e8")
@@ -91,6 +93,6 @@ GROUP BY ALL"""
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """1,000 random samples of each type to plot, the same as long as the files are."""
-    place = named(row_id="struct(_metadata.file_name, _metadata.row_index)")
-    samples = Dataset(spark, data_dir).samples().select("*", *place)
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    samples = Dataset(spark, data_dir).samples().withColumn("row_id", place)
     return distributions.scatter_sample(enrich(to_facts(samples)), "row_id")

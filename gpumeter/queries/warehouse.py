@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gpumeter.functions.sql import named
 from gpumeter.operators.dimensions import unique_jobs, unique_nodes
 from gpumeter.plans import aggregation, dimensions
 from gpumeter.queries.fragments import BILL, HOURS, REGISTERED_JOBS, SAMPLES, total
@@ -37,7 +37,7 @@ def _stored_jobs(data: Dataset) -> KeyedTable:
 
 
 def _flag_new(dimension: DataFrame) -> DataFrame:
-    flagged = dimension.select("*", *named(is_new="outcome = 'inserted'"))
+    flagged = dimension.withColumn("is_new", F.col("outcome") == "inserted")
     return flagged.drop("previous", "outcome")
 
 

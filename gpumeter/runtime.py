@@ -1,10 +1,12 @@
-"""Small helpers around the Spark session: the clock, literal frames and concurrent jobs."""
+"""Small helpers around the Spark session: the clock, frames, caching and concurrent jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ _CONCURRENT_ACTIONS = 8
 
 def utc_now() -> datetime:
     """Return the current time as a zoneless UTC value, like every stored time."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -32,6 +34,20 @@ def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack one or more frames by column name. A column that a frame lacks is null there."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the actions in a block. Its lineage stays, so lost parts are rebuilt."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that short stages do not idle the cluster.
 

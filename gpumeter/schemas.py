@@ -11,6 +11,8 @@ Every time is a ``timestamp_ntz`` that means UTC, so no result depends on a sess
 
 from __future__ import annotations
 
+from dataclasses import fields
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -22,11 +24,20 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from gpumeter.config import Tariff
+
 TEXT = StringType()
 LONG = LongType()
 DOUBLE = DoubleType()
 TIME = TimestampNTZType()
 
+# The two readings of a fact.
+UTILIZATION = "gpu_utilization_percent"
+MEMORY = "memory_used_gb"
+
+# A physical GPU is a slot (``gpu_id``) within a node.
+DEVICE = ("node_id", "gpu_id")
+
 
 def layout(**columns: DataType) -> StructType:
     """Build a schema of nullable columns in the order given."""
@@ -79,3 +90,5 @@ JOB = layout(job_id=TEXT, user_name=TEXT, job_type=TEXT, submission_time=TIME)
 LEDGER = layout(file_name=TEXT, ingested_at=TIME, records_ingested=LONG)
 
 AUDIT = layout(write_no=IntegerType(), table_name=TEXT, records_appended=LONG, written_at=TIME)
+
+TARIFF = layout(tariff_name=TEXT, **{rate.name: DOUBLE for rate in fields(Tariff)})

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gpumeter.config import Tariff
 from gpumeter.operators.facts import enrich, to_facts
-from gpumeter.schemas import DOUBLE, LEDGER, LONG, RECORD_FIELDS, SAMPLE, TEXT, TIME, layout
+from gpumeter.schemas import LEDGER, LONG, RECORD_FIELDS, SAMPLE, TARIFF, TEXT, TIME, layout
 from gpumeter.sources.files import Folder, literal_path
 
-_RATES = [rate.name for rate in fields(Tariff)]
-
 TABLES = {
     "gpu_samples": SAMPLE,
     "raw_samples": layout(file_name=TEXT, line_no=LONG, **dict.fromkeys(RECORD_FIELDS, TEXT)),
@@ -23,7 +19,7 @@ TABLES = {
         seq_no=LONG, job_id=LONG, user_name=TEXT, job_type=TEXT, submission_time=TIME
     ),
     "job_owners": layout(job_id=LONG, user_id=TEXT),
-    "tariffs": layout(tariff_name=TEXT, **dict.fromkeys(_RATES, DOUBLE)),
+    "tariffs": TARIFF,
 }
 
 
@@ -35,12 +31,15 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def location(self, table: str) -> str:
+        """The file or folder that holds a table."""
         return f"{self.folder}/{table}.parquet"
 
     def has(self, table: str) -> bool:
+        """Whether the folder has a table of this name."""
         return Folder(self.spark, self.location(table)).exists()
 
     def read(self, table: str) -> DataFrame:
+        """Read one of the :data:`TABLES`."""
         return self.spark.read.schema(TABLES[table]).parquet(literal_path(self.location(table)))
 
     def read_as_stored(self, table: str) -> DataFrame:
@@ -52,14 +51,13 @@ class Dataset:
         return self.read("gpu_samples")
 
     def facts(self) -> DataFrame:
+        """The history in reporting units."""
         return to_facts(self.samples())
 
     def enriched(self) -> DataFrame:
+        """The facts with their workload type and calendar columns."""
         return enrich(self.facts())
 
     def tariffs(self) -> dict[str, Tariff]:
         """The price lists by name. They are configuration and do not grow with the fleet."""
-        return {
-            row.tariff_name: Tariff(**{rate: row[rate] for rate in _RATES})
-            for row in self.read("tariffs").collect()
-        }
+        return {name: Tariff(*rates) for name, *rates in self.read("tariffs").collect()}

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from gpumeter.functions.sql import id_order, named
-from gpumeter.operators.joins import join_unaggregated
-from gpumeter.sources.scratch import materialize
-from gpumeter.sources.tables import MARK_SUCCESS, WHOLE_TABLE, Receipt, Table
+from gpumeter.functions.ids import id_order
+from gpumeter.sources.tables import WHOLE_TABLE, Receipt, Table
 
 # RFC 4180 quoting, and no trimming, so that text survives exactly.
 _DIALECT = {
@@ -47,12 +45,7 @@ class CsvExport(Table):
         """
         if report.isEmpty():
             return None
-        keys = [
-            key
-            for name in order
-            for key in (id_order(name) if self.schema[name].dataType == StringType() else [name])
-        ]
-        return self.replace(report.orderBy(*keys))
+        return self.replace(report.orderBy([key for name in order for key in self._keys(name)]))
 
     def location(self) -> str | None:
         """The folder that holds the current export, if there is one."""
@@ -61,23 +54,26 @@ class CsvExport(Table):
     def read_numbered(self) -> DataFrame:
         """The records with ``record_no``, their position from 1 across the files in name order.
 
-        Each task numbers its own files, and only the files' record counts are added up.
+        Each file is numbered on its own, and only the files' record counts are added up.
         """
-        if self.location() is None:
+        if (folder := self.location()) is None:
             return self.read().withColumn("record_no", F.lit(None).cast("long"))
-        records = self._scan([self.location()]).select(
-            *self.schema.names,
-            *named(part="_metadata.file_name", position="monotonically_increasing_id()"),
+        records = self._scan([folder]).withColumn("part", F.col("_metadata.file_name"))
+        earlier_records = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+        offsets = records.groupBy("part").count().select("part", earlier_records.alias("offset"))
+        in_file = F.row_number().over(Window.partitionBy("part").orderBy("position"))
+        return (
+            records.withColumn("position", F.monotonically_increasing_id())
+            .join(offsets, "part")
+            .select(*self.schema.names, (F.col("offset") + in_file).alias("record_no"))
         )
-        parts = records.groupBy("part").agg(*named(size="count(*)", last="max(position)"))
-        shifts = materialize(
-            parts.select("part", *named(shift="sum(size) OVER (ORDER BY part) - last")), "offsets"
-        )
-        numbered = join_unaggregated(records, shifts, "part", len(records.inputFiles()))
-        return numbered.select(*self.schema.names, *named(record_no="position + shift"))
+
+    def _keys(self, name: str) -> list[Column]:
+        is_text = self.schema[name].dataType == StringType()
+        return id_order(F.col(name)) if is_text else [F.col(name)]
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_DIALECT, **MARK_SUCCESS).csv(folder)
+        rows.write.options(**_DIALECT).csv(folder)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("csv").options(**_DIALECT, **_READ_OPTIONS)

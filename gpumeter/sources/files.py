@@ -16,32 +16,40 @@ class Folder:
     """A folder on a local, HDFS or object-store file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._new_path(path)
+        self._jvm = spark._jvm
+        given = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
     def exists(self) -> bool:
+        """Whether anything exists at the path."""
         return self._fs.exists(self._path)
 
-    def holds(self, relative_path: str) -> bool:
-        """Whether a file or folder exists below this one."""
-        return self._fs.exists(self._new_path(self._path, relative_path))
-
     def entries(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it is missing."""
         if not self.exists():
             return []
         statuses = self._fs.listStatus(self._path)
-        return sorted(statuses[at].getPath().getName() for at in range(len(statuses)))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined in the JVM, since fetching the paths one by one costs a call each.
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
     def encoded_path(self) -> str:
         """The absolute path without a scheme, percent-encoded as in ``_metadata.file_path``."""
         return self._path.toUri().getRawPath()
 
+    def create_marker(self, name: str) -> None:
+        """Create an empty file in the folder. It must not exist yet."""
+        marker = self._java("org.apache.hadoop.fs.Path")(self._path, name)
+        self._fs.create(marker, False).close()
+
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

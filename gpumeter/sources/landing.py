@@ -3,11 +3,6 @@
 Sample files are the top-level names ending in ``.csv``. As everywhere in Spark, names that start
 with a dot or an underscore are hidden, so a collector can write under such a name and rename the
 file when it is complete.
-
-Spark's CSV reader binds columns by position, and would silently swap the readings of a collector
-that orders them differently. So files are read as text and each line is bound by the header of its
-own file. A small file is read in one piece, header included. A large one is split over tasks, and
-its header is joined to its lines.
 """
 
 from __future__ import annotations
@@ -15,19 +10,22 @@ from __future__ import annotations
 from collections.abc import Collection
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gpumeter.functions.sql import named, text
-from gpumeter.operators.joins import join_unaggregated
 from gpumeter.runtime import frame_of
-from gpumeter.schemas import RECORD_HEADERS, TEXT, layout
+from gpumeter.schemas import TEXT, layout
+from gpumeter.sources import csv_records
 from gpumeter.sources.files import Folder, literal_path
 from gpumeter.sources.scratch import materialize
 
-# Up to this size a file is read in one piece.
+# Up to this size a file is read in one piece, header included. A larger one is split over tasks.
 MAX_WHOLE_FILE_BYTES = 4 << 20
 
+# By default a file stream ignores files a week older than the newest, which would lose backfills.
+ANY_FILE_AGE = "36500d"
+
 # Recursion is on only because it switches off partition discovery, under which a subfolder named
 # like ``day=1`` would hide the top-level files. Files in subfolders are filtered out unread.
 _LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
@@ -35,31 +33,6 @@ _LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 # A file that cannot be read must fail its load, or it would be logged as loaded and empty.
 _READING = {"lineSep": "\n", "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
-# One field with the comma after it. A quoted field may hold commas and doubled quotes.
-_FIELD = text(r'("(?:[^"]++|"")*+"|[^,]*+),')
-
-
-def _decoded(name: str) -> str:
-    """A file name without the percent-encoding that Spark reports it in."""
-    return f"url_decode(replace({name}, '+', '%2B'))"
-
-
-_FILE_NAME = _decoded("_metadata.file_name")
-
-
-def _without_return(line: str) -> str:
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-
-
-def _split_fields(line: str) -> str:
-    quoted = f"regexp_extract_all({line} || ',', {_FIELD}, 1)"
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if({field} LIKE '"%"', {inner}, {field}), '')"""
-
 
 class LandingFolder:
     """The sample files of one folder, as a batch or as a stream."""
@@ -70,121 +43,68 @@ class LandingFolder:
         self.spark = spark
         self.path = path
         self.max_whole_bytes = max_whole_bytes
-        self._encoded_path = Folder(spark, path).encoded_path().rstrip("/")
+        self.encoded_path = Folder(spark, path).encoded_path().rstrip("/")
 
-    def file_names(self) -> DataFrame:
-        """The ``file_name`` of every sample file.
+    def listing(self) -> Listing:
+        """The files that are there now."""
+        return Listing(self)
 
-        A scan skips files of zero bytes, so the names are taken from Spark's file index.
-        """
-        return self._names_in(self._load(self.spark.read.format("binaryFile")))
-
-    def files(self) -> DataFrame:
-        """The ``file_name`` and ``size_bytes`` of every sample file. No file is opened."""
-        listing = self._load(self.spark.read.format("binaryFile"))
-        sizes = listing.select(*named(file_name=_FILE_NAME, size_bytes="length"))
-        return self._names_in(listing).join(sizes, "file_name", "left").fillna(0, "size_bytes")
+    def stream(self, max_files: int) -> DataFrame:
+        """The lines of files as they land, at most ``max_files`` files per batch."""
+        reader = self.spark.readStream.format("text")
+        return csv_records.as_lines(
+            self.scan(reader.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE))
+        )
 
-    def records(self, file_names: Collection[str] | None = None) -> DataFrame:
-        """Every non-empty line after the header of all or the named files, as raw text fields.
+    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Load the sample files, and no others, with a reader of any format."""
+        files = reader.options(**_LISTING, **_READING).load(literal_path(self.path))
+        top_level = F.concat(F.lit(f"{self.encoded_path}/"), "_metadata.file_name")
+        return files.where(F.col("_metadata.file_path").endswith(top_level))
 
-        Values lose their quotes and are otherwise untouched. Empty fields, and those that a line
-        or its header lacks, are null. Further columns are ignored.
-        """
-        wanted = "true"
-        if file_names is not None:
-            wanted = f"{_FILE_NAME} IN ({', '.join(map(text, file_names)) or 'NULL'})"
-        is_small = f"_metadata.file_size <= {self.max_whole_bytes:d}"
-
-        def scan(whole: bool, sized: str) -> DataFrame:
-            reader = self.spark.read.format("text").option("wholetext", whole)
-            return self._load(reader).where(f"{sized} AND {wanted}")
-
-        records = _bind(_lines_of_whole_files(scan(True, is_small)))
-        large = scan(False, f"NOT {is_small}")
-        if large.isEmpty():
-            return records
-        lines = _as_lines(large)
-        headers = materialize(read_headers(lines), "headers")
-        return records.unionByName(bind_lines(lines, headers, headers.count()))
 
-    def stream(self, max_files: int) -> DataFrame:
-        """The lines of files as they land, at most ``max_files`` files per batch.
+class Listing:
+    """One listing of a landing folder. Files that land afterwards do not show in it."""
 
-        By default Spark ignores files a week older than the newest, which would lose backfills.
-        """
-        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
-        return _as_lines(self._load(reader.format("text")))
+    def __init__(self, folder: LandingFolder) -> None:
+        self._folder = folder
+        self._files = folder.scan(folder.spark.read.format("binaryFile"))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.options(**_LISTING, **_READING).load(literal_path(self.path))
-        top_level = f"{text(self._encoded_path + '/')} || _metadata.file_name"
-        return files.where(f"endswith(_metadata.file_path, {top_level})")
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every sample file.
 
-    def _names_in(self, listing: DataFrame) -> DataFrame:
-        top = unquote(self._encoded_path)
-        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in listing.inputFiles())
+        A scan skips files of zero bytes, so the names are taken from Spark's file index.
+        """
+        top = unquote(self._folder.encoded_path)
+        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in self._files.inputFiles())
         names = ([name] for folder, _, name in located if folder == top)
-        return frame_of(self.spark, names, layout(file_name=TEXT))
-
-
-def _with_positions(files: DataFrame) -> DataFrame:
-    """Replace each file's ``header`` line by the position of every field, -1 if it is missing."""
-    titles = f"transform({_split_fields('header')}, title -> {_unquoted('title')})"
-    positions = {
-        f"{field}_at": f"int(array_position(titles, {text(title)})) - 1"
-        for field, title in RECORD_HEADERS.items()
-    }
-    others = [name for name in files.columns if name != "header"]
-    return files.select("*", *named(titles=titles)).select(*others, *named(**positions))
-
-
-def _bind(lines: DataFrame) -> DataFrame:
-    """Pick the record fields out of lines that carry their file's positions."""
-    picked = {field: f"get(fields, {field}_at)" for field in RECORD_HEADERS}
-    return (
-        lines.where("line != ''")
-        .select("*", *named(fields=_split_fields("line")))
-        .select("file_name", *named(**picked))
-        .select("file_name", *named(**{field: _unquoted(field) for field in RECORD_HEADERS}))
-    )
-
-
-def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
-    header = _without_return(r"substring_index(value, '\n', 1)")
-    files = _with_positions(scan.select("value", *named(file_name=_FILE_NAME, header=header)))
-    lines = files.selectExpr("*", r"posexplode(split(value, '\n')) AS (line_no, raw)")
-    return lines.where("line_no > 0").select("*", *named(line=_without_return("raw")))
-
-
-def _as_lines(scan: DataFrame) -> DataFrame:
-    """A text scan as lines with their file, for :func:`read_headers` and :func:`bind_lines`."""
-    return scan.select(
-        *named(
-            file="_metadata.file_name",
-            at_start="_metadata.file_block_start = 0",
-            line=_without_return("value"),
-        )
-    )
+        return frame_of(self._folder.spark, names, layout(file_name=TEXT))
 
+    def sizes(self) -> DataFrame:
+        """The ``file_name`` and ``size_bytes`` of every sample file. No file is opened."""
+        sizes = self._files.select(_name().alias("file_name"), F.col("length").alias("size_bytes"))
+        return self.names().join(sizes, "file_name", "left").fillna(0, "size_bytes")
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number the lines in reading order. Two passes over one scan get the same numbers."""
-    return lines.select("*", *named(line_id="monotonically_increasing_id()"))
+    def records(self, file_names: Collection[str] | None = None) -> DataFrame:
+        """Every non-empty line after the header of all or the named files, as raw text fields."""
+        is_wanted = F.lit(True) if file_names is None else _is_named(file_names)
+        is_small = F.col("_metadata.file_size") <= self._folder.max_whole_bytes
+        small = self._files.where(is_wanted & is_small)
+        records = csv_records.records_of_files(
+            small.select(_name().alias("file_name"), F.col("content").cast("string").alias("text"))
+        )
+        if self._files.where(is_wanted & ~is_small).isEmpty():
+            return records
+        text = self._folder.scan(self._folder.spark.read.format("text"))
+        lines = csv_records.as_lines(text.where(is_wanted & ~is_small))
+        headers = materialize(csv_records.headers_of(lines), "headers")
+        return records.unionByName(csv_records.records_of_lines(lines, headers, headers.count()))
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with lines: its ``file_name``, and where its header puts each field."""
-    first_lines = (
-        _numbered(lines)
-        .where("at_start")
-        .groupBy("file")
-        .agg(*named(header_id="min(line_id)", header="min_by(line, line_id)"))
-    )
-    return _with_positions(first_lines.select("*", *named(file_name=_decoded("file"))))
+def _name() -> Column:
+    return csv_records.decoded(F.col("_metadata.file_name"))
 
 
-def bind_lines(lines: DataFrame, headers: DataFrame, files: int) -> DataFrame:
-    """The records of the ``files`` files in ``headers``. Lines of other files are skipped."""
-    joined = join_unaggregated(_numbered(lines), headers, "file", files)
-    return _bind(joined.where("line_id != header_id"))
+def _is_named(file_names: Collection[str]) -> Column:
+    """A filter on file metadata, which unlike a join keeps all other files from being opened."""
+    return _name().isin(list(file_names))

@@ -1,12 +1,13 @@
 """Atomic, repeatable writes to plain Parquet folders.
 
 Spark's own save modes are not enough for money: an append that is retried stores its rows twice,
-and an overwrite that fails has already destroyed the old ones. So every write goes to a new
-partition folder, ``write=<number>-<name>``, and counts once Spark has put ``_SUCCESS`` there:
+and an overwrite that fails has already destroyed the old ones. So Spark writes each batch to a new
+partition folder, ``write=<number>-<name>``, which counts once a marker file stands beside it:
 
 * an unfinished write is never read;
 * writing a name again replaces what was written under it, which makes retries safe;
-* files never change, so a DataFrame keeps showing the state it was read from.
+* files never change, so a DataFrame keeps showing the state it was read from;
+* one listing of the table's folder tells which writes to read, however many there are.
 
 Nothing is ever deleted here; :meth:`Table.superseded` lists what a retention job may remove. A
 table takes one writer at a time.
@@ -20,21 +21,18 @@ from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from gpumeter.functions.sql import named
 from gpumeter.runtime import frame_of, utc_now
 from gpumeter.sources.files import Folder, literal_path
 
 # The name of a write that holds the whole table and so replaces all earlier ones.
 WHOLE_TABLE = "whole"
 
-# Some clusters switch the marker off by default, and without it no write would count.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-_WRITE_FOLDER = re.compile(r"write=(\d+)-(.+)")
+_DATA, _MARKER = "write=", "_committed-"
+_ENTRY = re.compile(rf"({_DATA}|{_MARKER})(\d+)-(.+)")
 
 
 class Receipt(NamedTuple):
@@ -45,6 +43,14 @@ class Receipt(NamedTuple):
     written_at: datetime
 
 
+class _Write(NamedTuple):
+    number: int
+    name: str
+
+    def entry(self, prefix: str) -> str:
+        return f"{prefix}{self.number:010d}-{quote(self.name, safe='')}"
+
+
 class Table:
     """A folder of Parquet writes, created by the first of them.
 
@@ -66,7 +72,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.name = self.path.rsplit("/", 1)[-1]
+        self.name = self.path.rpartition("/")[2]
         self.schema = schema
         self.by_date = by_date
         self._folder = Folder(spark, self.path)
@@ -87,62 +93,72 @@ class Table:
         Raises:
             FileNotFoundError: If there is neither a write nor a declared schema.
         """
-        folders = [path for name, path in self.writes().items() if names is None or name in names]
-        return self._scan(folders).drop("write")
+        return self._scan(self._folders(names)).drop("write")
 
     def writes(self) -> dict[str, str]:
         """The name and folder of each write that makes up the table, newest first."""
         current: dict[str, str] = {}
-        for _, name, entry in reversed(self._attempts()):
-            if name not in current and self._folder.holds(f"{entry}/_SUCCESS"):
-                current[name] = f"{self.path}/{entry}"
-                if name == WHOLE_TABLE:
-                    break
+        for write in reversed(self._listed(_MARKER)):
+            current.setdefault(write.name, self._location(write))
+            if write.name == WHOLE_TABLE:
+                break
         return current
 
+    def names_ever_written(self) -> set[str]:
+        """The names of all completed writes, including those that were replaced since."""
+        return {write.name for write in self._listed(_MARKER)}
+
     def superseded(self) -> list[str]:
         """The folders of replaced and failed writes, which no new reader will open."""
         current = set(self.writes().values())
-        folders = (f"{self.path}/{entry}" for _, _, entry in self._attempts())
         newest = max(current, default="")
-        return [path for path in folders if path < newest and path not in current]
+        folders = map(self._location, self._listed(_DATA))
+        return [folder for folder in folders if folder < newest and folder not in current]
 
-    def _attempts(self) -> list[tuple[int, str, str]]:
-        """The number, name and folder name of every write that was ever begun, oldest first."""
-        attempts = []
+    def _listed(self, *prefixes: str) -> list[_Write]:
+        """The writes that have a data folder or a marker, as chosen, oldest first."""
+        found = set()
         for entry in self._folder.entries():
-            if match := _WRITE_FOLDER.fullmatch(entry):
-                attempts.append((int(match[1]), unquote(match[2]), entry))
-            elif not entry.startswith(("_", ".")):
+            match = _ENTRY.fullmatch(entry)
+            if not match and not entry.startswith(("_", ".")):
                 raise OSError(f"{self.path} is not a table: it holds {entry!r}")
-        return attempts
+            if match and match[1] in prefixes:
+                found.add(_Write(int(match[2]), unquote(match[3])))
+        return sorted(found)
+
+    def _location(self, write: _Write) -> str:
+        return f"{self.path}/{write.entry(_DATA)}"
+
+    def _folders(self, names: Collection[str] | None) -> list[str]:
+        return [path for name, path in self.writes().items() if names is None or name in names]
 
     def _write(self, frame: DataFrame, name: str | None) -> Receipt:
-        number = max((number for number, _, _ in self._attempts()), default=0) + 1
-        folder = f"{self.path}/write={number:010d}-{quote(name or f'append{number}', safe='')}"
+        number = max((write.number for write in self._listed(_DATA, _MARKER)), default=0) + 1
+        write = _Write(number, name or f"append{number}")
         rows = self._conform(frame)
         if self.by_date:
             # Rebalancing gives each date few files, yet splits a date that is too large.
             rows = rows.withColumn("event_date", F.to_date("ts")).hint("rebalance", "event_date")
         written = Observation()
-        self._save(rows.observe(written, *named(rows="count(*)")), folder)
+        self._save(rows.observe(written, F.count("*").alias("rows")), self._location(write))
+        self._folder.create_marker(write.entry(_MARKER))
         return Receipt(self.name, written.get["rows"], utc_now())
 
     def _conform(self, frame: DataFrame) -> DataFrame:
         if self.schema is None:
             return frame
-        given = set(frame.columns)
-        casts = {
-            field.name: f"CAST({field.name if field.name in given else 'NULL'}"
-            f" AS {field.dataType.simpleString()})"
+        given = {field.name: field.dataType for field in frame.schema}
+        converted = {
+            field.name: (F.col(field.name) if field.name in given else F.lit(None)).cast(
+                field.dataType
+            )
             for field in self.schema
+            if given.get(field.name) != field.dataType
         }
-        return frame.select(*named(**casts))
+        return frame.withColumns(converted).select(self.schema.names)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**MARK_SUCCESS).parquet(
-            folder, partitionBy="event_date" if self.by_date else None
-        )
+        rows.write.parquet(folder, partitionBy="event_date" if self.by_date else None)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").option("mergeSchema", self.schema is None)
@@ -167,7 +183,8 @@ class KeyedTable(Table):
 
     An update writes only the changed keys, so its cost follows the change and not the table.
     Readers pick the newest version, and once ``max_writes`` have piled up they are folded into
-    one, which bounds the versions that any key can have.
+    one, which bounds the versions that any key can have. Without a declared schema, the table
+    takes that of the rows it is given.
     """
 
     def __init__(
@@ -184,21 +201,24 @@ class KeyedTable(Table):
 
     def upsert(self, frame: DataFrame, name: str | None = None) -> Receipt:
         """Insert or replace the keys in ``frame``."""
+        if self.schema is None:
+            self.schema = frame.schema.toNullable()
         if len(self.writes()) >= self.max_writes:
             self.replace(self.read())
         return self.append(frame, name)
 
     def insert_unseen(self, frame: DataFrame) -> Receipt:
         """Insert the keys that the table lacks. Stored rows never change."""
-        stored = super().read().select(*self.keys) if self.writes() else None
         rows = self._conform(frame)
-        return self.upsert(rows if stored is None else rows.join(stored, self.keys, "left_anti"))
+        if folders := self._folders(None):
+            rows = rows.join(self._scan(folders).select(self.keys), self.keys, "left_anti")
+        return self.upsert(rows)
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The newest rows of every key, among all writes or those under ``names``."""
-        folders = [path for name, path in self.writes().items() if names is None or name in names]
+        folders = self._folders(names)
         versions = self._scan(folders)
         if len(folders) > 1:
-            age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY write DESC)"
-            versions = versions.select("*", *named(age=age)).where("age = 1")
+            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("write")))
+            versions = versions.withColumn("age", age).where(F.col("age") == 1)
         return versions.drop("write", "age")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Container, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gpumeter import schemas
-from gpumeter.functions.sql import named, text
-from gpumeter.runtime import frame_of
+from gpumeter.runtime import frame_of, union_all
 from gpumeter.sources.files import Folder
 from gpumeter.sources.tables import KeyedTable, Receipt, Table
 
@@ -107,15 +106,13 @@ def _counts(write: str, logged: Container[str]) -> bool:
 
 def table_stats(spark: SparkSession, tables: Mapping[str, tuple[str, DataFrame]]) -> DataFrame:
     """The row count, columns and location of tables given as ``name: (location, rows)``."""
-    stats = [
+    stats = (
         rows.agg(
-            *named(
-                table_name=text(name),
-                record_count="count(*)",
-                column_names=text(",".join(rows.columns)),
-                table_location=text(location),
-            )
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("record_count"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.lit(location).alias("table_location"),
         )
         for name, (location, rows) in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, stats) if stats else frame_of(spark, [], _STATS)
+    )
+    return union_all([frame_of(spark, [], _STATS), *stats])

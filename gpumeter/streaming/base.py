@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from gpumeter.config import Fleet
 from gpumeter.schemas import SAMPLE
 from gpumeter.sources.files import literal_path
+from gpumeter.sources.landing import ANY_FILE_AGE
 
 
 def stream_samples(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Typed samples from the Parquet files that arrive in a folder, however old they are."""
-    reader = spark.readStream.schema(SAMPLE).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SAMPLE).option("maxFileAge", ANY_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(literal_path(folder))

@@ -7,13 +7,13 @@ end-of-job marker and a job may resume, so use the RocksDB state store on a larg
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet, Tariff
-from gpumeter.functions.sql import named
-from gpumeter.operators.billing import PRICE_MEASURES, Owners, print_bills
+from gpumeter.operators.billing import PRICE_MEASURES, Owners, lay_out_bills
 from gpumeter.operators.facts import having, to_facts
-from gpumeter.operators.kpis import PRICE_KPIS, kpis_of_jobs
-from gpumeter.operators.summaries import MEASURES, summarize
+from gpumeter.operators.kpis import fleet_totals
+from gpumeter.operators.summaries import aggregates, summarize
 from gpumeter.sources.tables import KeyedTable, Table
 from gpumeter.streaming.base import SampleStreamJob
 
@@ -37,15 +37,14 @@ class JobBillingStream(SampleStreamJob):
         return self.table.read()
 
     def _transform(self, samples: DataFrame) -> DataFrame:
-        sums = {name: MEASURES[name].of_facts for name in PRICE_MEASURES}
         # Streams have no distinct count. A gpu_id is a slot within a node, so this set is no
         # larger than one node's GPU count, however many nodes and samples the job has.
-        slots = "bigint(size(collect_set(gpu_id)))"
+        slots = F.size(F.collect_set("gpu_id")).cast("long").alias("slots")
         facts = having(to_facts(samples, self.fleet), "job_id")
-        return facts.groupBy("job_id").agg(*named(**sums, slots=slots))
+        return facts.groupBy("job_id").agg(*aggregates(facts, PRICE_MEASURES), slots)
 
     def _store(self, rows: DataFrame, batch: str) -> None:
-        self.table.upsert(print_bills(rows, self.tariff, self.owners), batch)
+        self.table.upsert(lay_out_bills(rows, self.tariff, self.owners), batch)
 
 
 class FleetKpiStream(SampleStreamJob):
@@ -71,4 +70,4 @@ class FleetKpiStream(SampleStreamJob):
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         self.jobs.upsert(rows, batch)
-        self.table.replace(kpis_of_jobs(self.jobs.read(), self.tariff, PRICE_KPIS))
+        self.table.replace(fleet_totals(self.jobs.read(), self.tariff))

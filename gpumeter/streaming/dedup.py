@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gpumeter.functions.periods import hour_number
-from gpumeter.functions.sql import named
+from gpumeter.functions.periods import hour_start
 from gpumeter.operators.facts import having, with_finite_usage
-from gpumeter.operators.joins import join_unaggregated
+from gpumeter.operators.joins import narrow_to
+from gpumeter.runtime import cached
 from gpumeter.schemas import SAMPLE, layout
 from gpumeter.sources.tables import Table
 from gpumeter.streaming.base import SampleStreamJob
@@ -38,23 +38,30 @@ class DedupStream(SampleStreamJob):
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         earlier = set(self.table.writes()) - {batch}
-        both = rows.select("*", *named(stored="false"))
-        if earlier:
-            nearby = self._stored_near(rows, self.table.read(earlier))
-            both = both.unionByName(nearby.select(*_IDENTITY, *named(stored="true")))
-        distinct = both.groupBy(*_IDENTITY).agg(*named(stored="bool_or(stored)"))
-        self.table.append(distinct.where("NOT stored"), batch)
-
-    @staticmethod
-    def _stored_near(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored samples that share a node and hour with one of ``rows``."""
-        node_hour = named(node_hour=f"xxhash64(node_id, {hour_number('ts')})")
-        touched = rows.select(*node_hour, *named(event_date="date(ts)")).distinct()
-        dates = dict(touched.groupBy("event_date").count().collect())
-        return join_unaggregated(
-            stored.where(F.col("event_date").isin(*dates)).select("*", *node_hour),
-            touched.select("node_hour"),
-            "node_hour",
-            sum(dates.values()),
-            "left_semi",
-        )
+        if not earlier:
+            self.table.append(rows.distinct(), batch)
+            return
+        touched = _with_node_hour(rows).select("node_hour", F.to_date("ts").alias("event_date"))
+        with cached(touched.distinct()) as node_hours:
+            per_date = dict(node_hours.groupBy("event_date").count().collect())
+            same_dates = self.table.read(earlier).where(F.col("event_date").isin(*per_date))
+            nearby = narrow_to(
+                _with_node_hour(same_dates), node_hours, ["node_hour"], sum(per_date.values())
+            )
+            self.table.append(_unseen(rows, nearby), batch)
+
+
+def _with_node_hour(samples: DataFrame) -> DataFrame:
+    """Key samples by node and hour. A hash collision only makes a batch compare with more rows."""
+    return samples.withColumn("node_hour", F.xxhash64("node_id", hour_start(F.col("ts"))))
+
+
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that are not stored. One aggregate does both, and merges copies early."""
+    return (
+        rows.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.select(*_IDENTITY, F.lit(True).alias("is_stored")))
+        .groupBy(*_IDENTITY)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where(~F.col("is_stored"))
+    )

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gpumeter.config import Fleet
 from gpumeter.plans.ingest import MAX_FILES_PER_LOAD, load_records, unprocessed
-from gpumeter.sources.landing import LandingFolder, bind_lines, read_headers
+from gpumeter.runtime import cached
+from gpumeter.sources.csv_records import headers_of, records_of_lines
+from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.warehouse import Warehouse
 from gpumeter.streaming.base import start_batches
 
@@ -36,14 +38,13 @@ def start_ingest(
     """
 
     def load_batch(lines: DataFrame, _number: int) -> None:
-        lines.persist()
-        headers = unprocessed(read_headers(lines), warehouse.ledger.read()).persist()
-        try:
-            if files := headers.count():
-                records = bind_lines(lines, headers, files)
-                load_records(records, headers.select("file_name"), warehouse, fleet)
-        finally:
-            headers.unpersist()
-            lines.unpersist()
+        with (
+            cached(lines),
+            cached(headers_of(lines)) as headers,
+            cached(unprocessed(headers, warehouse.ledger.read())) as new,
+        ):
+            if files := new.count():
+                records = records_of_lines(lines, new, files)
+                load_records(records, new.select("file_name"), warehouse, fleet)
 
     return start_batches(landing.stream(max_files), load_batch, checkpoint, every)

@@ -7,28 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gpumeter.config import UNKNOWN, Fleet
+from gpumeter.config import Fleet
 from gpumeter.functions.periods import from_micros, to_micros
-from gpumeter.functions.sql import named
 from gpumeter.operators.activity import RUN_GAP
-from gpumeter.operators.dimensions import unique_nodes
-from gpumeter.operators.facts import DEVICE, having, to_facts, with_finite_usage
-from gpumeter.operators.joins import align_key, join_unaggregated
+from gpumeter.operators.dimensions import with_cluster
+from gpumeter.operators.facts import having, to_facts, with_finite_usage
 from gpumeter.operators.keyed import last_per_key
 from gpumeter.operators.metrics import rollup
 from gpumeter.plans.incremental import HourlyUsage, JobRuns
+from gpumeter.schemas import DEVICE, MEMORY, UTILIZATION
 from gpumeter.sources.tables import KeyedTable
 from gpumeter.streaming.base import SampleStreamJob
 
 # Spark cannot prune columns across a batch function, so the stream selects them itself.
-_USAGE_COLUMNS = (
-    "job_id",
-    *DEVICE,
-    "ts",
-    "gpu_utilization_percent",
-    "memory_used_gb",
-    "duration_seconds",
-)
+_USAGE_COLUMNS = ("job_id", *DEVICE, "ts", UTILIZATION, MEMORY, "duration_seconds")
 
 
 class HourlyUsageStream(SampleStreamJob):
@@ -106,22 +98,18 @@ class ClusterUtilizationStream(SampleStreamJob):
         return self.table.read()
 
     def _transform(self, samples: DataFrame) -> DataFrame:
+        facts = having(to_facts(samples, self.fleet), "ts")
         # Watermarks need an instant. Going through epoch microseconds avoids the session's zone.
-        facts = having(to_facts(samples, self.fleet), "ts").select(
-            "*", *named(instant=f"timestamp_micros({to_micros('ts')})")
-        )
+        timed = facts.withColumn("instant", F.timestamp_micros(to_micros(F.col("ts"))))
         if self.max_lateness:
-            facts = facts.withWatermark("instant", self.max_lateness)
-        clusters = align_key(unique_nodes(self.nodes).drop("node_name"), facts, "node_id")
-        windowed = (
-            join_unaggregated(facts, clusters, "node_id", self.nodes.count(), "left")
-            .fillna(UNKNOWN, "cluster_name")
-            .withColumn("window", F.window("instant", self.length, self.slide))
+            timed = timed.withWatermark("instant", self.max_lateness)
+        windowed = with_cluster(timed, self.nodes).withColumn(
+            "window", F.window("instant", self.length, self.slide)
         )
         metrics = ["samples", "avg_utilization", "max_utilization", "high_samples"]
-        return rollup(windowed, ["cluster_name", "window"], metrics).select(
-            "cluster_name", *named(window_start=from_micros("unix_micros(window.start)")), *metrics
-        )
+        start = from_micros(F.unix_micros("window.start")).alias("window_start")
+        windows = rollup(windowed, ["cluster_name", "window"], metrics)
+        return windows.select("cluster_name", start, *metrics)
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         self.table.upsert(rows, batch)
@@ -150,7 +138,8 @@ class DeviceStatusStream(SampleStreamJob):
         reading = ["job_id", "usage_percent", "memory_mb"]
         order = ["ts", "loaded_at", *reading]
         timed = with_finite_usage(having(samples, *DEVICE, "ts")).select(*DEVICE, *order)
-        return last_per_key(timed, DEVICE, order).select(*DEVICE, *named(last_ts="ts"), *reading)
+        latest = last_per_key(timed, DEVICE, order)
+        return latest.select(*DEVICE, F.col("ts").alias("last_ts"), *reading)
 
     def _store(self, rows: DataFrame, batch: str) -> None:
         self.table.upsert(rows, batch)

@@ -119,8 +119,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     users = ["ada", "Ada", "ada ", "émile", "émile", 'lab "x", west', "研究", "unknown"]
     kinds = ["training", "Inference ", "idle", "data_processing", "other"]
     # Deliberately corrupted fields, mixed with valid ones.
-    times = ["1767571200000", " 1767571200000.9 ", "2026-03-08T02:30Z", "2026-01-05", "1/5/2026 9:05"]
-    times += ["2026-01-05 00:10:00.5-08:00", "2026-02-30", "13/1/2026 0:00", "9000000000000", ""]
+    times = ["1767571200000", " 1767571200000.9 ", "2026-03-08T02:30Z", "2026-01-05"]
+    times += ["1/5/2026 9:05", "2026-01-05 00:10:00.5-08:00"]
+    times += ["2026-02-30", "13/1/2026 0:00", "9000000000000", ""]
     numbers = ["41.5", " -1 ", "4.25e1", "+.5", "80", "41,5", "NaN", "inf", "1e999", "87%", None]
     ids = ["0", "7", " 7", "007", "adhoc-ü", " ", None]
     return {

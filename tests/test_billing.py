@@ -46,7 +46,7 @@ def test_a_bill_has_every_line(spark):
 
 
 def test_rates_and_allowance_are_parameters(spark):
-    tariff = Tariff(1.0, memory_overage_rate=0.5, memory_allowance_gb=19, cluster_overhead_rate=0.25)
+    tariff = Tariff(1, memory_overage_rate=0.5, memory_allowance_gb=19, cluster_overhead_rate=0.25)
     job = facts(spark, JOB, HOURLY)
     assert bill_jobs(job, tariff).first().total_cost == 5.0
     assert rows_of(compare_tariffs(job, {"a": tariff, "b": Tariff(memory_allowance_gb=20)})) == [

@@ -49,7 +49,7 @@ def test_each_stage_runs_alone(spark, tmp_path, run):
 def test_run_prints_where_the_exports_are(tmp_path, run):
     land(tmp_path / "landing", "a.csv", line())
     output = run("run --landing @landing --warehouse @warehouse --exports @exports")
-    assert f"billing: {next((tmp_path / 'exports' / 'billing').iterdir())}" in output
+    assert f"billing: {next((tmp_path / 'exports' / 'billing').glob('write=*'))}" in output
 
 
 def test_query_writes_its_whole_result(spark, tmp_path, run, small_data):

@@ -99,9 +99,11 @@ def test_scatter_sample_is_repeatable_and_fair_even_to_exact_copies(spark, tmp_p
     assert rows_of(drawn) == rows_of(distributions.scatter_sample(spark, data_dir))
     assert rows_of(drawn.groupBy("job_type").count()) == [("Inference", 1000), ("Training", 3)]
 
-    everything = Dataset(spark, data_dir).enriched().select(drawn.columns).dropna(subset="memory_used_gb")
+    eligible = Dataset(spark, data_dir).enriched().dropna(subset="memory_used_gb")
+    everything = eligible.select(drawn.columns)
     assert drawn.exceptAll(everything).isEmpty()
-    ours, all_rows = (each.where("job_type = 'Inference'").toPandas() for each in (drawn, everything))
+    ours = drawn.where("job_type = 'Inference'").toPandas()
+    all_rows = everything.where("job_type = 'Inference'").toPandas()
     for column in ("gpu_utilization_percent", "memory_used_gb", "ts"):
         for threshold in all_rows[column].iloc[::200]:
             share = (all_rows[column] <= threshold).mean()

@@ -6,24 +6,26 @@ import math
 import random
 from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet, Tariff, WorkloadRules
-from gpumeter.functions import numeric, periods, sql, timestamps, workload
+from gpumeter.functions import ids, numeric, periods, timestamps, workload
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import DOUBLE, LONG, TEXT, TIME, layout
 
 
-def evaluate(spark, expression, kind, values):
-    """The value of an expression over ``x`` for each input, in order."""
+def evaluate(spark, formula, kind, values):
+    """The result of a formula of one column for each input, in order."""
     frame = frame_of(spark, ([value] for value in values), layout(x=kind))
-    return [row[0] for row in frame.selectExpr(expression).collect()]
+    return [row[0] for row in frame.select(formula(F.col("x"))).collect()]
 
 
 def test_round2_takes_the_scaled_double_half_to_even(spark):
     values = [0.125, 1.015, 0.545, -0.125, None]
-    assert evaluate(spark, numeric.round2("x"), DOUBLE, values) == [0.12, 1.01, 0.55, -0.12, None]
+    assert evaluate(spark, numeric.round2, DOUBLE, values) == [0.12, 1.01, 0.55, -0.12, None]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -38,29 +40,35 @@ def test_exact_sums_equal_rational_arithmetic_however_they_are_merged(spark, par
         frame_of(spark, rows, layout(no=LONG, part=LONG, x=DOUBLE))
         .repartition(partitions)
         .groupBy("no", "part")
-        .agg(*sql.named(partial=numeric.exact_sum("x")))
+        .agg(numeric.exact_sum(F.col("x")).alias("partial"))
         .groupBy("no")
-        .agg(*sql.named(total=numeric.total_of(numeric.merge_sums("partial"))))
+        .agg(numeric.total_of(numeric.merge_sums(F.col("partial"))))
     )
-    assert dict(totals.collect()) == {no: float(sum(group)) for no, group in enumerate(groups)}
+    # Spark is given doubles, which from about 1e6 differ from their fraction within ten decimals.
+    expected = [sum(round(Fraction(float(x)), 10) for x in group) for group in groups]
+    assert dict(totals.collect()) == dict(enumerate(map(float, expected)))
 
 
 def test_exact_sum_holds_trillions_of_rows_and_absurd_values(spark):
-    many = numeric.mean_of(numeric.exact_sum("x", "20000000000000L"))
-    assert evaluate(spark, many, DOUBLE, [99.49]) == [99.49]
-    assert evaluate(spark, numeric.mean_of(numeric.exact_sum("x")), DOUBLE, [1e300, 1.5]) == [5e299]
+    def mean_of_many(value):
+        return numeric.mean_of(numeric.exact_sum(value, copies=F.lit(20 * 10**12)))
+
+    assert evaluate(spark, mean_of_many, DOUBLE, [99.49]) == [99.49]
+    assert evaluate(spark, numeric.exact_mean, DOUBLE, [1e300, 1.5]) == [5e299]
 
 
 def test_sum_without_values_is_zero_and_mean_is_null(spark):
-    exact = numeric.exact_sum("x")
-    assert evaluate(spark, numeric.total_of(exact), DOUBLE, [None]) == [0.0]
-    assert evaluate(spark, numeric.mean_of(exact), DOUBLE, [None]) == [None]
+    def total(value):
+        return numeric.total_of(numeric.exact_sum(value))
+
+    assert evaluate(spark, total, DOUBLE, [None]) == [0.0]
+    assert evaluate(spark, numeric.exact_mean, DOUBLE, [None]) == [None]
 
 
 def test_parse_number_takes_only_finite_decimal_numbers(spark):
     good = {"41.5": 41.5, "-1": -1.0, "+.5": 0.5, "7.": 7.0, "4.25E+1": 42.5}
     bad = ["NaN", "inf", "Infinity", "1e999", "41,5", "87%", "1d", "0x1p3", "1\n", ".", "", "٣"]
-    parsed = evaluate(spark, numeric.parse_number("x"), TEXT, [*good, *bad])
+    parsed = evaluate(spark, numeric.parse_number, TEXT, [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
@@ -79,9 +87,12 @@ def test_times_are_read_in_every_supported_form(spark):
         "2/5/2026 9:22": (datetime(2026, 2, 5, 9, 22), "slash"),
         "02/29/2024 19:22:05": (datetime(2024, 2, 29, 19, 22, 5), "slash"),
     }
-    parsed = timestamps.parse_time("x")
-    both = f"struct({parsed}, {timestamps.time_form('x', parsed)})"
-    assert evaluate(spark, both, TEXT, cases) == list(cases.values())
+
+    def time_and_form(field):
+        parsed = timestamps.parse_time(field)
+        return F.struct(parsed, timestamps.time_form(field, parsed))
+
+    assert evaluate(spark, time_and_form, TEXT, cases) == list(cases.values())
 
 
 def test_other_text_and_impossible_times_are_null(spark):
@@ -89,12 +100,12 @@ def test_other_text_and_impossible_times_are_null(spark):
     texts += ["2026-02-30", "0000-01-01", "2026-02-05Z", "2026-02-05T24:00", "2026-02-05T10:00:60"]
     texts += ["2026-02-05T10:00:00.1234567", "2026-02-05T10:00+24:00", "2026-02-05T10:00 UTC"]
     texts += ["13/1/2026 0:00", "2/29/2026 0:00", "2/5/26 9:22", "2/5/2026"]
-    assert evaluate(spark, timestamps.parse_time("x"), TEXT, texts) == [None] * len(texts)
+    assert evaluate(spark, timestamps.parse_time, TEXT, texts) == [None] * len(texts)
 
 
 def test_period_labels_agree_with_the_calendar(spark):
-    starts = [datetime(1969, 11, 20), datetime(2024, 1, 25), datetime(2026, 2, 20)]
-    times = [start + timedelta(hours=7 * step, seconds=-1) for start in starts for step in range(250)]
+    eras = [datetime(1969, 11, 20), datetime(2024, 1, 25), datetime(2026, 2, 20)]
+    times = [era + timedelta(hours=7 * step, seconds=-1) for era in eras for step in range(250)]
 
     def month_end(day):
         return date(day.year + day.month // 12, day.month % 12 + 1, 1) - timedelta(days=1)
@@ -109,7 +120,8 @@ def test_period_labels_agree_with_the_calendar(spark):
         for name, label in days.items()
     }
     for name, grain in periods.GRAINS.items():
-        assert evaluate(spark, grain.label(grain.number("x")), TIME, times) == expected[name]
+        starts = evaluate(spark, grain.start, TIME, [*times, None])
+        assert evaluate(spark, grain.label, TIME, starts) == [*expected[name], None]
 
 
 def test_unknown_interval_is_refused():
@@ -121,23 +133,30 @@ def test_labels_change_exactly_at_their_thresholds(spark):
     values = [None, -1.0, 4.99, 5.0, 19.99, 20.0, 79.99, 80.0]
     categories = [None, "low", "low", "low", "low", "medium", "medium", "high"]
     types = [None, "Idle", "Idle", *["Data Processing"] * 2, *["Inference"] * 2, "Training"]
-    assert evaluate(spark, workload.usage_category("x"), DOUBLE, values) == categories
-    assert evaluate(spark, workload.workload_type("x", WorkloadRules()), DOUBLE, values) == types
+    assert evaluate(spark, workload.usage_category, DOUBLE, values) == categories
+    standard_type = partial(workload.workload_type, rules=WorkloadRules())
+    assert evaluate(spark, standard_type, DOUBLE, values) == types
 
 
 def test_work_hours_include_all_of_the_last_hour(spark):
     friday, tick = datetime(2026, 1, 9), timedelta(microseconds=1)
     nine, seven = friday.replace(hour=9), friday.replace(hour=19)
     times = [nine - tick, nine, seven - tick, seven, nine + timedelta(days=1), None]
-    flags = evaluate(spark, workload.is_work_hours("x", WorkloadRules()), TIME, times)
+    flags = evaluate(spark, partial(workload.is_work_hours, rules=WorkloadRules()), TIME, times)
     assert flags == [False, True, True, False, False, False]
 
 
-def test_literals_keep_their_values(spark):
-    awkward = "it's a \\ \"name\" ${env:HOME} \\u0041 \n ü"
+def test_only_null_and_zero_name_no_job(spark):
+    assert evaluate(spark, ids.is_real_job, LONG, [None, 0, -1, 7]) == [False, False, True, True]
+    texts = [None, "0", "00", "adhoc"]
+    assert evaluate(spark, ids.is_real_job, TEXT, texts) == [False, False, True, True]
+
+
+def test_time_literals_are_utc_whatever_the_session_zone(spark):
     zoned = datetime(2026, 1, 1, 2, tzinfo=timezone(timedelta(hours=2)))
-    row = spark.range(1).selectExpr(sql.text(awkward), sql.double(-1e-7), sql.time(zoned)).first()
-    assert row == (awkward, -1e-7, datetime(2026, 1, 1))
+    skipped_locally = datetime(2026, 3, 8, 2, 30)
+    row = spark.range(1).select(periods.utc(zoned), periods.utc(skipped_locally)).first()
+    assert row == (datetime(2026, 1, 1), skipped_locally)
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,8 @@ def test_ingest_fills_every_table_and_a_second_run_writes_nothing(landing, wareh
     assert rows_of(account_for_files(warehouse)) == ACCOUNTS
     assert rows_of(warehouse.nodes.read()) == [("1", "Node-1", "Cluster-1")]
     assert [row[:3] for row in rows_of(warehouse.jobs.read())] == [("1", "demo_user", "training")]
-    assert rows_of(warehouse.quarantined(), "usage_percent", "reasons") == [("N/A", "usage_percent")]
+    refused = rows_of(warehouse.quarantined(), "usage_percent", "reasons")
+    assert refused == [("N/A", "usage_percent")]
 
     written = set(Path(warehouse.root).rglob("*"))
     assert ingest(landing, warehouse) == []

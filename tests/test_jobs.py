@@ -62,8 +62,8 @@ def test_a_repeated_run_replaces_only_its_own_snapshot(spark, tmp_path):
 def test_metering_picks_up_later_files_and_repeats_without_effect(spark, tmp_path):
     def run(run_id):
         folders = (f"{tmp_path}/{name}" for name in ("landing", "warehouse", "exports"))
-        exports = run_metering(spark, *folders, run_id, Tariff(120, cluster_overhead_rate=0)).exports
-        return rows_of(exports["billing"].read(), "job_id", "total_cost")
+        done = run_metering(spark, *folders, run_id, Tariff(120, cluster_overhead_rate=0))
+        return rows_of(done.exports["billing"].read(), "job_id", "total_cost")
 
     land(tmp_path / "landing", "a.csv", line())
     assert run(1) == [("1", 1.0)]
@@ -105,7 +105,8 @@ def test_dimension_jobs_change_nothing_the_second_time(spark, tmp_path):
     seen = samples(spark, [sample(job=1, node=4), sample(job=None, node=None)])
     # Made-up submissions: job 2 is sent incomplete, then twice with different users.
     submitted = [(1, 2, None), (2, 2, "ada"), (3, 2, "bo"), (4, 1, "cy")]
-    batch = frame_of(spark, [(*row, "idle", MONDAY) for row in submitted], TABLES["job_submissions"])
+    records = [(*row, "idle", MONDAY) for row in submitted]
+    batch = frame_of(spark, records, TABLES["job_submissions"])
 
     def users(dimension):
         return rows_of(dimension, "job_id", "user_name", "outcome")

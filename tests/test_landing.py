@@ -22,11 +22,11 @@ def test_only_visible_top_level_csv_files_count(spark, tmp_path):
     others = [".hidden.csv", "old.CSV", "a.csv.tmp", "sub/a.csv", "day=1/b.csv", "dir.csv/c.csv"]
     size = [land(folder, name, line()) for name in names + others][0].stat().st_size
     (folder / "empty.csv").touch()
-    landing = LandingFolder(spark, str(folder))
-    assert dict(rows_of(landing.files())) == {"empty.csv": 0, **dict.fromkeys(names, size)}
-    assert rows_of(landing.records(), "file_name") == [(name,) for name in sorted(names)]
-    assert rows_of(landing.records(names[2:]), "file_name") == [(n,) for n in sorted(names[2:])]
-    assert landing.records([]).isEmpty()
+    listing = LandingFolder(spark, str(folder)).listing()
+    assert dict(rows_of(listing.sizes())) == {"empty.csv": 0, **dict.fromkeys(names, size)}
+    assert rows_of(listing.records(), "file_name") == [(name,) for name in sorted(names)]
+    assert rows_of(listing.records(names[2:]), "file_name") == [(n,) for n in sorted(names[2:])]
+    assert listing.records([]).isEmpty()
 
 
 @READ_MODES
@@ -36,12 +36,12 @@ def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, max_whole_
         "foreign.csv": "status,Timestamp\nok,t",
         "header_only.csv": HEADER,
         "late_header.csv": f"\n{HEADER}\n",
-        "marked.csv": f"﻿{HEADER}\n t ,,g,u,m,j,surplus\n{HEADER}\n",
+        "marked.csv": f"\N{BYTE ORDER MARK}{HEADER}\n t ,,g,u,m,j,surplus\n{HEADER}\n",
         "quoted.csv": '"job_id",note,"timestamp"\n"a ""b"", c","x,y",""\n',
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    assert rows_of(LandingFolder(spark, str(tmp_path), max_whole_bytes).records()) == [
+    assert rows_of(LandingFolder(spark, str(tmp_path), max_whole_bytes).listing().records()) == [
         ("crlf.csv", "t", "n", None, None, None, None),
         ("crlf.csv", "t", "n", "g", "u", "m", "j"),
         ("foreign.csv", *[None] * 6),
@@ -72,7 +72,7 @@ def test_a_large_file_is_split_and_reads_as_it_was_written(
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    read = LandingFolder(session, str(tmp_path), max_whole_bytes=1000).records()
+    read = LandingFolder(session, str(tmp_path), max_whole_bytes=1000).listing().records()
     assert rows_of(read.drop("file_name").fillna("")) == sorted(
         tuple(record.values()) for record in records
     )

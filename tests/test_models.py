@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gpumeter.models import anomalies, forecast, job_types, profiles, sizing
 from gpumeter.runtime import frame_of
-from gpumeter.schemas import DOUBLE, LONG, layout
+from gpumeter.schemas import DOUBLE, TIME, layout
 from gpumeter.sources.dataset import TABLES, Dataset
 from tests.builders import MONDAY, at, enriched, facts, rows_of, sample
 
@@ -73,21 +73,24 @@ def test_type_model_learns_what_only_memory_shows(spark):
 def test_type_model_copes_with_no_label_or_a_single_one(spark, declared, predicted):
     jobs = frame_of(spark, [(1, "ada", declared, MONDAY)], TABLES["jobs_dim"])
     classified = job_types.classify_jobs(facts(spark, [sample(job=1), sample(job=5)]), jobs)
-    assert rows_of(classified, "is_test", "predicted_type") == [(False, predicted), (True, predicted)]
+    labels = rows_of(classified, "is_test", "predicted_type")
+    assert labels == [(False, predicted), (True, predicted)]
 
 
 def test_memory_lines_handle_exact_and_constant_readings(spark):
     exact = [sample(usage=usage, mb=int(1024 * (2 + usage / 8))) for usage in (24.0, 40.0, 64.0)]
     flat = [sample(usage=usage, mb=3072) for usage in (81.0, 99.0)]
     upright = [sample(usage=0.1, mb=mb) for mb in (100, 200, 400)]
-    idle, inference, training = rows_of(sizing.fit_memory_lines(enriched(spark, exact + flat + upright)))
+    lines = sizing.fit_memory_lines(enriched(spark, exact + flat + upright))
+    idle, inference, training = rows_of(lines)
     assert idle == ("Idle", 3, None, None, None, None)
     assert inference[1:] == pytest.approx((3, 0.125, 2, 1, 0), abs=1e-7)
     assert training == ("Training", 2, 0, 3, None, 0)
 
 
 def demand_series(spark, values):
-    return frame_of(spark, enumerate(values, 500_000), layout(period=LONG, demand=DOUBLE))
+    rows = [(at(hours=hour), value) for hour, value in enumerate(values, 104)]
+    return frame_of(spark, rows, layout(period=TIME, demand=DOUBLE))
 
 
 @pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
@@ -119,12 +122,10 @@ def test_forecast_never_sees_the_held_out_week(spark):
 def test_forecast_needs_two_weeks_and_repeats_a_steady_rhythm(spark):
     week = [float(hour % 31) for hour in range(168)]
     assert forecast.backtest(demand_series(spark, (week * 2)[:-1])).isEmpty()
-    assert forecast.backtest_error(forecast.backtest(demand_series(spark, week * 2))).first() == (
-        168,
-        0,
-        0,
-    )
-    assert [value for _, value in rows_of(forecast.next_week(demand_series(spark, week * 3)))] == week
+    tested = forecast.backtest(demand_series(spark, week * 2))
+    assert forecast.backtest_error(tested).first() == (168, 0, 0)
+    ahead = forecast.next_week(demand_series(spark, week * 3))
+    assert [value for _, value in rows_of(ahead)] == week
 
 
 def test_planted_anomalies_are_flagged_and_nothing_else(spark):

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from gpumeter.operators import joins
 from gpumeter.operators.activity import job_runs
 from gpumeter.operators.billing import bill_jobs
-from gpumeter.operators.kpis import PRICE_KPIS, fleet_kpis
+from gpumeter.operators.kpis import fleet_kpis
 from gpumeter.operators.timeseries import usage_by_period
 from gpumeter.runtime import frame_of
 from gpumeter.sources.dataset import TABLES
@@ -22,6 +22,7 @@ from gpumeter.streaming.base import stream_samples
 from tests.builders import at, awkward_samples, enriched, rows_of, sample, samples
 
 ROWS = awkward_samples()
+LIVE_KPIS = ("total_gpu_hours", "avg_utilization", "active_jobs", "total_cost")
 
 
 def deliver(job, rows):
@@ -59,7 +60,7 @@ def finite(usage_percent):
         (usage.HourlyUsageStream, usage_by_period),
         (usage.JobRunStream, job_runs),
         (billing.JobBillingStream, bill_jobs),
-        (billing.FleetKpiStream, lambda facts: fleet_kpis(facts).select(*PRICE_KPIS)),
+        (billing.FleetKpiStream, lambda facts: fleet_kpis(facts).select(*LIVE_KPIS)),
     ],
 )
 def test_stream_equals_batch_to_the_bit(spark, tmp_path, job, batch):
@@ -85,7 +86,8 @@ def test_device_status_keeps_the_greatest_sample(spark, tmp_path):
     horizon = max(row[0] for row in latest.values()) - timedelta(minutes=10)
     status = run_with_a_crash(lambda: usage.DeviceStatusStream(spark, str(tmp_path)))
     assert rows_of(status) == [
-        (*device, ts, *reading, ts < horizon) for device, (ts, _, *reading) in sorted(latest.items())
+        (*device, ts, *reading, ts < horizon)
+        for device, (ts, _, *reading) in sorted(latest.items())
     ]
 
 

@@ -55,7 +55,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, pairs, failing):
 
     table.replace(table.read().union(pairs((2, "b"))))
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
-    assert table.superseded() == sorted(map(str, tmp_path.iterdir()))[:2]
+    assert table.superseded() == sorted(map(str, tmp_path.glob("write=*")))[:2]
 
 
 def test_a_folder_with_other_content_is_not_mistaken_for_an_empty_table(spark, tmp_path, pairs):

@@ -120,7 +120,8 @@ def test_longest_gap_is_exact_wherever_it_lies(spark, monkeypatch, broadcast_lim
 
 def test_node_groups_follow_long_chains_and_wide_jobs(spark):
     chain = random.Random(5).sample(range(1000, 1200), 200)
-    rows = [sample(job=job, node=node) for job, pair in enumerate(pairwise(chain), 1) for node in pair]
+    links = enumerate(pairwise(chain), 1)
+    rows = [sample(job=job, node=node) for job, pair in links for node in pair]
     rows += [sample(job=500, node=node) for node in range(2000, 2300)]
     rows += [sample(job=0, node=node) for node in (1, 2, 1000, 2000)] + [sample(job=9, node=None)]
     groups = linked_node_groups(samples(spark, rows))
