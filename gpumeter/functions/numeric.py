@@ -17,6 +17,7 @@ of primitive counters that stays in Spark's fast hash aggregation:
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -76,14 +77,11 @@ def _pack(counters: list[Column]) -> Column:
 
 
 def total_of(exact: Column) -> Column:
-    """An exact sum as a double; 0 without values."""
-    low = exact["low"]
-    high = exact["high"] + div(low, _FIVE_DIGITS)
-    whole = exact["whole"] + div(high, _FIVE_DIGITS)
-    decimals = high % _FIVE_DIGITS * _FIVE_DIGITS + low % _FIVE_DIGITS
-    # While all digits fit in a double, a single division gives the nearest one.
-    small = F.when(F.abs(whole) < 9e5, (whole * 1e10 + decimals) / 1e10)
-    return F.zeroifnull(small.otherwise(whole + decimals / 1e10))
+    """The double nearest to an exact sum; 0 without values. Only this step uses decimals."""
+    whole = exact["whole"]
+    remainder = exact["high"] * Decimal("1e-5") + exact["low"] * Decimal("1e-10")
+    total = whole.try_cast("decimal(26,0)") + remainder
+    return F.coalesce(total.cast("double"), whole, F.lit(0.0))
 
 
 def mean_of(exact: Column) -> Column:

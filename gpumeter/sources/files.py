@@ -1,10 +1,14 @@
-"""Folder listings through the session's Hadoop file systems, which PySpark has no API for."""
+"""File listings and markers through Hadoop's file systems, which PySpark has no API for.
+
+This is the only module that calls into the JVM directly.
+"""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -12,12 +16,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The same as ``scan.inputFiles()``, which makes two calls to the JVM for every file."""
+    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+
+
 class Folder:
     """A folder on a local, HDFS or object-store file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        given = self._java("org.apache.hadoop.fs.Path")(path)
+        self._spark = spark
+        self._new_path = _java_class(spark, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -29,11 +39,9 @@ class Folder:
         """The names directly inside the folder, sorted; none if it is missing."""
         if not self.exists():
             return []
-        statuses = self._fs.listStatus(self._path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        # Joined in the JVM, since fetching the paths one by one costs a call each.
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in joined.splitlines())
+        file_util = _java_class(self._spark, "org.apache.hadoop.fs.FileUtil")
+        paths = _as_strings(self._spark, file_util.stat2Paths(self._fs.listStatus(self._path)))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def encoded_path(self) -> str:
         """The absolute path without a scheme, percent-encoded as in ``_metadata.file_path``."""
@@ -41,8 +49,7 @@ class Folder:
 
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder. It must not exist yet."""
-        marker = self._java("org.apache.hadoop.fs.Path")(self._path, name)
-        self._fs.create(marker, False).close()
+        self._fs.create(self._new_path(self._path, name), False).close()
 
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
@@ -51,5 +58,12 @@ class Folder:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """Fetch a Java array in one call. No path can hold the separator."""
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import TEXT, layout
 from gpumeter.sources import csv_records
-from gpumeter.sources.files import Folder, literal_path
+from gpumeter.sources.files import Folder, input_files, literal_path
 from gpumeter.sources.scratch import materialize
 
 # Up to this size a file is read in one piece, header included. A larger one is split over tasks.
@@ -76,35 +76,37 @@ class Listing:
         A scan skips files of zero bytes, so the names are taken from Spark's file index.
         """
         top = unquote(self._folder.encoded_path)
-        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in self._files.inputFiles())
+        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in input_files(self._files))
         names = ([name] for folder, _, name in located if folder == top)
         return frame_of(self._folder.spark, names, layout(file_name=TEXT))
 
     def sizes(self) -> DataFrame:
         """The ``file_name`` and ``size_bytes`` of every sample file. No file is opened."""
-        sizes = self._files.select(_name().alias("file_name"), F.col("length").alias("size_bytes"))
+        sizes = _named(self._files).select("file_name", F.col("length").alias("size_bytes"))
         return self.names().join(sizes, "file_name", "left").fillna(0, "size_bytes")
 
     def records(self, file_names: Collection[str] | None = None) -> DataFrame:
         """Every non-empty line after the header of all or the named files, as raw text fields."""
-        is_wanted = F.lit(True) if file_names is None else _is_named(file_names)
         is_small = F.col("_metadata.file_size") <= self._folder.max_whole_bytes
-        small = self._files.where(is_wanted & is_small)
-        records = csv_records.records_of_files(
-            small.select(_name().alias("file_name"), F.col("content").cast("string").alias("text"))
-        )
-        if self._files.where(is_wanted & ~is_small).isEmpty():
+        wanted = _named(self._files, file_names)
+        content = F.col("content").cast("string").alias("text")
+        records = csv_records.records_of_files(wanted.where(is_small).select("file_name", content))
+        if wanted.where(~is_small).isEmpty():
             return records
         text = self._folder.scan(self._folder.spark.read.format("text"))
-        lines = csv_records.as_lines(text.where(is_wanted & ~is_small))
+        lines = csv_records.as_lines(_named(text, file_names).where(~is_small))
         headers = materialize(csv_records.headers_of(lines), "headers")
         return records.unionByName(csv_records.records_of_lines(lines, headers, headers.count()))
 
 
-def _name() -> Column:
-    return csv_records.decoded(F.col("_metadata.file_name"))
-
+def _named(scan: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+    """Add each row's ``file_name``, and keep only the named files if any are given.
 
-def _is_named(file_names: Collection[str]) -> Column:
-    """A filter on file metadata, which unlike a join keeps all other files from being opened."""
-    return _name().isin(list(file_names))
+    Unlike a join, a filter on the name keeps all other files from being opened. It is written as
+    text because ``isin`` takes seconds for thousands of values, and in hex to need no quoting.
+    """
+    files = scan.withColumn("file_name", csv_records.decoded(F.col("_metadata.file_name")))
+    if file_names is None:
+        return files
+    listed = "', '".join(name.encode().hex().upper() for name in file_names)
+    return files.where(f"hex(file_name) IN ('{listed}')")
