@@ -35,11 +35,16 @@ class Warehouse:
         self.jobs = KeyedTable(spark, f"{root}/jobs_dim", ["job_id"], schemas.JOB)
         self.ledger = Table(spark, f"{root}/ingestion_log", schemas.LEDGER)
         self.audit_log = Table(spark, f"{root}/write_audit", schemas.AUDIT)
+        self._last_write_no = 0
 
     def facts(self) -> DataFrame:
         """The facts of all finished loads, with ``event_date``; empty before the first."""
         return self._finished(self.fact_table)
 
+    def loads(self) -> list[str]:
+        """The names under which the facts of finished loads are stored, oldest first."""
+        return self._finished_writes(self.fact_table)[::-1]
+
     def quarantined(self) -> DataFrame:
         """The rejected records of all finished loads."""
         return self._finished(self.quarantine_table)
@@ -55,14 +60,14 @@ class Warehouse:
         return receipt
 
     def audit(self, receipts: Iterable[Receipt]) -> None:
-        """Log completed writes that stored rows, numbered in the order in which they ended."""
-        entries = sorted((each for each in receipts if each.rows), key=lambda each: each.written_at)
-        if not entries:
-            return
+        """Number completed writes in the order in which they ended, and log those with rows."""
         # Each write of the log is named after its last number, so numbering needs no scan.
-        logged = max(map(int, self.audit_log.writes()), default=0)
-        rows = [(number, *entry) for number, entry in enumerate(entries, logged + 1)]
-        self.audit_log.append(frame_of(self.spark, rows, schemas.AUDIT), str(rows[-1][0]))
+        first = max([self._last_write_no, *map(int, self.audit_log.writes())]) + 1
+        ended = sorted(receipts, key=lambda receipt: receipt.written_at)
+        self._last_write_no = first + len(ended) - 1
+        if rows := [(no, *receipt) for no, receipt in enumerate(ended, first) if receipt.rows]:
+            entries = frame_of(self.spark, rows, schemas.AUDIT).coalesce(1)
+            self.audit_log.append(entries, str(self._last_write_no))
 
     def tables(self) -> dict[str, Table]:
         """The tables that have been written to, by name."""
@@ -87,17 +92,20 @@ class Warehouse:
         An unlogged load counts as abandoned only once a later write exists, since the newest one
         may still be on its way to the ledger.
         """
+        logged = self.ledger.writes()
         folders = []
         for table in self.tables().values():
             older = list(table.writes().items())[1:]
-            logged = self.ledger.writes()
             folders += table.superseded()
             folders += [path for name, path in older if not _counts(name, logged)]
         return sorted(folders)
 
-    def _finished(self, table: Table) -> DataFrame:
+    def _finished_writes(self, table: Table) -> list[str]:
         logged = self.ledger.writes()
-        return table.read({name for name in table.writes() if _counts(name, logged)})
+        return [name for name in table.writes() if _counts(name, logged)]
+
+    def _finished(self, table: Table) -> DataFrame:
+        return table.read(set(self._finished_writes(table)))
 
 
 def _counts(write: str, logged: Container[str]) -> bool:

@@ -101,13 +101,19 @@ def test_audit_logs_only_completed_writes_with_rows(spark, tmp_path, failing):
     with pytest.raises(PySparkException):
         warehouse.append(warehouse.nodes, failing.toDF("node_id", "node_name"))
     warehouse.append(warehouse.fact_table, facts(spark, [sample()]))
+    restarted = Warehouse(spark, str(tmp_path))
+    restarted.append(restarted.fact_table, facts(spark, [sample()] * 2))
 
     log = rows_of(warehouse.audit_log.read())
-    assert [entry[:3] for entry in log] == [(1, "usage_fact", 3), (2, "usage_fact", 1)]
-    assert started <= log[0][3] <= log[1][3] <= utc_now()
+    assert [entry[:3] for entry in log] == [
+        (1, "usage_fact", 3),
+        (3, "usage_fact", 1),
+        (4, "usage_fact", 2),
+    ]
+    assert started <= log[0][3] <= log[1][3] <= log[2][3] <= utc_now()
     assert rows_of(warehouse.stats(), "table_name", "record_count") == [
-        ("usage_fact", 4),
-        ("write_audit", 2),
+        ("usage_fact", 6),
+        ("write_audit", 3),
     ]
 
 
