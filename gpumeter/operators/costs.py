@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
+from gpumeter.functions.ids import is_real_job
 from gpumeter.functions.numeric import exact_sum, mean_of, merge_sums, round2, sum_money, total_of
 from gpumeter.functions.periods import GRAINS, hours
 from gpumeter.functions.pricing import charges
+from gpumeter.functions.workload import IDLE
 from gpumeter.operators.billing import (
     PRICE_MEASURES,
     Owners,
@@ -43,6 +45,31 @@ def cost_by_user(facts: DataFrame, owners: Owners, tariff: Tariff = Tariff()) ->
     return total_bills(with_owner(job_costs(facts, tariff), owners), ["user_id"])
 
 
+def idle_time_by_user(enriched: DataFrame, owners: Owners, tariff: Tariff = Tariff()) -> DataFrame:
+    """The GPU hours that each user's jobs held but left idle, and what those could have earned.
+
+    Bills follow utilization, so holding an idle GPU is nearly free and shows on no invoice.
+    """
+    idle_seconds = F.sum(F.when(F.col("job_type") == IDLE, F.col("duration_seconds")))
+    jobs = (
+        enriched.where(is_real_job(F.col("job_id")))
+        .groupBy("job_id")
+        .agg(F.sum("duration_seconds").alias("held"), idle_seconds.alias("idle"))
+    )
+    held, idle = hours(F.sum("held")), hours(F.sum("idle"))
+    return (
+        with_owner(jobs, owners)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("jobs"),
+            held.alias("gpu_hours"),
+            idle.alias("idle_gpu_hours"),
+            F.try_divide(idle, held).alias("idle_share"),
+            round2(idle * tariff.gpu_hourly_rate).alias("forgone_revenue"),
+        )
+    )
+
+
 def cost_by_job_type(enriched: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """Cost and share of each workload type. A job's whole bill goes to its dominant type."""
     types = total_bills(job_costs(enriched, tariff, ["job_type"]), ["job_type"])

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from gpumeter.functions.ids import is_real_job
 from gpumeter.functions.numeric import div
-from gpumeter.functions.periods import HOUR, MICROSECOND
+from gpumeter.functions.periods import HOUR, MICROSECOND, MINUTE, whole_units
+from gpumeter.operators.dimensions import unique_jobs
 from gpumeter.operators.facts import having
+from gpumeter.operators.joins import align_key
 from gpumeter.operators.metrics import rollup
 from gpumeter.operators.quantiles import exact_quantiles
 from gpumeter.runtime import frame_of
@@ -131,6 +133,20 @@ def job_duration_histogram(durations: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def queue_wait_box(enriched: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The :func:`box_plot` of the minutes from a job's submission to its first sample.
+
+    A job that was registered only after it started, as ingest does by default, has no known wait.
+    """
+    real = enriched.where(is_real_job(F.col("job_id")))
+    started = rollup(real, ["job_id"], ["job_type", "timestamp_min"])
+    submitted = align_key(unique_jobs(jobs).select("job_id", "submission_time"), started, "job_id")
+    wait = whole_units(F.col("timestamp_min") - F.col("submission_time"), MICROSECOND)
+    waits = started.join(submitted, "job_id").select("job_type", wait.alias("wait"))
+    known = materialize(waits.where(F.col("wait") >= 0), "queue-waits")
+    return box_plot(known, "wait", MINUTE / MICROSECOND)
+
+
 def memory_utilization_grid(
     enriched: DataFrame, utilization_step: float = 5.0, memory_step_gb: float = 1.0
 ) -> DataFrame:

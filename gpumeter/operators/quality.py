@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -124,6 +125,29 @@ def load_quality(
     )
 
 
+def load_delays(samples: DataFrame, limits: Sequence[int] = (1, 2, 6, 24, 168)) -> DataFrame:
+    """How long samples took to be loaded, which tells how long to wait before closing a month.
+
+    Args:
+        samples: The history. Samples without a time have no delay.
+        limits: The delays to report on, in hours.
+
+    Returns:
+        A row for each limit (``within_hours``) that is the lowest some samples meet, and one with
+        null for those that meet none. ``cumulative_share`` is the share loaded by then.
+    """
+    delay = F.col("loaded_at") - F.col("ts")
+    met = (F.when(delay <= timedelta(hours=limit), limit) for limit in sorted(limits))
+    # The windows hold one row per limit.
+    so_far = F.sum("samples").over(Window.orderBy(F.asc_nulls_last("within_hours")))
+    return (
+        having(samples, "ts")
+        .groupBy(F.coalesce(*met).alias("within_hours"))
+        .agg(F.count("*").alias("samples"))
+        .withColumn("cumulative_share", so_far / F.sum("samples").over(Window.partitionBy()))
+    )
+
+
 def partition_volumes(facts: DataFrame) -> DataFrame:
     """What the fact table holds for each ``event_date``: rows, files, memory and time span."""
     return facts.groupBy("event_date").agg(

@@ -69,6 +69,26 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reasons") != "").select(*origin, "original.*", "reasons")
 
 
+def summarize_rejections(quarantine: DataFrame) -> DataFrame:
+    """Per failing field: the :func:`rejected` records and their files, and how the field failed.
+
+    A field that is mostly ``missing`` points to a collector with another header, and one that is
+    mostly ``malformed`` to another format.
+    """
+    texts = F.create_map(*(part for name in RECORD_FIELDS for part in (F.lit(name), name)))
+    is_malformed = F.trim(texts[F.col("field")]) != ""
+    return (
+        quarantine.withColumn("field", F.explode(F.split("reasons", ",")))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("file_name").alias("files"),
+            F.count_if(is_malformed).alias("malformed"),
+        )
+        .withColumn("missing", F.col("records") - F.col("malformed"))
+    )
+
+
 def profile_files(records: DataFrame) -> DataFrame:
     """Per file: its records, mean usage, distinct real jobs and time span.
 

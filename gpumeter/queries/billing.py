@@ -89,6 +89,22 @@ SELECT user_id, count(*) AS jobs, sum(gpu_hours) AS gpu_hours, {total('total_cos
 FROM ({BILLING_USER_MAPPING_SQL}) GROUP BY user_id"""
 
 
+def idle_time_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GPU hours that each paying user's jobs held but left idle, and their list price."""
+    data = Dataset(spark, data_dir)
+    return costs.idle_time_by_user(data.enriched(), data.read("job_owners"))
+
+
+IDLE_TIME_BY_USER_SQL = f"""
+WITH {SAMPLES}, owned AS (
+    SELECT job_id, util, {PAYER} AS user_id
+    FROM samples LEFT JOIN job_owners USING (job_id) WHERE job_id != 0)
+SELECT user_id, count(DISTINCT job_id) AS jobs, {HOURS} AS gpu_hours,
+    count(*) FILTER (util < 5) / 60 AS idle_gpu_hours, idle_gpu_hours / gpu_hours AS idle_share,
+    {r2('idle_gpu_hours * 25e-1')} AS forgone_revenue
+FROM owned GROUP BY user_id"""
+
+
 def monthly_user_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue every month's invoice lines, and return one invoice per user and month."""
     data = Dataset(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gpumeter.operators import distributions
 from gpumeter.operators.facts import enrich, to_facts
-from gpumeter.queries.fragments import DOMINANT_TYPE, SAMPLES
+from gpumeter.queries.fragments import DOMINANT_TYPE, REGISTERED_JOBS, SAMPLES
 from gpumeter.sources.dataset import Dataset
 
 _JOB_MICROS = f"""
@@ -59,6 +59,22 @@ def job_duration_box(spark: SparkSession, data_dir: str) -> DataFrame:
 JOB_DURATION_BOX_SQL = _box_plot(_JOB_MICROS, "36e8")
 
 
+def queue_wait_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact box-plot figures of the minutes that jobs of each dominant type waited to start."""
+    data = Dataset(spark, data_dir)
+    return distributions.queue_wait_box(data.enriched(), data.read("jobs_dim"))
+
+
+QUEUE_WAIT_BOX_SQL = _box_plot(
+    f"""
+    WITH {REGISTERED_JOBS}
+    SELECT {DOMINANT_TYPE} AS job_type, epoch_us(min(ts)) - epoch_us(min(submission_time)) AS x
+    FROM samples JOIN registered_jobs USING (job_id)
+    WHERE job_id != 0 GROUP BY job_id HAVING x >= 0""",
+    "6e7",
+)
+
+
 def memory_efficiency_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of memory per utilization over all samples of each type."""
     return distributions.memory_efficiency_box(Dataset(spark, data_dir).enriched())

@@ -62,6 +62,18 @@ FROM (
 GROUP BY 1"""
 
 
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of samples loaded within one hour, two, six, a day and a week of being taken."""
+    return quality.load_delays(Dataset(spark, data_dir).samples())
+
+
+LOAD_DELAY_PROFILE_SQL = """
+SELECT list_filter([1, 2, 6, 24, 168], lambda h: loaded_at <= ts + to_hours(h))[1] AS within_hours,
+    count(*) AS samples,
+    sum(count(*)) OVER (ORDER BY within_hours) / sum(count(*)) OVER () AS cumulative_share
+FROM gpu_samples WHERE ts IS NOT NULL GROUP BY 1"""
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger against the stored samples, to find lost, partial, doubled and unlogged loads."""
     data = Dataset(spark, data_dir)

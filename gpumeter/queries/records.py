@@ -55,3 +55,19 @@ WITH {_TYPED}
 SELECT file_name, count(*) AS records, avg(util) AS avg_utilization,
     count(DISTINCT nullif(job_id, '0')) AS active_jobs, min(ts) AS first_ts, max(ts) AS last_ts
 FROM typed GROUP BY file_name"""
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each field, how many records and files it failed in, as missing or as malformed."""
+    checked = records.check(Dataset(spark, data_dir).read("raw_samples"))
+    return records.summarize_rejections(records.rejected(checked))
+
+
+REJECTION_SUMMARY_SQL = f"""
+WITH {_TYPED}, failures AS (
+    SELECT *, unnest(string_split(reasons, ',')) AS field FROM typed WHERE reasons != '')
+SELECT field, count(*) AS records, count(DISTINCT file_name) AS files,
+    count(CASE field WHEN 'ts_text' THEN ts_text WHEN 'usage_percent' THEN usage_percent
+        WHEN 'memory_mb' THEN memory_mb END) AS malformed,
+    records - malformed AS missing
+FROM failures GROUP BY field"""
