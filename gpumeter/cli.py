@@ -2,48 +2,131 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gpumeter.config import Fleet, Tariff
+from gpumeter.config import Fleet, Tariff, WorkloadRules
 from gpumeter.functions.workload import WORKLOAD_TYPES
 from gpumeter.operators.filters import UsageFilter
 from gpumeter.plans.aggregation import aggregate, summarize_exports
+from gpumeter.plans.audit import audit_datasets
+from gpumeter.plans.incremental import HourlyUsage, RunningBills
 from gpumeter.plans.ingest import ingest
 from gpumeter.plans.invoicing import Invoices
 from gpumeter.plans.metering import current_run_id, run_metering
-from gpumeter.plans.report import count_by_type, publish_report, report_datasets
+from gpumeter.plans.report import chart_datasets, publish_report, report_datasets
 from gpumeter.queries.catalog import QUERIES
 from gpumeter.session import get_session
 from gpumeter.sources.exports import CsvExport
 from gpumeter.sources.landing import LandingFolder
-from gpumeter.sources.warehouse import Warehouse
+from gpumeter.sources.warehouse import Warehouse, table_stats
 from gpumeter.streaming.ingest import start_ingest
 
-Args = argparse.Namespace
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. A failed read or write raises, so a scheduler sees the run fail."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("gpumeter").setLevel(logging.INFO)
+    args.action(spark or get_session(), args)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. Each one puts its function in ``action``."""
+    parser = ArgumentParser("gpumeter", description="Meter and bill a GPU fleet.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable, *options: str | type) -> ArgumentParser:
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        sub.set_defaults(action=action)
+        for option in options:
+            if isinstance(option, str):
+                sub.add_argument(option, **_OPTIONS[option])
+            else:
+                _add_settings(sub, option)
+        return sub
+
+    billing = ("--owners", Tariff)
+    filters = ("--first-date", "--last-date", "--job-types", "--nodes", "--jobs")
+    command("run", _run, "--landing", "--warehouse", "--exports", "--run-id", *billing, Fleet)
+    command("ingest", _ingest, "--landing", "--warehouse", Fleet)
+    command("watch", _watch, "--landing", "--warehouse", "--checkpoint", "--every", Fleet)
+    command("aggregate", _aggregate, "--warehouse", "--exports", "--run-id", *billing)
+    command("refresh", _refresh, "--warehouse", "--output", Tariff)
+    command("invoice", _invoice, "--warehouse", "--output", "--month", *billing)
+    command("report", _report, "--warehouse", "--output", *filters, Tariff, WorkloadRules)
+    command("charts", _charts, "--warehouse", "--output", *filters, Tariff, WorkloadRules)
+    command("audit", _audit, "--warehouse", "--output", Tariff)
+    command("tables", _tables, "--warehouse")
+    command("superseded", _superseded, "--warehouse")
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    query.add_argument("--output", help="new folder for the result; default: show some rows")
+    return parser
+
+
+def _month(value: str) -> date:
+    return date.fromisoformat(f"{value}-01")
+
+
+_OPTIONS = {
+    "--landing": {"required": True, "help": "folder where collectors drop CSV files"},
+    "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--exports": {"required": True, "help": "folder for the CSV exports"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--every": {"help": "trigger interval, such as '1 minute'; without it, catch up and stop"},
+    "--run-id": {"type": int, "help": "names the run in the history; default: the current hour"},
+    "--owners": {"help": "Parquet table of job_id and the user_id that pays for it"},
+    "--month": {"type": _month, "metavar": "YYYY-MM", "help": "default: every month"},
+    "--first-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--last-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--job-types": {"nargs": "*", "choices": WORKLOAD_TYPES},
+    "--nodes": {"nargs": "*", "metavar": "ID"},
+    "--jobs": {"nargs": "*", "metavar": "ID"},
+}
+
+
+def _add_settings(parser: ArgumentParser, kind: type) -> None:
+    """Offer each field of a settings class as an option."""
+    group = parser.add_argument_group(kind.__name__, kind.__doc__.partition("\n")[0])
+    for field in fields(kind):
+        group.add_argument(
+            f"--{field.name.replace('_', '-')}",
+            type=type(field.default),
+            default=field.default,
+            metavar="N",
+            help="default: %(default)s",
+        )
 
-def _settings(kind: type, args: Args):
+
+def _settings[T](kind: type[T], args: Namespace) -> T:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
-def _owners(spark: SparkSession, args: Args) -> DataFrame | None:
+def _owners(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(args.owners) if args.owners else None
 
 
-def _show_exports(spark: SparkSession, exports: dict[str, CsvExport]) -> None:
+def _show_exports(spark: SparkSession, exports: Mapping[str, CsvExport]) -> None:
     summarize_exports(spark, exports).show(truncate=False)
     for name, export in exports.items():
         print(f"{name}: {export.location()}")
 
 
-def _run(spark: SparkSession, args: Args) -> None:
+def _publish(spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str) -> None:
+    tables = publish_report(datasets, folder)
+    stored = {name: (table.location(), table.read()) for name, table in tables.items()}
+    table_stats(spark, stored).drop("column_names").show(len(stored), truncate=False)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest new files, then aggregate and bill all facts."""
     run = run_metering(
         spark,
@@ -58,21 +141,21 @@ def _run(spark: SparkSession, args: Args) -> None:
     _show_exports(spark, run.exports)
 
 
-def _ingest(spark: SparkSession, args: Args) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the new files of the landing folder."""
     landing, warehouse = LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse)
     loads = ingest(landing, warehouse, _settings(Fleet, args))
     print("\n".join(map(str, loads)) or "no new files")
 
 
-def _watch(spark: SparkSession, args: Args) -> None:
+def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load files continuously as they land."""
     landing, warehouse = LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse)
     fleet = _settings(Fleet, args)
     start_ingest(landing, warehouse, args.checkpoint, args.every, fleet).awaitTermination()
 
 
-def _aggregate(spark: SparkSession, args: Args) -> None:
+def _aggregate(spark: SparkSession, args: Namespace) -> None:
     """Recompute, keep and export usage and bills."""
     warehouse = Warehouse(spark, args.warehouse)
     run_id = current_run_id() if args.run_id is None else args.run_id
@@ -81,7 +164,16 @@ def _aggregate(spark: SparkSession, args: Args) -> None:
     _show_exports(spark, exports)
 
 
-def _invoice(spark: SparkSession, args: Args) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge new loads into the stored hourly usage and bills, without rereading old facts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    usage = HourlyUsage(spark, f"{args.output}/hourly_usage")
+    bills = RunningBills(spark, f"{args.output}/billing", _settings(Tariff, args))
+    for rollup in (usage, bills):
+        print(f"{rollup.folder}: merged {len(rollup.refresh(warehouse))} loads")
+
+
+def _invoice(spark: SparkSession, args: Namespace) -> None:
     """Issue the invoices of one month, or of all months."""
     warehouse = Warehouse(spark, args.warehouse)
     invoices = Invoices(spark, args.output)
@@ -89,96 +181,41 @@ def _invoice(spark: SparkSession, args: Args) -> None:
     invoices.totals().orderBy("total_cost", ascending=False).show(truncate=False)
 
 
-def _report(spark: SparkSession, args: Args) -> None:
-    """Publish the datasets behind a usage dashboard."""
-    chosen = UsageFilter(args.first_date, args.last_date, args.job_types, args.nodes, args.jobs)
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Publish the enriched facts and the usage and billing tables of a dashboard."""
+    settings = (_settings(kind, args) for kind in (UsageFilter, Tariff, WorkloadRules))
     facts = Warehouse(spark, args.warehouse).facts()
-    datasets = report_datasets(facts, chosen, _settings(Tariff, args))
-    counts = count_by_type(publish_report(datasets, args.output))
-    counts.groupBy("dataset").sum("row_count").show(truncate=False)
+    _publish(spark, report_datasets(facts, *settings), args.output)
 
 
-def _tables(spark: SparkSession, args: Args) -> None:
+def _charts(spark: SparkSession, args: Namespace) -> None:
+    """Publish a dashboard's headline figures and the numbers behind its charts."""
+    settings = (_settings(kind, args) for kind in (UsageFilter, Tariff, WorkloadRules))
+    facts = Warehouse(spark, args.warehouse).facts()
+    _publish(spark, chart_datasets(facts, *settings), args.output)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Publish checks on completeness, rejected records, repeats, the ledger and dimensions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _publish(spark, audit_datasets(warehouse, _settings(Tariff, args)), args.output)
+
+
+def _tables(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse's tables with row counts, columns and locations."""
     Warehouse(spark, args.warehouse).stats().show(truncate=False)
 
 
-def _superseded(spark: SparkSession, args: Args) -> None:
+def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse folders that no reader needs any more."""
     for folder in Warehouse(spark, args.warehouse).superseded():
         print(folder)
 
 
-def _query(spark: SparkSession, args: Args) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
-
-
-def _month(value: str) -> date:
-    return date.fromisoformat(f"{value}-01")
-
-
-_OPTIONS = {
-    "--landing": {"required": True, "help": "folder where collectors drop CSV files"},
-    "--warehouse": {"required": True, "help": "root folder of the warehouse"},
-    "--exports": {"required": True, "help": "folder for the CSV exports"},
-    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
-    "--output": {"required": True, "help": "folder to write to"},
-    "--every": {"help": "trigger interval, such as '1 minute'; without it, catch up and stop"},
-    "--run-id": {"type": int, "help": "names the run in the history; default: the current hour"},
-    "--owners": {"help": "Parquet table of job_id and the user_id that pays for it"},
-    "--month": {"type": _month, "metavar": "YYYY-MM"},
-    "--first-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    "--last-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    "--job-types": {"nargs": "*", "choices": WORKLOAD_TYPES},
-    "--nodes": {"nargs": "*", "metavar": "ID"},
-    "--jobs": {"nargs": "*", "metavar": "ID"},
-}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each one puts its function in ``action``."""
-    parser = argparse.ArgumentParser("gpumeter", description="Meter and bill a GPU fleet.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(action: Callable, *options: str | type) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(action)
-        sub = commands.add_parser(action.__name__.lstrip("_"), help=summary, description=summary)
-        sub.set_defaults(action=action)
-        for option in options:
-            if isinstance(option, str):
-                sub.add_argument(option, **_OPTIONS[option])
-                continue
-            for field in fields(option):
-                flag = f"--{field.name.replace('_', '-')}"
-                hint = f"default: {field.default}"
-                sub.add_argument(flag, type=float, default=field.default, help=hint)
-        return sub
-
-    billing = ("--owners", Tariff)
-    filters = ("--first-date", "--last-date", "--job-types", "--nodes", "--jobs")
-    command(_run, "--landing", "--warehouse", "--exports", "--run-id", *billing, Fleet)
-    command(_ingest, "--landing", "--warehouse", Fleet)
-    command(_watch, "--landing", "--warehouse", "--checkpoint", "--every", Fleet)
-    command(_aggregate, "--warehouse", "--exports", "--run-id", *billing)
-    command(_invoice, "--warehouse", "--output", "--month", *billing)
-    command(_report, "--warehouse", "--output", *filters, Tariff)
-    command(_tables, "--warehouse")
-    command(_superseded, "--warehouse")
-    query = command(_query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    query.add_argument("--output", help="new folder for the result; default: show some rows")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. A failed read or write raises, so a scheduler sees the run fail."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("gpumeter").setLevel(logging.INFO)
-    args.action(spark or get_session(), args)

@@ -28,6 +28,7 @@ from gpumeter.operators.metrics import measures_for
 from gpumeter.operators.summaries import condense, summarize
 from gpumeter.operators.timeseries import PERIOD_METRICS, fill_gaps, report_periods
 from gpumeter.sources.tables import WHOLE_TABLE, KeyedTable, Table
+from gpumeter.sources.warehouse import Warehouse
 
 
 class IncrementalRollup(ABC):
@@ -43,6 +44,14 @@ class IncrementalRollup(ABC):
         self.folder = folder.rstrip("/")
         self.result = KeyedTable(spark, f"{self.folder}/result", [self.key])
 
+    def refresh(self, warehouse: Warehouse) -> list[str]:
+        """Merge the warehouse's finished loads that are new to the rollup, and name them."""
+        merged = self.result.names_ever_written()
+        pending = [load for load in warehouse.loads() if load not in merged]
+        for load in pending:
+            self.merge(warehouse.fact_table.read([load]), load)
+        return pending
+
     def merge(self, facts: DataFrame, load: str) -> None:
         """Take in the facts of one load, unless a load of that name has been merged before."""
         merged = self.result.names_ever_written()
@@ -50,22 +59,23 @@ class IncrementalRollup(ABC):
             return
         summary = self._summarize(facts)
         summaries = Table(self.spark, f"{self.folder}/summaries", summary.schema.toNullable())
+        counted = {WHOLE_TABLE, *merged}
         if len(summaries.writes()) >= self.max_loads:
-            folded = self._fold(summaries.read({WHOLE_TABLE, *merged}))
-            summaries.replace(folded.sortWithinPartitions(self.key))
+            summaries.replace(self._fold(summaries.read(counted)).sortWithinPartitions(self.key))
+
+        in_range = self._store_summary(summaries, summary, load)
+        touched = summaries.read([load]).select(self.key).distinct()
+        candidates = summaries.read({*counted, load}).where(in_range)
+        self.result.upsert(self._finish(candidates.join(touched, self.key, "left_semi")), load)
 
-        touched = Observation()
-        key, key_type = F.col(self.key), summary.schema[self.key].dataType
+    def _store_summary(self, summaries: Table, summary: DataFrame, load: str) -> Column:
+        """Store a summary and return its range of keys, as a filter that skips row groups."""
+        key, seen = F.col(self.key), Observation()
+        # As text, because Spark would read a Python datetime in the local time zone.
         bounds = F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high")
-        summaries.append(summary.observe(touched, *bounds), load)
-        # The range reaches the scan, which can then skip the row groups that lie outside it.
-        low, high = (F.lit(touched.get[name]).cast(key_type) for name in ("low", "high"))
-        affected = (
-            summaries.read({WHOLE_TABLE, *merged, load})
-            .where(key.between(low, high))
-            .join(summaries.read([load]).select(key).distinct(), self.key, "left_semi")
-        )
-        self.result.upsert(self._finish(affected), load)
+        summaries.append(summary.observe(seen, *bounds), load)
+        key_type = summary.schema[self.key].dataType
+        return key.between(*(F.lit(seen.get[name]).cast(key_type) for name in ("low", "high")))
 
     @abstractmethod
     def _summarize(self, facts: DataFrame) -> DataFrame:

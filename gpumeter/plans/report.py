@@ -1,4 +1,4 @@
-"""The seven datasets behind a usage dashboard, built from one state of the facts."""
+"""The datasets behind a usage dashboard, built from one state of the facts."""
 
 from __future__ import annotations
 
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff, WorkloadRules
 from gpumeter.functions.workload import NO_TYPE
-from gpumeter.operators import rollups
+from gpumeter.operators import costs, distributions, kpis, rollups, workloads
 from gpumeter.operators.billing import BILL_MEASURES, bill_jobs
 from gpumeter.operators.facts import enrich
-from gpumeter.operators.filters import UsageFilter
+from gpumeter.operators.filters import UsageFilter, filter_domains
 from gpumeter.operators.metrics import measures_for
 from gpumeter.operators.summaries import condense_hourly
-from gpumeter.operators.timeseries import ENRICHED_PERIOD_METRICS, usage_by_period
+from gpumeter.operators.timeseries import (
+    ENRICHED_PERIOD_METRICS,
+    usage_by_period,
+    work_marked_hours,
+)
 from gpumeter.runtime import run_together, union_all
 from gpumeter.sources.scratch import materialize
 from gpumeter.sources.tables import Table
@@ -66,15 +70,50 @@ def report_datasets(
     }
 
 
-def publish_report(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace each dataset's table under ``folder`` and return the stored datasets."""
+def chart_datasets(
+    facts: DataFrame,
+    usage_filter: UsageFilter = UsageFilter(),
+    tariff: Tariff = Tariff(),
+    rules: WorkloadRules = WorkloadRules(),
+) -> dict[str, DataFrame]:
+    """The headline figures, one small table per chart, and the values that filters can offer.
+
+    Charts of jobs and of time share one stored summary by hour and job. Only those that describe
+    single samples read the facts again.
+    """
+    unfiltered = enrich(facts, rules)
+    enriched = usage_filter.apply(unfiltered)
+    keys = ["job_id", "is_work_hours", "hour_of_day"]
+    measures = [*kpis.KPI_MEASURES, *measures_for(["job_type", "is_work_hours_mean"])]
+    summary = materialize(condense_hourly(enriched, keys, measures), "chart-summary")
+    durations = distributions.job_durations(summary)
+    return {
+        "filter_domains": filter_domains(unfiltered),
+        "fleet_kpis": kpis.fleet_kpis(summary, tariff),
+        "usage_timeseries": work_marked_hours(summary),
+        "work_hours_comparison": workloads.work_hours_comparison(summary),
+        "hour_of_day_profile": workloads.hour_of_day_profile(summary),
+        "top_jobs": workloads.top_jobs(summary),
+        "cost_by_job_type": costs.cost_by_job_type(summary, tariff),
+        "cost_trend": costs.cost_trend(summary, tariff),
+        "job_duration_histogram": distributions.job_duration_histogram(durations),
+        "job_duration_box": distributions.job_duration_box(durations),
+        "job_type_distribution": workloads.type_distribution(enriched),
+        "job_type_performance": workloads.type_performance(enriched),
+        "memory_efficiency_box": distributions.memory_efficiency_box(enriched),
+        "memory_vs_utilization": distributions.memory_utilization_grid(enriched),
+    }
+
+
+def publish_report(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, Table]:
+    """Replace each dataset's table under ``folder``."""
     spark = next(iter(datasets.values())).sparkSession
     tables = {
         name: Table(spark, f"{folder.rstrip('/')}/{name}", frame.schema)
         for name, frame in datasets.items()
     }
     run_together(spark, [partial(table.replace, datasets[name]) for name, table in tables.items()])
-    return {name: table.read() for name, table in tables.items()}
+    return tables
 
 
 def count_by_type(datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -46,7 +46,8 @@ FROM samples"""
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven dashboard datasets, and count each one's rows by workload type."""
     datasets = report.report_datasets(Dataset(spark, data_dir).facts())
-    return report.count_by_type(report.publish_report(datasets, scratch_folder(spark, "report")))
+    tables = report.publish_report(datasets, scratch_folder(spark, "report"))
+    return report.count_by_type({name: table.read() for name, table in tables.items()})
 
 
 REPORT_BUNDLE_SQL = f"""

@@ -13,12 +13,14 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Landed files are a few kilobytes each. At the standard 4 MB a task would take only 32.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
 def get_session(app_name: str = "gpumeter") -> SparkSession:
-    """Get or start the session, filling in only the settings that the deployment leaves unset."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Get or start a session without the web UI, adding the settings that a deployment omits."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
     defaults = {**_DEFAULTS, LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:

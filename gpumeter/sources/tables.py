@@ -99,11 +99,15 @@ class Table:
         """The name and folder of each write that makes up the table, newest first."""
         current: dict[str, str] = {}
         for write in reversed(self._listed(_MARKER)):
-            current.setdefault(write.name, self._location(write))
+            current.setdefault(write.name, self._folder_of(write))
             if write.name == WHOLE_TABLE:
                 break
         return current
 
+    def location(self) -> str | None:
+        """The folder of the latest :meth:`replace`, for readers outside Spark."""
+        return self.writes().get(WHOLE_TABLE)
+
     def names_ever_written(self) -> set[str]:
         """The names of all completed writes, including those that were replaced since."""
         return {write.name for write in self._listed(_MARKER)}
@@ -112,7 +116,7 @@ class Table:
         """The folders of replaced and failed writes, which no new reader will open."""
         current = set(self.writes().values())
         newest = max(current, default="")
-        folders = map(self._location, self._listed(_DATA))
+        folders = map(self._folder_of, self._listed(_DATA))
         return [folder for folder in folders if folder < newest and folder not in current]
 
     def _listed(self, *prefixes: str) -> list[_Write]:
@@ -126,7 +130,7 @@ class Table:
                 found.add(_Write(int(match[2]), unquote(match[3])))
         return sorted(found)
 
-    def _location(self, write: _Write) -> str:
+    def _folder_of(self, write: _Write) -> str:
         return f"{self.path}/{write.entry(_DATA)}"
 
     def _folders(self, names: Collection[str] | None) -> list[str]:
@@ -140,7 +144,7 @@ class Table:
             # Rebalancing gives each date few files, yet splits a date that is too large.
             rows = rows.withColumn("event_date", F.to_date("ts")).hint("rebalance", "event_date")
         written = Observation()
-        self._save(rows.observe(written, F.count("*").alias("rows")), self._location(write))
+        self._save(rows.observe(written, F.count("*").alias("rows")), self._folder_of(write))
         self._folder.create_marker(write.entry(_MARKER))
         return Receipt(self.name, written.get["rows"], utc_now())
 
@@ -148,13 +152,11 @@ class Table:
         if self.schema is None:
             return frame
         given = {field.name: field.dataType for field in frame.schema}
-        converted = {
-            field.name: (F.col(field.name) if field.name in given else F.lit(None)).cast(
-                field.dataType
-            )
-            for field in self.schema
-            if given.get(field.name) != field.dataType
-        }
+        converted = {}
+        for field in self.schema:
+            if given.get(field.name) != field.dataType:
+                value = F.col(field.name) if field.name in given else F.lit(None)
+                converted[field.name] = value.cast(field.dataType)
         return frame.withColumns(converted).select(self.schema.names)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
@@ -183,8 +185,7 @@ class KeyedTable(Table):
 
     An update writes only the changed keys, so its cost follows the change and not the table.
     Readers pick the newest version, and once ``max_writes`` have piled up they are folded into
-    one, which bounds the versions that any key can have. Without a declared schema, the table
-    takes that of the rows it is given.
+    one, which bounds the versions that any key can have.
     """
 
     def __init__(
@@ -201,8 +202,6 @@ class KeyedTable(Table):
 
     def upsert(self, frame: DataFrame, name: str | None = None) -> Receipt:
         """Insert or replace the keys in ``frame``."""
-        if self.schema is None:
-            self.schema = frame.schema.toNullable()
         if len(self.writes()) >= self.max_writes:
             self.replace(self.read())
         return self.append(frame, name)

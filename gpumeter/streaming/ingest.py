@@ -38,13 +38,12 @@ def start_ingest(
     """
 
     def load_batch(lines: DataFrame, _number: int) -> None:
-        with (
-            cached(lines),
-            cached(headers_of(lines)) as headers,
-            cached(unprocessed(headers, warehouse.ledger.read())) as new,
-        ):
-            if files := new.count():
-                records = records_of_lines(lines, new, files)
-                load_records(records, new.select("file_name"), warehouse, fleet)
+        with cached(lines), cached(headers_of(lines)) as headers:
+            # Counting fills the cache, so that Spark knows its size when it joins the ledger.
+            files = headers.count()
+            with cached(unprocessed(headers, warehouse.ledger.read())) as new:
+                if not new.isEmpty():
+                    records = records_of_lines(lines, new, files)
+                    load_records(records, new.select("file_name"), warehouse, fleet)
 
     return start_batches(landing.stream(max_files), load_batch, checkpoint, every)

@@ -42,6 +42,7 @@ def test_each_stage_runs_alone(spark, tmp_path, run):
 
     run("report --warehouse @warehouse --output @report --job-types Training")
     assert rows_of(Table(spark, f"{tmp_path}/report/nodes").read(), "node_id") == [("2",)]
+    assert "billing: merged 2 loads" in run("refresh --warehouse @warehouse --output @live")
     assert "billing_history" in run("tables --warehouse @warehouse")
     assert run("superseded --warehouse @warehouse") == ""
 

@@ -13,14 +13,18 @@ from gpumeter.operators.facts import enrich
 from gpumeter.operators.filters import UsageFilter
 from gpumeter.operators.timeseries import ENRICHED_PERIOD_METRICS, usage_by_period
 from gpumeter.plans import aggregation, dimensions, incremental
+from gpumeter.plans.audit import audit_datasets
+from gpumeter.plans.ingest import ingest
 from gpumeter.plans.metering import run_metering
-from gpumeter.plans.report import report_datasets
+from gpumeter.plans.report import chart_datasets, report_datasets
+from gpumeter.queries.catalog import statement_of
 from gpumeter.runtime import frame_of
 from gpumeter.sources.dataset import TABLES, Dataset
+from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.tables import Table
 from gpumeter.sources.warehouse import Warehouse
 from tests.builders import MONDAY, at, awkward_samples, facts, land, line, rows_of, sample, samples
-from tests.compare import assert_same
+from tests.compare import assert_same, run_sql
 
 
 def test_exports_equal_the_rollups_computed_directly(spark, awkward_data, tmp_path):
@@ -100,6 +104,31 @@ def test_report_datasets_equal_the_filtered_rollups(spark, awkward_data):
         assert_same(dataset, direct[name])
 
 
+def test_charts_from_the_shared_summary_equal_their_statements(spark, awkward_data):
+    charts = chart_datasets(Dataset(spark, awkward_data).facts())
+    assert len(charts) == 14
+    for name, chart in charts.items():
+        assert_same(chart, run_sql(statement_of(name), awkward_data))
+
+
+def test_an_audit_finds_gaps_rejects_repeats_and_unlogged_facts(spark, tmp_path):
+    # A made-up file with one repeated line, a missing minute and a deliberately corrupted reading.
+    land(tmp_path / "landing", "a.csv", line(), line(), line(minute=2), line(usage="N/A"))
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    ingest(LandingFolder(spark, f"{tmp_path}/landing"), warehouse)
+    warehouse.fact_table.append(facts(spark, [sample(job=8, node=9, file="stray.csv")]))
+
+    found = audit_datasets(warehouse, Tariff(120, cluster_overhead_rate=0))
+    assert rows_of(found["volumes"], "samples", "files") == [(4, 2)]
+    slots = rows_of(found["completeness"], "node_id", "observed_slots", "expected_slots")
+    assert slots == [("1", 2, 3), ("9", 1, 1)]
+    assert rows_of(found["rejections"]) == [("usage_percent", 1, 1, 1, 0)]
+    assert rows_of(found["refunds"], "job_id", "refund") == [("1", 1.0)]
+    assert rows_of(found["ledger_faults"], "file_name", "finding") == [("stray.csv", "unlogged")]
+    orphans = rows_of(found["dimensions"], "dimension", "orphan_keys")
+    assert orphans == [("jobs_dim", 1), ("nodes_dim", 1)]
+
+
 def test_dimension_jobs_change_nothing_the_second_time(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     seen = samples(spark, [sample(job=1, node=4), sample(job=None, node=None)])
@@ -132,15 +161,45 @@ def test_dimension_jobs_change_nothing_the_second_time(spark, tmp_path):
         (incremental.JobRuns, job_runs),
     ],
 )
-def test_merged_loads_equal_a_full_recompute_even_if_repeated(spark, tmp_path, stored, recompute):
+def test_merged_loads_equal_a_full_recompute_even_if_folded_and_repeated(
+    spark, tmp_path, stored, recompute
+):
     rows = awkward_samples()
     loads = {"first": rows[:150], "none": [], "second": rows[150:]}
     rollup = stored(spark, str(tmp_path))
+    rollup.max_loads = 2
     for name in [*loads, "first"]:
         rollup.merge(facts(spark, loads[name]), name)
     assert rows_of(rollup.read()) == rows_of(recompute(facts(spark, rows)))
 
 
+def test_a_stopped_merge_counts_only_once_it_is_repeated(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise ConnectionError("the application died")
+
+    bills = incremental.RunningBills(spark, str(tmp_path))
+    bills.max_loads = 1
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(bills.result, "upsert", crash)
+        bills.merge(facts(spark, [sample()] * 2), "stopped")
+    bills.merge(facts(spark, [sample()]), "other")
+    assert rows_of(bills.read(), "duration_seconds") == [(60,)]
+    bills.merge(facts(spark, [sample()] * 2), "stopped")
+    assert rows_of(bills.read(), "duration_seconds") == [(180,)]
+
+
+def test_a_refresh_takes_each_finished_load_once(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    bills = incremental.RunningBills(spark, f"{tmp_path}/bills")
+    warehouse.fact_table.append(facts(spark, [sample(job=9), sample(job=10)]), "first")
+    assert bills.refresh(warehouse) == ["first"]
+    warehouse.fact_table.append(facts(spark, [sample(job=9)]), "load-without-ledger-entry")
+    warehouse.fact_table.append(facts(spark, [sample(job=10, usage=90.0)]), "second")
+    assert bills.refresh(warehouse) == ["second"]
+    assert bills.refresh(warehouse) == []
+    assert rows_of(bills.read()) == rows_of(bill_jobs(warehouse.facts()))
+
+
 def test_a_merge_writes_only_the_hours_it_touches(spark, tmp_path):
     usage = incremental.HourlyUsage(spark, str(tmp_path))
     usage.merge(facts(spark, [sample(ts=at(hours=hour)) for hour in range(5)]), "early")

@@ -63,6 +63,8 @@ def test_a_large_file_is_split_and_reads_as_it_was_written(
         {title: "".join(rng.choices('ab ,"ü\\', k=rng.randrange(6))) for title in titles}
         for _ in range(3000)
     ]
+    repeated_header = dict(zip(titles, titles), note="note")
+    records[1] = records[2000] = repeated_header
     records.append(dict.fromkeys(titles, 'long, "quoted" ' * 3000))
     content = io.StringIO()
     writer = csv.DictWriter(content, ["note", *reversed(titles)])
@@ -74,5 +76,5 @@ def test_a_large_file_is_split_and_reads_as_it_was_written(
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     read = LandingFolder(session, str(tmp_path), max_whole_bytes=1000).listing().records()
     assert rows_of(read.drop("file_name").fillna("")) == sorted(
-        tuple(record.values()) for record in records
+        tuple(record[title] for title in titles) for record in records
     )
