@@ -21,11 +21,22 @@ from gpumeter.plans.invoicing import Invoices
 from gpumeter.plans.metering import current_run_id, run_metering
 from gpumeter.plans.report import chart_datasets, publish_report, report_datasets
 from gpumeter.queries.catalog import QUERIES
+from gpumeter.runtime import frame_of
+from gpumeter.schemas import NODE
 from gpumeter.session import get_session
 from gpumeter.sources.exports import CsvExport
 from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.warehouse import Warehouse, table_stats
+from gpumeter.streaming.base import stream_samples
+from gpumeter.streaming.billing import FleetKpiStream, JobBillingStream
+from gpumeter.streaming.dedup import DedupStream
 from gpumeter.streaming.ingest import start_ingest
+from gpumeter.streaming.usage import (
+    ClusterUtilizationStream,
+    DeviceStatusStream,
+    HourlyUsageStream,
+    JobRunStream,
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -64,6 +75,8 @@ def build_parser() -> ArgumentParser:
     command("audit", _audit, "--warehouse", "--output", Tariff)
     command("tables", _tables, "--warehouse")
     command("superseded", _superseded, "--warehouse")
+    stream = command("stream", _stream, "--samples", "--output", "--every", "--clusters", *billing)
+    stream.add_argument("job", choices=sorted(_STREAMS))
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
@@ -77,6 +90,7 @@ def _month(value: str) -> date:
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder where collectors drop CSV files"},
+    "--samples": {"required": True, "help": "folder where Parquet files of samples arrive"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--exports": {"required": True, "help": "folder for the CSV exports"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
@@ -84,6 +98,7 @@ _OPTIONS = {
     "--every": {"help": "trigger interval, such as '1 minute'; without it, catch up and stop"},
     "--run-id": {"type": int, "help": "names the run in the history; default: the current hour"},
     "--owners": {"help": "Parquet table of job_id and the user_id that pays for it"},
+    "--clusters": {"help": "Parquet table of node_id, node_name and cluster_name"},
     "--month": {"type": _month, "metavar": "YYYY-MM", "help": "default: every month"},
     "--first-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--last-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -114,6 +129,10 @@ def _owners(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return spark.read.parquet(args.owners) if args.owners else None
 
 
+def _nodes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.parquet(args.clusters) if args.clusters else frame_of(spark, [], NODE)
+
+
 def _show_exports(spark: SparkSession, exports: Mapping[str, CsvExport]) -> None:
     summarize_exports(spark, exports).show(truncate=False)
     for name, export in exports.items():
@@ -155,6 +174,27 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     start_ingest(landing, warehouse, args.checkpoint, args.every, fleet).awaitTermination()
 
 
+_STREAMS = {
+    "hourly-usage": lambda spark, args: HourlyUsageStream(spark, args.output),
+    "job-runs": lambda spark, args: JobRunStream(spark, args.output),
+    "device-status": lambda spark, args: DeviceStatusStream(spark, args.output),
+    "dedup": lambda spark, args: DedupStream(spark, args.output),
+    "fleet-kpis": lambda spark, args: FleetKpiStream(spark, args.output, _settings(Tariff, args)),
+    "job-billing": lambda spark, args: JobBillingStream(
+        spark, args.output, _settings(Tariff, args), _owners(spark, args)
+    ),
+    "cluster-utilization": lambda spark, args: ClusterUtilizationStream(
+        spark, args.output, _nodes(spark, args)
+    ),
+}
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table current from a stream of typed samples."""
+    job = _STREAMS[args.job](spark, args)
+    job.start(stream_samples(spark, args.samples), args.every).awaitTermination()
+
+
 def _aggregate(spark: SparkSession, args: Namespace) -> None:
     """Recompute, keep and export usage and bills."""
     warehouse = Warehouse(spark, args.warehouse)

@@ -24,6 +24,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def utc(value: datetime) -> Column:
     """A zoneless UTC literal. A value without a zone is taken to be UTC already."""
@@ -78,6 +80,11 @@ def minute_bit(minute: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), minute)
 
 
+def day_name(ts: Column) -> Column:
+    """The English name of a time's weekday. A lookup is cheaper than ``date_format``."""
+    return F.lit(list(DAY_NAMES))[F.weekday(ts)]
+
+
 def month_of(ts: Column) -> Column:
     """The first day of the month that holds a time."""
     return F.trunc(F.to_date(ts), "month")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet, WorkloadRules
 from gpumeter.functions.numeric import finite
+from gpumeter.functions.periods import day_name
 from gpumeter.functions.workload import is_work_hours, usage_category, workload_type
 from gpumeter.schemas import MEMORY, UTILIZATION
 
@@ -64,7 +65,7 @@ def enrich(facts: DataFrame, rules: WorkloadRules = WorkloadRules()) -> DataFram
             "job_type": workload_type(F.col(UTILIZATION), rules),
             "is_work_hours": is_work_hours(F.col("ts"), rules),
             "hour_of_day": F.hour("ts"),
-            "day_of_week": F.date_format(F.to_date("ts"), "EEEE"),
+            "day_of_week": day_name(F.col("ts")),
             "memory_per_utilization": finite(F.try_divide(MEMORY, UTILIZATION) * 100),
         }
     )

@@ -8,7 +8,8 @@ from gpumeter.cli import main
 from gpumeter.plans.invoicing import Invoices
 from gpumeter.sources.tables import Table
 from gpumeter.sources.warehouse import Warehouse
-from tests.builders import land, line, rows_of, write_dataset
+from gpumeter.streaming.billing import JobBillingStream
+from tests.builders import land, line, rows_of, sample, samples, write_dataset
 
 
 @pytest.fixture
@@ -53,6 +54,12 @@ def test_run_prints_where_the_exports_are(tmp_path, run):
     assert f"billing: {next((tmp_path / 'exports' / 'billing').glob('write=*'))}" in output
 
 
+def test_stream_catches_up_with_the_given_rates(spark, tmp_path, run):
+    samples(spark, [sample()] * 3).write.parquet(f"{tmp_path}/inbox")
+    run("stream job-billing --samples @inbox --output @live --gpu-hourly-rate 120")
+    assert rows_of(JobBillingStream(spark, f"{tmp_path}/live").read(), "gpu_cost") == [(3.0,)]
+
+
 def test_query_writes_its_whole_result(spark, tmp_path, run, small_data):
     run(f"query top_jobs --data {small_data} --output @top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10
