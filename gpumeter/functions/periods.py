@@ -82,7 +82,7 @@ def minute_bit(minute: Column) -> Column:
 
 def day_name(ts: Column) -> Column:
     """The English name of a time's weekday. A lookup is cheaper than ``date_format``."""
-    return F.lit(list(DAY_NAMES))[F.weekday(ts)]
+    return F.get(F.lit(list(DAY_NAMES)), F.weekday(ts))
 
 
 def month_of(ts: Column) -> Column:

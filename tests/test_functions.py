@@ -124,6 +124,11 @@ def test_period_labels_agree_with_the_calendar(spark):
         assert evaluate(spark, grain.label, TIME, starts) == [*expected[name], None]
 
 
+def test_day_names_are_spelled_out_and_null_without_a_time(spark):
+    times = [datetime(2026, 1, 5), datetime(2026, 1, 11, 23, 59), None]
+    assert evaluate(spark, periods.day_name, TIME, times) == ["Monday", "Sunday", None]
+
+
 def test_unknown_interval_is_refused():
     with pytest.raises(ValueError, match="fortnightly"):
         periods.grain("fortnightly")
