@@ -14,10 +14,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
+from gpumeter.functions.ids import NO_JOB
 from gpumeter.functions.numeric import round2
 from gpumeter.functions.periods import GRAINS, hour_start
 from gpumeter.operators.activity import RUN_GAP, merge_runs, report_runs, summarize_runs
@@ -71,11 +72,17 @@ class IncrementalRollup(ABC):
     def _store_summary(self, summaries: Table, summary: DataFrame, load: str) -> Column:
         """Store a summary and return its range of keys, as a filter that skips row groups."""
         key, seen = F.col(self.key), Observation()
+        ranged = F.when(~self._is_in_every_load(key), key)
         # As text, because Spark would read a Python datetime in the local time zone.
-        bounds = F.min(key).cast("string").alias("low"), F.max(key).cast("string").alias("high")
-        summaries.append(summary.observe(seen, *bounds), load)
+        low, high = (extreme(ranged).cast("string") for extreme in (F.min, F.max))
+        summaries.append(summary.observe(seen, low.alias("low"), high.alias("high")), load)
         key_type = summary.schema[self.key].dataType
-        return key.between(*(F.lit(seen.get[name]).cast(key_type) for name in ("low", "high")))
+        bounds = (F.lit(seen.get[name]).cast(key_type) for name in ("low", "high"))
+        return key.between(*bounds) | self._is_in_every_load(key)
+
+    def _is_in_every_load(self, key: Column) -> Column:
+        """Whether a key recurs for ever, and so would stretch each range over all history."""
+        return F.lit(False)
 
     @abstractmethod
     def _summarize(self, facts: DataFrame) -> DataFrame:
@@ -134,6 +141,9 @@ class RunningBills(IncrementalRollup):
         """The current bills."""
         return self.result.read()
 
+    def _is_in_every_load(self, key: Column) -> Column:
+        return key == NO_JOB
+
     def _summarize(self, facts: DataFrame) -> DataFrame:
         return self._fold(having(facts, self.key))
 
