@@ -2,7 +2,8 @@
 
 A load writes its facts, rejected records and new dimension rows first and its ledger entries
 last. Readers see only loads that the ledger has, so a load that stops half-way leaves nothing
-visible, and the next run finds the same files still new.
+visible, and the next run finds the same files still new. If two runs overlap, the slower one finds
+the ledger changed and fails in the same harmless way.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from gpumeter.operators.facts import to_facts
 from gpumeter.operators.records import accepted, check, rejected
 from gpumeter.runtime import cached, frame_of, run_together, union_all, utc_now
 from gpumeter.sources.landing import LandingFolder
+from gpumeter.sources.tables import Writes
 from gpumeter.sources.warehouse import LOAD_PREFIX, Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,16 +67,20 @@ def ingest(
     listing = landing.listing()
     landed = listing.names()
     loads = []
-    while batch := unprocessed(landed, warehouse.ledger.read()).take(max_files):
-        records = listing.records([row.file_name for row in batch])
-        files = frame_of(warehouse.spark, batch, landed.schema)
-        loads.append(load_records(records, files, warehouse, fleet))
+    while True:
+        logged = warehouse.ledger.writes()
+        batch = unprocessed(landed, warehouse.ledger.read(logged)).take(max_files)
+        if batch:
+            records = listing.records([row.file_name for row in batch])
+            files = frame_of(warehouse.spark, batch, landed.schema)
+            loads.append(load_records(records, files, warehouse, fleet, logged))
         if len(batch) < max_files:
-            break
-    return loads
+            return loads
 
 
-def load_records(records: DataFrame, files: DataFrame, warehouse: Warehouse, fleet: Fleet) -> Load:
+def load_records(
+    records: DataFrame, files: DataFrame, warehouse: Warehouse, fleet: Fleet, logged: Writes
+) -> Load:
     """Store the raw records of some files as one load.
 
     Args:
@@ -82,6 +88,7 @@ def load_records(records: DataFrame, files: DataFrame, warehouse: Warehouse, fle
         files: Their names in ``file_name``. Those without records are logged with 0 rows.
         warehouse: Where to store them.
         fleet: Sample interval and GPU memory.
+        logged: The state of the ledger in which those files were new.
     """
     name = f"{LOAD_PREFIX}{uuid.uuid4().hex}"
     now = utc_now()
@@ -100,7 +107,7 @@ def load_records(records: DataFrame, files: DataFrame, warehouse: Warehouse, fle
     entries = files.join(stored.groupBy("file_name").count(), "file_name", "left").select(
         "file_name", utc(now).alias("ingested_at"), F.zeroifnull("count").alias("records_ingested")
     )
-    ledger = warehouse.ledger.append(entries, name)
+    ledger = warehouse.ledger.append(entries, name, logged)
     warehouse.audit([facts, *others, ledger])
     load = Load(*(receipt.rows for receipt in (ledger, facts, *others)))
     log.info("finished %s: %s", name, load)

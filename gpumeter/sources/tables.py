@@ -31,10 +31,17 @@ from gpumeter.sources.files import Folder, literal_path
 # The name of a write that holds the whole table and so replaces all earlier ones.
 WHOLE_TABLE = "whole"
 
+# One state of a table: the folder of each of its writes, by name.
+Writes = dict[str, str]
+
 _DATA, _MARKER = "write=", "_committed-"
 _ENTRY = re.compile(rf"({_DATA}|{_MARKER})(\d+)-(.+)")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table after the state that a write was based on."""
+
+
 class Receipt(NamedTuple):
     """Proof of a completed write."""
 
@@ -77,11 +84,18 @@ class Table:
         self.by_date = by_date
         self._folder = Folder(spark, self.path)
 
-    def append(self, frame: DataFrame, name: str | None = None) -> Receipt:
-        """Add rows. They replace those of an earlier append with the same ``name``."""
+    def append(
+        self, frame: DataFrame, name: str | None = None, based_on: Writes | None = None
+    ) -> Receipt:
+        """Add rows. They replace those of an earlier append with the same ``name``.
+
+        Raises:
+            ConcurrentWriteError: If ``based_on`` is given and the table's :meth:`writes` differ
+                from it by the time the rows are stored. The rows then do not count.
+        """
         if name in ("", WHOLE_TABLE):
             raise ValueError(f"{name!r} cannot name an append")
-        return self._write(frame, name)
+        return self._write(frame, name, based_on)
 
     def replace(self, frame: DataFrame) -> Receipt:
         """Make ``frame`` the whole table. It may be derived from the table itself."""
@@ -95,9 +109,9 @@ class Table:
         """
         return self._scan(self._folders(names)).drop("write")
 
-    def writes(self) -> dict[str, str]:
+    def writes(self) -> Writes:
         """The name and folder of each write that makes up the table, newest first."""
-        current: dict[str, str] = {}
+        current: Writes = {}
         for write in reversed(self._listed(_MARKER)):
             current.setdefault(write.name, self._folder_of(write))
             if write.name == WHOLE_TABLE:
@@ -136,7 +150,7 @@ class Table:
     def _folders(self, names: Collection[str] | None) -> list[str]:
         return [path for name, path in self.writes().items() if names is None or name in names]
 
-    def _write(self, frame: DataFrame, name: str | None) -> Receipt:
+    def _write(self, frame: DataFrame, name: str | None, based_on: Writes | None = None) -> Receipt:
         number = max((write.number for write in self._listed(_DATA, _MARKER)), default=0) + 1
         write = _Write(number, name or f"append{number}")
         rows = self._conform(frame)
@@ -145,6 +159,8 @@ class Table:
             rows = rows.withColumn("event_date", F.to_date("ts")).hint("rebalance", "event_date")
         written = Observation()
         self._save(rows.observe(written, F.count("*").alias("rows")), self._folder_of(write))
+        if based_on is not None and self.writes() != based_on:
+            raise ConcurrentWriteError(f"another job has written to {self.path} in the meantime")
         self._folder.create_marker(write.entry(_MARKER))
         return Receipt(self.name, written.get["rows"], utc_now())
 

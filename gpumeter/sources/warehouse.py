@@ -71,7 +71,8 @@ class Warehouse:
 
     def tables(self) -> dict[str, Table]:
         """The tables that have been written to, by name."""
-        declared = {table.name: table for table in vars(self).values() if isinstance(table, Table)}
+        loaded = (self.fact_table, self.quarantine_table, self.nodes, self.jobs)
+        declared = {table.name: table for table in (*loaded, self.ledger, self.audit_log)}
         found = (
             declared.get(name) or Table(self.spark, f"{self.root}/{name}")
             for name in Folder(self.spark, self.root).entries()

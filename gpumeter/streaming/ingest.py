@@ -41,9 +41,10 @@ def start_ingest(
         with cached(lines), cached(headers_of(lines)) as headers:
             # Counting fills the cache, so that Spark knows its size when it joins the ledger.
             files = headers.count()
-            with cached(unprocessed(headers, warehouse.ledger.read())) as new:
+            logged = warehouse.ledger.writes()
+            with cached(unprocessed(headers, warehouse.ledger.read(logged))) as new:
                 if not new.isEmpty():
                     records = records_of_lines(lines, new, files)
-                    load_records(records, new.select("file_name"), warehouse, fleet)
+                    load_records(records, new.select("file_name"), warehouse, fleet, logged)
 
     return start_batches(landing.stream(max_files), load_batch, checkpoint, every)

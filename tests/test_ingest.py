@@ -13,6 +13,7 @@ from gpumeter.plans.ingest import Load, account_for_files, adopt, ingest
 from gpumeter.runtime import frame_of
 from gpumeter.sources.dataset import TABLES
 from gpumeter.sources.landing import LandingFolder
+from gpumeter.sources.tables import ConcurrentWriteError
 from gpumeter.sources.warehouse import Warehouse
 from gpumeter.streaming.ingest import start_ingest
 from tests.builders import MONDAY, land, line, rows_of
@@ -95,6 +96,21 @@ def test_a_stopped_run_stays_invisible_and_the_next_one_completes_it(
     assert abandoned == ["quarantine", "usage_fact"]
 
 
+def test_a_run_that_another_overtakes_fails_instead_of_billing_twice(
+    spark, landing, warehouse, monkeypatch
+):
+    store_facts = warehouse.fact_table.append
+
+    def store_facts_slowly(*args):
+        ingest(landing, Warehouse(spark, warehouse.root))
+        return store_facts(*args)
+
+    monkeypatch.setattr(warehouse.fact_table, "append", store_facts_slowly)
+    with pytest.raises(ConcurrentWriteError):
+        ingest(landing, warehouse)
+    assert rows_of(account_for_files(warehouse)) == ACCOUNTS
+
+
 def test_an_unreadable_ledger_fails_the_run(landing, warehouse):
     ingest(landing, warehouse)
     for part in Path(warehouse.ledger.path).rglob("*.parquet"):
