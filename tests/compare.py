@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gpumeter.runtime import run_together
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement over views of the tables in a folder."""
@@ -19,6 +23,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that last-bit differences in doubles are unlikely to disturb."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -32,12 +40,20 @@ def _close(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows, in any row order."""
-    ours = actual.toArrow()
-    theirs = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    ours, theirs = _as_table(actual), _as_table(expected)
     assert ours.column_names == theirs.column_names, (ours.column_names, theirs.column_names)
     assert ours.schema.types == theirs.schema.types, (ours.schema.types, theirs.schema.types)
     assert ours.num_rows == theirs.num_rows, f"{ours.num_rows} rows, expected {theirs.num_rows}"
     for row, wanted in zip(_sorted_rows(ours), _sorted_rows(theirs)):
         assert row == wanted or all(map(_close, row, wanted)), f"{row} is not {wanted}"
+
+
+def assert_all_same(
+    actual: Mapping[str, DataFrame], expected: Mapping[str, DataFrame | pa.Table]
+) -> None:
+    """Require the same names, and :func:`assert_same` for the results under each."""
+    assert actual.keys() == expected.keys()
+    spark = next(iter(actual.values())).sparkSession
+    run_together(spark, [partial(assert_same, actual[name], expected[name]) for name in actual])

@@ -11,9 +11,6 @@ from pyspark.sql import SparkSession
 
 from tests.builders import awkward_tables, write_dataset
 
-# Tests run thousands of tiny plans, which never repay the JVM's optimizing compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,7 +20,6 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

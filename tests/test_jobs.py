@@ -24,7 +24,7 @@ from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.tables import Table
 from gpumeter.sources.warehouse import Warehouse
 from tests.builders import MONDAY, at, awkward_samples, facts, land, line, rows_of, sample, samples
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_all_same, run_sql
 
 
 def test_exports_equal_the_rollups_computed_directly(spark, awkward_data, tmp_path):
@@ -38,9 +38,7 @@ def test_exports_equal_the_rollups_computed_directly(spark, awkward_data, tmp_pa
         "job_usage": rollups.usage_by_job(history),
         "billing": bill_jobs(history, owners={5: "ada"}),
     }
-    assert exports.keys() == direct.keys()
-    for name, export in exports.items():
-        assert_same(export.read(), direct[name])
+    assert_all_same({name: export.read() for name, export in exports.items()}, direct)
 
 
 def test_nothing_is_written_without_facts(spark, tmp_path):
@@ -99,16 +97,13 @@ def test_report_datasets_equal_the_filtered_rollups(spark, awkward_data):
         "billing": bill_jobs(kept, extra=["job_type"]),
         "job_persistence": rollups.job_lifespans(kept),
     }
-    assert datasets.keys() == direct.keys()
-    for name, dataset in datasets.items():
-        assert_same(dataset, direct[name])
+    assert_all_same(datasets, direct)
 
 
 def test_charts_from_the_shared_summary_equal_their_statements(spark, awkward_data):
     charts = chart_datasets(Dataset(spark, awkward_data).facts())
     assert len(charts) == 14
-    for name, chart in charts.items():
-        assert_same(chart, run_sql(statement_of(name), awkward_data))
+    assert_all_same(charts, {name: run_sql(statement_of(name), awkward_data) for name in charts})
 
 
 def test_an_audit_finds_gaps_rejects_repeats_and_unlogged_facts(spark, tmp_path):

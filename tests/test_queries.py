@@ -5,30 +5,38 @@ from __future__ import annotations
 import pytest
 
 from gpumeter.queries.catalog import QUERIES, statement_of
+from tests.background import run_ahead
 from tests.compare import assert_same, run_sql
 
 STATED = sorted(name for name in QUERIES if statement_of(name))
 UNSTATED = sorted(QUERIES.keys() - set(STATED))
 
+DATASETS = ["small_data", "awkward_data", "empty_data"]
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_list")
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module")
+def outcome(request):
+    yield from run_ahead(request, QUERIES, DATASETS)
+
+
+@pytest.mark.parametrize("data", DATASETS)
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same(QUERIES[name](spark, data_dir), run_sql(statement_of(name), data_dir))
+def test_query_agrees_with_its_statement(outcome, name, data):
+    _, rows, data_dir = outcome(name, data)
+    assert_same(rows, run_sql(statement_of(name), data_dir))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_query_keeps_its_columns_without_input(spark, awkward_data, empty_data, name):
-    full, empty = QUERIES[name](spark, awkward_data), QUERIES[name](spark, empty_data)
-    assert empty.toArrow().schema.types == full.toArrow().schema.types
+def test_query_keeps_its_columns_without_input(outcome, name):
+    small, awkward, empty = (outcome(name, data).rows.schema.types for data in DATASETS)
+    assert small == awkward == empty
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_plan_has_no_cross_join_python_function_or_gathered_group(spark, empty_data, capsys, name):
-    QUERIES[name](spark, empty_data).explain()
+def test_plan_has_no_cross_join_python_function_or_gathered_group(outcome, capsys, name):
+    outcome(name, "small_data").frame.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
