@@ -2,8 +2,9 @@
 
 What is normal depends on the work: 3% utilization is fine for an idle GPU and a stall for one in
 a training job. So each GPU's hourly means are compared with those of all hours under jobs of the
-same dominant type. Median and interquartile range describe normal, because the anomalies
-themselves would inflate a mean and standard deviation.
+same dominant type. GPUs without a job are a type of their own, since even an idle job holds memory.
+Median and interquartile range describe normal, because the anomalies themselves would inflate a
+mean and standard deviation.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gpumeter.functions.ids import is_real_job
 from gpumeter.operators.distributions import QUARTILES
 from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import measures_for, metric_columns, rollup
@@ -23,6 +25,9 @@ from gpumeter.runtime import frame_of, run_together
 from gpumeter.schemas import DEVICE, DOUBLE, TEXT, layout
 from gpumeter.sources.scratch import materialize
 
+# The type of the hours in which a GPU had no job.
+UNASSIGNED = "Unassigned"
+
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_PER_SIGMA = 1.349
 
@@ -82,8 +87,10 @@ def _hourly_means(enriched: DataFrame, min_samples: int) -> DataFrame:
         condense_hourly(having(enriched, *keys, "ts"), keys, measures_for([*means, "job_type"])),
         "device-job-summary",
     )
+    kind = F.when(is_real_job(F.col("job_id")), F.col("job_type")).otherwise(UNASSIGNED)
+    typed = rollup(summary, ["job_id"], ["job_type"]).withColumn("job_type", kind)
     # Stored, because Spark splits a hot job's side of a join only if the other is no aggregate.
-    job_types = materialize(rollup(summary, ["job_id"], ["job_type"]), "job-types")
+    job_types = materialize(typed, "job-types")
     return (
         summary.where(F.least("util_sum.n", "memory_sum.n") >= max(min_samples, 1))
         .join(job_types, "job_id")

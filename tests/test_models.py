@@ -144,3 +144,14 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
         (5, at(hours=4), "Training", "high_memory"),
         (8, at(hours=1), "Training", "low_utilization,low_memory"),
     ]
+
+
+def test_gpus_without_a_job_do_not_set_the_norm_for_idle_jobs(spark):
+    memory_mb = {node: (0, 300) for node in range(8)} | {8: (5, 4000), 9: (6, 4000), 10: (0, 4000)}
+    rows = [
+        sample(job=job, node=node, ts=at(minutes=minute), usage=1.0, mb=mb)
+        for node, (job, mb) in memory_mb.items()
+        for minute in range(10)
+    ]
+    flagged = anomalies.device_anomalies(enriched(spark, rows))
+    assert rows_of(flagged, "node_id", "job_type", "finding") == [(10, "Unassigned", "high_memory")]
