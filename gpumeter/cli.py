@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
@@ -78,7 +78,9 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream, "--samples", "--output", "--every", "--clusters", *billing)
     stream.add_argument("job", choices=sorted(_STREAMS))
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {QUERIES[name].__doc__}" for name in sorted(QUERIES))
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see the list below")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--output", help="new folder for the result; default: show some rows")
     return parser

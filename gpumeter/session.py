@@ -21,8 +21,13 @@ _DEFAULTS = {
 
 
 def get_session(app_name: str = "gpumeter") -> SparkSession:
-    """Get or start a session without the web UI, adding the settings that a deployment omits."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    """Get or start a session without the web UI, and :func:`tune` it."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False)
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those of the recommended settings that its deployment leaves unset."""
     defaults = {**_DEFAULTS, LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:

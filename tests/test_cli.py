@@ -6,6 +6,7 @@ import pytest
 
 from gpumeter.cli import main
 from gpumeter.plans.invoicing import Invoices
+from gpumeter.queries.catalog import QUERIES
 from gpumeter.sources.tables import Table
 from gpumeter.sources.warehouse import Warehouse
 from gpumeter.streaming.billing import JobBillingStream
@@ -63,3 +64,11 @@ def test_stream_catches_up_with_the_given_rates(spark, tmp_path, run):
 def test_query_writes_its_whole_result(spark, tmp_path, run, small_data):
     run(f"query top_jobs --data {small_data} --output @top")
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10
+
+
+def test_query_help_says_what_every_query_does(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    listed = capsys.readouterr().out
+    for name, query in QUERIES.items():
+        assert query.__doc__ and f"{name}\n    {query.__doc__}" in listed

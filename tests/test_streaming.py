@@ -16,6 +16,7 @@ from gpumeter.operators.billing import bill_jobs
 from gpumeter.operators.kpis import fleet_kpis
 from gpumeter.operators.timeseries import usage_by_period
 from gpumeter.runtime import frame_of
+from gpumeter.session import LISTING_TASKS, tune
 from gpumeter.sources.dataset import TABLES
 from gpumeter.streaming import billing, dedup, usage
 from gpumeter.streaming.base import stream_samples
@@ -68,6 +69,15 @@ def test_stream_equals_batch_to_the_bit(spark, tmp_path, job, batch):
     assert rows_of(streamed) == rows_of(batch(enriched(spark, ROWS)))
 
 
+def test_a_tuned_session_keeps_given_settings_and_resumes_from_rocksdb(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(LISTING_TASKS, 3)
+    assert tune(session).conf.get(LISTING_TASKS) == "3"
+    bills = run_with_a_crash(lambda: billing.JobBillingStream(session, str(tmp_path)))
+    assert rows_of(bills) == rows_of(bill_jobs(enriched(spark, ROWS)))
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog"))
+
+
 def test_dedup_passes_each_sample_once(spark, tmp_path):
     passed = rows_of(run_with_a_crash(lambda: dedup.DedupStream(spark, str(tmp_path))))
     distinct = {(*row[:4], finite(row[4]), row[5]) for row in ROWS if row[3] is not None}
