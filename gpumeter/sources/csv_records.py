@@ -63,7 +63,7 @@ def records_of_lines(lines: DataFrame, headers: DataFrame, files: int) -> DataFr
     Args:
         lines: The result of :func:`as_lines`.
         headers: Its :func:`headers_of`. Lines of files that are missing here are skipped.
-        files: The number of rows in ``headers``.
+        files: The number of rows in ``headers``, or an upper bound of it.
     """
     headed = join_skewed(lines, headers, "file", files)
     equals_header = F.xxhash64("line") == F.col("header")

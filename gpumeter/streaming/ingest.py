@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gpumeter.config import Fleet
 from gpumeter.plans.ingest import MAX_FILES_PER_LOAD, load_records, unprocessed
-from gpumeter.runtime import cached
+from gpumeter.runtime import cached, union_all
 from gpumeter.sources.csv_records import headers_of, records_of_lines
 from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.warehouse import Warehouse
@@ -25,8 +26,7 @@ def start_ingest(
     """Load files as they land, with the same rules and tables as the batch ingest.
 
     The checkpoint only saves work. It is the ledger that decides whether a file is new, so a
-    replayed batch, a lost checkpoint or a switch from batch ingest loads nothing twice. A file of
-    zero bytes has no line to stream and gets no ledger entry.
+    replayed batch, a lost checkpoint or a switch from batch ingest loads nothing twice.
 
     Args:
         landing: The folder to watch.
@@ -38,13 +38,19 @@ def start_ingest(
     """
 
     def load_batch(lines: DataFrame, _number: int) -> None:
-        with cached(lines), cached(headers_of(lines)) as headers:
+        with cached(lines), cached(_files_of(lines, landing)) as arrived:
             # Counting fills the cache, so that Spark knows its size when it joins the ledger.
-            files = headers.count()
+            count = arrived.count()
             logged = warehouse.ledger.writes()
-            with cached(unprocessed(headers, warehouse.ledger.read(logged))) as new:
+            with cached(unprocessed(arrived, warehouse.ledger.read(logged))) as new:
                 if not new.isEmpty():
-                    records = records_of_lines(lines, new, files)
+                    records = records_of_lines(lines, new, count)
                     load_records(records, new.select("file_name"), warehouse, fleet, logged)
 
     return start_batches(landing.stream(max_files), load_batch, checkpoint, every)
+
+
+def _files_of(lines: DataFrame, landing: LandingFolder) -> DataFrame:
+    """A batch's files with their headers, and the empty files, which have no line to stream."""
+    empty = landing.listing().sizes().where(F.col("size_bytes") == 0)
+    return union_all([headers_of(lines), empty.select("file_name")])

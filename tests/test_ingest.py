@@ -133,8 +133,11 @@ def test_stream_survives_a_crash_an_old_file_and_a_lost_checkpoint(
     land(folder, "sub/ignored.csv", line())
     os.utime(land(folder, "back fill.csv", "7,0,5,1,0,1", header=REORDERED), (0, 0))
     catch_up("first")
-    catch_up("second")
+    (folder / "nothing.csv").touch()
+    catch_up("first")
+    expected = sorted([*ACCOUNTS, ("back fill.csv", 1, 1, 1, 0), ("nothing.csv", 1, 0, 0, 0)])
+    assert rows_of(account_for_files(warehouse)) == expected
 
-    expected = [ACCOUNTS[0], ("back fill.csv", 1, 1, 1, 0), ACCOUNTS[2]]
+    catch_up("second")
     assert rows_of(account_for_files(warehouse)) == expected
     assert rows_of(warehouse.jobs.read(), "job_id") == [("1",), ("7",)]
