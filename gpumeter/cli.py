@@ -26,6 +26,7 @@ from gpumeter.schemas import NODE
 from gpumeter.session import get_session
 from gpumeter.sources.exports import CsvExport
 from gpumeter.sources.landing import LandingFolder
+from gpumeter.sources.tables import Table
 from gpumeter.sources.warehouse import Warehouse, table_stats
 from gpumeter.streaming.base import stream_samples
 from gpumeter.streaming.billing import FleetKpiStream, JobBillingStream
@@ -68,13 +69,13 @@ def build_parser() -> ArgumentParser:
     command("ingest", _ingest, "--landing", "--warehouse", Fleet)
     command("watch", _watch, "--landing", "--warehouse", "--checkpoint", "--every", Fleet)
     command("aggregate", _aggregate, "--warehouse", "--exports", "--run-id", *billing)
-    command("refresh", _refresh, "--warehouse", "--output", Tariff)
+    command("refresh", _refresh, "--warehouse", "--output", *billing)
     command("invoice", _invoice, "--warehouse", "--output", "--month", *billing)
     command("report", _report, "--warehouse", "--output", *filters, Tariff, WorkloadRules)
     command("charts", _charts, "--warehouse", "--output", *filters, Tariff, WorkloadRules)
     command("audit", _audit, "--warehouse", "--output", Tariff)
     command("tables", _tables, "--warehouse")
-    command("superseded", _superseded, "--warehouse")
+    command("superseded", _superseded, "--warehouse", "--also")
     stream = command("stream", _stream, "--samples", "--output", "--every", "--clusters", *billing)
     stream.add_argument("job", choices=sorted(_STREAMS))
     query = command("query", _query)
@@ -101,6 +102,7 @@ _OPTIONS = {
     "--run-id": {"type": int, "help": "names the run in the history; default: the current hour"},
     "--owners": {"help": "Parquet table of job_id and the user_id that pays for it"},
     "--clusters": {"help": "Parquet table of node_id, node_name and cluster_name"},
+    "--also": {"nargs": "*", "default": [], "help": "folders of exports and other tables"},
     "--month": {"type": _month, "metavar": "YYYY-MM", "help": "default: every month"},
     "--first-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--last-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -209,8 +211,9 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new loads into the stored hourly usage and bills, without rereading old facts."""
     warehouse = Warehouse(spark, args.warehouse)
+    tariff, owners = _settings(Tariff, args), _owners(spark, args)
     usage = HourlyUsage(spark, f"{args.output}/hourly_usage")
-    bills = RunningBills(spark, f"{args.output}/billing", _settings(Tariff, args))
+    bills = RunningBills(spark, f"{args.output}/billing", tariff, owners)
     for rollup in (usage, bills):
         print(f"{rollup.folder}: merged {len(rollup.refresh(warehouse))} loads")
 
@@ -249,9 +252,10 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the warehouse folders that no reader needs any more."""
-    for folder in Warehouse(spark, args.warehouse).superseded():
-        print(folder)
+    """List the folders of replaced and abandoned writes, which no new reader will open."""
+    for store in (Warehouse(spark, args.warehouse), *(Table(spark, path) for path in args.also)):
+        for folder in store.superseded():
+            print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

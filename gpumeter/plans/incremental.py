@@ -22,7 +22,7 @@ from gpumeter.functions.ids import NO_JOB
 from gpumeter.functions.numeric import round2
 from gpumeter.functions.periods import GRAINS, hour_start
 from gpumeter.operators.activity import RUN_GAP, merge_runs, report_runs, summarize_runs
-from gpumeter.operators.billing import BILL_MEASURES, bill_jobs
+from gpumeter.operators.billing import BILL_MEASURES, Owners, bill_jobs
 from gpumeter.operators.facts import having
 from gpumeter.operators.keyed import label_changes
 from gpumeter.operators.metrics import measures_for
@@ -129,13 +129,19 @@ class HourlyUsage(IncrementalRollup):
 
 
 class RunningBills(IncrementalRollup):
-    """Every job's bill so far. Sums are merged, never costs, because overage is not linear."""
+    """Every job's bill so far. Sums are merged, never costs, because overage is not linear.
+
+    A bill keeps the tariff and owner of the last merge that touched its job.
+    """
 
     key = "job_id"
 
-    def __init__(self, spark: SparkSession, folder: str, tariff: Tariff = Tariff()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tariff: Tariff = Tariff(), owners: Owners = None
+    ) -> None:
         super().__init__(spark, folder)
         self.tariff = tariff
+        self.owners = owners
 
     def read(self) -> DataFrame:
         """The current bills."""
@@ -151,7 +157,7 @@ class RunningBills(IncrementalRollup):
         return condense(summaries, [self.key], BILL_MEASURES)
 
     def _finish(self, summaries: DataFrame) -> DataFrame:
-        return bill_jobs(summaries, self.tariff)
+        return bill_jobs(summaries, self.tariff, self.owners)
 
 
 class JobRuns(IncrementalRollup):

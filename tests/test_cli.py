@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gpumeter.cli import main
+from gpumeter.plans.incremental import RunningBills
 from gpumeter.plans.invoicing import Invoices
 from gpumeter.queries.catalog import QUERIES
 from gpumeter.sources.tables import Table
@@ -44,7 +45,9 @@ def test_each_stage_runs_alone(spark, tmp_path, run):
 
     run("report --warehouse @warehouse --output @report --job-types Training")
     assert rows_of(Table(spark, f"{tmp_path}/report/nodes").read(), "node_id") == [("2",)]
-    assert "billing: merged 2 loads" in run("refresh --warehouse @warehouse --output @live")
+    assert "billing: merged 2 loads" in run(f"refresh --warehouse @warehouse --output @ {pricing}")
+    running = RunningBills(spark, f"{tmp_path}/billing").read()
+    assert rows_of(running, "user_id", "total_cost") == [("ada", 2), ("unknown", 4)]
     assert "billing_history" in run("tables --warehouse @warehouse")
     assert run("superseded --warehouse @warehouse") == ""
 
@@ -55,6 +58,20 @@ def test_run_prints_where_the_exports_are(tmp_path, run):
     assert f"billing: {next((tmp_path / 'exports' / 'billing').glob('write=*'))}" in output
 
 
+def test_superseded_also_lists_replaced_writes_of_other_tables(spark, tmp_path, run):
+    report = Table(spark, f"{tmp_path}/report")
+    report.replace(spark.range(1))
+    replaced = report.location()
+    report.replace(spark.range(2))
+    assert run("superseded --warehouse @warehouse --also @report") == f"{replaced}\n"
+
+
+@pytest.mark.parametrize(("command", "table"), [("audit", "refunds"), ("charts", "cost_trend")])
+def test_an_empty_warehouse_publishes_empty_tables(spark, tmp_path, run, command, table):
+    assert table in run(f"{command} --warehouse @warehouse --output @published")
+    assert Table(spark, f"{tmp_path}/published/{table}").read().isEmpty()
+
+
 def test_stream_catches_up_with_the_given_rates(spark, tmp_path, run):
     samples(spark, [sample()] * 3).write.parquet(f"{tmp_path}/inbox")
     run("stream job-billing --samples @inbox --output @live --gpu-hourly-rate 120")
