@@ -45,7 +45,7 @@ def unprocessed(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files that the ledger has no entry for. Only the exact name matters."""
     # The ledger covers all history. Narrowing it first lets Spark scan it without a shuffle.
     known = ledger.select("file_name").join(files.select("file_name"), "file_name", "left_semi")
-    return files.join(known, "file_name", "left_anti")
+    return files.join(known.distinct(), "file_name", "left_anti")
 
 
 def ingest(
