@@ -64,6 +64,7 @@ def ingest(
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
+    landing.report_hidden_files()
     listing = landing.listing()
     landed = listing.names()
     loads = []

@@ -1,12 +1,14 @@
 """The landing folder, where collectors drop their CSV files.
 
-Sample files are the top-level names ending in ``.csv``. As everywhere in Spark, names that start
-with a dot or an underscore are hidden, so a collector can write under such a name and rename the
-file when it is complete.
+Sample files are the top-level names ending in ``.csv``. Names that start with a dot are hidden, so
+a collector can write under such a name and rename the file when it is complete. Spark also hides
+names that start with an underscore, which is less expected, so ingest reports those.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Collection
 from urllib.parse import unquote, urlsplit
 
@@ -20,6 +22,8 @@ from gpumeter.sources import csv_records
 from gpumeter.sources.files import Folder, input_files, literal_path
 from gpumeter.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Up to this size a file is read in one piece, header included. A larger one is split over tasks.
 MAX_WHOLE_FILE_BYTES = 4 << 20
 
@@ -33,6 +37,8 @@ _LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 # A file that cannot be read must fail its load, or it would be logged as loaded and empty.
 _READING = {"lineSep": "\n", "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
+_HIDDEN_BY_SPARK = re.compile(r"_[^=]*\.csv")
+
 
 class LandingFolder:
     """The sample files of one folder, as a batch or as a stream."""
@@ -49,6 +55,16 @@ class LandingFolder:
         """The files that are there now."""
         return Listing(self)
 
+    def report_hidden_files(self) -> None:
+        """Warn of sample files that go unbilled because Spark does not list their names."""
+        names = Folder(self.spark, self.path).entries()
+        if hidden := [name for name in names if _HIDDEN_BY_SPARK.fullmatch(name)]:
+            log.warning(
+                "skipping %d files such as %s; rename them to drop the leading underscore",
+                len(hidden),
+                hidden[0],
+            )
+
     def stream(self, max_files: int) -> DataFrame:
         """The lines of files as they land, at most ``max_files`` files per batch."""
         reader = self.spark.readStream.format("text")

@@ -47,6 +47,7 @@ def start_ingest(
                     records = records_of_lines(lines, new, count)
                     load_records(records, new.select("file_name"), warehouse, fleet, logged)
 
+    landing.report_hidden_files()
     return start_batches(landing.stream(max_files), load_batch, checkpoint, every)
 
 

@@ -60,6 +60,13 @@ def test_ingest_fills_every_table_and_a_second_run_writes_nothing(landing, wareh
     assert set(Path(warehouse.root).rglob("*")) == written
 
 
+def test_files_that_spark_hides_are_reported_instead_of_logged(spark, tmp_path, warehouse, caplog):
+    land(tmp_path / "hidden", "_a.csv", line())
+    land(tmp_path / "hidden", ".unfinished.csv", line())
+    assert ingest(LandingFolder(spark, f"{tmp_path}/hidden"), warehouse) == []
+    assert "skipping 1 files such as _a.csv" in caplog.text
+
+
 def test_a_backlog_is_loaded_in_parts_around_an_adopted_ledger(spark, folder, landing, warehouse):
     land(folder, "b.csv", line(job="01"), line(job="adhoc", node="3"))
     land(folder, "known.csv", line(job="9"))
