@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gpumeter.runtime import shuffle_partitions
+
 # Lookups hold a key and a few short values, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 # Over how many tasks a key's rows are spread when its lookup is too large to broadcast.
 SALTS = 64
 
+# At most this many keys are spread, so each of the others holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+
+# Fewer rows than this never keep a task busy, whatever their share.
+MIN_HOT_ROWS = 200
+
 
 def align_key(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Give a lookup's key the type it has in ``rows``, so that ids match as their text does."""
@@ -57,6 +65,52 @@ def join_skewed(
     return spread.join(copies, [key, "salt"], how).drop("salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent keys, null included, that each hold more than one task's share of rows."""
+    heaviest = (
+        rows.select(F.col(key).alias("key"))
+        .rollup("key")
+        .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .limit(MAX_HOT_KEYS + 1)
+        .collect()
+    )
+    share = heaviest[0].rows / shuffle_partitions(rows.sparkSession) if heaviest else 0
+    return [found.key for found in heaviest[1:] if found.rows > max(share, MIN_HOT_ROWS)]
+
+
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot: Sequence | None = None,
+) -> DataFrame:
+    """Join rows to a lookup of any size, dealing the rows of each hot key over all tasks.
+
+    Only the lookup rows of hot keys are copied. Finding those keys takes a pass over ``rows``,
+    which should therefore be stored or cheap to compute.
+
+    Args:
+        rows: The side in which a key may dominate.
+        lookup: Few rows per key.
+        key: The join column.
+        spread_by: Columns that tell the rows of one key apart.
+        how: ``inner`` or ``left``.
+        hot: The :func:`hot_keys`, if they are known already.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    salt, salts = f"{key}_salt", shuffle_partitions(rows.sparkSession)
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(salts))
+    spread = rows.withColumn(salt, F.when(is_hot | F.isnull(key), dealt).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return spread.join(lookup.withColumn(salt, F.explode(every_salt)), [key, salt], how).drop(salt)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Drop the rows whose keys are not ``wanted``, if that can be done without a shuffle.
 

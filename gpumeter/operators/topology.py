@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.functions.ids import is_real_job
+from gpumeter.operators.components import point_to_roots
 from gpumeter.operators.facts import having
+from gpumeter.operators.joins import join_spread
 from gpumeter.sources.scratch import materialize
 
 
@@ -14,7 +16,7 @@ def linked_node_groups(samples: DataFrame) -> DataFrame:
     """Group the nodes that chains of shared jobs link, and so must be drained or moved together.
 
     A job links each of its nodes to its smallest one, so a job on n nodes makes n - 1 links
-    instead of all pairs.
+    instead of all pairs. The nodes of a very wide job or group are spread over all tasks.
 
     Returns:
         One row per node, with its ``group_id`` (the group's smallest node id) and the group's
@@ -24,9 +26,14 @@ def linked_node_groups(samples: DataFrame) -> DataFrame:
     placements = materialize(
         having(samples, "node_id").select("node_id", real_job).distinct(), "placements"
     )
-    homes = having(placements, "job_id").groupBy("job_id").agg(F.min("node_id").alias("parent"))
-    links = placements.join(homes, "job_id").where(F.col("node_id") != F.col("parent"))
-    roots = _point_to_roots(links.select("node_id", "parent").distinct())
+    placed = having(placements, "job_id")
+    homes = placed.groupBy("job_id").agg(F.min("node_id").alias("parent"))
+    links = (
+        join_spread(placed, homes, "job_id", ["node_id"])
+        .where(F.col("node_id") != F.col("parent"))
+        .withColumnRenamed("node_id", "child")
+    )
+    roots = point_to_roots(links).withColumnRenamed("child", "node_id")
 
     # Every job lies within one group, so it is counted once, on its smallest node.
     nodes = (
@@ -41,46 +48,4 @@ def linked_node_groups(samples: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_nodes"), F.sum("jobs").alias("group_jobs")
     )
-    return members.join(groups, "group_id").select("node_id", *groups.columns)
-
-
-def _point_to_roots(links: DataFrame) -> DataFrame:
-    """Rewire links (``node_id`` to a smaller ``parent``) until each points to its group's least.
-
-    This is the alternating large-star and small-star method of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014). The links never grow in number, and a chain of n
-    nodes takes about log n passes. Each pass is stored, which keeps the plan from growing.
-    """
-    links = materialize(links, "links")
-    while True:
-        progress = Observation()
-        rewired = _small_star(_large_star(links)).observe(progress, F.count_if("moved").alias("n"))
-        links = materialize(rewired.drop("moved"), "links")
-        if not progress.get["n"]:
-            return links
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node_id").agg(F.min("parent").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Let each link skip over its parent to the lowest parent which that one has itself."""
-    above = _lowest_parents(links).withColumnRenamed("node_id", "parent")
-    return links.join(above, "parent", "left").select(
-        "node_id",
-        F.coalesce("lowest", "parent").alias("parent"),
-        F.isnotnull("lowest").alias("moved"),
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Let each node keep its lowest parent, and hand its other parents over to that one."""
-    is_kept = F.col("parent") == F.col("lowest")
-    child = F.when(is_kept, F.col("node_id")).otherwise(F.col("parent"))
-    return (
-        links.join(_lowest_parents(links), "node_id")
-        .groupBy(child.alias("child"), "lowest")
-        .agg(F.bool_or(F.col("moved") | ~is_kept).alias("moved"))
-        .withColumnsRenamed({"child": "node_id", "lowest": "parent"})
-    )
+    return join_spread(members, groups, "group_id", ["node_id"]).select("node_id", *groups.columns)

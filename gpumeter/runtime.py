@@ -22,6 +22,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session deals out the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn control data, such as file names or audit entries, into a DataFrame.
 
