@@ -6,6 +6,7 @@ This is the only module that calls into the JVM directly.
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,13 @@ class Folder:
         """Create an empty file in the folder. It must not exist yet."""
         self._fs.create(self._new_path(self._path, name), False).close()
 
+    def create_file(self, name: str, content: bytes) -> str:
+        """Write a small file, which must not exist yet, into the folder and return its URI."""
+        path = self._new_path(self._path, name)
+        with closing(self._fs.create(path, False)) as stream:
+            stream.write(content)
+        return path.toUri().toString()
+
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
