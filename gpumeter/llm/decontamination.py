@@ -47,6 +47,8 @@ class Retrieval:
     Attributes:
         passage_words: The length of the passages that are compared.
         rank: The dimensions of the latent space.
+        power_iterations: Of the randomised SVD. They sharpen the leading dimensions at the expense
+            of items that resemble no other, which must be found just as well.
         min_cosine: From which similarity a pair of passages is checked.
         fit_passages: About how many passages of the corpus join the benchmark's in fitting the
             space. Term frequencies and the search cover all of them.
@@ -56,6 +58,7 @@ class Retrieval:
 
     passage_words: int = 32
     rank: int = 192
+    power_iterations: int = 0
     min_cosine: float = 0.3
     fit_passages: int = 20_000
     index_chars: int = 500_000
@@ -260,7 +263,9 @@ def _build_index(
     scale = min(1.0, math.sqrt(len(passages.terms) / max(retrieval.fit_passages, 1)))
     fitted = items.select("text", F.lit(1.0).alias("scale"))
     fitted = fitted.union(sample.select("text", F.lit(scale)))
-    basis = randomized_svd(fitted, weights, retrieval.passage_words, retrieval.rank)
+    basis = randomized_svd(
+        fitted, weights, retrieval.passage_words, retrieval.rank, retrieval.power_iterations
+    )
 
     # Dividing by the squared length gives a copy the cosine 1, however much the space loses.
     projected = weights.vectors(passages.terms).times(basis)

@@ -141,19 +141,26 @@ def term_frequencies(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def randomized_svd(
-    texts: DataFrame, weights: TermWeights, width: int, rank: int, seed: int = 0
+    texts: DataFrame,
+    weights: TermWeights,
+    width: int,
+    rank: int,
+    power_iterations: int = 1,
+    seed: int = 0,
 ) -> np.ndarray:
     """The leading right singular vectors of the passages' matrix ``A``, as columns.
 
     This follows Halko, Martinsson and Tropp (2011). One pass sums random combinations of the
-    passages, which span most of their row space, and a second one sums the Gram matrix of ``A``
-    within that span. Only these two sums leave the executors.
+    passages, which span most of their row space, and a last one sums the Gram matrix of ``A``
+    within that span. Only such sums leave the executors.
 
     Args:
         texts: ``text``, and the ``scale`` of its passages' rows in ``A``.
         weights: Gives the passages' vectors.
         width: The words in a passage.
         rank: The most vectors to return.
+        power_iterations: Passes in between, each of which turns the span towards the leading
+            vectors and away from the others.
         seed: Of the combinations. They depend on the passages' words, not on the partitioning.
     """
     terms = len(weights.indexed)
@@ -172,12 +179,16 @@ def randomized_svd(
         mixture = (lots[:, None] * multipliers).view(np.int64) / 2.0**63
         return vectors.transposed(terms).times(mixture.astype(np.float32))
 
-    span = np.linalg.qr(_sum_over(texts, sketch, (terms, size)))[0].astype(np.float32)
+    def sharpened(block: pa.RecordBatch) -> np.ndarray:
+        _, vectors = rows_of(block)
+        return vectors.transposed(terms).times(vectors.times(span))
 
     def gram(block: pa.RecordBatch) -> np.ndarray:
         within = rows_of(block)[1].times(span)
         return within.T @ within
 
+    for step in (sketch, *[sharpened] * power_iterations):
+        span = np.linalg.qr(_sum_over(texts, step, (terms, size)))[0].astype(np.float32)
     _, directions = np.linalg.eigh(_sum_over(texts, gram, (size, size)))
     return (span @ directions[:, ::-1][:, :rank]).astype(np.float32)
 
