@@ -4,7 +4,8 @@ What is normal depends on the work: 3% utilization is fine for an idle GPU and a
 a training job. So each GPU's hourly means are compared with those of all hours under jobs of the
 same dominant type. GPUs without a job are a type of their own, since even an idle job holds memory.
 Median and interquartile range describe normal, because the anomalies themselves would inflate a
-mean and standard deviation.
+mean and standard deviation. Each reading is judged alone, and the fewer values a mean rests on, the
+further it may stray.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from gpumeter.functions.ids import is_real_job
 from gpumeter.operators.distributions import QUARTILES
 from gpumeter.operators.facts import having
+from gpumeter.operators.joins import join_spread
 from gpumeter.operators.metrics import measures_for, metric_columns, rollup
 from gpumeter.operators.quantiles import exact_quantiles
 from gpumeter.operators.summaries import condense_hourly
@@ -31,46 +33,56 @@ UNASSIGNED = "Unassigned"
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_PER_SIGMA = 1.349
 
+# A mean of this many readings is allowed twice the variance of a long one.
+_NOISY_READINGS = 10
+
 
 class _Reading(NamedTuple):
     """A scored reading. The least spread keeps a very steady workload from flagging jitter."""
 
     name: str
+    measure: str
     finding: str
     least_spread: float
 
 
-_READINGS = (_Reading("utilization", "utilization", 2.0), _Reading("memory_gb", "memory", 0.5))
+_READINGS = (
+    _Reading("utilization", "util_sum", "utilization", 2.0),
+    _Reading("memory_gb", "memory_sum", "memory", 0.5),
+)
 
+_MEANS = ("samples", "avg_utilization", "avg_memory_gb")
 
-def device_anomalies(
-    enriched: DataFrame, threshold: float = 3.5, min_samples: int = 10
-) -> DataFrame:
-    """The hours of a job on a GPU whose mean utilization or memory is far from normal.
 
-    Args:
-        enriched: Enriched facts.
-        threshold: How many robust standard deviations from the median make an anomaly.
-        min_samples: The fewest readings of each kind that an hour needs to be scored.
+def device_anomalies(enriched: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """The :func:`score_hours` in which a reading is over ``threshold`` spreads from normal.
 
-    Returns:
-        One row per flagged device, hour and job, with the observed and expected values, a signed
-        score for each, and the ``finding``, such as ``low_utilization`` or ``high_memory``.
+    Each has a ``finding``, such as ``low_utilization`` or ``high_memory``.
     """
-    hours = materialize(_hourly_means(enriched, min_samples), "device-job-hours")
+    findings = F.concat_ws(",", *(_finding(reading, threshold) for reading in _READINGS))
+    return score_hours(enriched).withColumn("finding", findings).where(F.col("finding") != "")
+
+
+def score_hours(enriched: DataFrame) -> DataFrame:
+    """One row per device, hour and job, with the observed and expected value of both readings.
+
+    Each has a signed score in robust standard deviations, which is null only if the hour lacks
+    that reading. Samples without a job id count too; those without a device or time cannot.
+    """
+    hours = materialize(_hourly_means(enriched), "device-job-hours")
     norms = run_together(
         hours.sparkSession, [partial(_normal_behaviour, hours, each) for each in _READINGS]
     )
     scored = hours
     for reading, normal in zip(_READINGS, norms, strict=True):
-        score = (F.col(f"avg_{reading.name}") - F.col("median")) / F.col("spread")
-        scored = scored.join(F.broadcast(normal), "job_type").select(
-            *scored.columns,
+        widening = F.sqrt(1 + F.try_divide(F.lit(_NOISY_READINGS), f"{reading.name}_readings"))
+        score = (F.col(f"avg_{reading.name}") - F.col("median")) / (F.col("spread") * widening)
+        scored = scored.join(F.broadcast(normal), "job_type", "left").select(
+            *scored.drop(f"{reading.name}_readings").columns,
             F.col("median").alias(f"expected_{reading.name}"),
             score.alias(f"{reading.name}_score"),
         )
-    findings = F.concat_ws(",", *(_finding(reading, threshold) for reading in _READINGS))
-    return scored.withColumn("finding", findings).where(F.col("finding") != "")
+    return scored
 
 
 def _finding(reading: _Reading, threshold: float) -> Column:
@@ -79,23 +91,46 @@ def _finding(reading: _Reading, threshold: float) -> Column:
     return too_high.when(score < -threshold, f"low_{reading.finding}")
 
 
-def _hourly_means(enriched: DataFrame, min_samples: int) -> DataFrame:
+def _hourly_means(enriched: DataFrame) -> DataFrame:
     """Mean readings per device, hour and job, with the job's dominant type over all history."""
-    keys = [*DEVICE, "job_id"]
-    means = ["samples", "avg_utilization", "avg_memory_gb"]
+    measures = measures_for([*_MEANS, "job_type"])
+    hourly = condense_hourly(having(enriched, *DEVICE, "ts"), [*DEVICE, "job_id"], measures)
     summary = materialize(
-        condense_hourly(having(enriched, *keys, "ts"), keys, measures_for([*means, "job_type"])),
-        "device-job-summary",
+        hourly.withColumns(dict(zip(_MEANS, metric_columns(_MEANS)))), "device-job-summary"
     )
+    of_jobs = having(summary, "job_id")
     kind = F.when(is_real_job(F.col("job_id")), F.col("job_type")).otherwise(UNASSIGNED)
-    typed = rollup(summary, ["job_id"], ["job_type"]).withColumn("job_type", kind)
-    # Stored, because Spark splits a hot job's side of a join only if the other is no aggregate.
-    job_types = materialize(typed, "job-types")
+    job_types = rollup(of_jobs, ["job_id"], ["job_type"]).withColumn("job_type", kind)
+    typed = join_spread(of_jobs, job_types, "job_id", [*DEVICE, "ts"])
+    return typed.unionByName(_with_likely_type(summary.where(F.isnull("job_id")), typed)).select(
+        *DEVICE,
+        F.col("ts").alias("time_period"),
+        "job_id",
+        "job_type",
+        *_MEANS,
+        *(F.col(f"{each.measure}.n").alias(f"{each.name}_readings") for each in _READINGS),
+    )
+
+
+def _with_likely_type(unnamed: DataFrame, typed: DataFrame) -> DataFrame:
+    """Give hours without a job id the type of the most alike job on their GPU in that hour.
+
+    Failing one, they get the dominant type of all such samples of that GPU and day.
+    """
+    hour, day = [*DEVICE, "ts"], [*DEVICE, "day"]
+    neighbours = typed.select(*hour, "job_type", F.col("avg_utilization").alias("theirs"))
+    distance = F.zeroifnull(F.abs(F.col("avg_utilization") - F.col("theirs")))
+    alike = (
+        unnamed.join(neighbours, hour)
+        .groupBy(hour)
+        .agg(F.min(F.struct(distance, "job_type"))["job_type"].alias("alike_type"))
+    )
+    dated = unnamed.withColumn("day", F.to_date("ts"))
     return (
-        summary.where(F.least("util_sum.n", "memory_sum.n") >= max(min_samples, 1))
-        .join(job_types, "job_id")
-        .withColumnRenamed("ts", "time_period")
-        .select(*DEVICE, "time_period", "job_id", "job_type", *metric_columns(means))
+        dated.join(rollup(dated, day, ["job_type"]), day)
+        .join(alike, hour, "left")
+        .withColumn("job_type", F.coalesce("alike_type", "job_type"))
+        .drop("day", "alike_type")
     )
 
 

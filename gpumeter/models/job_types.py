@@ -49,13 +49,15 @@ def classify_jobs(
         rules: The thresholds to compare with.
 
     Returns:
-        ``job_id``, ``declared_type``, ``is_test``, ``predicted_type`` and ``threshold_type``.
+        ``job_id``, ``declared_type``, ``is_test``, ``predicted_type``, ``threshold_type``, and the
+        ``predictor`` that was in charge: ``regression`` or ``thresholds``.
     """
     examples = materialize(_examples(facts, jobs, rules), "job-features").withColumns(
         {
             "features": array_to_vector(F.array(*FEATURES)),
             "label": F.array_position(F.lit(list(LABELS)), F.col("declared_type")) - 1.0,
             "predicted_type": F.col("threshold_type"),
+            "predictor": F.lit("thresholds"),
         }
     )
     is_training = F.isnotnull("declared_type") & ~F.col("is_test")
@@ -70,16 +72,19 @@ def classify_jobs(
         accuracy = training_accuracy(learned)
         log.info("training accuracy %.3f, thresholds %.3f", accuracy, to_beat)
         if accuracy > to_beat:
-            examples = learned
-    return examples.select("job_id", "declared_type", "is_test", "predicted_type", "threshold_type")
+            examples = learned.withColumn("predictor", F.lit("regression"))
+    return examples.select(
+        "job_id", "declared_type", "is_test", "predicted_type", "threshold_type", "predictor"
+    )
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:
-    """In one row, how often the model and the thresholds are right on the labelled test jobs."""
+    """In one row, how often the predictor and the thresholds are right on labelled test jobs."""
     return classified.where(F.col("is_test") & F.isnotnull("declared_type")).agg(
         F.count("*").alias("test_jobs"),
         _accuracy("predicted_type").alias("model_accuracy"),
         _accuracy("threshold_type").alias("threshold_accuracy"),
+        F.max("predictor").alias("predictor"),
     )
 
 

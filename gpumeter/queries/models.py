@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gpumeter.models import anomalies, forecast, job_types, profiles, sizing
+from gpumeter.models import anomalies, faults, forecast, job_types, profiles, sizing
+from gpumeter.operators.facts import to_facts
 from gpumeter.queries.fragments import SAMPLES
 from gpumeter.sources.dataset import Dataset
 from gpumeter.sources.scratch import materialize
@@ -28,7 +29,7 @@ def job_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's declared and predicted type. The test accuracy is logged."""
     classified = _classified(spark, data_dir)
     log.info("job types: %s", job_types.held_out_accuracy(classified).first().asDict())
-    return classified.drop("threshold_type")
+    return classified.drop("threshold_type", "predictor")
 
 
 def job_type_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,8 @@ def gpu_demand_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a GPU's utilization or memory was far from normal for its job's type."""
     return anomalies.device_anomalies(Dataset(spark, data_dir).enriched())
+
+
+def gpu_fault_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When monitored GPUs stalled, were throttled, ran away, leaked memory or lost it."""
+    return faults.fault_spells(to_facts(Dataset(spark, data_dir).read("monitored_samples")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
 from gpumeter.operators.facts import enrich, to_facts
@@ -11,6 +12,7 @@ from gpumeter.sources.files import Folder, literal_path
 
 TABLES = {
     "gpu_samples": SAMPLE,
+    "monitored_samples": SAMPLE,
     "raw_samples": layout(file_name=TEXT, line_no=LONG, **dict.fromkeys(RECORD_FIELDS, TEXT)),
     "ingestion_log": LEDGER,
     "nodes_dim": layout(node_id=LONG, node_name=TEXT, cluster_name=TEXT),
@@ -42,6 +44,12 @@ class Dataset:
         """Read one of the :data:`TABLES`."""
         return self.spark.read.schema(TABLES[table]).parquet(literal_path(self.location(table)))
 
+    def read_with_row_ids(self, table: str) -> DataFrame:
+        """Also give each row a unique ``row_id``, which stays the same if the dataset is moved."""
+        file = F.substring_index("_metadata.file_path", f"/{table}.parquet/", -1)
+        below = F.when(file != F.col("_metadata.file_path"), file).otherwise("")
+        return self.read(table).withColumn("row_id", F.struct(below, "_metadata.row_index"))
+
     def read_as_stored(self, table: str) -> DataFrame:
         """Read any table of the folder with the columns that its files have."""
         return self.spark.read.parquet(literal_path(self.location(table)))

@@ -126,6 +126,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ids = ["0", "7", " 7", "007", "adhoc-ü", " ", None]
     return {
         "gpu_samples": awkward_samples(seed),
+        "monitored_samples": awkward_samples(seed + 1),
         "raw_samples": [
             (f"r{no % 7}.csv", no, *map(rng.choice, (times, ids, ids, numbers, numbers, ids)))
             for no in range(1, 400)

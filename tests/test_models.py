@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gpumeter.models import anomalies, forecast, job_types, profiles, sizing
+from gpumeter.models import anomalies, faults, forecast, job_types, profiles, sizing
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import DOUBLE, TIME, layout
 from gpumeter.sources.dataset import TABLES, Dataset
@@ -48,7 +48,7 @@ def test_type_model_beats_thresholds_and_ignores_test_labels(spark, medium_data)
     jobs = data.read("jobs_dim")
     classified = job_types.classify_jobs(data.facts(), jobs)
     score = job_types.held_out_accuracy(classified).first()
-    assert score.test_jobs >= 200
+    assert score.test_jobs >= 200 and score.predictor == "regression"
     assert score.model_accuracy > score.threshold_accuracy
 
     relabelled = jobs.withColumn("job_type", F.expr("if(job_id % 5 = 0, 'idle', job_type)"))
@@ -131,7 +131,7 @@ def test_forecast_needs_two_weeks_and_repeats_a_steady_rhythm(spark):
 def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     rng = random.Random(6)
     planted = {(3, 2): {"usage": 2.0}, (5, 4): {"mb": 24_000}, (8, 1): {"usage": 1.0, "mb": 200}}
-    rows = [sample(job=None), sample(node=None), sample(node=77, usage=0.0), sample(ts=None)]
+    rows = [sample(node=None), sample(node=77, usage=0.0, mb=12_000), sample(ts=None)]
     for node in range(12):
         usage, mb = (90, 12_000) if node < 10 else (2, 500)
         for minute in range(0, 6 * 60, 4):
@@ -143,6 +143,28 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
         (3, at(hours=2), "Training", "low_utilization"),
         (5, at(hours=4), "Training", "high_memory"),
         (8, at(hours=1), "Training", "low_utilization,low_memory"),
+        (77, at(), "Training", "low_utilization"),
+    ]
+
+
+def test_short_and_incomplete_hours_are_scored_too(spark):
+    rng = random.Random(7)
+
+    def minutes(node, hour, count, job=1, usage=90, mb=12_000):
+        times = (at(hours=hour, minutes=minute) for minute in range(count))
+        return [sample(job, node, 0, ts, usage + rng.uniform(-9, 9), mb) for ts in times]
+
+    rows = [row for hour in range(60) for row in minutes(1, hour, 60)]
+    rows += [row for hour in range(30) for row in minutes(2, hour, 1 + hour % 3)]
+    rows += minutes(1, 0, 1, job=None) + minutes(3, 0, 9, usage=9)
+    rows += minutes(4, 0, 60, usage=9, mb=None) + minutes(6, 0, 60, job=2, usage=50, mb=None)
+    rows += minutes(5, 0, 60, job=None) + minutes(5, 1, 20, job=None, usage=9)
+    hours = enriched(spark, rows)
+    assert anomalies.score_hours(hours).where("utilization_score IS NOT NULL").count() == 96
+    assert rows_of(anomalies.device_anomalies(hours), "node_id", "job_id", "finding") == [
+        (3, 1, "low_utilization"),
+        (4, 1, "low_utilization"),
+        (5, None, "low_utilization"),
     ]
 
 
@@ -155,3 +177,20 @@ def test_gpus_without_a_job_do_not_set_the_norm_for_idle_jobs(spark):
     ]
     flagged = anomalies.device_anomalies(enriched(spark, rows))
     assert rows_of(flagged, "node_id", "job_type", "finding") == [(10, "Unassigned", "high_memory")]
+
+
+def test_planted_faults_become_spells_and_stray_readings_do_not(spark):
+    rng = random.Random(8)
+    planted = [{"usage": 1.0, "mb": None}, {"usage": 40.0}, {"usage": 99.0}, {"mb": 20_000}]
+    planted += [{"mb": 900, "usage": None}, {"usage": None, "mb": None}]
+    rows = [sample(node=5, ts=at(minutes=30), usage=6553.5, mb=-1)]
+    for node, fault in enumerate(planted):
+        for minute in set(range(300)) - set(range(105, 110)):
+            healthy = {"usage": rng.gauss(60, 3), "mb": rng.randrange(9_700, 10_300)}
+            readings = healthy | fault if 100 <= minute < 120 else healthy
+            rows.append(sample(node=node, ts=at(minutes=minute), **readings))
+    findings = ["stall", "throttled", "runaway", "memory_leak", "memory_unloaded"]
+    spells = faults.fault_spells(facts(spark, rows))
+    assert rows_of(spells, "node_id", "finding", "spell_start", "spell_end", "samples") == [
+        (*found, at(minutes=100), at(minutes=120), 15) for found in enumerate(findings)
+    ]
