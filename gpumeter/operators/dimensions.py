@@ -16,9 +16,9 @@ from gpumeter.config import (
 )
 from gpumeter.functions.periods import utc
 from gpumeter.operators.facts import having
-from gpumeter.operators.joins import align_key, join_skewed, look_up
+from gpumeter.operators.joins import align_key, join_skewed, join_spread
 from gpumeter.operators.keyed import first_per_key, last_per_key
-from gpumeter.schemas import JOB, NODE
+from gpumeter.schemas import DEVICE, JOB, NODE
 
 
 def unique_nodes(nodes: DataFrame) -> DataFrame:
@@ -84,5 +84,10 @@ def with_cluster(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def with_submitter(summary: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add the ``user_name`` that submitted each row's job, or ``unknown``."""
-    return look_up(summary, unique_jobs(jobs), "job_id", "user_name", UNKNOWN)
+    """Add the ``user_name`` that submitted each row's job, or ``unknown``.
+
+    The summary, by job and device at least, is read twice and so should be stored. In it job 0, the
+    null job and very wide jobs have rows all over the fleet, and those are spread over all tasks.
+    """
+    users = align_key(unique_jobs(jobs).select("job_id", "user_name"), summary, "job_id")
+    return join_spread(summary, users, "job_id", DEVICE, "left").fillna(UNKNOWN, "user_name")

@@ -17,6 +17,7 @@ from gpumeter.operators.facts import having
 from gpumeter.operators.metrics import measures_for, metric_columns, rollup
 from gpumeter.operators.summaries import aggregates, condense
 from gpumeter.schemas import DEVICE
+from gpumeter.sources.scratch import materialize
 
 READINGS = (
     "gpu_utilization_percent_mean",
@@ -80,7 +81,7 @@ def usage_by_cluster(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def usage_by_user(facts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Usage of each submitting user. Samples of unlisted jobs count under ``unknown``."""
-    by_job = condense(facts, ["job_id"], measures_for(GROUP_METRICS))
+    by_job = materialize(condense(facts, ["job_id"], measures_for(GROUP_METRICS)), "job-summary")
     return rollup(with_submitter(by_job, jobs), ["user_name"], GROUP_METRICS)
 
 

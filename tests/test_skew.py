@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gpumeter.operators import joins
+from gpumeter.operators import components, dimensions, joins, topology
 from gpumeter.queries.catalog import QUERIES, statement_of
 from tests.builders import at, awkward_tables, sample, write_dataset
 from tests.compare import assert_same, run_sql
@@ -66,6 +66,37 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(spark, request, capsys, name
     assert largest_shuffle(result, capsys) < HOT_ROWS / 10
 
 
+@pytest.fixture(scope="module")
+def wide_jobs(tmp_path_factory):
+    """Job 0, the null job and one real job on each of 4,000 nodes, which makes one giant group."""
+    rows = [sample(job=job, node=node) for job in (0, None, 77) for node in range(100, 4100)]
+    return dataset_with(tmp_path_factory.mktemp("wide-jobs"), rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("usage_by_user", "node_id_nunique"), ("linked_node_groups", "group_nodes")],
+)
+def test_wide_jobs_and_giant_groups_are_spread_over_tasks(
+    spark, monkeypatch, wide_jobs, name, column
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    largest_shares = []
+
+    def measured(*args, **options):
+        joined = joins.join_spread(*args, **options)
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        largest_shares.append(max(per_task) / sum(per_task))
+        return joined
+
+    for module in (components, dimensions, topology):
+        monkeypatch.setattr(module, "join_spread", measured)
+    assert QUERIES[name](session, wide_jobs).agg(F.max(column)).first()[0] >= 4000
+    assert largest_shares and max(largest_shares) < 1 / 4
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
     session = spark.newSession()
