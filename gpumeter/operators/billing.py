@@ -18,7 +18,7 @@ from gpumeter.operators.summaries import summarize
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import MEMORY, TEXT, UTILIZATION, layout
 
-# The map from job to paying user: a ``job_id, user_id`` table with one row per job, or a dict.
+# The map from job to paying user: a ``job_id, user_id`` table, or a dict.
 Owners = DataFrame | Mapping[int | str, str] | None
 
 # The measures that determine a price, and those that a printed bill needs.
@@ -58,13 +58,19 @@ def with_price(summary: DataFrame, tariff: Tariff) -> DataFrame:
 
 
 def with_owner(bills: DataFrame, owners: Owners) -> DataFrame:
-    """Add the paying ``user_id``: ``unknown`` for an unlisted job, the default without a list."""
+    """Add the paying ``user_id``: ``unknown`` for an unlisted job, the default without a list.
+
+    A repeated owner counts once, and a job with two different owners fails the query.
+    """
     if isinstance(owners, Mapping):
         pairs = {str(job): user for job, user in owners.items()}
         owners = frame_of(bills.sparkSession, pairs.items(), layout(job_id=TEXT, user_id=TEXT))
     if owners is None or owners.isEmpty():
         return bills.withColumn("user_id", F.lit(DEFAULT_USER))
-    return look_up(bills, owners, "job_id", "user_id", UNKNOWN)
+    conflict = F.raise_error(F.format_string("job %s has more than one owner", "job_id"))
+    owner = F.when(F.min("user_id") != F.max("user_id"), conflict).otherwise(F.min("user_id"))
+    payers = having(owners, "job_id").groupBy("job_id").agg(owner.alias("user_id"))
+    return look_up(bills, payers, "job_id", "user_id", UNKNOWN)
 
 
 def lay_out_bills(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gpumeter.config import Fleet, Tariff
 from gpumeter.operators.billing import bill_jobs
@@ -109,3 +110,13 @@ def test_issuing_a_month_again_replaces_only_that_month(spark, tmp_path):
         ("ada", date(2026, 1, 1), 1, 2.0, 4.2),
         ("ada", date(2026, 2, 1), 1, 1.0, 2.1),
     ]
+
+
+def test_a_repeated_owner_never_doubles_a_bill_and_two_owners_fail_it(spark):
+    def billed(*owners):
+        listed = frame_of(spark, owners, TABLES["job_owners"])
+        return rows_of(bill_jobs(facts(spark, JOB, HOURLY), owners=listed), "user_id", "total_cost")
+
+    assert billed((1, "ada"), (1, "ada"), (1, None)) == [("ada", 6.93)]
+    with pytest.raises(PySparkException, match="job 1 has more than one owner"):
+        billed((1, "ada"), (1, "bo"))
