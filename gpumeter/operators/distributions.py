@@ -136,15 +136,18 @@ def job_duration_histogram(durations: DataFrame, bins: int = 20) -> DataFrame:
 def queue_wait_box(enriched: DataFrame, jobs: DataFrame) -> DataFrame:
     """The :func:`box_plot` of the minutes from a job's submission to its first sample.
 
-    A job that was registered only after it started, as ingest does by default, has no known wait.
+    A job that is unlisted, or was registered only after it started as ingest does by default, has
+    no known wait and counts only among the ``unknown_waits``.
     """
     real = enriched.where(is_real_job(F.col("job_id")))
     started = rollup(real, ["job_id"], ["job_type", "timestamp_min"])
     submitted = align_key(unique_jobs(jobs).select("job_id", "submission_time"), started, "job_id")
     wait = whole_units(F.col("timestamp_min") - F.col("submission_time"), MICROSECOND)
-    waits = started.join(submitted, "job_id").select("job_type", wait.alias("wait"))
-    known = materialize(waits.where(F.col("wait") >= 0), "queue-waits")
-    return box_plot(known, "wait", MINUTE / MICROSECOND)
+    waits = started.join(submitted, "job_id", "left").withColumn("wait", F.when(wait >= 0, wait))
+    waits = materialize(waits.select("job_type", "wait"), "queue-waits")
+    unknown = waits.groupBy("job_type").agg(F.count_if(F.isnull("wait")).alias("unknown_waits"))
+    boxes = box_plot(waits, "wait", MINUTE / MICROSECOND)
+    return boxes.join(unknown, "job_type", "right").fillna(0, ["n", "outliers"])
 
 
 def memory_utilization_grid(

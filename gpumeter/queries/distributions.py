@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gpumeter.operators import distributions
 from gpumeter.operators.facts import enrich, to_facts
@@ -65,7 +64,7 @@ def queue_wait_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.queue_wait_box(data.enriched(), data.read("jobs_dim"))
 
 
-QUEUE_WAIT_BOX_SQL = _box_plot(
+_KNOWN_WAITS = _box_plot(
     f"""
     WITH {REGISTERED_JOBS}
     SELECT {DOMINANT_TYPE} AS job_type, epoch_us(min(ts)) - epoch_us(min(submission_time)) AS x
@@ -74,6 +73,14 @@ QUEUE_WAIT_BOX_SQL = _box_plot(
     "6e7",
 )
 
+QUEUE_WAIT_BOX_SQL = f"""
+WITH {SAMPLES}, jobs AS (
+    SELECT {DOMINANT_TYPE} AS job_type FROM samples WHERE job_id != 0 GROUP BY job_id)
+SELECT * EXCLUDE (total) REPLACE (coalesce(boxes.n, 0) AS n, coalesce(outliers, 0) AS outliers),
+    total - coalesce(boxes.n, 0) AS unknown_waits
+FROM (SELECT job_type, count(*) AS total FROM jobs GROUP BY 1)
+LEFT JOIN ({_KNOWN_WAITS}) AS boxes USING (job_type)"""
+
 
 def memory_efficiency_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of memory per utilization over all samples of each type."""
@@ -109,6 +116,5 @@ GROUP BY ALL"""
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """1,000 random samples of each type to plot, the same as long as the files are."""
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
-    samples = Dataset(spark, data_dir).samples().withColumn("row_id", place)
+    samples = Dataset(spark, data_dir).read_with_row_ids("gpu_samples")
     return distributions.scatter_sample(enrich(to_facts(samples)), "row_id")

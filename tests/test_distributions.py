@@ -108,3 +108,10 @@ def test_scatter_sample_is_repeatable_and_fair_even_to_exact_copies(spark, tmp_p
         for threshold in all_rows[column].iloc[::200]:
             share = (all_rows[column] <= threshold).mean()
             assert (ours[column] <= threshold).mean() == pytest.approx(share, abs=0.06)
+
+
+def test_row_ids_are_unique_although_partitions_reuse_file_names(spark, tmp_path):
+    rows = samples(spark, [sample(node=no % 4) for no in range(20)]).coalesce(1)
+    rows.write.parquet(f"{tmp_path}/gpu_samples.parquet", partitionBy="node_id")
+    numbered = Dataset(spark, str(tmp_path)).read_with_row_ids("gpu_samples")
+    assert numbered.select("row_id").distinct().count() == 20
