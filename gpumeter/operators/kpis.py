@@ -34,17 +34,15 @@ KPI_MEASURES = (
 )
 
 
-def fleet_totals(jobs: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
-    """Hours, utilization, jobs and cost in one row, from a by-job summary of a price's measures."""
-    return with_price(jobs, tariff).agg(*_totals())
-
-
 def fleet_kpis(enriched: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
-    """The :func:`fleet_totals` with work-hour load, training share and job duration."""
+    """Hours, utilization, cost, jobs, work-hour load, training share and job duration."""
     jobs = with_price(summarize(enriched, ["job_id"], KPI_MEASURES), tariff)
     lifespan = _of_jobs(in_units(F.col("last_ts") - F.col("first_ts"), SECOND))
     figures = jobs.agg(
-        *_totals(),
+        hours(F.sum("seconds")).alias("total_gpu_hours"),
+        _overall_mean("util_sum").alias("avg_utilization"),
+        F.count("job_id").alias("active_jobs"),
+        sum_money(_of_jobs(F.col("total_cost"))).alias("total_cost"),
         _overall_mean("work_util_sum").alias("work_hours_utilization"),
         (F.sum(TYPE_COUNTS[TRAINING]) / F.sum("samples") * 100).alias("training_percentage"),
         _overall_mean("memory_per_util_sum").alias("avg_memory_per_utilization"),
@@ -63,15 +61,6 @@ def fleet_kpis(enriched: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     )
 
 
-def _totals() -> list[Column]:
-    return [
-        hours(F.sum("seconds")).alias("total_gpu_hours"),
-        _overall_mean("util_sum").alias("avg_utilization"),
-        F.count("job_id").alias("active_jobs"),
-        sum_money(_of_jobs(F.col("total_cost"))).alias("total_cost"),
-    ]
-
-
 def _overall_mean(measure: str) -> Column:
     return mean_of(merge_sums(F.col(measure)))
 

@@ -96,7 +96,7 @@ def aggregate(
         return receipt
 
     receipts = run_together(spark, [partial(publish, name) for name in exports])
-    warehouse.audit(receipts)
+    warehouse.audit(*receipts)
     return {name: exports[name] for name, receipt in zip(exports, receipts) if receipt.rows}
 
 

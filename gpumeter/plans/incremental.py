@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from gpumeter.config import Tariff
 from gpumeter.functions.ids import NO_JOB
-from gpumeter.functions.numeric import round2
-from gpumeter.functions.periods import GRAINS, hour_start
+from gpumeter.functions.numeric import mean_of, merge_sums, round2
+from gpumeter.functions.periods import GRAINS, hour_start, hours
 from gpumeter.operators.activity import RUN_GAP, merge_runs, report_runs, summarize_runs
-from gpumeter.operators.billing import BILL_MEASURES, Owners, bill_jobs
+from gpumeter.operators.billing import BILL_MEASURES, PRICE_MEASURES, Owners, bill_jobs, with_price
 from gpumeter.operators.facts import having
 from gpumeter.operators.keyed import label_changes
 from gpumeter.operators.metrics import measures_for
 from gpumeter.operators.summaries import condense, summarize
 from gpumeter.operators.timeseries import PERIOD_METRICS, fill_gaps, report_periods
+from gpumeter.runtime import union_all
 from gpumeter.sources.tables import WHOLE_TABLE, KeyedTable, Table
-from gpumeter.sources.warehouse import Warehouse
+from gpumeter.sources.warehouse import RELOAD_PREFIX, Warehouse
 
 
 class IncrementalRollup(ABC):
@@ -46,11 +47,17 @@ class IncrementalRollup(ABC):
         self.result = KeyedTable(spark, f"{self.folder}/result", [self.key])
 
     def refresh(self, warehouse: Warehouse) -> list[str]:
-        """Merge the warehouse's finished loads that are new to the rollup, and name them."""
-        merged = self.result.names_ever_written()
-        pending = [load for load in warehouse.loads() if load not in merged]
-        for load in pending:
-            self.merge(warehouse.fact_table.read([load]), load)
+        """Merge the warehouse's finished loads that are new to the rollup, and name them.
+
+        A reload has taken rows out of earlier loads, so after one the rollup starts afresh.
+        """
+        merged, loads = self.result.names_ever_written(), warehouse.loads()
+        pending = [load for load in loads if load not in merged]
+        if any(load.startswith(RELOAD_PREFIX) for load in pending):
+            self._rebuild(warehouse.fact_table.read(loads), pending)
+        else:
+            for load in pending:
+                self.merge(warehouse.fact_table.read([load]), load)
         return pending
 
     def merge(self, facts: DataFrame, load: str) -> None:
@@ -59,15 +66,33 @@ class IncrementalRollup(ABC):
         if load in merged:
             return
         summary = self._summarize(facts)
-        summaries = Table(self.spark, f"{self.folder}/summaries", summary.schema.toNullable())
+        summaries = self._summaries(summary)
         counted = {WHOLE_TABLE, *merged}
         if len(summaries.writes()) >= self.max_loads:
             summaries.replace(self._fold(summaries.read(counted)).sortWithinPartitions(self.key))
 
         in_range = self._store_summary(summaries, summary, load)
-        touched = summaries.read([load]).select(self.key).distinct()
-        candidates = summaries.read({*counted, load}).where(in_range)
-        self.result.upsert(self._finish(candidates.join(touched, self.key, "left_semi")), load)
+        added = summaries.read([load])
+        touched = added.select(self.key).distinct()
+        earlier = summaries.read(counted).where(in_range).join(touched, self.key, "left_semi")
+        self.result.upsert(self._update(earlier, added), load)
+
+    def _rebuild(self, facts: DataFrame, pending: Sequence[str]) -> None:
+        """Replace everything by the result of ``facts``, and then count their loads as merged."""
+        summary = self._summarize(facts)
+        summaries = self._summaries(summary)
+        summaries.replace(summary.sortWithinPartitions(self.key))
+        self.result.replace(self._finish(summaries.read()))
+        # Reloads come last, so that a rebuild which stops is done again.
+        for load in sorted(pending, key=lambda name: name.startswith(RELOAD_PREFIX)):
+            self.result.upsert(self.result.read().limit(0), load)
+
+    def _summaries(self, like: DataFrame) -> Table:
+        return Table(self.spark, f"{self.folder}/summaries", like.schema.toNullable())
+
+    def _update(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
+        """The result rows that a load changes, from its summary and its keys' earlier ones."""
+        return self._finish(earlier.unionByName(added))
 
     def _store_summary(self, summaries: Table, summary: DataFrame, load: str) -> Column:
         """Store a summary and return its range of keys, as a filter that skips row groups."""
@@ -160,6 +185,59 @@ class RunningBills(IncrementalRollup):
         return bill_jobs(summaries, self.tariff, self.owners)
 
 
+class FleetFigures(IncrementalRollup):
+    """The fleet's GPU hours, mean utilization, job count and cost, in one row.
+
+    The cost is the sum of rounded job bills. So a load reprices the jobs that it has samples of,
+    and adds their new cents less their old ones to the stored totals.
+    """
+
+    key = "job_id"
+
+    def __init__(self, spark: SparkSession, folder: str, tariff: Tariff = Tariff()) -> None:
+        super().__init__(spark, folder)
+        self.tariff = tariff
+        self.result = KeyedTable(spark, self.result.path, ["scope"])
+
+    def read(self) -> DataFrame:
+        """The current figures."""
+        return self.result.read().select(
+            hours(F.col("seconds")).alias("total_gpu_hours"),
+            mean_of(F.col("util_sum")).alias("avg_utilization"),
+            F.col("jobs").alias("active_jobs"),
+            (F.col("cents") / 100).alias("total_cost"),
+        )
+
+    def _is_in_every_load(self, key: Column) -> Column:
+        return key == NO_JOB
+
+    def _summarize(self, facts: DataFrame) -> DataFrame:
+        return self._fold(facts)
+
+    def _fold(self, summaries: DataFrame) -> DataFrame:
+        return condense(summaries, [self.key], PRICE_MEASURES)
+
+    def _finish(self, summaries: DataFrame) -> DataFrame:
+        return self._total(summaries, self._billed(summaries, 1))
+
+    def _update(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
+        stored = [self.result.read()] if self.result.writes() else []
+        repriced = self._billed(earlier.unionByName(added), 1), self._billed(earlier, -1)
+        return self._total(*stored, added, *repriced)
+
+    def _billed(self, summaries: DataFrame, sign: int) -> DataFrame:
+        bills = with_price(self._fold(having(summaries, self.key)), self.tariff)
+        cents = F.rint(F.col("total_cost") * 100)
+        return bills.select(F.lit(sign).alias("jobs"), (cents * sign).alias("cents"))
+
+    def _total(self, *parts: DataFrame) -> DataFrame:
+        return union_all(parts).agg(
+            F.lit("fleet").alias("scope"),
+            merge_sums(F.col("util_sum")).alias("util_sum"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("seconds", "jobs", "cents")),
+        )
+
+
 class JobRuns(IncrementalRollup):
     """Every job's separate runs. A late sample can join two, so a job's runs are replaced whole."""
 

@@ -1,15 +1,17 @@
 """Load the new files of the landing folder into the warehouse, each exactly once.
 
-A load writes its facts, rejected records and new dimension rows first and its ledger entries
-last. Readers see only loads that the ledger has, so a load that stops half-way leaves nothing
-visible, and the next run finds the same files still new. If two runs overlap, the slower one finds
-the ledger changed and fails in the same harmless way.
+A load writes its facts and rejected records first and its ledger entries last. Readers see only
+loads that the ledger has, so one that stops half-way shows no facts, and the next run finds the
+same files still new. Only its new nodes and jobs may be there already, which is harmless. If two
+runs overlap, the slower one finds the ledger changed and fails in the same way.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,8 +22,9 @@ from gpumeter.functions.periods import utc
 from gpumeter.operators.dimensions import default_jobs, default_nodes, unique_jobs, unique_nodes
 from gpumeter.operators.facts import to_facts
 from gpumeter.operators.records import accepted, check, rejected
-from gpumeter.runtime import cached, frame_of, run_together, union_all, utc_now
+from gpumeter.runtime import cached, run_together, union_all, utc_now
 from gpumeter.sources.landing import LandingFolder
+from gpumeter.sources.scratch import materialized
 from gpumeter.sources.tables import Writes
 from gpumeter.sources.warehouse import LOAD_PREFIX, Warehouse
 
@@ -53,93 +56,135 @@ def ingest(
     warehouse: Warehouse,
     fleet: Fleet = Fleet(),
     max_files: int = MAX_FILES_PER_LOAD,
+    as_of: datetime | None = None,
 ) -> list[Load]:
     """Load every landed file that the ledger lacks. Without new files nothing is written.
 
     A ledger that cannot be read fails the run, since treating it as empty would bill every file
-    a second time.
+    a second time. ``as_of`` takes the clock's place in ledger entries and new jobs.
 
     Returns:
         The loads that were made, each of at most ``max_files`` files.
     """
+    return load_new_files(landing.files(), landing, warehouse, fleet, max_files, as_of)
+
+
+def load_new_files(
+    files: DataFrame,
+    landing: LandingFolder,
+    warehouse: Warehouse,
+    fleet: Fleet = Fleet(),
+    max_files: int = MAX_FILES_PER_LOAD,
+    as_of: datetime | None = None,
+) -> list[Load]:
+    """:func:`ingest` some of the landed files. They and the ledger are each read once."""
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    landing.report_hidden_files()
-    listing = landing.listing()
-    landed = listing.names()
-    loads = []
-    while True:
-        logged = warehouse.ledger.writes()
-        batch = unprocessed(landed, warehouse.ledger.read(logged)).take(max_files)
-        if batch:
-            records = listing.records([row.file_name for row in batch])
-            files = frame_of(warehouse.spark, batch, landed.schema)
-            loads.append(load_records(records, files, warehouse, fleet, logged))
-        if len(batch) < max_files:
-            return loads
-
-
-def load_records(
-    records: DataFrame, files: DataFrame, warehouse: Warehouse, fleet: Fleet, logged: Writes
-) -> Load:
-    """Store the raw records of some files as one load.
+    loads, logged = [], warehouse.ledger.writes()
+    spark, ledger = warehouse.spark, warehouse.ledger.read(logged)
+    with (
+        materialized(spark, files, "landed-files") as landed,
+        materialized(spark, unprocessed(landed, ledger).hint("rebalance"), "new-files") as new,
+    ):
+        for part in _parts(new, max_files):
+            load = StagedLoad(part, landing, warehouse, fleet, as_of)
+            loads.append(load.commit(logged))
+            logged |= {load.name: warehouse.ledger.writes()[load.name]}
+    if loads:
+        warehouse.tidy()
+    return loads
+
+
+def _parts(stored: DataFrame, max_rows: int) -> Iterator[DataFrame]:
+    """Cut a stored frame into parts by its rows' places in its files, which needs no sort."""
+    run = F.floor(F.col("_metadata.row_index") / max_rows)
+    part = F.concat_ws("/", "_metadata.file_name", run)
+    for (name,) in sorted(stored.select(part).distinct().collect()):
+        yield stored.where(part == name)
+
+
+class StagedLoad:
+    """The rows of some files, stored as one load that no reader sees until its :meth:`commit`.
 
     Args:
-        records: All records of those files.
-        files: Their names in ``file_name``. Those without records are logged with 0 rows.
+        files: Some of the landing folder's files. Those without records are logged with 0 rows.
+        landing: Where to read them.
         warehouse: Where to store them.
         fleet: Sample interval and GPU memory.
-        logged: The state of the ledger in which those files were new.
+        as_of: The time of the load, if not now.
+        prefix: The kind of load.
     """
-    name = f"{LOAD_PREFIX}{uuid.uuid4().hex}"
-    now = utc_now()
-    with cached(check(records)) as checked:
-        facts = warehouse.fact_table.append(to_facts(accepted(checked), fleet), name)
-        stored = warehouse.fact_table.read([name])
-        bad_records = rejected(checked).hint("rebalance")
-        others = run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.quarantine_table.append(bad_records, name),
-                lambda: warehouse.nodes.insert_unseen(default_nodes(stored)),
-                lambda: warehouse.jobs.insert_unseen(default_jobs(stored, now)),
-            ],
+
+    def __init__(
+        self,
+        files: DataFrame,
+        landing: LandingFolder,
+        warehouse: Warehouse,
+        fleet: Fleet,
+        as_of: datetime | None = None,
+        prefix: str = LOAD_PREFIX,
+    ) -> None:
+        self.name = name = f"{prefix}{uuid.uuid4().hex}"
+        self._warehouse = warehouse
+        now = as_of or utc_now()
+        with cached(check(landing.records(files))) as checked:
+            self._facts = warehouse.fact_table.append(to_facts(accepted(checked), fleet), name)
+            stored = warehouse.fact_table.read([name])
+            bad_records = rejected(checked).hint("rebalance")
+            self._quarantined, *self._members = run_together(
+                warehouse.spark,
+                [
+                    lambda: warehouse.quarantine_table.append(bad_records, name),
+                    lambda: warehouse.nodes.insert_unseen(default_nodes(stored)),
+                    lambda: warehouse.jobs.insert_unseen(default_jobs(stored, now)),
+                ],
+            )
+        self.entries = files.join(stored.groupBy("file_name").count(), "file_name", "left").select(
+            "file_name",
+            utc(now).alias("ingested_at"),
+            F.zeroifnull("count").alias("records_ingested"),
         )
-    entries = files.join(stored.groupBy("file_name").count(), "file_name", "left").select(
-        "file_name", utc(now).alias("ingested_at"), F.zeroifnull("count").alias("records_ingested")
-    )
-    ledger = warehouse.ledger.append(entries, name, logged)
-    warehouse.audit([facts, *others, ledger])
-    load = Load(*(receipt.rows for receipt in (ledger, facts, *others)))
-    log.info("finished %s: %s", name, load)
-    return load
 
+    def commit(self, logged: Writes) -> Load:
+        """Write the ledger entries, provided that the ledger is still in the state ``logged``."""
+        entries = self._warehouse.ledger.append(self.entries, self.name, logged)
+        receipts = (entries, self._facts, self._quarantined)
+        self._warehouse.audit(*receipts)
+        load = Load(*(receipt.rows for receipt in (*receipts, *self._members)))
+        log.info("finished %s: %s", self.name, load)
+        return load
 
-def adopt(warehouse: Warehouse, ledger: DataFrame, nodes: DataFrame, jobs: DataFrame) -> None:
-    """Take over the ledger and dimensions of an earlier system, so its files are not reloaded.
 
-    Repeated dimension rows are reduced to one per key. Adopting again adds nothing.
+def adopt(
+    warehouse: Warehouse,
+    ledger: DataFrame | None = None,
+    nodes: DataFrame | None = None,
+    jobs: DataFrame | None = None,
+    facts: DataFrame | None = None,
+) -> None:
+    """Take over the tables of an earlier system, so that its files count as loaded.
+
+    Repeated dimension rows are reduced to one per key. Adopting again replaces the adopted ledger
+    and facts, and adds only unseen nodes and jobs.
     """
-    receipts = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.ledger.append(ledger, "adopted"),
-            lambda: warehouse.nodes.insert_unseen(unique_nodes(nodes)),
-            lambda: warehouse.jobs.insert_unseen(unique_jobs(jobs)),
-        ],
-    )
-    warehouse.audit(receipts)
+    steps = [
+        (facts, lambda: warehouse.append(warehouse.fact_table, facts, "adopted")),
+        (ledger, lambda: warehouse.append(warehouse.ledger, ledger, "adopted")),
+        (nodes, lambda: warehouse.nodes.insert_unseen(unique_nodes(nodes))),
+        (jobs, lambda: warehouse.jobs.insert_unseen(unique_jobs(jobs))),
+    ]
+    run_together(warehouse.spark, [step for given, step in steps if given is not None])
 
 
-def account_for_files(warehouse: Warehouse) -> DataFrame:
-    """Per file: its ledger entries and logged rows beside its stored and quarantined rows."""
+def account_for_files(warehouse: Warehouse, sums: Sequence[str] = ()) -> DataFrame:
+    """Per file: ledger entries, logged, stored and quarantined rows, and any ``sums`` of facts."""
     rows = union_all(
         [
             warehouse.ledger.read().withColumn("ledger_entries", F.lit(1)),
-            warehouse.facts().select("file_name", F.lit(1).alias("fact_rows")),
+            warehouse.facts().select("file_name", F.lit(1).alias("fact_rows"), *sums),
             warehouse.quarantined().select("file_name", F.lit(1).alias("quarantined_rows")),
         ]
     )
-    figures = ("ledger_entries", "records_ingested", "fact_rows", "quarantined_rows")
+    figures = ("ledger_entries", "records_ingested", "fact_rows", "quarantined_rows", *sums)
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in figures)
     return rows.groupBy("file_name").agg(*totals)

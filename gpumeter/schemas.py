@@ -87,6 +87,11 @@ NODE = layout(node_id=TEXT, node_name=TEXT, cluster_name=TEXT)
 
 JOB = layout(job_id=TEXT, user_name=TEXT, job_type=TEXT, submission_time=TIME)
 
+# A job record in a batch, with its order of arrival.
+SUBMISSION = StructType([StructField("seq_no", LONG), *JOB])
+
+REJECTED_ATTRIBUTES = layout(dimension=TEXT, record=TEXT, reasons=TEXT)
+
 LEDGER = layout(file_name=TEXT, ingested_at=TIME, records_ingested=LONG)
 
 AUDIT = layout(write_no=IntegerType(), table_name=TEXT, records_appended=LONG, written_at=TIME)

@@ -15,7 +15,7 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The billing stream keeps a tiny set per job. Beyond the standard 128 jobs Spark would sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # Landed files are a few kilobytes each. At the standard 4 MB a task would take only 32.
+    # An hourly load's files are small. At the standard 4 MB a task would take only 32.
     "spark.sql.files.openCostInBytes": "256k",
 }
 

@@ -10,10 +10,9 @@ header lacks, are null. Further columns and empty lines are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gpumeter.operators.joins import join_skewed
 from gpumeter.schemas import RECORD_FIELDS, RECORD_HEADERS
 
 # One field with the comma after it. A quoted field may hold commas and doubled quotes.
@@ -23,7 +22,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of files that are given whole, as ``file_name`` and ``text``."""
+    """The records of files, or pieces of them: a ``file_name`` and a ``text`` with its header."""
     header = _without_return(F.substring_index("text", "\n", 1))
     headed = files.withColumn("header", F.ltrim(header, F.lit(_BYTE_ORDER_MARK)))
     lines = (
@@ -35,55 +34,6 @@ def records_of_files(files: DataFrame) -> DataFrame:
     return _pick_fields(lines)
 
 
-def as_lines(scan: DataFrame) -> DataFrame:
-    """A text scan as each ``line`` with its encoded ``file`` name and the ``split`` it lies in."""
-    return scan.select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        _without_return(F.col("value")).alias("line"),
-    )
-
-
-def headers_of(lines: DataFrame) -> DataFrame:
-    """One row per file in :func:`as_lines`: its ``file_name``, header and field positions."""
-    first_lines = (
-        lines.where(F.col("split") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "position").alias("header"))
-        .withColumn("file_name", decoded(F.col("file")))
-    )
-    # A foreign file's first line can be of any length, so only its digest travels with the lines.
-    return _with_positions(first_lines).withColumn("header", F.xxhash64("header"))
-
-
-def records_of_lines(lines: DataFrame, headers: DataFrame, files: int) -> DataFrame:
-    """The records of files that are split over tasks.
-
-    Args:
-        lines: The result of :func:`as_lines`.
-        headers: Its :func:`headers_of`. Lines of files that are missing here are skipped.
-        files: The number of rows in ``headers``, or an upper bound of it.
-    """
-    headed = join_skewed(lines, headers, "file", files)
-    equals_header = F.xxhash64("line") == F.col("header")
-    # A header that is repeated further down is a record, so only the first one is dropped.
-    place = F.row_number().over(Window.partitionBy("file", "split").orderBy("position"))
-    repeats = (
-        headed.where(equals_header)
-        .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("place", place)
-        .where((F.col("split") > 0) | (F.col("place") > 1))
-        .select(headed.columns)
-    )
-    return _pick_fields(headed.where(~equals_header).unionByName(repeats))
-
-
-def decoded(file_name: Column) -> Column:
-    """A file name without the percent-encoding that Spark reports it in."""
-    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-
-
 def _with_positions(files: DataFrame) -> DataFrame:
     """Add where each file's ``header`` puts every field, or -1 if it lacks the field."""
     positions = {

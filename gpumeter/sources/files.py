@@ -6,10 +6,11 @@ This is the only module that calls into the JVM directly.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -17,11 +18,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The same as ``scan.inputFiles()``, which makes two calls to the JVM for every file."""
-    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
-
-
 class Folder:
     """A folder on a local, HDFS or object-store file system. It need not exist."""
 
@@ -44,9 +40,13 @@ class Folder:
         paths = _as_strings(self._spark, file_util.stat2Paths(self._fs.listStatus(self._path)))
         return sorted(path.rpartition("/")[2] for path in paths)
 
-    def encoded_path(self) -> str:
-        """The absolute path without a scheme, percent-encoded as in ``_metadata.file_path``."""
-        return self._path.toUri().getRawPath()
+    def uri(self) -> str:
+        """The absolute location with its scheme, percent-encoded."""
+        return self._path.toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._path)
 
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder. It must not exist yet."""
@@ -59,13 +59,23 @@ class Folder:
             stream.write(content)
         return path.toUri().toString()
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Make the folder, which must be new, and have it removed when the application ends.
+
+        Returns:
+            A function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return remove
+
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)

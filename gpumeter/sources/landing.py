@@ -1,128 +1,189 @@
 """The landing folder, where collectors drop their CSV files.
 
 Sample files are the top-level names ending in ``.csv``. Names that start with a dot are hidden, so
-a collector can write under such a name and rename the file when it is complete. Spark also hides
-names that start with an underscore, which is less expected, so ingest reports those.
+a collector can write under such a name and rename the file when it is complete.
+
+Spark's file sources would leave usage unbilled here: they hide names that start with an underscore,
+cannot open local ones with a colon, and skip empty files. They also walk every subfolder and hold
+all names in one process. So tasks list and read the folder through PyArrow's file systems (local,
+HDFS, S3, GCS and Azure), the names stay in a DataFrame, and the text is parsed by Spark.
 """
 
 from __future__ import annotations
 
-import logging
+import io
+import math
+import os
 import re
-from collections.abc import Collection
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import time
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from gpumeter.runtime import frame_of
-from gpumeter.schemas import TEXT, layout
-from gpumeter.sources import csv_records
-from gpumeter.sources.files import Folder, input_files, literal_path
-from gpumeter.sources.scratch import materialize
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
+from gpumeter.schemas import LONG, TEXT, layout
+from gpumeter.sources.csv_records import records_of_files
+from gpumeter.sources.files import Folder
+from gpumeter.sources.shipping import ship_package
 
-# Up to this size a file is read in one piece, header included. A larger one is split over tasks.
-MAX_WHOLE_FILE_BYTES = 4 << 20
+FILES = layout(file_name=TEXT, size_bytes=LONG)
 
-# By default a file stream ignores files a week older than the newest, which would lose backfills.
-ANY_FILE_AGE = "36500d"
+# A file is read in pieces of this size, so a large one is split over tasks.
+PIECE_BYTES = 4 << 20
 
-# Recursion is on only because it switches off partition discovery, under which a subfolder named
-# like ``day=1`` would hide the top-level files. Files in subfolders are filtered out unread.
-_LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+# About what one task reads, and what opening a file counts for in that.
+_TASK_BYTES = 128 << 20
+_OPEN_COST_BYTES = 256 << 10
 
-# A file that cannot be read must fail its load, or it would be logged as loaded and empty.
-_READING = {"lineSep": "\n", "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
-
-_HIDDEN_BY_SPARK = re.compile(r"_[^=]*\.csv")
+_NAMES_PER_PAGE = 10_000
 
 
 class LandingFolder:
     """The sample files of one folder, as a batch or as a stream."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> None:
         self.spark = spark
         self.path = path
-        self.max_whole_bytes = max_whole_bytes
-        self.encoded_path = Folder(spark, path).encoded_path().rstrip("/")
-
-    def listing(self) -> Listing:
-        """The files that are there now."""
-        return Listing(self)
-
-    def report_hidden_files(self) -> None:
-        """Warn of sample files that go unbilled because Spark does not list their names."""
-        names = Folder(self.spark, self.path).entries()
-        if hidden := [name for name in names if _HIDDEN_BY_SPARK.fullmatch(name)]:
-            log.warning(
-                "skipping %d files such as %s; rename them to drop the leading underscore",
-                len(hidden),
-                hidden[0],
-            )
-
-    def stream(self, max_files: int) -> DataFrame:
-        """The lines of files as they land, at most ``max_files`` files per batch."""
-        reader = self.spark.readStream.format("text")
-        return csv_records.as_lines(
-            self.scan(reader.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE))
-        )
+        self.piece_bytes = piece_bytes
+        self.uri = Folder(spark, path).uri()
 
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Load the sample files, and no others, with a reader of any format."""
-        files = reader.options(**_LISTING, **_READING).load(literal_path(self.path))
-        top_level = F.concat(F.lit(f"{self.encoded_path}/"), "_metadata.file_name")
-        return files.where(F.col("_metadata.file_path").endswith(top_level))
+    def files(self) -> DataFrame:
+        """The :data:`FILES` that are there whenever the frame is computed. None is opened.
 
+        Raises:
+            FileNotFoundError: The folder is missing, which is not the same as being empty.
+        """
+        self._prepare()
+        uri = self.uri
+        return self.spark.range(1, numPartitions=1).mapInArrow(lambda _: _list(uri), FILES)
 
-class Listing:
-    """One listing of a landing folder. Files that land afterwards do not show in it."""
+    def arrivals(self) -> DataFrame:
+        """A stream of the :data:`FILES`, each once, however old it is when it lands.
 
-    def __init__(self, folder: LandingFolder) -> None:
-        self._folder = folder
-        self._files = folder.scan(folder.spark.read.format("binaryFile"))
+        Every batch lists the folder once, and Spark's state holds the names that it has seen.
+        """
+        self._prepare()
+        self.spark.dataSource.register(_Listings)
+        listings = self.spark.readStream.format(_Listings.name()).option("folder", self.uri).load()
+        return listings.dropDuplicates(["file_name"])
 
-    def names(self) -> DataFrame:
-        """The ``file_name`` of every sample file.
+    def records(self, files: DataFrame) -> DataFrame:
+        """Every non-empty line after the header of some :meth:`files`, as raw text fields.
 
-        A scan skips files of zero bytes, so the names are taken from Spark's file index.
+        A file that cannot be read fails the job, or it would be logged as loaded and empty.
         """
-        top = unquote(self._folder.encoded_path)
-        located = (unquote(urlsplit(uri).path).rpartition("/") for uri in input_files(self._files))
-        names = ([name] for folder, _, name in located if folder == top)
-        return frame_of(self._folder.spark, names, layout(file_name=TEXT))
-
-    def sizes(self) -> DataFrame:
-        """The ``file_name`` and ``size_bytes`` of every sample file. No file is opened."""
-        sizes = _named(self._files).select("file_name", F.col("length").alias("size_bytes"))
-        return self.names().join(sizes, "file_name", "left").fillna(0, "size_bytes")
-
-    def records(self, file_names: Collection[str] | None = None) -> DataFrame:
-        """Every non-empty line after the header of all or the named files, as raw text fields."""
-        is_small = F.col("_metadata.file_size") <= self._folder.max_whole_bytes
-        wanted = _named(self._files, file_names)
-        content = F.col("content").cast("string").alias("text")
-        records = csv_records.records_of_files(wanted.where(is_small).select("file_name", content))
-        if wanted.where(~is_small).isEmpty():
-            return records
-        text = self._folder.scan(self._folder.spark.read.format("text"))
-        lines = csv_records.as_lines(_named(text, file_names).where(~is_small))
-        headers = materialize(csv_records.headers_of(lines), "headers")
-        return records.unionByName(csv_records.records_of_lines(lines, headers, headers.count()))
-
-
-def _named(scan: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
-    """Add each row's ``file_name``, and keep only the named files if any are given.
-
-    Unlike a join, a filter on the name keeps all other files from being opened. It is written as
-    text because ``isin`` takes seconds for thousands of values, and in hex to need no quoting.
-    """
-    files = scan.withColumn("file_name", csv_records.decoded(F.col("_metadata.file_name")))
-    if file_names is None:
-        return files
-    listed = "', '".join(name.encode().hex().upper() for name in file_names)
-    return files.where(f"hex(file_name) IN ('{listed}')")
+        self._prepare()
+        size = F.col("size_bytes")
+        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(self.piece_bytes)))
+        pieces = (
+            files.where(size > 0)
+            .withColumn("start", starts)
+            .select("file_name", "start", F.least(size, F.col("start") + self.piece_bytes))
+            .toDF("file_name", "start", "end")
+        )
+        count, volume = pieces.agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
+        needed = math.ceil(((volume or 0) + count * _OPEN_COST_BYTES) / _TASK_BYTES)
+        tasks = max(1, needed, min(count, self.spark.sparkContext.defaultParallelism))
+        texts = pieces.repartition(tasks, "file_name", "start").mapInArrow(
+            partial(_read, self.uri), "file_name string, text binary"
+        )
+        return records_of_files(texts.withColumn("text", F.col("text").cast("string")))
+
+    def _prepare(self) -> None:
+        if not Folder(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is no landing folder at {self.path}")
+        ship_package(self.spark)
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a folder that Hadoop names by this URI."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _is_sample_file(name: str) -> bool:
+    return name.endswith(".csv") and not name.startswith(".")
+
+
+def _sample_files(uri: str) -> Iterator[tuple[str, int]]:
+    """A mounted folder is read entry by entry. Other stores answer with their whole top level."""
+    system, folder = open_folder(uri)
+    if isinstance(system, fs.LocalFileSystem):
+        for entry in os.scandir(folder):
+            if _is_sample_file(entry.name) and entry.is_file():
+                yield entry.name, entry.stat().st_size
+    else:
+        for info in system.get_file_info(fs.FileSelector(folder)):
+            if _is_sample_file(info.base_name) and info.is_file:
+                yield info.base_name, info.size
+
+
+def _list(uri: str) -> Iterator[pa.RecordBatch]:
+    for page in batched(_sample_files(uri), _NAMES_PER_PAGE):
+        yield pa.record_batch(list(map(list, zip(*page))), schema=to_arrow_schema(FILES))
+
+
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = open_folder(uri)
+    names, texts, held = [], [], 0
+    for batch in batches:
+        for name, start, end in zip(*(column.to_pylist() for column in batch.columns)):
+            with io.BufferedReader(system.open_input_file(f"{folder.rstrip('/')}/{name}")) as file:
+                texts.append(_piece(file, start, end))
+            names.append(name)
+            held += len(texts[-1])
+            if held >= PIECE_BYTES:
+                yield pa.record_batch({"file_name": names, "text": texts})
+                names, texts, held = [], [], 0
+    if names:
+        yield pa.record_batch({"file_name": names, "text": texts})
+
+
+def _piece(file: io.BufferedReader, start: int, end: int) -> bytes:
+    """A file's header, followed by those of its other lines that begin in a range of bytes."""
+    header = file.readline()
+    if start > len(header):
+        file.seek(start - 1)
+        file.readline()
+    if file.tell() >= end:
+        return b""
+    return header + file.read(end - 1 - file.tell()) + file.readline()
+
+
+class _Listings(DataSource):
+    """A streaming source whose every batch is a new listing of the ``folder``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landing_listings"
+
+    def schema(self) -> StructType:
+        return FILES
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ListingReader(self.options["folder"])
+
+
+class _ListingReader(DataSourceStreamReader):
+    """A replayed batch lists the folder anew, and so may hold more files than it first did."""
+
+    def __init__(self, uri: str) -> None:
+        self._uri = uri
+
+    def initialOffset(self) -> dict:
+        return {"asked_at": 0}
+
+    def latestOffset(self) -> dict:
+        return {"asked_at": time.time_ns()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(self._uri)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return _list(partition.value)

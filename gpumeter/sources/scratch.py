@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +23,21 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _stored_in(folder: str, frame: DataFrame, spark: SparkSession) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return spark.read.schema(frame.schema).parquet(literal_path(f"{folder}/rows"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 
     Only a local session may leave that setting unset, and then gets a temporary folder.
     """
-    path = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = _new_path(spark, purpose)
     Folder(spark, path).create_temporary()
     return path
 
@@ -37,7 +48,18 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Like a checkpoint, this cuts the lineage. Being Parquet, the copy also has a known size for
     choosing joins, and later steps read only the columns they need.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(literal_path(path))
+    return _stored_in(scratch_folder(frame.sparkSession, purpose), frame, frame.sparkSession)
+
+
+@contextmanager
+def materialized(spark: SparkSession, frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy goes with the block, as a job without end needs.
+
+    It is read in the given session, which frees a micro-batch from the settings of its stream.
+    """
+    path = _new_path(spark, purpose)
+    remove = Folder(spark, path).create_temporary()
+    try:
+        yield _stored_in(path, frame, spark)
+    finally:
+        remove()

@@ -9,6 +9,9 @@ partition folder, ``write=<number>-<name>``, which counts once a marker file sta
 * files never change, so a DataFrame keeps showing the state it was read from;
 * one listing of the table's folder tells which writes to read, however many there are.
 
+So that a read need not open a folder for every write there ever was, writes can be *folded*:
+copied into one folder, each row with the number of its write. That changes no result.
+
 Nothing is ever deleted here; :meth:`Table.superseded` lists what a retention job may remove. A
 table takes one writer at a time.
 """
@@ -16,8 +19,10 @@ table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gpumeter.runtime import frame_of, utc_now
+from gpumeter.schemas import LONG, TEXT, layout
 from gpumeter.sources.files import Folder, literal_path
 
 # The name of a write that holds the whole table and so replaces all earlier ones.
@@ -34,8 +40,11 @@ WHOLE_TABLE = "whole"
 # One state of a table: the folder of each of its writes, by name.
 Writes = dict[str, str]
 
-_DATA, _MARKER = "write=", "_committed-"
-_ENTRY = re.compile(rf"({_DATA}|{_MARKER})(\d+)-(.+)")
+# How many folders of one size make the next larger one when a table is tidied.
+FOLD_FAN_IN = 16
+
+_DATA, _MARKER, _FOLD_MARKER = "write=", "_committed-", "_folded-"
+_ENTRY = re.compile(rf"({_DATA}|{_MARKER}|{_FOLD_MARKER})(\d+)-(.+)")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -57,6 +66,11 @@ class _Write(NamedTuple):
     def entry(self, prefix: str) -> str:
         return f"{prefix}{self.number:010d}-{quote(self.name, safe='')}"
 
+    def covered(self) -> range:
+        """The numbers of the writes in a fold, which is named ``fold-<first>-<last>``."""
+        _, first, last = self.name.split("-")
+        return range(int(first), int(last) + 1)
+
 
 class Table:
     """A folder of Parquet writes, created by the first of them.
@@ -68,6 +82,7 @@ class Table:
             write lacks reads as null, so widening the schema needs no rewrite. Without it, the
             table has all columns that any of its writes has.
         by_date: Also partition by ``event_date``, the date of ``ts``.
+        on_append: Is given the receipt of each :meth:`append` as soon as that counts.
     """
 
     def __init__(
@@ -76,12 +91,14 @@ class Table:
         path: str,
         schema: StructType | None = None,
         by_date: bool = False,
+        on_append: Callable[[Receipt], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self.schema = schema
         self.by_date = by_date
+        self.on_append = on_append
         self._folder = Folder(spark, self.path)
 
     def append(
@@ -95,7 +112,68 @@ class Table:
         """
         if name in ("", WHOLE_TABLE):
             raise ValueError(f"{name!r} cannot name an append")
-        return self._write(frame, name, based_on)
+        receipt = self._write(frame, name, based_on)
+        if self.on_append:
+            self.on_append(receipt)
+        return receipt
+
+    def append_each(self, frame: DataFrame, column: str, names: Mapping[object, str]) -> None:
+        """Make many appends in one Spark job: one for each value of ``column`` in ``names``.
+
+        Names may hold only letters, digits and ``-_.~``. One without rows is an empty append.
+        """
+        for name in names.values():
+            if name in ("", WHOLE_TABLE) or name != quote(name, safe=""):
+                raise ValueError(f"{name!r} cannot name one of several appends")
+        writes = [_Write(*numbered) for numbered in enumerate(names.values(), self._next_number())]
+        routes = zip(names, (write.entry("") for write in writes))
+        routing = layout(**{column: frame.schema[column].dataType}, write=TEXT)
+        rows = frame.join(F.broadcast(frame_of(self.spark, routes, routing)), column)
+        rows, folders = self._laid_out(self._conform(rows, "write"), "write")
+        # Only new folders are written. This mode stages them, so that a failed job leaves nothing
+        # which a later one could commit as its own.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=folders)
+        for write in writes:
+            Folder(self.spark, self._folder_of(write)).create()
+            self._folder.create_marker(write.entry(_MARKER))
+
+    def remove(self, keys: DataFrame, names: Collection[str]) -> None:
+        """Write those of the named appends that have rows with one of the ``keys`` without them."""
+        holding = self.placed(names).join(keys, keys.columns, "left_semi").select("load_no")
+        numbers = {row.load_no for row in holding.distinct().collect()}
+        if affected := dict(write for write in sorted(self._holders()) if write.number in numbers):
+            others = self.placed(affected.values()).join(keys, keys.columns, "left_anti")
+            self.append_each(others, "load_no", affected)
+
+    def fold(self, names: Collection[str] | None = None, since: int = 1) -> None:
+        """Copy the writes from number ``since`` on into one folder, unless they are in one.
+
+        If ``names`` are given, the rows of other writes in between are given up.
+        """
+        chosen = {write: at for write, at in self._holders(names).items() if write.number >= since}
+        if len(set(chosen.values())) < 2:
+            return
+        fold = _Write(self._next_number(), f"fold-{since}-{max(chosen).number}")
+        rows = self._numbered(chosen)
+        rows, folders = self._laid_out(rows.withColumnRenamed("load_no", "folded_from"))
+        self._save(rows.sortWithinPartitions(*folders, "folded_from"), self._folder_of(fold))
+        self._folder.create_marker(fold.entry(_FOLD_MARKER))
+
+    def tidy(self, names: Collection[str] | None = None) -> None:
+        """:meth:`fold` the newest folders if enough of one size have piled up.
+
+        Sizes go by powers of :data:`FOLD_FAN_IN` writes. So the number of folders, and of the
+        times that a row is copied, grows only with the logarithm of the number of writes.
+        """
+        holders = self._holders(names)
+        sizes, since, size = Counter(holders.values()), None, FOLD_FAN_IN
+        while size <= len(holders):
+            smaller = list(takewhile(lambda write: sizes[holders[write]] < size, holders))
+            since = smaller[-1].number if len(smaller) >= size else since
+            size *= FOLD_FAN_IN
+        if since is not None:
+            self.fold(names, since)
 
     def replace(self, frame: DataFrame) -> Receipt:
         """Make ``frame`` the whole table. It may be derived from the table itself."""
@@ -107,16 +185,17 @@ class Table:
         Raises:
             FileNotFoundError: If there is neither a write nor a declared schema.
         """
-        return self._scan(self._folders(names)).drop("write")
+        return self._numbered(self._holders(names)).drop("load_no")
+
+    def placed(self, names: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's write number as ``load_no`` and its ``data_file``."""
+        holders = self._holders(names)
+        file = F.col("_metadata.file_path") if holders else F.lit(None).cast(TEXT)
+        return self._numbered(holders).withColumn("data_file", file)
 
     def writes(self) -> Writes:
         """The name and folder of each write that makes up the table, newest first."""
-        current: Writes = {}
-        for write in reversed(self._listed(_MARKER)):
-            current.setdefault(write.name, self._folder_of(write))
-            if write.name == WHOLE_TABLE:
-                break
-        return current
+        return {write.name: self._folder_of(at) for write, at in self._holders().items()}
 
     def location(self) -> str | None:
         """The folder of the latest :meth:`replace`, for readers outside Spark."""
@@ -124,39 +203,64 @@ class Table:
 
     def names_ever_written(self) -> set[str]:
         """The names of all completed writes, including those that were replaced since."""
-        return {write.name for write in self._listed(_MARKER)}
+        return {write.name for write in self._entries()[_MARKER]}
 
     def superseded(self) -> list[str]:
         """The folders of replaced and failed writes, which no new reader will open."""
         current = set(self.writes().values())
         newest = max(current, default="")
-        folders = map(self._folder_of, self._listed(_DATA))
+        folders = map(self._folder_of, self._entries()[_DATA])
         return [folder for folder in folders if folder < newest and folder not in current]
 
-    def _listed(self, *prefixes: str) -> list[_Write]:
-        """The writes that have a data folder or a marker, as chosen, oldest first."""
-        found = set()
+    def _entries(self) -> dict[str, list[_Write]]:
+        """The data folders and both kinds of marker, by their prefix and oldest first."""
+        found: dict[str, list[_Write]] = {_DATA: [], _MARKER: [], _FOLD_MARKER: []}
         for entry in self._folder.entries():
-            match = _ENTRY.fullmatch(entry)
-            if not match and not entry.startswith(("_", ".")):
+            if match := _ENTRY.fullmatch(entry):
+                found[match[1]].append(_Write(int(match[2]), unquote(match[3])))
+            elif not entry.startswith(("_", ".")):
                 raise OSError(f"{self.path} is not a table: it holds {entry!r}")
-            if match and match[1] in prefixes:
-                found.add(_Write(int(match[2]), unquote(match[3])))
-        return sorted(found)
+        return found
+
+    def _holders(self, names: Collection[str] | None = None) -> dict[_Write, _Write]:
+        """All or the named current writes, newest first, and whose folder holds each one's rows."""
+        entries, current = self._entries(), {}
+        for write in reversed(entries[_MARKER]):
+            current.setdefault(write.name, write)
+            if write.name == WHOLE_TABLE:
+                break
+        folds = {number: fold for fold in entries[_FOLD_MARKER] for number in fold.covered()}
+        wanted = current.keys() if names is None else set(names)
+        return {own: folds.get(own.number, own) for name, own in current.items() if name in wanted}
 
     def _folder_of(self, write: _Write) -> str:
         return f"{self.path}/{write.entry(_DATA)}"
 
-    def _folders(self, names: Collection[str] | None) -> list[str]:
-        return [path for name, path in self.writes().items() if names is None or name in names]
+    def _next_number(self) -> int:
+        return max((found[-1].number for found in self._entries().values() if found), default=0) + 1
+
+    def _numbered(self, holders: Mapping[_Write, _Write]) -> DataFrame:
+        """The rows of some :meth:`_holders`, with the number of their write as ``load_no``."""
+        folds = {at for write, at in holders.items() if at != write}
+        rows = self._scan(sorted(map(self._folder_of, set(holders.values()))), bool(folds))
+        # Folders without a file give no partition column.
+        number = F.substring_index("write", "-", 1) if "write" in rows.columns else F.lit(None)
+        if not folds:
+            return rows.withColumn("load_no", number.cast(LONG)).drop("write")
+        origin = F.col("folded_from")
+        wanted = {write.number for write, at in holders.items() if at != write}
+        if others := {number for fold in folds for number in fold.covered()} - wanted:
+            is_wanted = origin.isin(wanted) if len(wanted) < len(others) else ~origin.isin(others)
+            rows = rows.where(origin.isNull() | is_wanted)
+        numbered = rows.withColumn("load_no", F.coalesce(origin, number.cast(LONG)))
+        return numbered.drop("write", "folded_from")
 
     def _write(self, frame: DataFrame, name: str | None, based_on: Writes | None = None) -> Receipt:
-        number = max((write.number for write in self._listed(_DATA, _MARKER)), default=0) + 1
+        number = self._next_number()
         write = _Write(number, name or f"append{number}")
         rows = self._conform(frame)
         if self.by_date:
-            # Rebalancing gives each date few files, yet splits a date that is too large.
-            rows = rows.withColumn("event_date", F.to_date("ts")).hint("rebalance", "event_date")
+            rows, _ = self._laid_out(rows)
         written = Observation()
         self._save(rows.observe(written, F.count("*").alias("rows")), self._folder_of(write))
         if based_on is not None and self.writes() != based_on:
@@ -164,7 +268,13 @@ class Table:
         self._folder.create_marker(write.entry(_MARKER))
         return Receipt(self.name, written.get["rows"], utc_now())
 
-    def _conform(self, frame: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, *folders: str) -> tuple[DataFrame, list[str]]:
+        """The rows, rebalanced so that each folder gets few files, and the folders' columns."""
+        if self.by_date:
+            rows, folders = rows.withColumn("event_date", F.to_date("ts")), (*folders, "event_date")
+        return rows.hint("rebalance", *folders), list(folders)
+
+    def _conform(self, frame: DataFrame, *others: str) -> DataFrame:
         if self.schema is None:
             return frame
         given = {field.name: field.dataType for field in frame.schema}
@@ -173,7 +283,7 @@ class Table:
             if given.get(field.name) != field.dataType:
                 value = F.col(field.name) if field.name in given else F.lit(None)
                 converted[field.name] = value.cast(field.dataType)
-        return frame.withColumns(converted).select(self.schema.names)
+        return frame.withColumns(converted).select(*self.schema.names, *others)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy="event_date" if self.by_date else None)
@@ -181,8 +291,10 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").option("mergeSchema", self.schema is None)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], has_folds: bool = False) -> DataFrame:
         schema = self.schema
+        if schema is not None and has_folds:
+            schema = StructType([*schema, StructField("folded_from", LONG)])
         if schema is not None and self.by_date:
             schema = StructType([*schema, StructField("event_date", DateType())])
         if not folders:
@@ -211,8 +323,9 @@ class KeyedTable(Table):
         keys: Sequence[str],
         schema: StructType | None = None,
         max_writes: int = 24,
+        on_append: Callable[[Receipt], None] | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, on_append=on_append)
         self.keys = list(keys)
         self.max_writes = max_writes
 
@@ -225,15 +338,15 @@ class KeyedTable(Table):
     def insert_unseen(self, frame: DataFrame) -> Receipt:
         """Insert the keys that the table lacks. Stored rows never change."""
         rows = self._conform(frame)
-        if folders := self._folders(None):
-            rows = rows.join(self._scan(folders).select(self.keys), self.keys, "left_anti")
+        if holders := self._holders():
+            rows = rows.join(self._numbered(holders).select(self.keys), self.keys, "left_anti")
         return self.upsert(rows)
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The newest rows of every key, among all writes or those under ``names``."""
-        folders = self._folders(names)
-        versions = self._scan(folders)
-        if len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("write")))
+        holders = self._holders(names)
+        versions = self._numbered(holders)
+        if len(holders) > 1:
+            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("load_no")))
             versions = versions.withColumn("age", age).where(F.col("age") == 1)
-        return versions.drop("write", "age")
+        return versions.drop("load_no", "age")

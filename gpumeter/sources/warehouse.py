@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterable, Mapping
+import threading
+from collections.abc import Container, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from gpumeter.sources.tables import KeyedTable, Receipt, Table
 # Writes named like this belong to a load of landed files, and count once the ledger has them.
 LOAD_PREFIX = "load-"
 
+# A load named like this has replaced the rows that earlier loads had of its files.
+RELOAD_PREFIX = f"{LOAD_PREFIX}again-"
+
 _STATS = schemas.layout(
     table_name=schemas.TEXT,
     record_count=schemas.LONG,
@@ -31,11 +36,16 @@ class Warehouse:
         self.root = root = root.rstrip("/")
         self.fact_table = Table(spark, f"{root}/usage_fact", schemas.FACT, by_date=True)
         self.quarantine_table = Table(spark, f"{root}/quarantine", schemas.QUARANTINE)
-        self.nodes = KeyedTable(spark, f"{root}/nodes_dim", ["node_id"], schemas.NODE)
-        self.jobs = KeyedTable(spark, f"{root}/jobs_dim", ["job_id"], schemas.JOB)
+        dimension = partial(KeyedTable, spark, on_append=self.audit)
+        self.nodes = dimension(f"{root}/nodes_dim", ["node_id"], schemas.NODE)
+        self.jobs = dimension(f"{root}/jobs_dim", ["job_id"], schemas.JOB)
+        self.rejected_attributes = Table(
+            spark, f"{root}/rejected_attributes", schemas.REJECTED_ATTRIBUTES
+        )
         self.ledger = Table(spark, f"{root}/ingestion_log", schemas.LEDGER)
         self.audit_log = Table(spark, f"{root}/write_audit", schemas.AUDIT)
         self._last_write_no = 0
+        self._auditing = threading.Lock()
 
     def facts(self) -> DataFrame:
         """The facts of all finished loads, with ``event_date``; empty before the first."""
@@ -43,7 +53,7 @@ class Warehouse:
 
     def loads(self) -> list[str]:
         """The names under which the facts of finished loads are stored, oldest first."""
-        return self._finished_writes(self.fact_table)[::-1]
+        return self.finished_writes(self.fact_table)[::-1]
 
     def quarantined(self) -> DataFrame:
         """The rejected records of all finished loads."""
@@ -56,23 +66,34 @@ class Warehouse:
     def append(self, table: Table, frame: DataFrame, name: str | None = None) -> Receipt:
         """Append to a table and log the write once it has completed."""
         receipt = table.append(frame, name)
-        self.audit([receipt])
+        if table.on_append is None:
+            self.audit(receipt)
         return receipt
 
-    def audit(self, receipts: Iterable[Receipt]) -> None:
+    def audit(self, *receipts: Receipt) -> None:
         """Number completed writes in the order in which they ended, and log those with rows."""
-        # Each write of the log is named after its last number, so numbering needs no scan.
-        first = max([self._last_write_no, *map(int, self.audit_log.writes())]) + 1
-        ended = sorted(receipts, key=lambda receipt: receipt.written_at)
-        self._last_write_no = first + len(ended) - 1
-        if rows := [(no, *receipt) for no, receipt in enumerate(ended, first) if receipt.rows]:
-            entries = frame_of(self.spark, rows, schemas.AUDIT).coalesce(1)
-            self.audit_log.append(entries, str(self._last_write_no))
+        with self._auditing:
+            # Each write of the log is named after its last number, so numbering needs no scan.
+            first = max([self._last_write_no, *map(int, self.audit_log.writes())]) + 1
+            ended = sorted(receipts, key=lambda receipt: receipt.written_at)
+            self._last_write_no = first + len(ended) - 1
+            if rows := [(no, *receipt) for no, receipt in enumerate(ended, first) if receipt.rows]:
+                entries = frame_of(self.spark, rows, schemas.AUDIT).coalesce(1)
+                self.audit_log.append(entries, str(self._last_write_no))
+
+    def appended_tables(self) -> tuple[Table, ...]:
+        """The tables to which every load adds a folder."""
+        return self.fact_table, self.quarantine_table, self.ledger, self.audit_log
+
+    def tidy(self) -> None:
+        """Fold loads that have piled up (:meth:`Table.tidy`), which keeps reads from slowing."""
+        for table in self.appended_tables():
+            table.tidy(self.finished_writes(table))
 
     def tables(self) -> dict[str, Table]:
         """The tables that have been written to, by name."""
-        loaded = (self.fact_table, self.quarantine_table, self.nodes, self.jobs)
-        declared = {table.name: table for table in (*loaded, self.ledger, self.audit_log)}
+        others = (self.nodes, self.jobs, self.rejected_attributes)
+        declared = {table.name: table for table in (*self.appended_tables(), *others)}
         found = (
             declared.get(name) or Table(self.spark, f"{self.root}/{name}")
             for name in Folder(self.spark, self.root).entries()
@@ -96,17 +117,18 @@ class Warehouse:
         logged = self.ledger.writes()
         folders = []
         for table in self.tables().values():
-            older = list(table.writes().items())[1:]
-            folders += table.superseded()
-            folders += [path for name, path in older if not _counts(name, logged)]
+            writes = list(table.writes().items())
+            needed = {path for name, path in writes if _counts(name, logged)}
+            folders += [*table.superseded(), *{path for _, path in writes[1:]} - needed]
         return sorted(folders)
 
-    def _finished_writes(self, table: Table) -> list[str]:
+    def finished_writes(self, table: Table) -> list[str]:
+        """The names of a table's writes, newest first, less those of unfinished loads."""
         logged = self.ledger.writes()
         return [name for name in table.writes() if _counts(name, logged)]
 
     def _finished(self, table: Table) -> DataFrame:
-        return table.read(set(self._finished_writes(table)))
+        return table.read(set(self.finished_writes(table)))
 
 
 def _counts(write: str, logged: Container[str]) -> bool:

@@ -1,6 +1,6 @@
 """Live bills and fleet totals.
 
-Spark's state holds one small row of sums per job. It never expires, since samples carry no
+The bills' state holds one small row of sums per job. It never expires, since samples carry no
 end-of-job marker and a job may resume, so use the RocksDB state store on a large fleet.
 """
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from gpumeter.config import Fleet, Tariff
 from gpumeter.operators.billing import PRICE_MEASURES, Owners, lay_out_bills
 from gpumeter.operators.facts import having, to_facts
-from gpumeter.operators.kpis import fleet_totals
-from gpumeter.operators.summaries import aggregates, summarize
-from gpumeter.sources.tables import KeyedTable, Table
+from gpumeter.operators.summaries import aggregates
+from gpumeter.plans.incremental import FleetFigures
+from gpumeter.schemas import MEMORY, UTILIZATION
+from gpumeter.sources.tables import KeyedTable
 from gpumeter.streaming.base import SampleStreamJob
 
 
@@ -50,24 +51,21 @@ class JobBillingStream(SampleStreamJob):
 class FleetKpiStream(SampleStreamJob):
     """The fleet's GPU hours, mean utilization, job count and cost, published after each batch.
 
-    The cost is the sum of rounded job bills, so each batch first updates its jobs' stored sums and
-    then adds up the jobs.
+    A batch reprices only its own jobs, and moves the stored totals by what they changed.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, tariff: Tariff = Tariff(), fleet: Fleet = Fleet()
     ) -> None:
         super().__init__(spark, folder, fleet)
-        self.tariff = tariff
-        self.jobs = KeyedTable(spark, f"{self.folder}/jobs", ["job_id"])
-        self.table = Table(spark, f"{self.folder}/figures")
+        self._figures = FleetFigures(spark, self.folder, tariff)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._figures.read()
 
     def _transform(self, samples: DataFrame) -> DataFrame:
-        return summarize(to_facts(samples, self.fleet), ["job_id"], PRICE_MEASURES)
+        facts = to_facts(samples, self.fleet)
+        return facts.select("job_id", UTILIZATION, MEMORY, "duration_seconds")
 
     def _store(self, rows: DataFrame, batch: str) -> None:
-        self.jobs.upsert(rows, batch)
-        self.table.replace(fleet_totals(self.jobs.read(), self.tariff))
+        self._figures.merge(rows, batch)

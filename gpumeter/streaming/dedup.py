@@ -49,6 +49,7 @@ class DedupStream(SampleStreamJob):
                 _with_node_hour(same_dates), node_hours, ["node_hour"], sum(per_date.values())
             )
             self.table.append(_unseen(rows, nearby), batch)
+        self.table.tidy()
 
 
 def _with_node_hour(samples: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Watch the landing folder and load each file once."""
+"""Watch the landing folder, load each file once, and keep live tables current from the loads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gpumeter.config import Fleet
-from gpumeter.plans.ingest import MAX_FILES_PER_LOAD, load_records, unprocessed
-from gpumeter.runtime import cached, union_all
-from gpumeter.sources.csv_records import headers_of, records_of_lines
+from gpumeter.plans.ingest import MAX_FILES_PER_LOAD, load_new_files
+from gpumeter.plans.live import LiveTables
 from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.warehouse import Warehouse
 from gpumeter.streaming.base import start_batches
@@ -22,11 +20,13 @@ def start_ingest(
     every: str | None = None,
     fleet: Fleet = Fleet(),
     max_files: int = MAX_FILES_PER_LOAD,
+    live: LiveTables | None = None,
 ) -> StreamingQuery:
     """Load files as they land, with the same rules and tables as the batch ingest.
 
     The checkpoint only saves work. It is the ledger that decides whether a file is new, so a
-    replayed batch, a lost checkpoint or a switch from batch ingest loads nothing twice.
+    replayed batch, a lost checkpoint or a switch from batch ingest loads nothing twice. Likewise
+    each live table knows which loads it has, and catches up on any that a stop kept from it.
 
     Args:
         landing: The folder to watch.
@@ -34,24 +34,13 @@ def start_ingest(
         checkpoint: A folder on shared storage that records the progress.
         every: The trigger interval. Without one, what has landed is loaded and the query stops.
         fleet: Sample interval and GPU memory.
-        max_files: The most files that one batch takes.
+        max_files: The most files in one load.
+        live: Bills, hourly usage and fleet figures to update after each batch.
     """
 
-    def load_batch(lines: DataFrame, _number: int) -> None:
-        with cached(lines), cached(_files_of(lines, landing)) as arrived:
-            # Counting fills the cache, so that Spark knows its size when it joins the ledger.
-            count = arrived.count()
-            logged = warehouse.ledger.writes()
-            with cached(unprocessed(arrived, warehouse.ledger.read(logged))) as new:
-                if not new.isEmpty():
-                    records = records_of_lines(lines, new, count)
-                    load_records(records, new.select("file_name"), warehouse, fleet, logged)
+    def load_batch(arrived: DataFrame, _number: int) -> None:
+        load_new_files(arrived, landing, warehouse, fleet, max_files)
+        if live is not None:
+            live.refresh(warehouse)
 
-    landing.report_hidden_files()
-    return start_batches(landing.stream(max_files), load_batch, checkpoint, every)
-
-
-def _files_of(lines: DataFrame, landing: LandingFolder) -> DataFrame:
-    """A batch's files with their headers, and the empty files, which have no line to stream."""
-    empty = landing.listing().sizes().where(F.col("size_bytes") == 0)
-    return union_all([headers_of(lines), empty.select("file_name")])
+    return start_batches(landing.arrivals(), load_batch, checkpoint, every)

@@ -60,11 +60,24 @@ def test_ingest_fills_every_table_and_a_second_run_writes_nothing(landing, wareh
     assert set(Path(warehouse.root).rglob("*")) == written
 
 
-def test_files_that_spark_hides_are_reported_instead_of_logged(spark, tmp_path, warehouse, caplog):
-    land(tmp_path / "hidden", "_a.csv", line())
-    land(tmp_path / "hidden", ".unfinished.csv", line())
-    assert ingest(LandingFolder(spark, f"{tmp_path}/hidden"), warehouse) == []
-    assert "skipping 1 files such as _a.csv" in caplog.text
+@pytest.mark.parametrize("streamed", [False, True])
+def test_names_that_spark_cannot_read_are_loaded_once(spark, tmp_path, warehouse, streamed):
+    folder = tmp_path / "odd names"
+    land(folder, "_b.csv", *[line()] * 20)
+    land(folder, "gpu_09:00.csv", line())
+    land(folder, ".unfinished.csv", line())
+    (folder / "_e.csv").touch()
+    landing = LandingFolder(spark, str(folder), piece_bytes=200)
+    for _ in range(2):
+        if streamed:
+            start_ingest(landing, warehouse, f"{tmp_path}/checkpoint").awaitTermination()
+        else:
+            ingest(landing, warehouse)
+    assert rows_of(account_for_files(warehouse)) == [
+        ("_b.csv", 1, 20, 20, 0),
+        ("_e.csv", 1, 0, 0, 0),
+        ("gpu_09:00.csv", 1, 1, 1, 0),
+    ]
 
 
 def test_a_backlog_is_loaded_in_parts_around_an_adopted_ledger(spark, folder, landing, warehouse):
@@ -101,6 +114,9 @@ def test_a_stopped_run_stays_invisible_and_the_next_one_completes_it(
     assert warehouse.nodes.read().count() == warehouse.jobs.read().count() == 1
     abandoned = [Path(path).parent.name for path in warehouse.superseded()]
     assert abandoned == ["quarantine", "usage_fact"]
+    audited = warehouse.audit_log.read().groupBy("table_name").sum("records_appended")
+    stored = warehouse.stats().where("table_name != 'write_audit'")
+    assert rows_of(audited) == rows_of(stored, "table_name", "record_count")
 
 
 def test_a_run_that_another_overtakes_fails_instead_of_billing_twice(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from gpumeter.config import Tariff
 from gpumeter.operators import rollups
@@ -78,7 +77,7 @@ def test_metering_picks_up_later_files_and_repeats_without_effect(spark, tmp_pat
 def test_nothing_is_billed_after_a_failed_ingest(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     warehouse.fact_table.append(facts(spark, [sample()]))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         run_metering(spark, f"{tmp_path}/unmounted", warehouse.root, f"{tmp_path}/exports")
     assert not (tmp_path / "exports").exists()
 

@@ -8,29 +8,31 @@ import random
 
 import pytest
 
-from gpumeter.operators import joins
 from gpumeter.schemas import RECORD_HEADERS
-from gpumeter.sources.landing import MAX_WHOLE_FILE_BYTES, LandingFolder
+from gpumeter.sources.landing import PIECE_BYTES, LandingFolder
 from tests.builders import HEADER, land, line, rows_of
 
-READ_MODES = pytest.mark.parametrize("max_whole_bytes", [MAX_WHOLE_FILE_BYTES, 0, 90])
+READ_MODES = pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 1, 60])
 
 
 def test_only_visible_top_level_csv_files_count(spark, tmp_path):
     folder = tmp_path / "landing [a] 100%"
     names = ["a.csv", "copy (1).csv", "x+y%20z#?.csv", "it's [b]{c}*${d}.csv", "prüf.csv"]
+    names += ["_b.csv", "_day=1.csv", "gpu_2026-02-04T09:00.csv"]
     others = [".hidden.csv", "old.CSV", "a.csv.tmp", "sub/a.csv", "day=1/b.csv", "dir.csv/c.csv"]
     size = [land(folder, name, line()) for name in names + others][0].stat().st_size
     (folder / "empty.csv").touch()
-    listing = LandingFolder(spark, str(folder)).listing()
-    assert dict(rows_of(listing.sizes())) == {"empty.csv": 0, **dict.fromkeys(names, size)}
-    assert rows_of(listing.records(), "file_name") == [(name,) for name in sorted(names)]
-    assert rows_of(listing.records(names[2:]), "file_name") == [(n,) for n in sorted(names[2:])]
-    assert listing.records([]).isEmpty()
+    landing = LandingFolder(spark, str(folder))
+    files = landing.files()
+    assert dict(rows_of(files)) == {"empty.csv": 0, **dict.fromkeys(names, size)}
+    assert rows_of(landing.records(files), "file_name") == [(name,) for name in sorted(names)]
+    some = landing.records(files.where(files.file_name.isin(names[2:])))
+    assert rows_of(some, "file_name") == [(name,) for name in sorted(names[2:])]
+    assert landing.records(files.limit(0)).isEmpty()
 
 
 @READ_MODES
-def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, max_whole_bytes):
+def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, piece_bytes):
     contents = {
         "crlf.csv": f"{HEADER}\r\nt,n,g,u,m,j\r\n\r\nt,n\r\n",
         "foreign.csv": "status,Timestamp\nok,t",
@@ -41,7 +43,8 @@ def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, max_whole_
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    assert rows_of(LandingFolder(spark, str(tmp_path), max_whole_bytes).listing().records()) == [
+    landing = LandingFolder(spark, str(tmp_path), piece_bytes)
+    assert rows_of(landing.records(landing.files())) == [
         ("crlf.csv", "t", "n", None, None, None, None),
         ("crlf.csv", "t", "n", "g", "u", "m", "j"),
         ("foreign.csv", *[None] * 6),
@@ -52,11 +55,7 @@ def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, max_whole_
     ]
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
-def test_a_large_file_is_split_and_reads_as_it_was_written(
-    spark, tmp_path, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+def test_a_large_file_is_split_and_reads_as_it_was_written(spark, tmp_path):
     rng = random.Random(8)
     titles = list(RECORD_HEADERS.values())
     records = [
@@ -72,9 +71,9 @@ def test_a_large_file_is_split_and_reads_as_it_was_written(
     writer.writerows(records)
     (tmp_path / "large.csv").write_bytes(content.getvalue().encode())
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    read = LandingFolder(session, str(tmp_path), max_whole_bytes=1000).listing().records()
+    landing = LandingFolder(spark, str(tmp_path), piece_bytes=20_000)
+    read = landing.records(landing.files())
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 1
     assert rows_of(read.drop("file_name").fillna("")) == sorted(
         tuple(record[title] for title in titles) for record in records
     )
