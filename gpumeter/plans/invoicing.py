@@ -1,20 +1,21 @@
-"""Close calendar months with stored invoices."""
+"""Close calendar months with stored invoices, and correct them with credit and debit notes."""
 
 from __future__ import annotations
 
 import calendar
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from gpumeter.config import Tariff
+from gpumeter.functions.numeric import sum_money
+from gpumeter.functions.periods import month_of
 from gpumeter.operators.billing import MONEY_COLUMNS, Owners, invoice_lines, total_bills
 from gpumeter.operators.filters import UsageFilter
-from gpumeter.runtime import run_together
-from gpumeter.schemas import DOUBLE, TEXT, layout
+from gpumeter.runtime import union_all
+from gpumeter.schemas import DEVICE, DOUBLE, MEMORY, TEXT, UTILIZATION, layout
 from gpumeter.sources.scratch import materialize
 from gpumeter.sources.tables import Table
 
@@ -25,6 +26,13 @@ INVOICE_LINE = layout(
     **dict.fromkeys(("duration_seconds", "gpu_hours", *MONEY_COLUMNS), DOUBLE),
 )
 
+_LINE_KEYS = ("user_id", "invoice_month", "job_id")
+
+NOTE_LINE = layout(
+    **{name: INVOICE_LINE[name].dataType for name in _LINE_KEYS},
+    **dict.fromkeys(("billed_cost", "corrected_cost", "amount"), DOUBLE),
+)
+
 
 class Invoices:
     """A table with one invoice line per job and month, in which each month is replaced whole."""
@@ -57,14 +65,90 @@ class Invoices:
             months = sorted(row[0] for row in lines.select("invoice_month").distinct().collect())
         else:
             months = [month.replace(day=1)]
-            last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-            lines = invoice_lines(UsageFilter(months[0], last_day).apply(facts), tariff, owners)
-        run_together(self.lines.spark, [partial(self._store, lines, first) for first in months])
-        return months
+            lines = invoice_lines(_within(facts, months), tariff, owners)
+        return self._store(lines, months)
+
+    def close(self, facts: DataFrame, owners: Owners, tariff: Tariff = Tariff()) -> list[date]:
+        """Issue each ended month that has no invoices yet, from what was loaded before it ended.
+
+        The facts need ``loaded_at``, whose latest value says which months have ended.
+
+        Returns:
+            The first days of the months issued.
+        """
+        month = month_of(F.col("ts"))
+        loaded = facts.groupBy(month).agg(F.max(month_of(F.col("loaded_at")))).collect()
+        current = max((latest for _, latest in loaded if latest), default=date.min)
+        ended = {first for first, _ in loaded if first and first < current}
+        in_time = facts.where(month_of(F.col("loaded_at")) <= month)
+        lines = invoice_lines(in_time, tariff, owners)
+        return self._store(lines, sorted(ended.difference(self.months())))
+
+    def months(self) -> list[date]:
+        """The first days of the months that have been issued."""
+        return sorted(date.fromisoformat(f"{name}-01") for name in self.lines.writes())
 
     def totals(self) -> DataFrame:
         """One invoice per user and month: its jobs, GPU hours and cost."""
         return total_bills(self.lines.read(), ["user_id", "invoice_month"])
 
-    def _store(self, lines: DataFrame, month: date) -> None:
-        self.lines.append(lines.where(F.col("invoice_month") == str(month)), str(month)[:7])
+    def _store(self, lines: DataFrame, months: list[date]) -> list[date]:
+        if months:
+            self.lines.append_each(lines, "invoice_month", {day: str(day)[:7] for day in months})
+        return months
+
+
+class Corrections:
+    """Credit and debit notes on some :class:`Invoices`, which themselves stay as they were issued.
+
+    The notes have one line per changed job. Invoices and notes add up to the corrected bills.
+    """
+
+    def __init__(self, invoices: Invoices, path: str) -> None:
+        self.invoices = invoices
+        self.lines = Table(invoices.lines.spark, path, NOTE_LINE)
+
+    def issue(self, facts: DataFrame, owners: Owners, tariff: Tariff = Tariff()) -> int:
+        """Bill the issued months anew, with late samples and without copies, and note the changes.
+
+        Earlier notes count as billed, so running again on the same facts issues nothing. A job
+        whose owner has changed is credited to the old one and debited to the new.
+
+        Returns:
+            The number of note lines written.
+        """
+        if not (months := self.invoices.months()):
+            return 0
+        identity = ("job_id", *DEVICE, "ts", UTILIZATION, MEMORY, "duration_seconds")
+        due = invoice_lines(_within(facts, months).select(*identity).distinct(), tariff, owners)
+        changes = self._by_line(due.select(*_LINE_KEYS, F.col("total_cost").alias("due"))).agg(
+            sum_money(F.coalesce("invoiced", "noted")).alias("billed_cost"),
+            sum_money(F.col("due")).alias("corrected_cost"),
+            sum_money(F.coalesce("due", -F.col("invoiced"), -F.col("noted"))).alias("amount"),
+        )
+        notes = materialize(changes.where(F.col("amount") != 0), "note-lines")
+        return 0 if notes.isEmpty() else self.lines.append(notes).rows
+
+    def totals(self) -> DataFrame:
+        """For each user and month whose notes do not cancel out, what they come to in all."""
+        jobs = self._by_line().agg(*(sum_money(F.col(c)).alias(c) for c in ("invoiced", "noted")))
+        amount = sum_money(F.col("noted"))
+        notes = jobs.groupBy("user_id", "invoice_month").agg(
+            F.when(amount > 0, "debit").otherwise("credit").alias("note_type"),
+            F.count_if(F.col("noted") != 0).alias("jobs_changed"),
+            sum_money(F.col("invoiced")).alias("invoiced_cost"),
+            sum_money(F.col("invoiced") + F.col("noted")).alias("corrected_cost"),
+            amount.alias("amount"),
+        )
+        return notes.where(F.col("amount") != 0)
+
+    def _by_line(self, *others: DataFrame) -> GroupedData:
+        invoiced = self.invoices.lines.read().withColumnRenamed("total_cost", "invoiced")
+        noted = self.lines.read().withColumnRenamed("amount", "noted")
+        return union_all([invoiced, noted, *others]).groupBy(*_LINE_KEYS)
+
+
+def _within(facts: DataFrame, months: list[date]) -> DataFrame:
+    """The facts of some months, given in order. Partitions outside their span are not read."""
+    last = months[-1].replace(day=calendar.monthrange(months[-1].year, months[-1].month)[1])
+    return UsageFilter(months[0], last).apply(facts).where(month_of(F.col("ts")).isin(months))

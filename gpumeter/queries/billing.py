@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gpumeter.operators import billing, costs
-from gpumeter.plans.invoicing import Invoices
+from gpumeter.plans.invoicing import Corrections, Invoices
 from gpumeter.queries.fragments import (
     BILL,
     DOMINANT_TYPE,
@@ -123,6 +123,40 @@ SELECT user_id, invoice_month, count(*) AS jobs, sum(hours) AS gpu_hours,
 FROM owned GROUP BY 1, 2"""
 
 
+def invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit and debit notes on closed months' invoices, for late and repeated samples."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "invoicing")
+    facts, owners = data.facts(), data.read("job_owners")
+    invoices = Invoices(spark, f"{folder}/invoice_lines")
+    invoices.close(facts, owners)
+    corrections = Corrections(invoices, f"{folder}/note_lines")
+    corrections.issue(facts, owners)
+    return corrections.totals()
+
+
+INVOICE_CORRECTIONS_SQL = f"""
+WITH {SAMPLES}, closed AS (
+    SELECT *, date_trunc('month', ts)::DATE AS invoice_month,
+        invoice_month + INTERVAL 1 MONTH AS closes
+    FROM samples WHERE job_id IS NOT NULL AND closes <= (SELECT max(loaded_at) FROM samples)),
+issued AS (
+    SELECT job_id, invoice_month, {BILL} AS old FROM closed WHERE loaded_at < closes GROUP BY 1, 2),
+due AS (
+    SELECT job_id, invoice_month, {BILL} AS new
+    FROM (SELECT DISTINCT job_id, invoice_month, node_id, gpu_id, ts, util, mem FROM closed)
+    GROUP BY 1, 2),
+notes AS (
+    SELECT {PAYER} AS payer, invoice_month,
+        count(*) FILTER (coalesce(old, 0) != coalesce(new, 0)) AS jobs_changed,
+        {total('old')} AS invoiced_cost, {total('new')} AS corrected_cost,
+        {r2('corrected_cost - invoiced_cost')} AS amount
+    FROM due LEFT JOIN issued USING (job_id, invoice_month) LEFT JOIN job_owners USING (job_id)
+    GROUP BY 1, 2)
+SELECT payer AS user_id, invoice_month, if(amount > 0, 'debit', 'credit') AS note_type,
+    * EXCLUDE (payer, invoice_month)
+FROM notes WHERE amount != 0"""
+
+
 def cost_by_job_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost by workload type, each job's whole bill going to its dominant type."""
     return costs.cost_by_job_type(Dataset(spark, data_dir).enriched())
