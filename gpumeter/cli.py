@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gpumeter.config import Fleet, Tariff, WorkloadRules
 from gpumeter.functions.workload import WORKLOAD_TYPES
+from gpumeter.operators.facts import to_facts
 from gpumeter.operators.filters import UsageFilter
 from gpumeter.plans.aggregation import aggregate, summarize_exports
+from gpumeter.plans.attributes import merge_attributes
 from gpumeter.plans.audit import audit_datasets
-from gpumeter.plans.incremental import HourlyUsage, RunningBills
-from gpumeter.plans.ingest import ingest
-from gpumeter.plans.invoicing import Invoices
+from gpumeter.plans.compaction import compact
+from gpumeter.plans.ingest import adopt, ingest
+from gpumeter.plans.invoicing import Corrections, Invoices
+from gpumeter.plans.live import LiveTables
 from gpumeter.plans.metering import current_run_id, run_metering
+from gpumeter.plans.reload import reload_files
 from gpumeter.plans.report import chart_datasets, publish_report, report_datasets
+from gpumeter.plans.usage_report import DIMENSIONS, usage_report
 from gpumeter.queries.catalog import QUERIES
 from gpumeter.runtime import frame_of
 from gpumeter.schemas import NODE
@@ -64,13 +70,21 @@ def build_parser() -> ArgumentParser:
         return sub
 
     billing = ("--owners", Tariff)
-    filters = ("--first-date", "--last-date", "--job-types", "--nodes", "--jobs")
+    filters = (*_FILTERS, "--nodes")
     command("run", _run, "--landing", "--warehouse", "--exports", "--run-id", *billing, Fleet)
     command("ingest", _ingest, "--landing", "--warehouse", Fleet)
-    command("watch", _watch, "--landing", "--warehouse", "--checkpoint", "--every", Fleet)
+    watching = ("--landing", "--warehouse", "--checkpoint", "--every", "--live")
+    command("watch", _watch, *watching, *billing, Fleet)
+    command("reload", _reload, "--landing", "--warehouse", Fleet)
+    records = ("--clusters", "--job-records")
+    command("adopt", _adopt, "--warehouse", "--history", "--ledger", *records, Fleet)
+    command("attributes", _attributes, "--warehouse", *records, "--submissions")
+    command("compact", _compact, "--warehouse")
     command("aggregate", _aggregate, "--warehouse", "--exports", "--run-id", *billing)
     command("refresh", _refresh, "--warehouse", "--output", *billing)
     command("invoice", _invoice, "--warehouse", "--output", "--month", *billing)
+    command("correct", _correct, "--warehouse", "--invoices", "--output", *billing)
+    command("usage", _usage, "--warehouse", "--output", "--by")
     command("report", _report, "--warehouse", "--output", *filters, Tariff, WorkloadRules)
     command("charts", _charts, "--warehouse", "--output", *filters, Tariff, WorkloadRules)
     command("audit", _audit, "--warehouse", "--output", Tariff)
@@ -84,6 +98,9 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see the list below")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     query.add_argument("--output", help="new folder for the result; default: show some rows")
+    choices = query.add_argument_group("choices", "for the queries that take them")
+    for option, parsing in _QUERY_CHOICES.items():
+        choices.add_argument(option, **parsing, default=SUPPRESS)
     return parser
 
 
@@ -102,6 +119,13 @@ _OPTIONS = {
     "--run-id": {"type": int, "help": "names the run in the history; default: the current hour"},
     "--owners": {"help": "Parquet table of job_id and the user_id that pays for it"},
     "--clusters": {"help": "Parquet table of node_id, node_name and cluster_name"},
+    "--job-records": {"help": "Parquet table of job_id, user_name, job_type and submission_time"},
+    "--submissions": {"help": "Parquet table of corrected job records with their seq_no"},
+    "--history": {"help": "Parquet table of typed samples"},
+    "--ledger": {"help": "Parquet table of file_name, ingested_at and records_ingested"},
+    "--live": {"help": "folder of bills, hourly usage and fleet figures to keep current"},
+    "--invoices": {"required": True, "help": "folder that the invoice command wrote to"},
+    "--by": {"nargs": "+", "choices": DIMENSIONS, "default": DIMENSIONS},
     "--also": {"nargs": "*", "default": [], "help": "folders of exports and other tables"},
     "--month": {"type": _month, "metavar": "YYYY-MM", "help": "default: every month"},
     "--first-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -111,6 +135,13 @@ _OPTIONS = {
     "--jobs": {"nargs": "*", "metavar": "ID"},
 }
 
+_FILTERS = ("--first-date", "--last-date", "--job-types", "--jobs")
+_QUERY_CHOICES = {
+    **{option: _OPTIONS[option] for option in _FILTERS},
+    "--cluster": {"metavar": "NAME"},
+    "--as-of": {"type": datetime.fromisoformat, "metavar": "TIME"},
+}
+
 
 def _add_settings(parser: ArgumentParser, kind: type) -> None:
     """Offer each field of a settings class as an option."""
@@ -129,8 +160,12 @@ def _settings[T](kind: type[T], args: Namespace) -> T:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
+def _table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
 def _owners(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    return spark.read.parquet(args.owners) if args.owners else None
+    return _table(spark, args.owners)
 
 
 def _nodes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,10 +207,41 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Load files continuously as they land."""
+    """Load files continuously as they land, and keep any live tables current."""
+    landing, warehouse = LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse)
+    fleet, tariff = _settings(Fleet, args), _settings(Tariff, args)
+    live = LiveTables(spark, args.live, tariff, _owners(spark, args)) if args.live else None
+    watching = start_ingest(landing, warehouse, args.checkpoint, args.every, fleet, live=live)
+    watching.awaitTermination()
+
+
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored rows of already loaded files with what those files hold now."""
     landing, warehouse = LandingFolder(spark, args.landing), Warehouse(spark, args.warehouse)
-    fleet = _settings(Fleet, args)
-    start_ingest(landing, warehouse, args.checkpoint, args.every, fleet).awaitTermination()
+    files = reload_files(landing, warehouse, _settings(Fleet, args))
+    files.groupBy("is_reloaded").sum("rows_before", "rows_after", "quarantined_rows").show()
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Take over the samples, ledger and dimensions of an earlier system."""
+    warehouse, history = Warehouse(spark, args.warehouse), _table(spark, args.history)
+    facts = None if history is None else to_facts(history, _settings(Fleet, args))
+    tables = (_table(spark, path) for path in (args.ledger, args.clusters, args.job_records))
+    adopt(warehouse, *tables, facts)
+    warehouse.stats().show(truncate=False)
+
+
+def _attributes(spark: SparkSession, args: Namespace) -> None:
+    """Merge the real names, clusters, users and types of nodes and jobs into the warehouse."""
+    records = (_table(spark, path) for path in (args.clusters, args.job_records, args.submissions))
+    members = merge_attributes(Warehouse(spark, args.warehouse), *records)
+    members.groupBy("dimension", "outcome").count().show()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold all loads together, so that each day lies in as few files as it can."""
+    folded = compact(Warehouse(spark, args.warehouse))
+    folded.groupBy("table_name").sum("row_count", "files_before", "files_after").show()
 
 
 _STREAMS = {
@@ -209,13 +275,10 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge new loads into the stored hourly usage and bills, without rereading old facts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tariff, owners = _settings(Tariff, args), _owners(spark, args)
-    usage = HourlyUsage(spark, f"{args.output}/hourly_usage")
-    bills = RunningBills(spark, f"{args.output}/billing", tariff, owners)
-    for rollup in (usage, bills):
-        print(f"{rollup.folder}: merged {len(rollup.refresh(warehouse))} loads")
+    """Merge new loads into the live bills, hourly usage and fleet figures."""
+    live = LiveTables(spark, args.output, _settings(Tariff, args), _owners(spark, args))
+    for folder, loads in live.refresh(Warehouse(spark, args.warehouse)).items():
+        print(f"{folder}: merged {len(loads)} loads")
 
 
 def _invoice(spark: SparkSession, args: Namespace) -> None:
@@ -226,6 +289,20 @@ def _invoice(spark: SparkSession, args: Namespace) -> None:
     invoices.totals().orderBy("total_cost", ascending=False).show(truncate=False)
 
 
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Issue credit and debit notes on invoiced months, for late and repeated samples."""
+    notes = Corrections(Invoices(spark, args.invoices), args.output)
+    facts = Warehouse(spark, args.warehouse).facts()
+    print(f"{notes.issue(facts, _owners(spark, args), _settings(Tariff, args))} new note lines")
+    notes.totals().orderBy("amount").show(truncate=False)
+
+
+def _usage(spark: SparkSession, args: Namespace) -> None:
+    """Publish usage by week, month, device, user and cluster."""
+    usage = usage_report(Warehouse(spark, args.warehouse), args.by)
+    _publish(spark, {"usage": usage}, args.output)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the enriched facts and the usage and billing tables of a dashboard."""
     settings = (_settings(kind, args) for kind in (UsageFilter, Tariff, WorkloadRules))
@@ -260,7 +337,11 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data)
+    query, names = QUERIES[args.name], (option[2:].replace("-", "_") for option in _QUERY_CHOICES)
+    choices = {name: getattr(args, name) for name in names if name in args}
+    if unused := choices.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} does not take {', '.join(sorted(unused))}")
+    result = query(spark, args.data, **choices)
     if args.output:
         result.write.parquet(args.output)
     else:

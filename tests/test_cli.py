@@ -11,7 +11,7 @@ from gpumeter.queries.catalog import QUERIES
 from gpumeter.sources.tables import Table
 from gpumeter.sources.warehouse import Warehouse
 from gpumeter.streaming.billing import JobBillingStream
-from tests.builders import land, line, rows_of, sample, samples, write_dataset
+from tests.builders import MONDAY, at, land, line, rows_of, sample, samples, write_dataset
 
 
 @pytest.fixture
@@ -52,6 +52,37 @@ def test_each_stage_runs_alone(spark, tmp_path, run):
     assert run("superseded --warehouse @warehouse") == ""
 
 
+def test_a_warehouse_is_adopted_watched_repaired_and_reported(spark, tmp_path, run):
+    history = {"gpu_samples": [sample(job=1, file="old.csv")] * 2, "nodes_dim": [(1, "n", "West")]}
+    write_dataset(tmp_path, **history, job_submissions=[(1, 1, "ada", "idle", MONDAY)])
+    pricing = "--warehouse @warehouse --gpu-hourly-rate 120 --cluster-overhead-rate 0"
+    run("adopt --warehouse @warehouse --history @gpu_samples.parquet --clusters @nodes_dim.parquet")
+    run(f"invoice --output @invoices {pricing}")
+    land(tmp_path / "landing", "old.csv", line())
+    land(tmp_path / "landing", "new.csv", line(job="adhoc"))
+    run("reload --landing @landing --warehouse @warehouse")
+    run(f"watch --landing @landing --checkpoint @checkpoint --live @live {pricing}")
+    bills = RunningBills(spark, f"{tmp_path}/live/billing").read()
+    assert rows_of(bills, "job_id", "total_cost") == [("1", 1), ("adhoc", 1)]
+
+    run("compact --warehouse @warehouse")
+    assert "2 new note lines" in run(f"correct --invoices @invoices --output @notes {pricing}")
+    run("attributes --warehouse @warehouse --submissions @job_submissions.parquet")
+    run("usage --warehouse @warehouse --output @report --by user cluster")
+    usage = Table(spark, f"{tmp_path}/report/usage").read()
+    assert rows_of(usage, "member", "job_id_nunique") == [("West", 2), ("ada", 1), ("demo_user", 1)]
+
+
+def test_query_takes_the_filters_of_its_function(spark, tmp_path, run):
+    days = [sample(ts=at(days=day)) for day in (0, 60)]
+    write_dataset(tmp_path, gpu_samples=days, nodes_dim=[(1, "n", "West")])
+    chosen = "--first-date 2026-03-01 --last-date 2026-03-31 --cluster West"
+    run(f"query usage_slice --data @ --output @slice {chosen}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/slice"), "usage_date") == [(at(days=60).date(),)]
+    with pytest.raises(SystemExit, match="does not take cluster"):
+        run("query top_jobs --data @ --cluster West")
+
+
 def test_run_prints_where_the_exports_are(tmp_path, run):
     land(tmp_path / "landing", "a.csv", line())
     output = run("run --landing @landing --warehouse @warehouse --exports @exports")
