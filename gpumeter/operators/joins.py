@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 1000
 # Fewer rows than this never keep a task busy, whatever their share.
 MIN_HOT_ROWS = 200
 
+# Salts are hashed to tasks, and with only one each, some tasks would get several and others none.
+_SALTS_PER_TASK = 8
+
 
 def align_key(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Give a lookup's key the type it has in ``rows``, so that ids match as their text does."""
@@ -103,7 +106,7 @@ def join_spread(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salt, salts = f"{key}_salt", shuffle_partitions(rows.sparkSession)
+    salt, salts = f"{key}_salt", _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     dealt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(salts))
     spread = rows.withColumn(salt, F.when(is_hot | F.isnull(key), dealt).otherwise(0))
