@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gpumeter.llm.batches import unused_name, with_text_results
+from gpumeter.llm.batches import with_text_results
+from gpumeter.llm.columns import unused_name
 from gpumeter.llm.latent import (
     Passages,
     TermWeights,

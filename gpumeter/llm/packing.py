@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gpumeter.llm.batches import unused_name
+from gpumeter.llm.columns import unused_name
 from gpumeter.runtime import union_all
 from gpumeter.sources.scratch import materialize
 from gpumeter.sources.shipping import ship_package

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.llm import golay
-from gpumeter.llm.batches import as_bytes, number_within, unused_name, with_text_results
+from gpumeter.llm.batches import as_bytes, number_within, with_text_results
+from gpumeter.llm.columns import unused_name
 from gpumeter.operators.components import point_to_roots
 from gpumeter.operators.joins import MAX_HOT_KEYS, join_spread
 from gpumeter.runtime import union_all

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gpumeter.llm import debruijn
-from gpumeter.llm.batches import as_bytes, block_slices, unused_name, with_text_results
+from gpumeter.llm.batches import as_bytes, block_slices, with_text_results
+from gpumeter.llm.columns import unused_name
 from gpumeter.sources.scratch import materialize
 
 # A path is spelled as the first word of each edge, and the words of its last node.

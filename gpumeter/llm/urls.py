@@ -15,12 +15,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gpumeter.llm.batches import unused_name
-from gpumeter.operators.joins import MAX_BROADCAST_ROWS, join_spread
+from gpumeter.llm.columns import unused_name
+from gpumeter.operators.joins import join_spread
 from gpumeter.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Tables up to this measured size are broadcast. Larger ones are joined with their hot keys spread.
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a row takes in a broadcast besides its texts.
+_ROW_BYTES = 128
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -76,7 +82,8 @@ def judge_urls(
     expressions = _expand(located.select(F.col(site).alias("site")).distinct(), reach)
     decided = materialize(_winners(expressions, rules, reach, prefix_bytes), "url-rules")
     winners = decided.toDF(site, winner)
-    if decided.count() <= MAX_BROADCAST_ROWS:
+    (size,) = decided.agg(_size("site", "winner.rule", "winner.verdict")).first()
+    if size <= MAX_BROADCAST_BYTES:
         judged = located.join(F.broadcast(winners), site, "left")
     else:
         judged = join_spread(located, winners, site, [url_col], "left")
@@ -93,6 +100,10 @@ def _digest(expression: str) -> Column:
     return F.unhex(F.sha2(expression, 256))
 
 
+def _size(*texts: str) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.concat(*texts)) + _ROW_BYTES))
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     return (
@@ -103,10 +114,10 @@ def _usable(rules: DataFrame) -> DataFrame:
 
 
 def _reach(rules: DataFrame) -> Row:
-    """The rules' number, and which host suffixes and path prefixes could equal one of them."""
+    """The rules' size, and which host suffixes and path prefixes could equal one of them."""
     path_length = F.length("path")
     return rules.agg(
-        F.count("*").alias("rules"),
+        _size("rule", "verdict").alias("size"),
         F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(1)).alias("labels"),
         F.coalesce(F.max(path_length), F.lit(0)).alias("longest_path"),
         F.collect_set(path_length).alias("path_lengths"),
@@ -116,19 +127,21 @@ def _reach(rules: DataFrame) -> Row:
 
 def _expand(sites: DataFrame, reach: Row) -> DataFrame:
     """One row for each combination of a site's host suffixes and path prefixes."""
-    host = F.substring_index("site", "/", 1)
-    path = F.regexp_extract("site", "(?s)/.*", 0)
-    labels = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+    parts = sites.select(
+        "site",
+        F.split(F.substring_index("site", "/", 1), r"\.").alias("labels"),
+        F.regexp_extract("site", "(?s)/.*", 0).alias("path"),
+    )
+    path, counts = F.col("path"), F.sequence(F.lit(1), F.size("labels"))
     lengths = F.lit(sorted(reach.path_lengths)).cast("array<int>")
+    lengths = F.filter(lengths, lambda length: length <= F.length(path))
     prefixes = F.filter(
-        F.array_distinct(F.transform(lengths, lambda length: F.left(path, length))),
+        F.transform(lengths, lambda length: F.left(path, length)),
         lambda prefix: prefix.endswith("/") | F.length(prefix).isin(reach.mid_segment),
     )
-    suffixes = F.transform(
-        labels, lambda count: F.array_join(F.slice(F.split(host, r"\."), -count, count), ".")
-    )
+    suffixes = F.transform(counts, lambda last: F.array_join(F.slice("labels", -last, last), "."))
     return (
-        sites.select("site", prefixes.alias("prefixes"), F.explode(suffixes).alias("suffix"))
+        parts.select("site", prefixes.alias("prefixes"), F.explode(suffixes).alias("suffix"))
         .select("site", "suffix", F.explode("prefixes").alias("prefix"))
         .select("site", F.concat("suffix", "prefix").alias("expression"))
     )
@@ -143,7 +156,7 @@ def _winners(expressions: DataFrame, rules: DataFrame, reach: Row, prefix_bytes:
     listed = listed.withColumn("short_hash", F.substring("rule_digest", 1, prefix_bytes))
     asked = expressions.select("site", _digest("expression").alias("digest"))
     asked = asked.withColumn("short_hash", F.substring("digest", 1, prefix_bytes))
-    if reach.rules <= MAX_BROADCAST_ROWS:
+    if reach.size <= MAX_BROADCAST_BYTES:
         hits = asked.join(F.broadcast(listed), "short_hash")
     else:
         hits = join_spread(materialize(asked, "url-expressions"), listed, "short_hash", ["site"])

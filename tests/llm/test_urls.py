@@ -36,9 +36,9 @@ def test_hosts_paths_and_precedence_by_hand(spark):
     assert judged.columns == given.columns
 
 
-@pytest.mark.parametrize(("prefix_bytes", "broadcast_limit"), [(4, 10_000), (1, 0)])
+@pytest.mark.parametrize(("prefix_bytes", "broadcast_limit"), [(4, 1 << 20), (1, 0)])
 def test_verdicts_equal_brute_force(spark, monkeypatch, prefix_bytes, broadcast_limit):
-    monkeypatch.setattr(urls, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(urls, "MAX_BROADCAST_BYTES", broadcast_limit)
     rng = random.Random(4)
 
     def site(depth):
