@@ -19,7 +19,12 @@ from gpumeter.llm.batches import number_within
 REACH = 2
 
 _EDGE = ("edge",)
-_SEQUENCES_PER_BATCH = 1024
+
+# A longer sequence is decoded as several chains side by side, to bound time and memory. Features
+# still reach across such a cut; only the transition there is not scored.
+CHAIN_TOKENS = 4096
+
+_CHAINS_PER_BATCH, _TOKENS_PER_BATCH = 1024, 1 << 18
 
 
 class Tokens(NamedTuple):
@@ -37,13 +42,16 @@ class Tokens(NamedTuple):
         padded[places] = self.types
         return np.stack([padded[places + offset] for offset in range(-REACH, REACH + 1)])
 
-    def batches(self, size: int) -> Iterator[list[np.ndarray]]:
-        """Groups of sequences, longest first, each as its tokens at position 0, 1 and so on."""
-        lengths = np.diff(self.bounds)
-        order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-        for first in range(0, len(order), size):
-            chosen = order[first : first + size]
-            starts, positions = self.bounds[chosen], np.arange(lengths[chosen[0]])
+    def batches(self) -> Iterator[list[np.ndarray]]:
+        """Groups of chains, longest first, each as its tokens at position 0, 1 and so on."""
+        sequence, number = number_within(-(-np.diff(self.bounds) // CHAIN_TOKENS))
+        firsts = self.bounds[sequence] + number * CHAIN_TOKENS
+        lengths = np.diff(firsts, append=len(self.types))
+        order = np.argsort(-lengths, kind="stable")
+        while len(order):
+            size = min(_CHAINS_PER_BATCH, _TOKENS_PER_BATCH // lengths[order[0]])
+            chosen, order = order[:size], order[size:]
+            starts, positions = firsts[chosen], np.arange(lengths[chosen[0]])
             running = np.searchsorted(-lengths[chosen], -positions).tolist()
             yield [starts[:count] + position for position, count in enumerate(running)]
 
@@ -89,7 +97,7 @@ class Crf:
         by_type = (self._indicators(tokens) @ self.weights).astype(np.float32)
         neighbours, transitions = tokens.neighbours(), self.transitions.astype(np.float32)
         labels = np.zeros(len(tokens.types), np.intp)
-        for positions in tokens.batches(_SEQUENCES_PER_BATCH):
+        for positions in tokens.batches():
             emitted = _emissions(by_type, neighbours[:, np.concatenate(positions)])
             cuts = np.cumsum(list(map(len, positions)))[:-1]
             best = np.split(np.ascontiguousarray(emitted.T), cuts, axis=1)
@@ -112,7 +120,7 @@ class Crf:
         moves = np.exp(self.transitions)
         forward, backward = _normalized(emitted), np.ones_like(emitted)
         by_transition = np.zeros_like(moves)
-        for positions in tokens.batches(_SEQUENCES_PER_BATCH):
+        for positions in tokens.batches():
             for at in positions[1:]:
                 forward[at] = _normalized((forward[at - 1] @ moves) * emitted[at])
             for at in reversed(positions[1:]):

@@ -98,6 +98,13 @@ def unitigs(walks: DataFrame) -> DataFrame:
     ).where(F.col("walks") > 0)
 
 
+def distinct_texts(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each ``doc`` and ``text``, so that repeated rows do not multiply work."""
+    if len(block["doc"].unique()) == len(block):
+        return block
+    return block.filter(~block.select(["doc", "text"]).to_pandas().duplicated().to_numpy())
+
+
 @dataclass(frozen=True)
 class _EdgeNamer:
     """Gives edges their source coordinates, first within a block and then within a bucket.
@@ -113,7 +120,7 @@ class _EdgeNamer:
     def list_edges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in block_slices(batch["text"]):
-                yield from self._edges_of_block(batch[rows].sort_by("doc"))
+                yield from self._edges_of_block(distinct_texts(batch[rows]).sort_by("doc"))
 
     def _edges_of_block(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.of(block["text"])
@@ -164,6 +171,7 @@ def _chain_edges(parcels: pa.Table) -> pa.Table:
     """Chain each document's named edges for as long as they follow each other in their source."""
     edges = _unpack(parcels, 4)
     edges = edges[:, np.lexsort((edges[1], edges[0]))]
+    edges = edges[:, np.append(True, np.diff(edges).any(axis=0))]
     breaks = edges[3] % TILE_WORDS == 0
     breaks[0] = True
     breaks[1:] |= (np.diff(edges) != np.array([[0], [1], [0], [1]])).any(axis=0)

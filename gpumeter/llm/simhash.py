@@ -8,7 +8,7 @@ forest rather than its pairs, and connected components finish the groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from gpumeter.sources.scratch import materialize
 
 SEED = 42
 
+_VOTES_AT_ONCE = 1 << 14
 _KEYED = "key long, fingerprint long"
 
 
@@ -37,9 +38,12 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     is one shingle, and one without any has the fingerprint zero.
     """
     words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
 

@@ -135,7 +135,8 @@ def _for_each_text(
     """The rows that a function makes of each document's id, text hash, words and work list."""
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+        blocks = (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
+        for block in map(debruijn.distinct_texts, blocks):
             ids, hashes = block["doc"].to_pylist(), block["text_hash"].to_pylist()
             words = map(bytes.split, as_bytes(block["text"]))
             documents = zip(ids, hashes, words, _as_tuples(block["work"]))
