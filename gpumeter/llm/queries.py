@@ -76,15 +76,14 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "benchmark").withColumn("answer", answer)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces for sequences of :data:`SEQUENCE_TOKENS`, each with a checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS)
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +116,9 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens, a row per piece."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences of 2,048 tokens: each piece's place and checksum."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,4 +102,5 @@ def test_empty_tables_run_through_the_whole_pipeline(spark, small_data, tmp_path
     for name in ("documents", "labels", "benchmark"):
         empty = queries.read_table(spark, small_data, name).limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id") == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sequences"), "sequence_id", "token_ids") == []
