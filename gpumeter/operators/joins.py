@@ -74,12 +74,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         rows.select(F.col(key).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
+        .where(F.col("rows") > MIN_HOT_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
     share = heaviest[0].rows / shuffle_partitions(rows.sparkSession) if heaviest else 0
-    return [found.key for found in heaviest[1:] if found.rows > max(share, MIN_HOT_ROWS)]
+    return [found.key for found in heaviest[1:] if found.rows > share]
 
 
 def join_spread(
