@@ -92,14 +92,15 @@ class PiiTagger:
 
     def _spans(self, line: str, labels: list[int]) -> list[Span]:
         spans: list[Span] = []
-        open_kind = None
+        going_on = None
         for word, label in zip(_WORD.finditer(line), labels):
-            kind = self.kinds[(label - 1) // 2] if label else None
-            if kind and kind == open_kind and label % 2 == 0:
+            if label % 2:
+                spans.append(Span(self.kinds[label // 2], *word.span()))
+                going_on = label + 1
+            elif label == going_on:
                 spans[-1] = spans[-1]._replace(end=word.end())
-            elif kind:
-                spans.append(Span(kind, *word.span()))
-            open_kind = kind
+            else:
+                going_on = None
         trimmed = (_without_punctuation(line, span) for span in spans)
         return [span for span in trimmed if span.start < span.end]
 
