@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpumeter.llm.batches import Words, as_bytes, block_slices, number_within, run_starts
@@ -71,31 +71,40 @@ def repeated_walks(texts: DataFrame, k: int, key_bits: int = 32) -> DataFrame:
     )
 
 
-def unitigs(walks: DataFrame) -> DataFrame:
-    """Compact the repeated edges into maximal paths without a branch.
+def junctions(walks: DataFrame) -> DataFrame:
+    """The nodes at which the graph branches, named by their place in a ``source``.
+
+    A walk that is ``joining`` a source's path gives the node a second way in, and one that is
+    ``leaving`` it a second way out. Every other node of a repeated path has one of each.
+    """
+
+    def counted(node: Column, name: str) -> DataFrame:
+        return walks.groupBy("source", "tile", node.alias("node")).agg(F.count("*").alias(name))
+
+    first = F.col("source_start")
+    ways_in, ways_out = counted(first, "joining"), counted(first + F.col("edges"), "leaving")
+    return ways_in.join(ways_out, ["source", "tile", "node"], "full").fillna(0)
 
-    A node is a junction if a walk joins its path there or leaves it, since it then has a second
-    way in or out. All nodes between two junctions have one of each.
+
+def unitigs(walks: DataFrame) -> DataFrame:
+    """Compact the repeated edges into nonbranching paths, by joining each junction to the next.
 
     Returns:
         ``source``, ``tile``, the path's first and last node as the places ``start`` and ``end``,
         and the number of ``walks`` along it.
     """
-    first, last = F.col("source_start"), F.col("source_start") + F.col("edges")
-    ends = F.stack(F.lit(2), first, F.lit(1), F.lit(0), last, F.lit(0), F.lit(1))
-    junctions = (
-        walks.select("source", "tile", ends.alias("node", "joining", "leaving"))
-        .groupBy("source", "tile", "node")
-        .agg(F.sum("joining").alias("joining"), F.sum("leaving").alias("leaving"))
-    )
     along = Window.partitionBy("source", "tile").orderBy("node")
-    return junctions.select(
+    ordered = junctions(walks).select(
         "source",
         "tile",
-        F.col("node").alias("start"),
-        F.lead("node").over(along).alias("end"),
+        "node",
+        F.row_number().over(along).alias("number"),
         F.sum(F.col("joining") - F.col("leaving")).over(along).alias("walks"),
-    ).where(F.col("walks") > 0)
+    )
+    heads = ordered.where(F.col("walks") > 0).withColumnRenamed("node", "start")
+    tails = ordered.select("source", "tile", F.col("number") - 1, "node")
+    path = ["source", "tile", "number"]
+    return heads.join(tails.toDF(*path, "end"), path).drop("number")
 
 
 def distinct_texts(block: pa.RecordBatch) -> pa.RecordBatch:
