@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text, and greedy parsing of many texts against it."""
+"""The suffix automaton of a sample text, and greedy parsing of many texts against it."""
 
 from __future__ import annotations
 
@@ -12,18 +12,18 @@ PADDING = 0xFF
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts exactly the substrings of a reference text, with at most three edges per byte.
+    """Accepts exactly the substrings of a sample text, with at most three edges per byte.
 
     Edge ``n`` leads from state ``sources[n]`` over the byte ``labels[n]`` to ``targets[n]``.
     """
 
-    reference_bytes: int
+    sample_bytes: int
     sources: np.ndarray
     labels: np.ndarray
     targets: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> SuffixAutomaton:
+    def of(cls, sample: bytes) -> SuffixAutomaton:
         """Build it in linear time, byte by byte (Blumer et al., 1985)."""
         edges: list[dict[int, int]] = [{}]
         suffix_link, depth, last = [-1], [0], 0
@@ -34,7 +34,7 @@ class SuffixAutomaton:
             depth.append(own_depth)
             return len(edges) - 1
 
-        for byte in reference:
+        for byte in sample:
             state, last = last, add_state({}, 0, depth[last] + 1)
             while state >= 0 and byte not in edges[state]:
                 edges[state][byte] = last
@@ -54,12 +54,12 @@ class SuffixAutomaton:
         sources = np.repeat(np.arange(len(edges), dtype=np.int32), list(map(len, edges)))
         labels = np.array([byte for own in edges for byte in own], np.uint8)
         targets = np.array([state for own in edges for state in own.values()], np.int32)
-        return cls(len(reference), sources, labels, targets)
+        return cls(len(sample), sources, labels, targets)
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """Cut each lane into longest matches with the reference, and count those.
+        """Cut each lane into longest matches with the sample, and count those.
 
-        A byte that the reference lacks is a phrase of its own.
+        A byte that the sample lacks is a phrase of its own.
 
         Args:
             lanes: Bytes with one text per column, filled up with :data:`PADDING`. All columns

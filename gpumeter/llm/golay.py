@@ -7,7 +7,7 @@ are its fuzzy hashes.
 
 A fingerprint is cut into three segments, and three differing bits fall in one of two ways:
 
-* Some segment has none, and the next one round the circle at most two. The key is the first
+* Some segment has none, and the next one, in a circle, at most two. The key is the first
   segment as it is, with a fuzzy hash of the next.
 * Each segment has one. The key is a fuzzy hash of the first, with the untouched half of each other.
 

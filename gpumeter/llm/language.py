@@ -1,7 +1,7 @@
 """Identifying the language of a text by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut into the longest phrases that occur in a language's reference text. Each phrase costs
-the bits of a pointer into that reference, so the phrases per byte estimate the text's cross-entropy
+A text is cut into the longest phrases that occur in a language's sample text. Each phrase costs
+the bits of a pointer into that sample, so the phrases per byte estimate the text's cross-entropy
 with the language, and the language that needs the fewest wins.
 """
 
@@ -32,7 +32,7 @@ _FOLDED = np.array([b if b >= 128 or chr(b).isalpha() else _SPACE for b in range
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The automaton of each language's reference text, in the order that settles ties."""
+    """The automaton of each language's sample text, in the order that settles ties."""
 
     automata: Mapping[str, SuffixAutomaton]
 
@@ -61,7 +61,7 @@ class LanguageModel:
         lanes = np.ascontiguousarray(lanes.T)
         for automaton in self.automata.values():
             phrases = np.bincount(text_of_lane, automaton.count_phrases(lanes), len(sizes))
-            yield phrases * np.log2(automaton.reference_bytes + 256)
+            yield phrases * np.log2(automaton.sample_bytes + 256)
 
 
 def fit_language_model(
@@ -78,8 +78,8 @@ def fit_language_model(
     samples = sample_by_label(labelled, lang_col, text_col, chars_per_language, _EXCERPT_CHARS)
     automata = {}
     for language, excerpts in samples.items():
-        reference, _ = _fold(pa.array([" ".join(excerpts)]))
-        automata[str(language)] = SuffixAutomaton.of(reference.tobytes())
+        sample, _ = _fold(pa.array([" ".join(excerpts)]))
+        automata[str(language)] = SuffixAutomaton.of(sample.tobytes())
     return LanguageModel(automata)
 
 

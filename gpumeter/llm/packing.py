@@ -2,7 +2,7 @@
 
 The pieces are dealt into groups of bounded size, and each group is packed by best fit, longest
 first. Bins that are nearly full are final. The underfull ones go up a tree of groups, where each
-is an item for another round of best fit, until one group is left.
+is an item for another pass of best fit, until one group is left.
 """
 
 from __future__ import annotations

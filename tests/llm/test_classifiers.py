@@ -68,19 +68,19 @@ def test_without_both_classes_every_text_scores_the_prior(spark, labels, score):
 def test_the_automaton_counts_the_phrases_of_a_plain_greedy_parse():
     rng = random.Random(0)
 
-    def phrases(text, reference):
+    def phrases(text, sample):
         count = 0
         while text:
-            longest = max(size for size in range(len(text) + 1) if text[:size] in reference)
+            longest = max(size for size in range(len(text) + 1) if text[:size] in sample)
             text, count = text[max(longest, 1) :], count + 1
         return count
 
     for size in (0, 1, 5, 50, 500):
-        reference = bytes(rng.choices(b"abc", k=size))
+        sample = bytes(rng.choices(b"abc", k=size))
         texts = [bytes(rng.choices(b"aaabbbcd", k=rng.randrange(40))) for _ in range(100)]
         lanes = np.array([list(text.ljust(40, bytes([PADDING]))) for text in texts], np.uint8).T
-        counted = SuffixAutomaton.of(reference).count_phrases(lanes)
-        assert counted.tolist() == [phrases(text, reference) for text in texts]
+        counted = SuffixAutomaton.of(sample).count_phrases(lanes)
+        assert counted.tolist() == [phrases(text, sample) for text in texts]
 
 
 def test_languages_of_held_out_and_odd_rows(spark):
