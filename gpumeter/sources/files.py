@@ -48,6 +48,12 @@ class Folder:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._path)
 
+    def move(self, name: str, target: Folder) -> None:
+        """Move an entry into another folder, which must not have one of that name."""
+        source = self._new_path(self._path, name)
+        if not self._fs.rename(source, self._new_path(target._path, name)):
+            raise OSError(f"could not move {source.toString()} to {target.uri()}")
+
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder. It must not exist yet."""
         self._fs.create(self._new_path(self._path, name), False).close()

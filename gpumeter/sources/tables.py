@@ -19,6 +19,7 @@ table takes one writer at a time.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
@@ -130,13 +131,18 @@ class Table:
         routing = layout(**{column: frame.schema[column].dataType}, write=TEXT)
         rows = frame.join(F.broadcast(frame_of(self.spark, routes, routing)), column)
         rows, folders = self._laid_out(self._conform(rows, "write"), "write")
-        # Only new folders are written. This mode stages them, so that a failed job leaves nothing
-        # which a later one could commit as its own.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=folders)
+        path = f"{self.path}/.staging-{uuid.uuid4().hex}"
+        staging = Folder(self.spark, f"{path}/rows")
+        remove_staging = Folder(self.spark, path).create_temporary()
+        rows.write.parquet(f"{path}/rows", partitionBy=folders)
+        filled = set(staging.entries())
         for write in writes:
-            Folder(self.spark, self._folder_of(write)).create()
+            if write.entry(_DATA) in filled:
+                staging.move(write.entry(_DATA), self._folder)
+            else:
+                Folder(self.spark, self._folder_of(write)).create()
             self._folder.create_marker(write.entry(_MARKER))
+        remove_staging()
 
     def remove(self, keys: DataFrame, names: Collection[str]) -> None:
         """Write those of the named appends that have rows with one of the ``keys`` without them."""
@@ -155,7 +161,7 @@ class Table:
         if len(set(chosen.values())) < 2:
             return
         fold = _Write(self._next_number(), f"fold-{since}-{max(chosen).number}")
-        rows = self._numbered(chosen)
+        rows = self._current(chosen)
         rows, folders = self._laid_out(rows.withColumnRenamed("load_no", "folded_from"))
         self._save(rows.sortWithinPartitions(*folders, "folded_from"), self._folder_of(fold))
         self._folder.create_marker(fold.entry(_FOLD_MARKER))
@@ -185,7 +191,7 @@ class Table:
         Raises:
             FileNotFoundError: If there is neither a write nor a declared schema.
         """
-        return self._numbered(self._holders(names)).drop("load_no")
+        return self._current(self._holders(names)).drop("load_no")
 
     def placed(self, names: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's write number as ``load_no`` and its ``data_file``."""
@@ -255,6 +261,10 @@ class Table:
         numbered = rows.withColumn("load_no", F.coalesce(origin, number.cast(LONG)))
         return numbered.drop("write", "folded_from")
 
+    def _current(self, holders: Mapping[_Write, _Write]) -> DataFrame:
+        """Those of the :meth:`_numbered` rows that no other of them replaces."""
+        return self._numbered(holders)
+
     def _write(self, frame: DataFrame, name: str | None, based_on: Writes | None = None) -> Receipt:
         number = self._next_number()
         write = _Write(number, name or f"append{number}")
@@ -312,8 +322,8 @@ class KeyedTable(Table):
     """A table in which the latest write of a key replaces all earlier rows of that key.
 
     An update writes only the changed keys, so its cost follows the change and not the table.
-    Readers pick the newest version, and once ``max_writes`` have piled up they are folded into
-    one, which bounds the versions that any key can have.
+    Readers pick the newest version. Updates are folded as they pile up (:meth:`tidy`), which drops
+    their older versions and only rarely copies the bulk of the table.
     """
 
     def __init__(
@@ -322,17 +332,16 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         schema: StructType | None = None,
-        max_writes: int = 24,
         on_append: Callable[[Receipt], None] | None = None,
     ) -> None:
         super().__init__(spark, path, schema, on_append=on_append)
         self.keys = list(keys)
-        self.max_writes = max_writes
 
     def upsert(self, frame: DataFrame, name: str | None = None) -> Receipt:
         """Insert or replace the keys in ``frame``."""
-        if len(self.writes()) >= self.max_writes:
-            self.replace(self.read())
+        # A write that is about to be replaced must not push older versions out of a fold.
+        if name not in self.writes():
+            self.tidy()
         return self.append(frame, name)
 
     def insert_unseen(self, frame: DataFrame) -> Receipt:
@@ -342,11 +351,9 @@ class KeyedTable(Table):
             rows = rows.join(self._numbered(holders).select(self.keys), self.keys, "left_anti")
         return self.upsert(rows)
 
-    def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """The newest rows of every key, among all writes or those under ``names``."""
-        holders = self._holders(names)
+    def _current(self, holders: Mapping[_Write, _Write]) -> DataFrame:
         versions = self._numbered(holders)
-        if len(holders) > 1:
-            age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("load_no")))
-            versions = versions.withColumn("age", age).where(F.col("age") == 1)
-        return versions.drop("load_no", "age")
+        if len(set(holders.values())) < 2:
+            return versions
+        age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("load_no")))
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from gpumeter.operators.filters import UsageFilter
 from gpumeter.runtime import frame_of, utc_now
 from gpumeter.schemas import DOUBLE, FACT, LONG, TEXT, layout
+from gpumeter.sources import tables
 from gpumeter.sources.exports import CsvExport
 from gpumeter.sources.scratch import materialize, scratch_folder
 from gpumeter.sources.tables import KeyedTable, Table
@@ -73,14 +74,16 @@ def test_columns_match_by_name_and_older_rows_read_new_ones_as_null(spark, tmp_p
         assert rows_of(table.read(), "id", "label", "ratio") == [(1, "a", None), (2, "b", 0.5)]
 
 
-def test_keyed_table_keeps_the_latest_rows_across_compactions(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), ["id"], PAIR, max_writes=3)
+def test_keyed_table_keeps_the_latest_rows_across_compactions(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_FAN_IN", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], PAIR)
     table.upsert(pairs((1, "first"), (2, "one of two"), (2, "two of two"), (None, "first")))
     for version in range(4):
         table.upsert(pairs((2, f"v{version}"), (None, f"v{version}")))
-        assert len(table.writes()) <= 3
+        assert len(set(table.writes().values())) <= 3
     assert table.insert_unseen(pairs((1, "ignored"), (3, "new"))).rows == 1
     assert rows_of(table.read()) == [(None, "v3"), (1, "first"), (2, "v3"), (3, "new")]
+    assert rows_of(table.placed().where("id = 2"), "label") == [("v1",), ("v2",), ("v3",)]
 
 
 def test_date_filters_skip_fact_partitions(spark, tmp_path, capsys):
