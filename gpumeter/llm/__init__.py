@@ -4,6 +4,7 @@ Operators take and return DataFrames. Unless its docstring says otherwise, each
 
 * returns one row for each input row, repeated rows included, and so none for an empty table;
 * treats a null text as an empty one, and reads every text to its end, however long;
+* reads bytes that are not UTF-8 as U+FFFD, where it looks at them in Python;
 * passes other columns through, and replaces those that are named like one of its results.
 
 Nothing else in the library depends on this package.

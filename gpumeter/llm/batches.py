@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gpumeter.llm.columns import unused_name
+from gpumeter.llm.columns import clean_text, unused_name
 from gpumeter.sources.shipping import ship_package
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
@@ -45,7 +45,7 @@ def with_text_results(
 
     Args:
         docs: Any frame. Columns that are named like a result are replaced.
-        text_col: The column of texts. ``compute`` gets nulls as empty texts.
+        text_col: The column of texts. ``compute`` gets them as :func:`~.columns.clean_text`.
         compute: Takes Arrow arrays of the texts and ``others``, and returns one sequence of
             values for each result.
         results: The names and types of the results.
@@ -67,7 +67,7 @@ def with_text_results(
     once = F.arrow_udf(over_blocks, schema).asNondeterministic()
     slot = unused_name(docs, "results")
     return (
-        docs.withColumn(slot, once(F.coalesce(text_col, F.lit("")), *others))
+        docs.withColumn(slot, once(clean_text(text_col), *others))
         .withColumns({name: F.col(slot)[name] for name in schema.names})
         .drop(slot)
     )

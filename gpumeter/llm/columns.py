@@ -1,10 +1,11 @@
-"""Keeping working columns apart from those of a user's table."""
+"""Working safely with the columns of a user's table."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -12,3 +13,8 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     taken = [name.lower() for name in frame.columns]
     names = (f"_{stem}{number}" for number in count())
     return next(name for name in names if not any(other.startswith(name) for other in taken))
+
+
+def clean_text(name: str) -> Column:
+    """A column of texts with nulls as empty ones, and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(name), F.lit(""))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.llm.batches import with_text_results
-from gpumeter.llm.columns import unused_name
+from gpumeter.llm.columns import clean_text, unused_name
 from gpumeter.llm.latent import (
     Passages,
     TermWeights,
@@ -196,13 +196,13 @@ def find_contamination(
         The rows, each leak with its ``item_id`` (in that order), the largest ``lcs_share`` and
         ``cosine`` of its passages, and ``answer_found``.
     """
-    answer = F.concat_ws("", answer_col) if answer_col else F.lit("")
-    items = benchmark.where(F.col("text") != "").select("item_id", "text", answer.alias("answer"))
-    items = items.distinct()
+    answer = clean_text(answer_col) if answer_col else F.lit("")
+    items = benchmark.select("item_id", clean_text("text").alias("text"), answer.alias("answer"))
+    items = items.where(F.col("text") != "").distinct()
     size = items.agg(F.sum(F.length("text") + F.length("answer"))).first()[0] or 0
     parts = math.ceil(size / retrieval.index_chars)
 
-    texts = docs.select(F.concat_ws("", text_col).alias("text"))
+    texts = docs.select(clean_text(text_col).alias("text"))
     frequencies = term_frequencies(texts, retrieval.passage_words)
     share = retrieval.fit_passages / max(frequencies[0], 1)
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < share * (1 << 52))

@@ -32,9 +32,10 @@ def sample_by_label(
     """
     text, size = F.col(text_col), F.lit(min(excerpt_chars, chars_per_label))
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - size + 1, F.lit(1))) + 1
+    excerpt = F.make_valid_utf8(text.substr(place.cast("int"), size))
     excerpts = (
         labelled.where(F.col(label_col).isNotNull() & (text != ""))
-        .select(F.col(label_col).alias("label"), text.substr(place.cast("int"), size).alias("text"))
+        .select(F.col(label_col).alias("label"), excerpt.alias("text"))
         .withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)) / _LOTS)
     )
     share = _OVERSAMPLING * chars_per_label / F.sum(F.length("text"))

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gpumeter.llm import debruijn
 from gpumeter.llm.batches import as_bytes, block_slices, with_text_results
-from gpumeter.llm.columns import unused_name
+from gpumeter.llm.columns import clean_text, unused_name
 from gpumeter.sources.scratch import materialize
 
 # A path is spelled as the first word of each edge, and the words of its last node.
@@ -65,7 +65,7 @@ def remove_repeated_spans(
         raise ValueError("window must be at least 1")
     doc, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
     known = docs.where(F.col(id_col).isNotNull())
-    texts = known.select(F.col(id_col).cast("long").alias("doc"), F.concat_ws("", text_col))
+    texts = known.select(F.col(id_col).cast("long").alias("doc"), clean_text(text_col))
     walks = materialize(
         debruijn.repeated_walks(texts.toDF("doc", "text"), window, key_bits), "walks"
     )
@@ -73,7 +73,7 @@ def remove_repeated_spans(
     # All three joins with the texts have the same left side, so Spark shuffles it only once.
     def with_texts(work: DataFrame) -> DataFrame:
         joined = known.join(work.toDF(doc, spans), F.col(id_col) == F.col(doc))
-        inputs = joined.select(doc, F.xxhash64(text_col), F.concat_ws("", text_col), spans)
+        inputs = joined.select(doc, F.xxhash64(text_col), clean_text(text_col), spans)
         return inputs.toDF("doc", "text_hash", "text", "work")
 
     paths = debruijn.unitigs(walks).groupBy("source")

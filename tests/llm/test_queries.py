@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ import pytest
 import corpus_pipeline
 from gpumeter.llm import queries
 from gpumeter.llm.pii import match_patterns
+from gpumeter.runtime import run_together
 from gpumeter.sources.scratch import materialize
 from tests.builders import rows_of
 from tests.compare import assert_same, run_sql
@@ -57,6 +60,23 @@ def test_personal_data_is_counted_and_digested(spark, tmp_path):
     ]
 
 
+def test_broken_encodings_and_control_characters_stop_no_query(spark, small_data, tmp_path):
+    # Deliberately corrupted texts, made up for the test.
+    broken = [b"caf\xe9 \xff\xfe", b"cut off \xf0\x9f", b"\xed\xa0\x80", b"nul\0 \x1c \x85"]
+    texts = table(spark, enumerate(text * 20 for text in broken * 2), "doc_id long, text binary")
+    docs = texts.selectExpr("doc_id", "string(text) AS text", "'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
+
+    def rows(query):
+        return len(query(spark, str(tmp_path)).collect())
+
+    asked = [queries.substring_dedup, queries.best_fit_packing, queries.decontamination]
+    asked += [queries.simhash_dedup, queries.pii_spans, queries.quality_scores, queries.language_id]
+    assert run_together(spark, [partial(rows, query) for query in asked]) == [8] * len(asked)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data):
     docs, kept = queries.read_table(spark, small_data, "documents"), []
     for name, stage in corpus_pipeline.STAGES:
