@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.config import Fleet
 from gpumeter.plans.ingest import StagedLoad, account_for_files
-from gpumeter.runtime import run_together
 from gpumeter.schemas import MEMORY
 from gpumeter.sources.landing import LandingFolder
 from gpumeter.sources.scratch import materialize
@@ -59,13 +56,8 @@ def _replace(files: DataFrame, landing: LandingFolder, warehouse: Warehouse, fle
     names, ledger = files.select("file_name"), warehouse.ledger
     load = StagedLoad(files, landing, warehouse, fleet, prefix=RELOAD_PREFIX)
     warehouse.append(ledger, load.entries.withColumn("records_ingested", F.lit(0)))
-    run_together(
-        warehouse.spark,
-        [
-            partial(table.remove, names, warehouse.finished_writes(table))
-            for table in (warehouse.fact_table, warehouse.quarantine_table)
-        ],
-    )
+    for table in (warehouse.fact_table, warehouse.quarantine_table):
+        warehouse.audit(table.remove(names, warehouse.finished_writes(table)))
     logged = ledger.writes()
     load.commit(logged)
-    ledger.remove(names, logged)
+    warehouse.audit(ledger.remove(names, logged))

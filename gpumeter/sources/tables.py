@@ -12,7 +12,7 @@ partition folder, ``write=<number>-<name>``, which counts once a marker file sta
 So that a read need not open a folder for every write there ever was, writes can be *folded*:
 copied into one folder, each row with the number of its write. That changes no result.
 
-Nothing is ever deleted here; :meth:`Table.superseded` lists what a retention job may remove. A
+No write is ever deleted here; :meth:`Table.superseded` lists what a retention job may remove. A
 table takes one writer at a time.
 """
 
@@ -144,13 +144,17 @@ class Table:
             self._folder.create_marker(write.entry(_MARKER))
         remove_staging()
 
-    def remove(self, keys: DataFrame, names: Collection[str]) -> None:
-        """Write those of the named appends that have rows with one of the ``keys`` without them."""
-        holding = self.placed(names).join(keys, keys.columns, "left_semi").select("load_no")
-        numbers = {row.load_no for row in holding.distinct().collect()}
-        if affected := dict(write for write in sorted(self._holders()) if write.number in numbers):
+    def remove(self, keys: DataFrame, names: Collection[str]) -> Receipt:
+        """Take the rows with one of the ``keys`` out of the named appends.
+
+        Only appends that have such rows are written again. The receipt counts them as negative.
+        """
+        holding = self.placed(names).join(keys, keys.columns, "left_semi")
+        found = dict(holding.groupBy("load_no").count().collect())
+        if affected := dict(write for write in sorted(self._holders()) if write.number in found):
             others = self.placed(affected.values()).join(keys, keys.columns, "left_anti")
             self.append_each(others, "load_no", affected)
+        return Receipt(self.name, -sum(found.values()), utc_now())
 
     def fold(self, names: Collection[str] | None = None, since: int = 1) -> None:
         """Copy the writes from number ``since`` on into one folder, unless they are in one.
