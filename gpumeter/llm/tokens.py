@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gpumeter.llm.batches import as_bytes, with_text_results
+from gpumeter.llm.batches import Words, as_bytes, with_text_results
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
@@ -25,7 +25,8 @@ _REMEMBERED_WORDS = 700_000
 _TEXTS_PER_CALL = 32
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_NO_IDS = pa.scalar(b"", pa.large_binary())
 _PROBE = f" {_LETTERS}{_MARKS}\tIt's  2 o'clock,\r\nÉté; naïve. Straße? (x)\x0b\x0cthe The the.\n"
 
 
@@ -33,45 +34,54 @@ def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """The packed ids of words, each worked out when it is first asked for.
+class _Memory(dict):
+    """The packed ids of words, each worked out when it is first asked for."""
 
-    Plain Latin words go straight to the tokenizer's model, spelled as its normalizer and
-    pre-tokenizer spell their letters. Any other word takes the tokenizer's whole path.
+    def __init__(self, ids_of: Callable[[str], Sequence[int]]) -> None:
+        super().__init__()
+        self._ids_of = ids_of
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = _packed(self._ids_of(word))
+        return ids
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        coded = words.dictionary_encode()
+        distinct = map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(distinct, _NO_IDS.type).take(coded.indices)
+
+
+class _WordEncoder:
+    """Encodes each distinct word once.
+
+    The letters of a plain Latin word go straight to the tokenizer's model, spelled as its
+    normalizer and pre-tokenizer spell them. Anything else takes the tokenizer's whole path.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
-        self._folds_case = self._prepared(ascii_uppercase) == self._prepared(ascii_lowercase)
-
-    def _prepared(self, text: str) -> str:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        if normalizer is not None:
-            text = normalizer.normalize_str(text)
-        if splitter is not None:
-            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
-        return text
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        elif self._folds_case and (lower := word.lower()) != word:
-            ids = self[lower]
-        else:
-            ids = _packed([t.id for t in self._model.tokenize(text.translate(self._spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        def prepared(text: str) -> str:
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            if tokenizer.pre_tokenizer is not None:
+                text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+            return text
+
+        spelling, split = {ord(char): prepared(char) for char in _LETTERS}, tokenizer.model.tokenize
+        self._folds_case = prepared("A") == prepared("a")
+        self._stems = _Memory(lambda stem: [token.id for token in split(stem.translate(spelling))])
+        self._rests = _Memory(lambda rest: tokenizer.encode(rest, add_special_tokens=False).ids)
 
-    def of_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        ids, bounds, words = Words.of(texts)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), "")
+        stems = self._stems.look_up(pc.ascii_lower(stems) if self._folds_case else stems)
+        rests = self._rests.look_up(pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words))
+        by_word = pc.binary_join_element_wise(stems, rests, _NO_IDS).take(ids)
+        by_text = pc.binary_join(pa.LargeListArray.from_arrays(bounds, by_word), _NO_IDS)
+        return as_bytes(by_text).tolist()
 
 
 class Encoder:
@@ -84,6 +94,10 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
 
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text."""
+        return self._fastest(texts)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -92,24 +106,17 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _word_ids(self) -> _WordIds | None:
-        words = _WordIds(self._tokenizer)
-        return words if [words.of_text(_PROBE.encode())] == self._whole([_PROBE]) else None
+    def _fastest(self) -> Callable[[pa.Array], list[bytes]]:
+        by_word, probe = _WordEncoder(self._tokenizer).encode, pa.array([_PROBE])
+        return by_word if by_word(probe) == self._whole(probe) else self._whole
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+    def _whole(self, texts: pa.Array) -> list[bytes]:
         return [
             _packed(encoding.ids)
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
+            for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text."""
-        if self._word_ids is None:
-            return self._whole(texts.to_pylist())
-        return list(map(self._word_ids.of_text, as_bytes(texts)))
-
 
 def cut_into_pieces(
     docs: DataFrame,
