@@ -33,8 +33,8 @@ TILE_WORDS = 1024
 # a bucket, 32 bits of hash then confuse about one edge in three thousand.
 BUCKET_TEXT_BYTES = 8 << 20
 
-_PARCELS = pa.schema({"bucket": pa.int64(), "is_named": pa.bool_(), "content": pa.binary()})
-_PARCELS_DDL = "bucket long, is_named boolean, content binary"
+_PARCELS = pa.schema({"bucket": pa.int32(), "is_named": pa.bool_(), "content": pa.binary()})
+_PARCELS_DDL = "bucket int, is_named boolean, content binary"
 _WALK_COLUMNS = ("doc", "start", "source", "source_start", "edges")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,8 +63,10 @@ def repeated_walks(texts: DataFrame, k: int, key_bits: int = 32) -> DataFrame:
     return (
         texts.select("doc", "text")
         .mapInArrow(namer.list_edges, _PARCELS_DDL)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda parcels: namer.name_edges(parcels), _PARCELS_DDL)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_chain_edges, ", ".join(f"{name} long" for name in _WALK_COLUMNS))
         .withColumn("tile", F.floor(F.col("source_start") / TILE_WORDS))
@@ -199,7 +201,7 @@ def _pack(buckets: np.ndarray, columns: np.ndarray, is_named: bool) -> pa.Record
         changes[:, 1:] ^= changes[:, :-1].copy()
         planes = changes.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
         contents.append(compressor.compress(planes.tobytes()))
-    values = [narrow[order[starts]].astype(np.int64), [is_named] * len(starts), contents]
+    values = [narrow[order[starts]].astype(np.int32), [is_named] * len(starts), contents]
     return pa.record_batch(values, schema=_PARCELS)
 
 
