@@ -15,13 +15,16 @@ import io
 import math
 import os
 import re
+import sys
 import time
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -31,7 +34,6 @@ from pyspark.sql.types import StructType
 from gpumeter.schemas import LONG, TEXT, layout
 from gpumeter.sources.csv_records import records_of_files
 from gpumeter.sources.files import Folder
-from gpumeter.sources.shipping import ship_package
 
 FILES = layout(file_name=TEXT, size_bytes=LONG)
 
@@ -44,6 +46,10 @@ _OPEN_COST_BYTES = 256 << 10
 
 _NAMES_PER_PAGE = 10_000
 
+# Spark runs a Python streaming source in a process that sees no submitted files. So the code below
+# travels with each job, and works wherever the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class LandingFolder:
     """The sample files of one folder, as a batch or as a stream."""
@@ -60,7 +66,7 @@ class LandingFolder:
         Raises:
             FileNotFoundError: The folder is missing, which is not the same as being empty.
         """
-        self._prepare()
+        self._require_folder()
         uri = self.uri
         return self.spark.range(1, numPartitions=1).mapInArrow(lambda _: _list(uri), FILES)
 
@@ -69,9 +75,11 @@ class LandingFolder:
 
         Every batch lists the folder once, and Spark's state holds the names that it has seen.
         """
-        self._prepare()
-        self.spark.dataSource.register(_Listings)
-        listings = self.spark.readStream.format(_Listings.name()).option("folder", self.uri).load()
+        self._require_folder()
+        # Streams that start at once from one registered source would race on its settings.
+        source = type(f"listings_{uuid.uuid4().hex}", (_Listings,), {})
+        self.spark.dataSource.register(source)
+        listings = self.spark.readStream.format(source.name()).option("folder", self.uri).load()
         return listings.dropDuplicates(["file_name"])
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -79,7 +87,7 @@ class LandingFolder:
 
         A file that cannot be read fails the job, or it would be logged as loaded and empty.
         """
-        self._prepare()
+        self._require_folder()
         size = F.col("size_bytes")
         starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(self.piece_bytes)))
         pieces = (
@@ -96,10 +104,9 @@ class LandingFolder:
         )
         return records_of_files(texts.withColumn("text", F.col("text").cast("string")))
 
-    def _prepare(self) -> None:
+    def _require_folder(self) -> None:
         if not Folder(self.spark, self.path).exists():
             raise FileNotFoundError(f"there is no landing folder at {self.path}")
-        ship_package(self.spark)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -159,10 +166,6 @@ def _piece(file: io.BufferedReader, start: int, end: int) -> bytes:
 class _Listings(DataSource):
     """A streaming source whose every batch is a new listing of the ``folder``."""
 
-    @classmethod
-    def name(cls) -> str:
-        return "landing_listings"
-
     def schema(self) -> StructType:
         return FILES
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import csv
 import io
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from gpumeter.schemas import RECORD_HEADERS
-from gpumeter.sources.landing import PIECE_BYTES, LandingFolder
+from gpumeter.sources.landing import PIECE_BYTES, LandingFolder, _Listings
 from tests.builders import HEADER, land, line, rows_of
 
 READ_MODES = pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 1, 60])
@@ -77,3 +80,14 @@ def test_a_large_file_is_split_and_reads_as_it_was_written(spark, tmp_path):
     assert rows_of(read.drop("file_name").fillna("")) == sorted(
         tuple(record[title] for title in titles) for record in records
     )
+
+
+def test_the_streaming_source_works_in_a_process_without_the_package(tmp_path):
+    land(tmp_path, "a.csv")
+    source = cloudpickle.dumps(_Listings({"folder": tmp_path.as_uri()}))
+    script = """
+import pickle, sys
+sys.modules["gpumeter"] = None
+reader = pickle.load(sys.stdin.buffer).streamReader(None)
+print(next(reader.read(*reader.partitions({}, {})))["file_name"][0])"""
+    assert subprocess.check_output([sys.executable, "-c", script], input=source) == b"a.csv\n"
