@@ -23,9 +23,6 @@ _SIGMA_PER_MAD = 1.4826
 # Utilization that has dropped below this percentage has stalled, and above it is throttled.
 _STALLED = 5.0
 
-# A slot needs this many readings to be judged as strictly as any other.
-_FULL_READINGS = 3
-
 _SERIES = (*DEVICE, "job_id", "reading")
 
 
@@ -38,8 +35,10 @@ def fault_spells(
     """The spells in which a job's utilization or memory on a GPU departed from its usual level.
 
     Readings outside 0 to 100% are a collector's faults and not the GPU's, so they are skipped, as
-    are samples without a job id, device or time. A fault that lasts most of a job is taken for its
-    norm. Samples are reduced to slots before the shuffle, so a window holds one row per slot.
+    are samples without a job id, device or time. One reading alone is no fault, since healthy jobs
+    dip when they save their state, so a slot is judged without its most extreme one. A fault that
+    lasts most of a job is taken for its norm. Samples are reduced to slots before the shuffle, so
+    a window holds one row per slot.
 
     Args:
         facts: The facts.
@@ -55,12 +54,14 @@ def fault_spells(
     series = Window.partitionBy(*_SERIES)
     change = F.col("observed") - F.col("expected")
     limit = F.greatest(threshold * _SIGMA_PER_MAD * F.col("deviation"), F.lit(least_change))
-    leeway = F.sqrt(F.greatest(_FULL_READINGS / F.col("samples"), F.lit(1)))
+    mean = F.col("total") / F.col("samples")
+    extreme = F.when(mean > F.col("expected"), F.col("highest")).otherwise(F.col("lowest"))
     departures = (
         _slot_means(facts, slot)
-        .withColumn("expected", F.median("observed").over(series))
-        .withColumn("deviation", F.median(F.abs(change)).over(series))
-        .where(F.abs(change) > limit * leeway)
+        .withColumn("expected", F.median(mean).over(series))
+        .withColumn("deviation", F.median(F.abs(mean - F.col("expected"))).over(series))
+        .withColumn("observed", F.try_divide(F.col("total") - extreme, F.col("samples") - 1))
+        .where(F.abs(change) > limit)
         .withColumn("finding", _finding(change > 0))
     )
 
@@ -98,7 +99,12 @@ def _slot_means(facts: DataFrame, slot: timedelta) -> DataFrame:
         .unpivot(keys, [UTILIZATION, "memory"], "reading", "percent")
         .where(F.col("percent").between(0, 100))
         .groupBy(*keys, "reading")
-        .agg(F.count("*").alias("samples"), F.avg("percent").alias("observed"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.sum("percent").alias("total"),
+            F.min("percent").alias("lowest"),
+            F.max("percent").alias("highest"),
+        )
     )
 
 

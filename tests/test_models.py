@@ -183,7 +183,8 @@ def test_planted_faults_become_spells_and_stray_readings_do_not(spark):
     rng = random.Random(8)
     planted = [{"usage": 1.0, "mb": None}, {"usage": 40.0}, {"usage": 99.0}, {"mb": 20_000}]
     planted += [{"mb": 900, "usage": None}, {"usage": None, "mb": None}]
-    rows = [sample(node=5, ts=at(minutes=30), usage=6553.5, mb=-1)]
+    rows = [sample(node=5, ts=at(minutes=30), usage=6553.5, mb=-1)] * 2
+    rows += [sample(node=5, ts=at(minutes=minute), usage=0.0, mb=0) for minute in (60, 999)]
     for node, fault in enumerate(planted):
         for minute in set(range(300)) - set(range(105, 110)):
             healthy = {"usage": rng.gauss(60, 3), "mb": rng.randrange(9_700, 10_300)}
