@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gpumeter.llm.columns import clean_text, unused_name
-from gpumeter.sources.shipping import ship_package
+from gpumeter.llm.shipping import ship_package
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
 BLOCK_BYTES = 4 << 20

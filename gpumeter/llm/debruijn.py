@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gpumeter.llm.batches import Words, as_bytes, block_slices, number_within, run_starts
+from gpumeter.llm.shipping import ship_package
 from gpumeter.runtime import shuffle_partitions
-from gpumeter.sources.shipping import ship_package
 
 # Paths end at multiples of this many source words, which bounds what is joined under one key.
 TILE_WORDS = 1024

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from gpumeter.llm.batches import Words, block_slices, number_within, run_starts, utf8_bytes
-from gpumeter.sources.shipping import ship_package
+from gpumeter.llm.shipping import ship_package
 
 # Words are hashed to this many terms, which bounds every model. Term 0 stands for no word.
 TERMS = 1 << 18

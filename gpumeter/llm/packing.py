@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gpumeter.llm.columns import unused_name
+from gpumeter.llm.shipping import ship_package
 from gpumeter.runtime import union_all
 from gpumeter.sources.scratch import materialize
-from gpumeter.sources.shipping import ship_package
 
 # A piece's place so far. A bin is named after the first row in it.
 _PLACES = "row long, length long, bin long, offset long, group long, is_final boolean"

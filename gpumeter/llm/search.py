@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from gpumeter.llm.mtree import MTree
+from gpumeter.llm.shipping import ship_package
 from gpumeter.sources.scratch import materialize
-from gpumeter.sources.shipping import ship_package
 
 # Below these squared lengths, no product of two vectors overflows its type.
 _MAX_SQUARE = {"long": 2.0**63 * (1 - 1e-9), "double": 1e300}
