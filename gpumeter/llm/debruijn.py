@@ -35,7 +35,7 @@ BUCKET_TEXT_BYTES = 8 << 20
 
 _PARCELS = pa.schema({"bucket": pa.int32(), "is_named": pa.bool_(), "content": pa.binary()})
 _PARCELS_DDL = "bucket int, is_named boolean, content binary"
-_WALK_COLUMNS = ("doc", "start", "source", "source_start", "edges")
+_WALKS_DDL = "doc long, source long, source_start long, edges long, starts array<long>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,8 +52,9 @@ def repeated_walks(texts: DataFrame, k: int, key_bits: int = 32) -> DataFrame:
         key_bits: The bits of hash that tell edges apart within a bucket.
 
     Returns:
-        From word ``start`` on, ``doc`` takes the ``edges`` edges that are named ``source``,
-        ``source_start`` and onward. They lie in one ``tile`` of that source.
+        From each of its words ``starts`` on, ``doc`` takes the ``edges`` edges that are named
+        ``source``, ``source_start`` and onward. They lie in one ``tile`` of that source. A text
+        that goes through a cycle of the graph over and over thus makes one row.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -68,7 +69,7 @@ def repeated_walks(texts: DataFrame, k: int, key_bits: int = 32) -> DataFrame:
         .applyInArrow(lambda parcels: namer.name_edges(parcels), _PARCELS_DDL)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_chain_edges, ", ".join(f"{name} long" for name in _WALK_COLUMNS))
+        .applyInArrow(_chain_edges, _WALKS_DDL)
         .withColumn("tile", F.floor(F.col("source_start") / TILE_WORDS))
     )
 
@@ -187,7 +188,12 @@ def _chain_edges(parcels: pa.Table) -> pa.Table:
     breaks[0] = True
     breaks[1:] |= (np.diff(edges) != np.array([[0], [1], [0], [1]])).any(axis=0)
     firsts = np.flatnonzero(breaks)
-    return pa.table([*edges[:, firsts], np.diff(firsts, append=len(breaks))], list(_WALK_COLUMNS))
+    chains = pa.table(
+        [*edges[:, firsts], np.diff(firsts, append=len(breaks))],
+        ["doc", "start", "source", "source_start", "edges"],
+    )
+    alike = chains.group_by(["doc", "source", "source_start", "edges"], use_threads=False)
+    return alike.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
 
 
 def _pack(buckets: np.ndarray, columns: np.ndarray, is_named: bool) -> pa.RecordBatch:

@@ -94,7 +94,7 @@ def _claims(walks: DataFrame, spelled: DataFrame) -> DataFrame:
     first, end = F.col("source_start"), F.col("source_start") + F.col("edges")
     taken = F.filter("paths", lambda path: (path["start"] >= first) & (path["start"] < end))
     passage = F.concat_ws(" ", "taken.lead", F.try_element_at("taken.last_node", F.lit(-1)))
-    claim = F.struct("start", (F.col("doc") > F.col("source")).alias("is_later"), passage)
+    claim = F.struct("starts", (F.col("doc") > F.col("source")).alias("is_later"), passage)
     return (
         walks.join(spelled, ["source", "tile"])
         .withColumn("taken", taken)
@@ -161,8 +161,8 @@ def _check_claims(
     doc: int, text_hash: int, words: list[bytes], claims: list[tuple], k: int
 ) -> Iterator[tuple]:
     verified = []
-    for start, is_later, passage in claims:
-        theirs = passage.split()
+    spelled = ((starts, is_later, passage.split()) for starts, is_later, passage in claims)
+    for start, is_later, theirs in ((at, *claim) for starts, *claim in spelled for at in starts):
         if len(theirs) >= k and words[start : start + len(theirs)] == theirs:
             verified += [(start, start + len(theirs))] * is_later
             continue

@@ -73,5 +73,11 @@ def test_paths_are_compacted_up_to_the_nodes_where_walks_branch(spark):
     ]
 
 
+def test_a_cycle_that_is_walked_over_and_over_is_one_row(spark):
+    rows = [(1, "a b " * 3), (2, "a b " * 50_000)]
+    walks = debruijn.repeated_walks(documents(spark, rows).toDF("doc", "text"), k=3)
+    assert rows_of(walks.selectExpr("doc", "edges", "size(starts)")) == [(1, 2, 1), (2, 2, 49_999)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_spans(documents(spark, [])), *RESULTS) == []
