@@ -13,13 +13,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gpumeter.llm.batches import Words, as_bytes, block_slices, number_within, run_starts
@@ -33,6 +34,10 @@ TILE_WORDS = 1024
 # a bucket, 32 bits of hash then confuse about one edge in three thousand.
 BUCKET_TEXT_BYTES = 8 << 20
 
+# Edges are dealt into at most this many parcels at a time, or parcels would shrink to single edges
+# as the corpus grows. With more buckets, they go to a range of buckets first and are dealt again.
+FAN_OUT = 4096
+
 _PARCELS = pa.schema({"bucket": pa.int32(), "is_named": pa.bool_(), "content": pa.binary()})
 _PARCELS_DDL = "bucket int, is_named boolean, content binary"
 _WALKS_DDL = "doc long, source long, source_start long, edges long, starts array<long>"
@@ -49,7 +54,7 @@ def repeated_walks(texts: DataFrame, k: int, key_bits: int = 32) -> DataFrame:
     Args:
         texts: ``doc``, an integer, and ``text``, neither of them null.
         k: The words in an edge.
-        key_bits: The bits of hash that tell edges apart within a bucket.
+        key_bits: The bits of hash that tell edges apart within a bucket, at most 32.
 
     Returns:
         From each of its words ``starts`` on, ``doc`` takes the ``edges`` edges that are named
@@ -60,18 +65,21 @@ def repeated_walks(texts: DataFrame, k: int, key_bits: int = 32) -> DataFrame:
     ship_package(spark)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(spark)
-    namer = _EdgeNamer(k, key_bits, tasks * max(1, math.ceil(size / BUCKET_TEXT_BYTES / tasks)))
-    return (
-        texts.select("doc", "text")
-        .mapInArrow(namer.list_edges, _PARCELS_DDL)
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: namer.name_edges(parcels), _PARCELS_DDL)
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_chain_edges, _WALKS_DDL)
-        .withColumn("tile", F.floor(F.col("source_start") / TILE_WORDS))
-    )
+    buckets, ranges = tasks * max(1, math.ceil(size / BUCKET_TEXT_BYTES / tasks)), [1]
+    while ranges[0] * FAN_OUT < buckets:
+        ranges.insert(0, ranges[0] * FAN_OUT)
+    namer = _EdgeNamer(k, key_bits, buckets, ranges[0])
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        for wider, narrower in pairwise(ranges):
+            shares = parcels.groupBy("bucket", F.pmod(F.hash("content"), F.lit(wider)))
+            parcels = shares.applyInArrow(namer.dealer(narrower), _PARCELS_DDL)
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    listed = texts.select("doc", "text").mapInArrow(namer.list_edges, _PARCELS_DDL)
+    named = by_bucket(listed).applyInArrow(lambda parcels: namer.name_edges(parcels), _PARCELS_DDL)
+    walks = by_bucket(named).applyInArrow(_chain_edges, _WALKS_DDL)
+    return walks.withColumn("tile", F.floor(F.col("source_start") / TILE_WORDS))
 
 
 def junctions(walks: DataFrame) -> DataFrame:
@@ -121,13 +129,15 @@ def distinct_texts(block: pa.RecordBatch) -> pa.RecordBatch:
 class _EdgeNamer:
     """Gives edges their source coordinates, first within a block and then within a bucket.
 
-    An unnamed edge is ``(doc, start, key)`` and goes to the bucket of its hash. A named one is
-    ``(doc, start, source, source_start)`` and goes to the bucket of its document.
+    An unnamed edge is ``(doc, start, key)`` and goes to the bucket in the upper half of its key. A
+    named one is ``(doc, start, source, source_start)`` and goes to the bucket of its document. New
+    parcels are addressed to ranges of ``first_range`` buckets.
     """
 
     k: int
     key_bits: int
     buckets: int
+    first_range: int
 
     def list_edges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,11 +158,18 @@ class _EdgeNamer:
         yield self._named(doc, start, named, first[named])
 
         doc, start, hashes = (np.delete(column, named) for column in (doc, start, hashes))
-        keys = (hashes >> np.uint64(64 - self.key_bits)).astype(np.int64)
-        yield _pack(hashes.astype(np.uint32) % self.buckets, np.stack([doc, start, keys]), False)
+        buckets = (hashes.astype(np.uint32) % self.buckets).astype(np.int64)
+        keys = buckets << 32 | (hashes >> np.uint64(64 - self.key_bits)).astype(np.int64)
+        yield self._deal(np.stack([doc, start, keys]), self.first_range)
+
+    def dealer(self, bucket_range: int) -> Callable[[pa.Table], pa.Table]:
+        """A function that repacks parcels for narrower ranges of buckets."""
+        return lambda parcels: pa.Table.from_batches(
+            self._deal(_unpack(parcels, is_named), bucket_range) for is_named in (False, True)
+        )
 
     def name_edges(self, parcels: pa.Table) -> pa.Table:
-        edges = _unpack(parcels.filter(~pc.field("is_named")), 3)
+        edges = _unpack(parcels, is_named=False)
         edges = edges[:, pd.Series(edges[2]).duplicated(keep=False).to_numpy()]
         doc, start, key = edges[:, np.lexsort((edges[1], edges[0], edges[2]))]
         firsts = run_starts(key)
@@ -166,8 +183,12 @@ class _EdgeNamer:
         self, doc: np.ndarray, start: np.ndarray, edges: np.ndarray, sources: np.ndarray
     ) -> pa.RecordBatch:
         columns = np.stack([doc[edges], start[edges], doc[sources], start[sources]])
-        columns = columns[:, np.lexsort((columns[1], columns[0]))]
-        return _pack(pd.util.hash_array(columns[0]) % self.buckets, columns, True)
+        return self._deal(columns[:, np.lexsort((columns[1], columns[0]))], self.first_range)
+
+    def _deal(self, edges: np.ndarray, bucket_range: int) -> pa.RecordBatch:
+        is_named = len(edges) == 4
+        buckets = pd.util.hash_array(edges[0]) % self.buckets if is_named else edges[2] >> 32
+        return _pack(buckets // bucket_range, edges, is_named)
 
 
 def _window_hashes(word_hashes: np.ndarray, k: int) -> np.ndarray:
@@ -181,7 +202,7 @@ def _window_hashes(word_hashes: np.ndarray, k: int) -> np.ndarray:
 
 def _chain_edges(parcels: pa.Table) -> pa.Table:
     """Chain each document's named edges for as long as they follow each other in their source."""
-    edges = _unpack(parcels, 4)
+    edges = _unpack(parcels, is_named=True)
     edges = edges[:, np.lexsort((edges[1], edges[0]))]
     edges = edges[:, np.append(True, np.diff(edges).any(axis=0))]
     breaks = edges[3] % TILE_WORDS == 0
@@ -211,9 +232,10 @@ def _pack(buckets: np.ndarray, columns: np.ndarray, is_named: bool) -> pa.Record
     return pa.record_batch(values, schema=_PARCELS)
 
 
-def _unpack(parcels: pa.Table, width: int) -> np.ndarray:
+def _unpack(parcels: pa.Table, is_named: bool) -> np.ndarray:
+    width = 4 if is_named else 3
     decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((width, 0), np.int64)]
-    for content in as_bytes(parcels["content"]):
+    for content in as_bytes(parcels.filter(pc.field("is_named") == is_named)["content"]):
         planes = np.frombuffer(decompressor.decompress(content), np.uint8).reshape(width, 8, -1)
         changes = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
         parts.append(np.bitwise_xor.accumulate(changes, axis=1))

@@ -61,8 +61,8 @@ def remove_repeated_spans(
         The rows with ``n_words``, ``n_removed``, the ``removed`` spans (word numbers from 0, end
         excluded) and ``kept_text``, the remaining words joined by single spaces.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if window < 1 or not 1 <= key_bits <= 32:
+        raise ValueError("window must be at least 1, and key_bits from 1 to 32")
     doc, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
     known = docs.where(F.col(id_col).isNotNull())
     texts = known.select(F.col(id_col).cast("long").alias("doc"), clean_text(text_col))

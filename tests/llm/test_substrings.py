@@ -53,6 +53,14 @@ def test_result_equals_brute_force_even_if_hashes_collide(spark, window, key_bit
     assert rows_of(result, *RESULTS) == nulls_first(brute_force(rows, window))
 
 
+def test_dealing_edges_in_several_steps_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(debruijn, "BUCKET_TEXT_BYTES", 10_000)
+    monkeypatch.setattr(debruijn, "FAN_OUT", 4)
+    rows = tangled_corpus()
+    result = remove_repeated_spans(documents(spark, rows))
+    assert rows_of(result, *RESULTS) == nulls_first(brute_force(rows, 13))
+
+
 def test_windows_are_judged_on_the_input_and_other_columns_pass_through(spark):
     rows = [(1, "a b c x a b c"), (2, "y a b c d"), (3, "b c d z a b")]
     result = remove_repeated_spans(with_clashing_columns(documents(spark, rows)), window=3)
