@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,6 +22,7 @@ from gpumeter.llm.shipping import ship_package
 TERMS = 1 << 18
 
 _OVERSAMPLING = 16
+_SUMS_PER_TASK = 32
 _FOLDED = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
@@ -206,4 +208,6 @@ def _sum_over(
             yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = texts.mapInArrow(subtotal, "total binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    return (totals.treeAggregate(0.0, np.add, np.add) + np.zeros(shape).ravel()).reshape(shape)
+    depth = max(2, math.ceil(math.log(totals.getNumPartitions() or 1, _SUMS_PER_TASK)))
+    total = totals.treeAggregate(0.0, np.add, np.add, depth)
+    return (np.zeros(shape).ravel() + total).reshape(shape)
