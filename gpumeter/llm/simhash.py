@@ -84,7 +84,9 @@ def drop_near_duplicates(
     document = unused_name(docs, "document")
     grouped = _with_first_of_group(docs, shingle_words, max_distance, id_col, text_col)
     kept = grouped.where(F.col("document") == F.col("first")).select("first").toDF(document)
-    distinct = docs.withColumn(document, _identity(id_col, text_col)).dropDuplicates([document])
+    # Left to the join, the cast to the stored type would shuffle the texts a second time.
+    identity = _identity(id_col, text_col).cast(kept.schema[document].dataType)
+    distinct = docs.withColumn(document, identity).dropDuplicates([document])
     return distinct.join(kept.distinct(), document, "left_semi").drop(document)
 
 
