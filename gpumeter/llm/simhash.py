@@ -20,7 +20,7 @@ from gpumeter.llm import golay
 from gpumeter.llm.batches import as_bytes, number_within, with_text_results
 from gpumeter.llm.columns import unused_name
 from gpumeter.operators.components import point_to_roots
-from gpumeter.operators.joins import MAX_HOT_KEYS, join_spread
+from gpumeter.operators.joins import MAX_BROADCAST_ROWS, MAX_HOT_KEYS, join_spread
 from gpumeter.runtime import union_all
 from gpumeter.sources.scratch import materialize
 
@@ -111,7 +111,7 @@ def link_fingerprints(
     while True:
         shared = materialize(_shared_keys(keyed), "simhash-buckets")
         crowded = shared.where(is_crowded).orderBy(F.desc("members")).limit(MAX_HOT_KEYS).collect()
-        members = join_spread(keyed, shared, "key", ["fingerprint"], hot=[c.key for c in crowded])
+        members = _members(keyed, shared, [bucket.key for bucket in crowded])
         members = materialize(members, "simhash-members") if crowded else members
         together = F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
         buckets.append(members.where(~is_crowded).groupBy("key").agg(together))
@@ -174,6 +174,13 @@ def _shared_keys(keyed: DataFrame) -> DataFrame:
     return sizes.where(F.col("members") > 1)
 
 
+def _members(keyed: DataFrame, shared: DataFrame, hot: list[int]) -> DataFrame:
+    """Join by counted size. Spark cannot see the keys multiply, and might broadcast them."""
+    if shared.count() <= MAX_BROADCAST_ROWS:
+        return keyed.join(F.broadcast(shared), "key")
+    return join_spread(keyed, shared.hint("merge"), "key", ["fingerprint"], hot=hot)
+
+
 def _with_finer_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, fingerprints, varying = (

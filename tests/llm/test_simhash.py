@@ -53,7 +53,8 @@ def test_unrelated_fingerprints_hardly_ever_share_a_key():
     assert len(keys) - len(np.unique(keys)) < 50
 
 
-def test_splitting_crowded_buckets_loses_no_link(spark):
+def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(2)
     crowd = {-77 ^ sum(1 << bit for bit in rng.sample(range(0, 63, 2), 4)) for _ in range(400)}
     fingerprints = table(spark, zip(crowd), "fingerprint long")
