@@ -25,10 +25,10 @@ BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
 
 
-def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between rows into blocks of about :data:`BLOCK_BYTES`, or one longer text."""
+def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a batch between rows into blocks of about ``block_bytes``, or one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES).tolist()
+    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // block_bytes).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 

@@ -11,7 +11,7 @@ Edges are told apart by hashes here, so a walk is a claim that its words must st
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from gpumeter.llm.batches import Words, as_bytes, block_slices, number_within, run_starts
 from gpumeter.llm.shipping import ship_package
 from gpumeter.runtime import shuffle_partitions
+from gpumeter.sources.scratch import materialize
 
 # Paths end at multiples of this many source words, which bounds what is joined under one key.
 TILE_WORDS = 1024
@@ -38,6 +39,9 @@ BUCKET_TEXT_BYTES = 8 << 20
 # as the corpus grows. With more buckets, they go to a range of buckets first and are dealt again.
 FAN_OUT = 4096
 
+# Listing edges takes over thirty bytes of memory per byte of text.
+_BLOCK_BYTES = 2 << 20
+
 _PARCELS = pa.schema({"bucket": pa.int32(), "is_named": pa.bool_(), "content": pa.binary()})
 _PARCELS_DDL = "bucket int, is_named boolean, content binary"
 _WALKS_DDL = "doc long, source long, source_start long, edges long, starts array<long>"
@@ -112,6 +116,7 @@ def unitigs(walks: DataFrame) -> DataFrame:
         F.row_number().over(along).alias("number"),
         F.sum(F.col("joining") - F.col("leaving")).over(along).alias("walks"),
     )
+    ordered = materialize(ordered, "junctions")
     heads = ordered.where(F.col("walks") > 0).withColumnRenamed("node", "start")
     tails = ordered.select("source", "tile", F.col("number") - 1, "node")
     path = ["source", "tile", "number"]
@@ -119,10 +124,11 @@ def unitigs(walks: DataFrame) -> DataFrame:
 
 
 def distinct_texts(block: pa.RecordBatch) -> pa.RecordBatch:
-    """The first row of each ``doc`` and ``text``, so that repeated rows do not multiply work."""
+    """One row of each ``doc`` and ``text``, so that repeated rows do not multiply work."""
     if len(block["doc"].unique()) == len(block):
         return block
-    return block.filter(~block.select(["doc", "text"]).to_pandas().duplicated().to_numpy())
+    rows = zip(block["doc"].to_pylist(), as_bytes(block["text"]))
+    return block.take(list({row: place for place, row in enumerate(rows)}.values()))
 
 
 @dataclass(frozen=True)
@@ -141,7 +147,7 @@ class _EdgeNamer:
 
     def list_edges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in block_slices(batch["text"]):
+            for rows in block_slices(batch["text"], _BLOCK_BYTES):
                 yield from self._edges_of_block(distinct_texts(batch[rows]).sort_by("doc"))
 
     def _edges_of_block(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
