@@ -35,6 +35,9 @@ from gpumeter.sources.scratch import materialize
 _STOP_SHARE = 0.02
 _STOP_PASSAGES = 8
 
+# An item without an answer is a text to complete, and so many closing words are its answer.
+_CLOSING_WORDS = 5
+
 # About this many cosines are held at a time.
 _COSINES = 1 << 20
 
@@ -188,7 +191,8 @@ def find_contamination(
         docs: The texts. They are read three times and never shuffled.
         benchmark: The items, as ``item_id`` and ``text``.
         text_col: The documents' column of texts.
-        answer_col: The benchmark's column of answers, if it has one.
+        answer_col: The benchmark's column of answers. An item without one is taken for a text
+            to complete, whose answer is its last five words.
         retrieval: How candidates are found.
         evidence: When a candidate counts.
 
@@ -272,5 +276,6 @@ def _build_index(
     projected = weights.vectors(passages.terms).times(basis)
     probes = projected.T / np.maximum(np.square(projected).sum(axis=1), 1e-9)
     words, bounds = plain_words(table["answer"].combine_chunks())
-    answers = [answer.tolist() for answer in np.split(words, bounds[1:-1])]
+    given, texts = np.split(words, bounds[1:-1]), np.split(passages.words, passages.bounds[1:-1])
+    answers = [own.tolist() or item[-_CLOSING_WORDS:].tolist() for own, item in zip(given, texts)]
     return BenchmarkIndex(table["item_id"].to_pylist(), answers, passages, weights, basis, probes)

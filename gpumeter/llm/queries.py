@@ -50,7 +50,6 @@ URL_RULES = (
 _VECTOR_STEPS = 1024
 _QUERY_EVERY = 100
 _FOLDS = 5
-_ANSWER_WORDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -69,13 +68,6 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
-def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark. Its items are texts to complete, so their last words are the ``answer``."""
-    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
-    answer = F.substring_index(F.array_join(words, " "), " ", -_ANSWER_WORDS)
-    return read_table(spark, data_dir, "benchmark").withColumn("answer", answer)
-
-
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces for sequences of :data:`SEQUENCE_TOKENS`, each with a checksum.
 
@@ -131,7 +123,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and the evidence for the clearest of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = find_contamination(docs, benchmark_items(spark, data_dir), answer_col="answer")
+    judged = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     place = F.array_position("leaks.lcs_share", F.array_max("leaks.lcs_share")).cast("int")
     return judged.select(
         "doc_id",

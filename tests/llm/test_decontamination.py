@@ -87,6 +87,7 @@ def test_the_answer_decides_a_loose_paraphrase_and_shuffled_words_are_no_leak(sp
     loose = " ".join(word if at % 2 else "ka" for at, word in enumerate(words))
     rows = [(1, f"{loose}. Answer: Forty-two!"), (2, f"{loose}. Answer: two")]
     rows += [(3, " ".join(reversed(words))), (4, " ".join(WORDS[3010:3023]))]
+    rows += [(5, " ".join(WORDS[3000:3027:3] + WORDS[3027:3032]))]
     items = [(7, " ".join(words), "forty two"), (8, " ".join(WORDS[3000:3032]), "")]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), answer_col="answer")
     assert rows_of(found, "doc_id", "leaks.item_id", "leaks.lcs_share", "leaks.answer_found") == [
@@ -94,6 +95,7 @@ def test_the_answer_decides_a_loose_paraphrase_and_shuffled_words_are_no_leak(sp
         (2, [], [], []),
         (3, [], [], []),
         (4, [8], [13 / 32], [False]),
+        (5, [8], [14 / 32], [True]),
     ]
 
 
