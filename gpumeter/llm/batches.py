@@ -19,16 +19,16 @@ from gpumeter.llm.columns import clean_text, unused_name
 from gpumeter.llm.shipping import ship_package
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # What a row counts for besides its text, which bounds the rows in a block of empty texts.
 _ROW_BYTES = 64
 
 
-def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut a batch between rows into blocks of about ``block_bytes``, or one longer text."""
+def block_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch between rows into blocks of about :data:`BLOCK_BYTES`, or one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // block_bytes).tolist()
+    starts = run_starts(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
@@ -62,6 +62,7 @@ def with_text_results(
                 columns = compute(*(values[rows] for values in inputs))
                 arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would run the function once for a later filter and again for the result.
     once = F.arrow_udf(over_blocks, schema).asNondeterministic()
