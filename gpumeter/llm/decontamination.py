@@ -54,8 +54,6 @@ class Retrieval:
         power_iterations: Of the randomised SVD. They sharpen the leading dimensions at the expense
             of items that resemble no other, which must be found just as well.
         min_cosine: From which similarity a pair of passages is checked.
-        fit_passages: About how many passages of the corpus join the benchmark's in fitting the
-            space. Term frequencies and the search cover all of them.
         index_chars: The most characters of benchmark text, about, in the index that tasks receive.
             A larger benchmark is searched part by part.
     """
@@ -64,7 +62,6 @@ class Retrieval:
     rank: int = 192
     power_iterations: int = 0
     min_cosine: float = 0.3
-    fit_passages: int = 20_000
     index_chars: int = 500_000
 
 
@@ -186,6 +183,7 @@ def find_contamination(
     or very short items are never found, nor is anything of an empty benchmark. Every row is
     judged alone, so ids play no part and repeated rows stay. Repeated items count once, and
     equal items under several ids are all named. Columns named like a result are replaced.
+    The term weights and the latent space are fitted on every passage of every row.
 
     Args:
         docs: The texts. They are read three times and never shuffled.
@@ -208,16 +206,13 @@ def find_contamination(
 
     texts = docs.select(clean_text(text_col).alias("text"))
     frequencies = term_frequencies(texts, retrieval.passage_words)
-    share = retrieval.fit_passages / max(frequencies[0], 1)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < share * (1 << 52))
-    sample = materialize(sample.distinct(), "latent-sample")
 
     layout = f"array<struct<item_id {dict(items.dtypes)['item_id']}, {_EVIDENCE_FIELDS}>>"
     so_far, found = unused_name(docs, "leaks"), unused_name(docs, "found")
     searched = docs.withColumn(so_far, F.array().cast(layout))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        if index := _build_index(own, sample, frequencies, retrieval):
+        if index := _build_index(own, texts, frequencies, retrieval):
             search = partial(_search, index, retrieval.min_cosine, evidence)
             searched = materialize(searched, "searched") if part else searched
             searched = with_text_results(searched, text_col, search, f"{found} {layout}")
@@ -253,9 +248,9 @@ def _term_weights(corpus: np.ndarray, benchmark: np.ndarray) -> TermWeights:
 
 
 def _build_index(
-    items: DataFrame, sample: DataFrame, frequencies: np.ndarray, retrieval: Retrieval
+    items: DataFrame, corpus: DataFrame, frequencies: np.ndarray, retrieval: Retrieval
 ) -> BenchmarkIndex | None:
-    """Fit a latent space to a bounded part of the benchmark. None if it has no telling word."""
+    """Fit a space to the corpus and a part of the benchmark. None if that has no telling word."""
     table = items.toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
     if not table.num_rows:
         return None
@@ -264,10 +259,10 @@ def _build_index(
     if not len(weights.indexed):
         return None
 
-    # The corpus sample weighs no more than the benchmark, whose words must stay distinguishable.
-    scale = min(1.0, math.sqrt(len(passages.terms) / max(retrieval.fit_passages, 1)))
+    # The whole corpus weighs no more than the benchmark, whose words must stay distinguishable.
+    scale = min(1.0, math.sqrt(len(passages.terms) / max(frequencies[0], 1)))
     fitted = items.select("text", F.lit(1.0).alias("scale"))
-    fitted = fitted.union(sample.select("text", F.lit(scale)))
+    fitted = fitted.union(corpus.select("text", F.lit(scale)))
     basis = randomized_svd(
         fitted, weights, retrieval.passage_words, retrieval.rank, retrieval.power_iterations
     )

@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -21,8 +20,13 @@ from gpumeter.llm.shipping import ship_package
 # Words are hashed to this many terms, which bounds every model. Term 0 stands for no word.
 TERMS = 1 << 18
 
+# Eigenvalues below this share of the largest are rounding errors of single precision.
+_NOISE = 1e-6
+
+# One task, or the driver, adds up sums of about this many numbers in all, or two larger ones.
+_NUMBERS_PER_TASK = 32 * TERMS
+
 _OVERSAMPLING = 16
-_SUMS_PER_TASK = 32
 _FOLDED = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
@@ -152,47 +156,37 @@ def randomized_svd(
 ) -> np.ndarray:
     """The leading right singular vectors of the passages' matrix ``A``, as columns.
 
-    This follows Halko, Martinsson and Tropp (2011). One pass sums random combinations of the
-    passages, which span most of their row space, and a last one sums the Gram matrix of ``A``
-    within that span. Only such sums leave the executors.
+    This is the Nyström form of Halko, Martinsson and Tropp (2011). A single pass over all passages
+    sums the product of ``A``'s Gram matrix with random directions, from which the vectors follow.
+    Only such sums leave the executors, and their size does not depend on the number of passages.
 
     Args:
         texts: ``text``, and the ``scale`` of its passages' rows in ``A``.
         weights: Gives the passages' vectors.
         width: The words in a passage.
         rank: The most vectors to return.
-        power_iterations: Passes in between, each of which turns the span towards the leading
+        power_iterations: Further passes, each of which turns the directions towards the leading
             vectors and away from the others.
-        seed: Of the combinations. They depend on the passages' words, not on the partitioning.
+        seed: Of the directions. They are the same in every task, whatever the partitioning.
     """
     terms = len(weights.indexed)
     size = min(rank + _OVERSAMPLING, terms)
-    multipliers = np.random.default_rng(seed).integers(1 << 64, size=size, dtype=np.uint64) | 1
 
-    def rows_of(block: pa.RecordBatch) -> tuple[Passages, SparseRows]:
+    def gram_times_span(block: pa.RecordBatch) -> np.ndarray:
         passages = Passages.of(block["text"], width)
         vectors = weights.vectors(passages.terms)
         scales = block["scale"].to_numpy().astype(np.float32)[passages.text[vectors.rows]]
-        return passages, vectors._replace(values=vectors.values * scales)
-
-    def sketch(block: pa.RecordBatch) -> np.ndarray:
-        passages, vectors = rows_of(block)
-        lots = np.fromiter(map(xxhash.xxh3_64_intdigest, passages.terms), np.uint64)
-        mixture = (lots[:, None] * multipliers).view(np.int64) / 2.0**63
-        return vectors.transposed(terms).times(mixture.astype(np.float32))
-
-    def sharpened(block: pa.RecordBatch) -> np.ndarray:
-        _, vectors = rows_of(block)
+        vectors = vectors._replace(values=vectors.values * scales)
         return vectors.transposed(terms).times(vectors.times(span))
 
-    def gram(block: pa.RecordBatch) -> np.ndarray:
-        within = rows_of(block)[1].times(span)
-        return within.T @ within
-
-    for step in (sketch, *[sharpened] * power_iterations):
-        span = np.linalg.qr(_sum_over(texts, step, (terms, size)))[0].astype(np.float32)
-    _, directions = np.linalg.eigh(_sum_over(texts, gram, (size, size)))
-    return (span @ directions[:, ::-1][:, :rank]).astype(np.float32)
+    sketch = np.random.default_rng(seed).standard_normal((terms, size))
+    for _ in range(1 + power_iterations):
+        span = np.linalg.qr(sketch)[0].astype(np.float32)
+        sketch = _sum_over(texts, gram_times_span, (terms, size))
+    values, directions = np.linalg.eigh(span.T @ sketch)
+    factor = sketch @ directions / np.sqrt(np.maximum(values, _NOISE * (values[-1] or 1)))
+    leading = np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
+    return np.ascontiguousarray(leading, np.float32)
 
 
 def _sum_over(
@@ -208,6 +202,7 @@ def _sum_over(
             yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = texts.mapInArrow(subtotal, "total binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    depth = max(2, math.ceil(math.log(totals.getNumPartitions() or 1, _SUMS_PER_TASK)))
+    sums_per_task = max(2, _NUMBERS_PER_TASK // math.prod(shape))
+    depth = max(2, math.ceil(math.log(totals.getNumPartitions() or 1, sums_per_task)))
     total = totals.treeAggregate(0.0, np.add, np.add, depth)
     return (np.zeros(shape).ravel() + total).reshape(shape)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gpumeter.llm import latent
+from gpumeter.llm import decontamination, latent
 from gpumeter.llm.decontamination import (
     Retrieval,
     drop_contaminated,
@@ -66,6 +66,27 @@ def test_randomized_svd_captures_nearly_as_much_as_the_exact_one(spark):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(exact, rel=0.02)
 
 
+def test_the_space_is_that_of_every_passage_of_a_large_corpus(spark, monkeypatch):
+    rng, words, fits = random.Random(2), WORDS[2000:2018], []
+    items = [" ".join(words[:9]), " ".join(words[9:])]
+    texts = [" ".join([*rng.sample(words, 3), str(doc)]) for doc in range(50_000)]
+
+    def recorded(frame, weights, *options):
+        fits.append((weights, latent.randomized_svd(frame, weights, *options)))
+        return fits[-1][1]
+
+    monkeypatch.setattr(decontamination, "randomized_svd", recorded)
+    asked = benchmark(spark, ((item, text, None) for item, text in enumerate(items)))
+    find_contamination(documents(spark, enumerate(texts)), asked, retrieval=Retrieval(rank=2))
+
+    [(weights, basis)] = fits
+    passages = latent.Passages.of(pa.array(items + texts), 32)
+    matrix = weights.vectors(passages.terms).times(np.eye(len(words)))
+    matrix[len(items) :] *= np.sqrt(len(items) / len(texts))
+    exact = np.linalg.svd(matrix, full_matrices=False)[2][:2]
+    assert np.allclose(basis @ basis.T, exact.T @ exact, atol=1e-5)
+
+
 def test_recall_against_brute_force_and_no_clean_document_is_flagged(spark):
     rng = random.Random(1)
     planted = [reworded(text, (0, 0.15, 0.3)[item % 3], rng) for item, text in enumerate(ITEMS)]
