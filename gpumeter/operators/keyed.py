@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gpumeter.operators.joins import hot_keys
+
 
 def first_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count_as: str | None = None
@@ -31,6 +33,36 @@ def first_per_key(
     return firsts.select(*_unpacked(frame, keys), *counts)
 
 
+def first_per_key_in_blocks(
+    frame: DataFrame,
+    keys: Sequence[str],
+    block_by: Sequence[Column | str],
+    order: Sequence[str] = (),
+    count_as: str | None = None,
+) -> DataFrame:
+    """:func:`first_per_key` for a large table in which few keys repeat.
+
+    Reducing such rows before the shuffle costs a sort and removes next to nothing, and dealing
+    them out by key parts the similar neighbours that compress well. So whole blocks of rows are
+    shuffled as they are. Only the blocks that would overload a task are reduced first and dealt
+    out by key. Finding those takes a pass over ``frame``, which should be stored or cheap.
+
+    Args:
+        frame: Rows with repeated keys.
+        keys: Columns that identify a row.
+        block_by: Values that neighbouring rows share. They must follow from the keys alone.
+        order: As in :func:`first_per_key`.
+        count_as: As in :func:`first_per_key`.
+    """
+    block = "_".join([*keys, "block"])
+    rows = frame.withColumn(block, F.xxhash64(*block_by))
+    hot = hot_keys(rows, block)
+    is_hot = F.col(block).isin(hot) if hot else F.lit(False)
+    together = rows.where(~is_hot).repartition(block)
+    ordinary = first_per_key(together, [block, *keys], order, count_as).drop(block)
+    return ordinary.union(first_per_key(rows.where(is_hot).drop(block), keys, order, count_as))
+
+
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order`` and then the other columns, nulls lowest."""
     chosen = F.max(F.struct(*_ranking(frame, keys, order))).alias("chosen")

@@ -13,7 +13,7 @@ from gpumeter.functions.numeric import exact_mean, exact_sum, total_of
 from gpumeter.functions.periods import MINUTE, SECOND, hour_start, in_units, minute_bit, whole_units
 from gpumeter.operators.facts import MB_PER_GB, all_present, having, with_finite_usage
 from gpumeter.operators.joins import align_key, narrow_to
-from gpumeter.operators.keyed import first_per_key
+from gpumeter.operators.keyed import first_per_key_in_blocks
 from gpumeter.schemas import DEVICE, MEMORY
 from gpumeter.sources.scratch import materialize
 
@@ -25,7 +25,8 @@ def first_loaded(samples: DataFrame) -> DataFrame:
     """The first loaded sample of each device and time, with the number of its ``copies``."""
     keyed = with_finite_usage(having(samples, *SAMPLE_KEY))
     order = ["loaded_at", "file_name", "job_id", "usage_percent", "memory_mb"]
-    firsts = first_per_key(keyed, SAMPLE_KEY, order, count_as="copies")
+    node_hour = ["node_id", hour_start(F.col("ts"))]
+    firsts = first_per_key_in_blocks(keyed, SAMPLE_KEY, node_hour, order, count_as="copies")
     return firsts.select(*SAMPLE_KEY, *(name for name in firsts.columns if name not in SAMPLE_KEY))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,26 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(spark, request, capsys, name
     assert largest_shuffle(result, capsys) < HOT_ROWS / 10
 
 
+def test_deduplication_shuffles_node_hours_whole_and_spreads_only_a_hot_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = [
+        sample(node=node, gpu=no % 2, ts=at(seconds=no))
+        for node in range(20)
+        for no in range(50 if node else 3000)
+    ]
+    rows += [sample(node=node, job=None, loaded=at(days=-1)) for node in range(20)]
+    rows += [sample(node=node, usage=None, loaded=at(days=-1)) for node in range(20)]
+    data_dir = write_dataset(tmp_path, gpu_samples=rows)
+
+    result = QUERIES["dedup_by_key"](session, data_dir)
+    assert_same(result, run_sql(statement_of("dedup_by_key"), data_dir))
+    placed = set(result.select("node_id", F.spark_partition_id()).collect())
+    tasks = Counter(node for node, _ in placed)
+    assert tasks.pop(0) >= 4
+    assert set(tasks.values()) == {1}
+
+
 @pytest.fixture(scope="module")
 def wide_jobs(tmp_path_factory):
     """Job 0, the null job and one real job on each of 4,000 nodes, which makes one giant group."""
